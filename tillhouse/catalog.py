@@ -1,0 +1,25 @@
+"""The named queries: every public function in a package's `queries` module."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+# A query takes a session and a folder of tables.
+Query = Callable[[SparkSession, str], DataFrame]
+
+PACKAGES = ("sources", "sinks", "plans", "marts", "audits", "reports", "models", "streaming")
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name."""
+    modules = [import_module(f"{__package__}.{package}.queries") for package in PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
