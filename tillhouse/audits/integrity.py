@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.business import BUSINESS_KEY, business_key, is_valid_order
 from tillhouse.functions.clock import local_time, period_start
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import having_key, union_all
 from tillhouse.operators.keys import key_violations
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.sinks.scratch import materialize
+
+# A kind of record, the kind it should be linked with, and the id that links them.
+_EXPECTED_LINKS = (
+    ("order", "check", "order_id"),
+    ("check", "order", "order_id"),
+    ("check", "selection", "check_id"),
+    ("selection", "order", "order_id"),
+    ("selection", "check", "check_id"),
+)
 
 
 def mart_key_violations(entries: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -32,21 +44,32 @@ def keys_hold(violations: DataFrame) -> bool:
     return violations.where("blocking").isEmpty()
 
 
-def orphans(orders: DataFrame, checks: DataFrame, selections: DataFrame) -> DataFrame:
-    """Records whose parent or children are missing, as a half-finished load leaves them."""
+def _broken_links(link: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The values of `link` that are null or absent from some table, with a flag per table."""
+    sightings = union_all(
+        rows.select(link, F.lit(name).alias("seen_in")) for name, rows in tables.items()
+    )
+    flags = [F.expr(f"bool_or(seen_in = '{n}' AND {link} IS NOT NULL) AS has_{n}") for n in tables]
+    complete = " AND ".join(f"has_{name}" for name in tables)
+    return materialize(sightings.groupBy(link).agg(*flags).where(f"NOT ({complete})"))
 
-    def unmatched(problem: str, rows: DataFrame, own: str, link: str, other: DataFrame) -> DataFrame:
-        alone = rows.join(other.select(link).distinct(), link, "left_anti")
-        return alone.select(F.lit(problem).alias("problem"), F.col(own).alias("record_id"))
 
+def orphans(orders: DataFrame, checks: DataFrame, selections: DataFrame) -> DataFrame:
+    """Records whose parent or children are missing, as a half-finished load leaves them.
+
+    Only the linking ids are shuffled, once per kind. The broken ones, normally few, are then
+    looked up in a second scan.
+    """
+    tables = {"order": orders, "check": checks, "selection": selections}
+    broken = {
+        "order_id": _broken_links("order_id", tables),
+        "check_id": _broken_links("check_id", {"check": checks, "selection": selections}),
+    }
     found = union_all(
-        [
-            unmatched("order_without_check", orders, "order_id", "order_id", checks),
-            unmatched("check_without_order", checks, "check_id", "order_id", orders),
-            unmatched("check_without_selection", checks, "check_id", "check_id", selections),
-            unmatched("selection_without_order", selections, "selection_id", "order_id", orders),
-            unmatched("selection_without_check", selections, "selection_id", "check_id", checks),
-        ]
+        having_key(tables[own], broken[link].where(f"NOT has_{other}").select(link)).selectExpr(
+            f"'{own}_without_{other}' AS problem", f"{own}_id AS record_id"
+        )
+        for own, other, link in _EXPECTED_LINKS
     )
     return found.groupBy("problem", "record_id").agg(F.count("*").alias("row_count"))
 

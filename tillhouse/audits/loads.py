@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import feeds
-from tillhouse.feeds import Feed, LoadSpec
+from tillhouse.feeds import ORDER_FEED, Feed, LoadSpec
 from tillhouse.functions import json_values as J
 from tillhouse.functions.business import is_filled
 from tillhouse.functions.measures import total
@@ -42,11 +41,12 @@ def load_counts(
 
 def order_batch_totals(warehouse: Warehouse) -> DataFrame:
     """Per batch with orders: its rows in each of the three order tables, and its checks' total."""
+    orders, checks, selections = (warehouse.raw(spec).read() for spec in ORDER_FEED.levels)
     rows = union_all(
         [
-            warehouse.raw(feeds.ORDERS).read().selectExpr("batch_id", "1 AS order_row"),
-            warehouse.raw(feeds.CHECKS).read().selectExpr("batch_id", "1 AS check_row", "total_amount"),
-            warehouse.raw(feeds.SELECTIONS).read().selectExpr("batch_id", "1 AS selection_row"),
+            orders.selectExpr("batch_id", "1 AS order_row"),
+            checks.selectExpr("batch_id", "1 AS check_row", "total_amount"),
+            selections.selectExpr("batch_id", "1 AS selection_row"),
         ]
     )
     totals = rows.groupBy("batch_id").agg(
@@ -80,7 +80,7 @@ def employees_per_batch(time_entries: DataFrame) -> DataFrame:
 def page_counts(pages: DataFrame) -> DataFrame:
     """The records on every fetched page, NULL if unusable, with a running total per attempt."""
     counts = materialize(
-        count_records(spread(pages), feeds.ORDER_FEED).selectExpr(
+        count_records(spread(pages), ORDER_FEED).selectExpr(
             "batch_id", "attempt", "page", "status", "bigint(record_count) AS record_count"
         )
     )
@@ -113,7 +113,8 @@ def field_drift(responses: Sequence[tuple[Feed, DataFrame]]) -> DataFrame:
     The loads drop unknown fields and null out unexpected objects without a word; this shows them.
     """
     fields = union_all(_fields_sent(rows, feed) for feed, rows in responses)
-    return fields.groupBy("level", "field_name", F.expr(f"{J.json_type('value')} AS json_type")).agg(
+    json_type = F.expr(J.json_type("value")).alias("json_type")
+    return fields.groupBy("level", "field_name", json_type).agg(
         F.count("*").alias("occurrences"),
         F.min("extract_date").alias("first_seen"),
         F.max("extract_date").alias("last_seen"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.business import is_filled
 from tillhouse.functions.clock import seconds_between
+from tillhouse.functions.measures import total
 from tillhouse.operators.intervals import overlapping_pairs
 from tillhouse.operators.versions import latest_versions
+from tillhouse.schemas import QUANTITY_SUM, WAGE_SUM
 from tillhouse.sinks.scratch import materialize
 
 PROBLEMS = {
@@ -49,3 +51,27 @@ def double_clocked(time_entries: DataFrame) -> DataFrame:
         shared.cast("long").alias("overlap_seconds"),
         F.expr("earlier.restaurant_external_id = later.restaurant_external_id AS same_business"),
     )
+
+
+def off_roster(entries: DataFrame, employees: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Hours and wages of employees who are on no roster, or in a job that no roster gives them."""
+    worked = (
+        entries.where(is_filled("staff_id"))
+        .groupBy("business_id", "staff_id", "role_id")
+        .agg(
+            F.count("*").alias("entry_count"),
+            total("total_hours", QUANTITY_SUM).alias("total_hours"),
+            total("total_wages", WAGE_SUM).alias("total_wages"),
+        )
+    )
+    listed = employees.selectExpr("employee_id AS staff_id", "true AS listed")
+    assigned = jobs.selectExpr("employee_id AS staff_id", "job_id AS role_id", "true AS assigned")
+    problem = """CASE WHEN listed IS NULL THEN 'unknown_employee'
+        WHEN assigned IS NULL AND role_id IS NOT NULL THEN 'job_not_assigned' END AS problem"""
+    keys, measures = worked.columns[:3], worked.columns[3:]
+    return (
+        worked.join(listed.distinct(), "staff_id", "left")
+        .join(assigned.distinct(), ["staff_id", "role_id"], "left")
+        .selectExpr(*keys, problem, *measures)
+        .where("problem IS NOT NULL")
+    )

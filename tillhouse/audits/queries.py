@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.audits import integrity, loads, punches, revenue
-from tillhouse.feeds import ALL_FEEDS, ORDER_FEED, TIME_ENTRY_FEED
+from pyspark.sql import functions as F
+
+from tillhouse.audits import deliveries, integrity, loads, punches, revenue
+from tillhouse.feeds import (
+    ALL_FEEDS,
+    EMPLOYEE_FEED,
+    ORDER_FEED,
+    ORDERS,
+    RAW_TABLES,
+    TIME_ENTRY_FEED,
+    Feed,
+)
 from tillhouse.marts import labor, sales
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.load import FeedLoader
+from tillhouse.session import side_by_side
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.responses import feed_rows
+from tillhouse.sources.responses import feed_rows, scan, spread, typed_documents
 from tillhouse.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -87,7 +100,7 @@ def check_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue that the ticket mart loses to even splits and the item mart gains by replays."""
+    """Daily revenue that tickets lose to even splits and ticket items gain by replays."""
     return revenue.mart_revenue_gaps(*_order_tables(spark, data_dir))
 
 
@@ -100,3 +113,52 @@ def time_entry_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who are clocked in twice at once."""
     return punches.double_clocked(TableFolder(spark, data_dir)["time_entries"])
+
+
+def unrostered_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid time of employees who are on no roster, or in a job that no roster gives them."""
+    stored = TableFolder(spark, data_dir)
+    roster = feed_rows(stored.responses(EMPLOYEE_FEED), EMPLOYEE_FEED, EMPLOYEE_FEED.levels)
+    entries = labor.distinct_entries(stored["time_entries"])
+    return punches.off_roster(entries, roster["employees"], roster["employee_jobs"])
+
+
+def load_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all three feeds, and count the rows and ids that each batch wrote to each table."""
+    stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
+
+    def load(feed: Feed) -> None:
+        FeedLoader(warehouse, feed, stored["locations"]).load(stored.responses(feed))
+
+    side_by_side(spark, [partial(load, feed) for feed in ALL_FEEDS])
+    specs = [spec for feed in ALL_FEEDS for spec in feed.levels]
+    counts = loads.load_counts(warehouse, specs, ["batch_id", "location_id", "extract_date"])
+    return counts.drop("last_modified")
+
+
+def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch of every feed: whether it must be fetched again, its documents and refusals."""
+    stored = TableFolder(spark, data_dir)
+
+    def outcomes(feed: Feed) -> DataFrame:
+        found = scan(typed_documents(spread(stored.responses(feed)), feed, tables=()), feed)
+        return deliveries.batch_outcomes(found).select(F.lit(feed.name).alias("feed"), "*")
+
+    return union_all(side_by_side(spark, [partial(outcomes, feed) for feed in ALL_FEEDS]))
+
+
+def order_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each location's orders arrive, and so how long its days get restated."""
+    pages = TableFolder(spark, data_dir).responses(ORDER_FEED)
+    return deliveries.delivery_lags(feed_rows(pages, ORDER_FEED, [ORDERS])[ORDERS.table])
+
+
+def resent_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns change when a record is sent again, which is what repeats ids in the marts."""
+    stored = TableFolder(spark, data_dir)
+    return union_all(
+        deliveries.changed_columns(stored[spec.table], spec).select(
+            F.lit(spec.table).alias("table_name"), "*"
+        )
+        for spec in RAW_TABLES
+    )

@@ -63,7 +63,7 @@ def _sums_with_and_without_copies(rows: DataFrame, amount: str, prefix: str) ->
 def mart_revenue_gaps(
     orders: DataFrame, checks: DataFrame, selections: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per business and day, what `tickets` loses to even splits and `ticket_items` gains by replays.
+    """Per business and day, what tickets lose to even splits and ticket items gain by replays.
 
     Both marts pair every version of an order with every row under it. Their totals are therefore
     a count times a sum for each order, and neither mart has to be built to get them.
@@ -72,7 +72,9 @@ def mart_revenue_gaps(
     billed = _sums_with_and_without_copies(
         sales.ticket_amounts(separate_checks), "total_amount", "checks"
     )
-    lines = _sums_with_and_without_copies(sales.item_lines(selections), "item_total_amount", "lines")
+    lines = _sums_with_and_without_copies(
+        sales.item_lines(selections), "item_total_amount", "lines"
+    )
     measures = {
         "ticket_total": "ticket_versions * checks_distinct",
         "check_total": "ticket_versions * checks_all",

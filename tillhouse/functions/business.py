@@ -32,13 +32,13 @@ def belongs_to_brand(name: str, rules: Rules = DEFAULT_RULES) -> Column:
     return F.lower(name).startswith(rules.brand.lower())
 
 
-def summary_day(day: Column) -> Column:
-    """The day that a row counts on in a summary.
+def if_labelled(moment: str) -> Column:
+    """The column `moment`, or NULL for a business that lacks an id, name or address.
 
-    It is NULL for a business that lacks an id, name or address. Such a business is listed, but
-    with zeros, which makes the gap in the location list visible.
+    The summaries list such a business but count its rows on no day, so it shows only zeros.
     """
-    return F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in BUSINESS_KEY)), day)
+    labelled = " AND ".join(f"{name} IS NOT NULL" for name in BUSINESS_KEY)
+    return F.when(F.expr(labelled), F.col(moment))
 
 
 def is_valid_order() -> Column:

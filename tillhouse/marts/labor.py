@@ -11,7 +11,7 @@ from tillhouse.functions.business import (
     BUSINESS_COLUMNS,
     business_key,
     business_type,
-    summary_day,
+    if_labelled,
     worked_evening,
     worked_morning,
 )
@@ -76,9 +76,8 @@ def daily_labor(entries: DataFrame) -> DataFrame:
 
     `total_shift_count` is no headcount: an entry can be in both shifts or in neither.
     """
-    day = summary_day(F.col("time_entry_date")).alias("shift_date")
     return (
-        entries.groupBy(day, *BUSINESS_COLUMNS)
+        entries.groupBy(F.col("time_entry_date").alias("shift_date"), *BUSINESS_COLUMNS)
         .agg(*labor_measures())
         .withColumn("total_shift_count", F.expr("morning_shift_count + evening_shift_count"))
     )
@@ -86,8 +85,8 @@ def daily_labor(entries: DataFrame) -> DataFrame:
 
 def labor_series(entries: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Labor of every business that ever had an entry, for every day up to the run date."""
-    days = rules.summary_days(run_date)
-    return fill_gaps(daily_labor(entries), BUSINESS_COLUMNS, "shift_date", days)
+    daily = daily_labor(entries.withColumn("time_entry_date", if_labelled("time_entry_date")))
+    return fill_gaps(daily, BUSINESS_COLUMNS, "shift_date", rules.summary_days(run_date))
 
 
 def staff_shift_summarized(

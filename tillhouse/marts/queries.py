@@ -1,4 +1,7 @@
-"""Each mart, built from a folder of tables, published to scratch and returned as stored."""
+"""Each mart, built from a folder of tables, published to scratch and returned as stored.
+
+The last four queries publish nothing. They show a mart's intermediate steps, for tracing a figure.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.marts import labor, sales
 from tillhouse.marts.publish import MartPublisher
+from tillhouse.marts.views import MartViews
 from tillhouse.rules import RUN_DATE
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import TableFolder
@@ -91,3 +96,23 @@ def brand_staff_shift_summarized(
     publisher.staff_time_entry()
     publisher.staff_shift_summarized()
     return publisher.brand_copy("staff_shift_summarized")
+
+
+def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order delivery that counts, with business type and local times, before any join."""
+    return sales.ticket_headers(TableFolder(spark, data_dir)["pos_orders"])
+
+
+def live_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time entry delivery that counts, with wages and shift flags, copies included."""
+    return labor.live_entries(TableFolder(spark, data_dir)["time_entries"])
+
+
+def daily_ticket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per trading day, also for the dates and unnamed businesses that the summary omits."""
+    return sales.daily_sales(MartViews.of_folder(spark, data_dir).tickets())
+
+
+def daily_labor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labor per working day, also for the dates and unnamed businesses that the summary omits."""
+    return labor.daily_labor(MartViews.of_folder(spark, data_dir).entries())

@@ -12,12 +12,12 @@ from tillhouse.functions.business import (
     BUSINESS_KEY,
     business_key,
     business_type,
+    if_labelled,
     is_valid_order,
-    summary_day,
 )
 from tillhouse.functions.clock import local_time, within
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.joins import left_join_many
+from tillhouse.operators.joins import left_join_distinct, lookup
 from tillhouse.operators.timeseries import fill_gaps, flag_holidays
 from tillhouse.operators.versions import latest_versions
 from tillhouse.rules import DEFAULT_RULES, Rules
@@ -56,13 +56,8 @@ def ticket_amounts(checks: DataFrame) -> DataFrame:
 
 
 def assemble_tickets(headers: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Pair each distinct header with its distinct amounts, or with nulls if it has none.
-
-    Copies are removed on each side before the join. That gives the same rows as removing them
-    afterwards, but a replayed order and its replayed checks are never multiplied.
-    """
-    joined = left_join_many(headers.distinct(), amounts.distinct(), "ticket_id")
-    return joined.selectExpr(*TICKET_COLUMNS)
+    """Pair each distinct header with its distinct amounts, or with nulls if it has none."""
+    return left_join_distinct(headers, amounts, "ticket_id").selectExpr(*TICKET_COLUMNS)
 
 
 def tickets(orders: DataFrame, checks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -130,7 +125,7 @@ def current_ticket_items(
     ]
     lines = latest_versions(selections, "selection_id", ["voided", "order_id", *line_columns])
     valid = latest_versions(orders, "order_id", order_columns).where(is_valid_order())
-    return lines.join(valid, "order_id").select(
+    return lookup(lines, valid, ["order_id"]).select(
         "selection_id",
         "order_id",
         F.col("restaurant_external_id").alias("business_id"),
@@ -146,7 +141,7 @@ def daily_sales(ticket_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     `ticket_count` counts rows and not orders, so an order with two different checks counts twice.
     """
-    day = summary_day(F.col("opened_date").cast("date")).alias("business_date")
+    day = F.col("opened_date").cast("date").alias("business_date")
     return ticket_rows.groupBy(day, *BUSINESS_COLUMNS).agg(
         F.count("ticket_id").alias("ticket_count"),
         F.count_if(within("opened_date", rules.lunch)).alias("lunch_ticket_count"),
@@ -160,7 +155,7 @@ def daily_sales(ticket_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def sales_series(ticket_rows: DataFrame, run_date: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sales of every business that ever had a ticket, for every day up to the run date."""
-    daily = daily_sales(ticket_rows, rules)
+    daily = daily_sales(ticket_rows.withColumn("opened_date", if_labelled("opened_date")), rules)
     return fill_gaps(daily, BUSINESS_COLUMNS, "business_date", rules.summary_days(run_date))
 
 

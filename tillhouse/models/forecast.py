@@ -19,17 +19,13 @@ from tillhouse.reports.trends import location_days, same_weekday
 
 RECENT_WEEKS = 8
 
-# Each factor is drawn towards 1 as if this many more days had been just as expected.
-PRIOR_DAYS = 8
-
 
 def _factor(days: Column, expected: Column, window: WindowSpec) -> Column:
-    """How sales on `days` compared with `expected`, trusted in step with the number of days."""
-    count = F.count_if(days).over(window)
-    observed = ratio(
-        F.sum(F.when(days, F.col("known"))).over(window), F.sum(F.when(days, expected)).over(window)
-    )
-    return (F.coalesce(observed, F.lit(1.0)) * count + PRIOR_DAYS) / (count + PRIOR_DAYS)
+    """How sales on `days` compared with `expected`, drawn towards 1 as far as that may be noise."""
+    relative = F.when(days, ratio("known", expected))
+    effect = F.avg(relative).over(window) - 1
+    noise = ratio(F.var_samp(relative).over(window), F.count(relative).over(window))
+    return 1 + F.zeroifnull(effect * ratio(effect**2, effect**2 + noise))
 
 
 def forecast_sales(

@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.sinks.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def _tiles(members: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
     An ordinary basket is a single tile. The tiles of a large one go to different tasks. Equal
     tiles of different baskets become one, with their number as `weight`.
     """
-    chunked = members.join(sizes.where("size > 1"), "basket").selectExpr(
+    chunked = lookup(members, sizes.where("size > 1"), ["basket"]).selectExpr(
         "basket",
         "item",
         f"ceil(size / {tile_size}) AS chunks",
@@ -82,7 +83,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     baskets = materialize(
-        members.join(frequent, "item", "left_semi")
+        lookup(members, frequent, ["item"], "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where("size(items) > 1")
@@ -91,7 +92,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     basket_count = baskets.count()
     if basket_count < min_baskets:
         return baskets.limit(0).withColumn("shared", F.lit(0).cast("long"))
-    # The miner rounds support times count up; half a basket less lands exactly on the threshold.
+    # The miner takes the ceiling of support times count, so half a basket less is exact.
     miner = FPGrowth(
         itemsCol="items",
         minSupport=(min_baskets - 0.5) / basket_count,

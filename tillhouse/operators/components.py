@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.sinks.scratch import materialize
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Add to each edge the `lowest` id among its node and that node's neighbours."""
     lowest = edges.groupBy("node").agg(F.least("node", F.min("parent")).alias("lowest"))
-    return edges.join(lowest, "node")
+    return lookup(edges, lowest, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECONDS_PER_HOUR, epoch_micros, epoch_seconds, hour_start
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 
 # A width is 2 ** `_bits` microseconds, and `_bits` is a multiple of this.
 _BITS_PER_WIDTH = 4
@@ -40,7 +40,7 @@ def _file(measured: DataFrame) -> DataFrame:
 def _probe(points: DataFrame, measured: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per point, which lies at `_at`, and cell that could hold an interval around it."""
     widths = measured.select(*keys, "_bits").distinct()
-    return points.join(widths, list(keys)).withColumn("_cell", F.expr("shiftright(_at, _bits)"))
+    return lookup(points, widths, keys).withColumn("_cell", F.expr("shiftright(_at, _bits)"))
 
 
 def overlapping_pairs(
@@ -107,7 +107,7 @@ def latest_cover(
         .agg(F.min("_best").alias("_best"))
         .select(*keys, at, "_best._others.*", f"_best.{start}", f"_best.{end}")
     )
-    return points.join(winners, [*keys, at], "left").select(*points.columns, *others, start, end)
+    return lookup(points, winners, [*keys, at], "left").select(*points.columns, *others, start, end)
 
 
 def covered_per_hour(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -1,19 +1,40 @@
-"""Joins and unions in the forms that adaptive execution can keep balanced."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
+straight from a shuffle, and never on the right side of a left join. These helpers give it plans
+that it can split. None of them asks for a broadcast; Spark chooses one from the measured sizes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with about this many rows is worth splitting. It is looked for in a sample of this share.
+HOT_KEY_ROWS = 100_000
+_SAMPLE_SHARE = 0.001
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with something that was just aggregated on the same `keys`.
+
+    A plain join would run in the aggregate's own partitions, where a hot key cannot be split.
+    Passing the keys through an expression gives that small side a shuffle of its own.
+    """
+    detached = per_key.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(detached, list(keys), how)
+
+
 def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     names = keys.columns
     wanted = keys.distinct().toDF(*[f"_key_{name}" for name in names])
@@ -30,16 +51,37 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A one-to-many left join that stays balanced when one parent has most of the children.
+def has_hot_key(keys: DataFrame) -> bool:
+    """Whether some row of `keys` occurs about `HOT_KEY_ROWS` times or more."""
+    counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys.columns).count()
+    return not counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).isEmpty()
+
 
-    Adaptive execution splits a hot key on either side of an inner join, but never on the right
-    of a left join. So the matches come from an inner join, and childless parents from an
-    anti-join with the distinct keys. Both compare null-safely against non-null keys, which gives
-    them the same plan for `parents`, and Spark shuffles that side once for the two.
+def left_join_distinct(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of `parents`, left-joined with the distinct rows of `children`.
+
+    Copies are removed before the join, so they are never multiplied. A look at the keys picks
+    between two plans with the same result; the one for hot keys shuffles about twice as much.
     """
     linked = children.where(F.col(key).isNotNull())
+    # Parents without a key match nothing, so they are placed by their content.
+    slot = F.when(F.col(key).isNull(), F.xxhash64(*parents.columns)).otherwise(F.xxhash64(key))
+    left, right = parents.withColumn("_slot", slot), linked.withColumn("_slot", F.xxhash64(key))
+    if has_hot_key(left.select("_slot").union(right.select("_slot"))):
+        return _split_left_join(parents.distinct(), linked.distinct(), key)
+
+    on = ["_slot", key]
+    left, right = left.repartition(*on).distinct(), right.repartition(*on).distinct()
+    return left.join(right, on, "left").drop("_slot")
+
+
+def _split_left_join(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join as an inner join plus an anti-join, so that either side can be split.
+
+    Both compare null-safely with the children's non-null keys. That gives them the same plan for
+    `parents`, which Spark then shuffles once for the two.
+    """
     matched = parents.join(
-        linked.withColumnRenamed(key, "_parent"), F.col(key).eqNullSafe(F.col("_parent"))
+        children.withColumnRenamed(key, "_parent"), F.col(key).eqNullSafe(F.col("_parent"))
     )
-    return union_all([matched.drop("_parent"), lacking_key(parents, linked.select(key))])
+    return union_all([matched.drop("_parent"), lacking_key(parents, children.select(key))])

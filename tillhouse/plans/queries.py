@@ -78,7 +78,7 @@ def resume_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
-    """Land the responses as JSON, load a range of days and reload it; count per location and day."""
+    """Land the responses as JSON, load and reload a range of days, and count what is stored."""
     stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
     landing = Landing(spark, f"{warehouse.root}/landing")
     for feed in feeds.DAILY_FEEDS:

@@ -10,6 +10,7 @@ from tillhouse.marts.publish import MartPublisher
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import WAGE_SUM
 from tillhouse.session import side_by_side
+from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
 
 # Each mart, with the column whose sum serves as its control total.
@@ -50,16 +51,24 @@ def refresh_marts(publisher: MartPublisher) -> None:
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, businesses and a money total of each of the ten published tables."""
-    return union_all(
-        table(mart)
-        .read()
+
+    def amounts(scope: str, mart: str, table: Table) -> DataFrame:
+        amount = F.col(MARTS[mart]).cast(WAGE_SUM).alias("amount")
+        rows = table.read().select("business_id", amount, F.lit(True).alias("is_row"))
+        # One blank row keeps an empty table in the report.
+        padded = union_all([rows, warehouse.spark.range(1, numPartitions=1)])
+        return padded.withColumns({"scope": F.lit(scope), "mart": F.lit(mart)})
+
+    published = [
+        *(amounts("all", mart, warehouse.mart(mart)) for mart in MARTS),
+        *(amounts("brand", mart, warehouse.brand_mart(mart)) for mart in MARTS),
+    ]
+    return (
+        union_all(published)
+        .groupBy("scope", "mart")
         .agg(
-            F.lit(scope).alias("scope"),
-            F.lit(mart).alias("mart"),
-            F.count("*").alias("row_count"),
+            F.count("is_row").alias("row_count"),
             F.count_distinct("business_id").alias("business_count"),
-            total(measure, WAGE_SUM).alias("control_total"),
+            total("amount", WAGE_SUM).alias("control_total"),
         )
-        for scope, table in (("all", warehouse.mart), ("brand", warehouse.brand_mart))
-        for mart, measure in MARTS.items()
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.business import BUSINESS_COLUMNS, BUSINESS_KEY
+from tillhouse.functions.business import BUSINESS_COLUMNS, BUSINESS_KEY, if_labelled
 from tillhouse.marts import sales
 from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.operators.timeseries import fill_gaps, flag_holidays
@@ -40,16 +40,19 @@ def update_sales_summary(
     stored_headers, new_headers = headers_of(stored), headers_of(loaded)
     new_amounts = sales.ticket_amounts(loaded["order_checks"])
     amounts = sales.ticket_amounts(stored["order_checks"]).union(new_amounts)
-    rebilled = having_key(stored_headers, new_amounts.select("ticket_id").dropna())
     not_yet_shown = stored_headers.where(F.col("business_date") > F.lit(last_day))
-    touched = new_headers.union(rebilled).union(not_yet_shown).select(*SUMMARY_KEY)
 
     with scratch_folder(summary.spark) as scratch:
-        days = materialize(touched.distinct(), scratch)
+        billed_ids = materialize(new_amounts.select("ticket_id").dropna(), scratch)
+        touched = new_headers.union(having_key(stored_headers, billed_ids)).union(not_yet_shown)
+        days = materialize(touched.select(*SUMMARY_KEY).distinct(), scratch)
         headers = materialize(having_key(stored_headers.union(new_headers), days), scratch)
-        tickets = sales.assemble_tickets(headers, having_key(amounts, headers.select("ticket_id")))
+        their_amounts = materialize(having_key(amounts, headers.select("ticket_id")), scratch)
+
+        tickets = sales.assemble_tickets(headers, their_amounts)
         unchanged = lacking_key(old, days).drop("is_holiday")
-        daily = unchanged.unionByName(sales.daily_sales(tickets, rules))
+        dated = tickets.withColumn("opened_date", if_labelled("opened_date"))
+        daily = unchanged.unionByName(sales.daily_sales(dated, rules))
         series = fill_gaps(daily, BUSINESS_COLUMNS, "business_date", rules.summary_days(run_date))
         merged = flag_holidays(series, "business_date", stored["us_holidays"])
         return summary_changes(old, summary.replace(merged).read())

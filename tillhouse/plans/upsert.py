@@ -11,6 +11,7 @@ from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.operators.keys import KeyViolation, key_violations
 from tillhouse.operators.versions import latest_versions
 from tillhouse.session import side_by_side
+from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sinks.table import Version, distinct_days
 from tillhouse.sinks.warehouse import Warehouse
 
@@ -40,22 +41,26 @@ class CurrentRecords:
     def merge(self, rows: DataFrame) -> None:
         """Insert new records and replace older versions. Rows without an id are set aside."""
         rows = rows.selectExpr(*self.spec.schema.names)
-        draft, _ = side_by_side(
-            self.table.spark, [lambda: self._draft(rows), lambda: self._set_aside(rows)]
-        )
-        if not key_violations(draft.read(), self.spec.key).isEmpty():
-            raise KeyViolation(f"{self.spec.key} would not be unique in {self.table.path}")
-        draft.commit()
+        side_by_side(self.table.spark, [lambda: self._merge(rows), lambda: self._set_aside(rows)])
 
-    def _draft(self, rows: DataFrame) -> Version:
+    def _merge(self, rows: DataFrame) -> None:
         """Only months that hold a re-sent record are rewritten, and only such records compared."""
         if not self.table.exists():
-            return self.table.draft(self._winners(rows))
-        ids = rows.select(self.spec.key)
-        months = distinct_days(having_key(self.table.read(), ids), _MONTH)
-        stored = self.table.read(months)
-        winners = self._winners(having_key(stored, ids).drop(_MONTH).unionByName(rows))
-        return self.table.draft(lacking_key(stored, ids).unionByName(winners), months)
+            draft = self.table.draft(self._winners(rows))
+            return self._commit_if_unique(draft, draft.read())
+        with scratch_folder(self.table.spark) as scratch:
+            # Once the ids' size is known, a day's worth is matched without shuffling the history.
+            ids = materialize(rows.select(self.spec.key).distinct(), scratch)
+            months = distinct_days(having_key(self.table.read(), ids), _MONTH)
+            stored = self.table.read(months)
+            winners = self._winners(having_key(stored, ids).drop(_MONTH).unionByName(rows))
+            draft = self.table.draft(lacking_key(stored, ids).unionByName(winners), months)
+            return self._commit_if_unique(draft, having_key(draft.read(), ids))
+
+    def _commit_if_unique(self, draft: Version, merged: DataFrame) -> None:
+        if not key_violations(merged, self.spec.key).isEmpty():
+            raise KeyViolation(f"{self.spec.key} would not be unique in {self.table.path}")
+        draft.commit()
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         latest = latest_versions(rows, self.spec.key)

@@ -12,6 +12,7 @@ from tillhouse.functions.business import is_set
 from tillhouse.functions.clock import period_start
 from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.baskets import frequent_sets, pair_counts
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import QUANTITY_SUM
 from tillhouse.sinks.scratch import materialize
 
@@ -85,7 +86,7 @@ def server_losses(lines: DataFrame) -> DataFrame:
         ratio(F.sum("voided_lines"), F.sum("line_count")).alias("business_void_rate")
     )
     rated = servers.withColumn("void_rate", ratio("voided_lines", "line_count"))
-    return rated.join(locations, "business_id")
+    return lookup(rated, locations, ["business_id"])
 
 
 def _baskets(lines: DataFrame) -> tuple[DataFrame, int]:

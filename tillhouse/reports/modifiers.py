@@ -62,7 +62,8 @@ def modifier_tree(pages: DataFrame) -> DataFrame:
     modifiers = spark.read.schema(level.schema).option("recursiveFileLookup", True).parquet(folder)
 
     # The first two steps of a path are the check and the selection.
-    credits = modifiers.selectExpr("*", "explode(sequence(1, size(steps) - 2)) AS depth").selectExpr(
+    on_path = modifiers.selectExpr("*", "explode(sequence(1, size(steps) - 2)) AS depth")
+    shares = on_path.selectExpr(
         *_DOCUMENT,
         "array_join(slice(steps, 1, depth + 2), '.') AS path",
         "depth",
@@ -71,7 +72,7 @@ def modifier_tree(pages: DataFrame) -> DataFrame:
             THEN struct(selection_id, modifier_id, display_name, price) END AS own""",
     )
     return (
-        credits.groupBy(*_DOCUMENT, "path", "depth")
+        shares.groupBy(*_DOCUMENT, "path", "depth")
         .agg(F.max("own").alias("own"), total("price").alias("subtree_price"))
         .select("batch_id", "page", "position", "path", "depth", "own.*", "subtree_price")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import lookup
 from tillhouse.sinks.scratch import materialize
 
 # The details that link two ids, each in the form in which it is compared.
@@ -29,15 +30,16 @@ def identity_groups(employees: DataFrame) -> DataFrame:
     contacts = materialize(stacked.distinct())
     filled = contacts.where("value != ''")
     first_holders = filled.groupBy("kind", "value").agg(F.min("employee_id").alias("holder"))
-    links = filled.join(first_holders, ["kind", "value"]).select("employee_id", "holder")
+    links = lookup(filled, first_holders, ["kind", "value"]).select("employee_id", "holder")
 
     roots = connected_components(links).toDF("employee_id", "person_id")
     sizes = roots.groupBy("person_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    people = (
         contacts.select("employee_id")
         .distinct()
         .join(roots, "employee_id", "left")
         .withColumn("person_id", F.coalesce("person_id", "employee_id"))
-        .join(sizes, "person_id", "left")
-        .selectExpr("employee_id", "person_id", "coalesce(group_size, 1) AS group_size")
+    )
+    return lookup(people, sizes, ["person_id"], "left").selectExpr(
+        "employee_id", "person_id", "coalesce(group_size, 1) AS group_size"
     )

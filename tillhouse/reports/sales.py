@@ -41,7 +41,9 @@ def channel_mix(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.expr("coalesce(nullif(lower(trim(order_type)), ''), 'unknown') AS channel"),
             daypart("opened_date", rules).alias("daypart"),
         )
-        .agg(F.count("ticket_id").alias("ticket_count"), total("total_amount").alias("total_amount"))
+        .agg(
+            F.count("ticket_id").alias("ticket_count"), total("total_amount").alias("total_amount")
+        )
     )
     month_total = F.sum("total_amount").over(Window.partitionBy("business_id", "month"))
     return mix.withColumn("sales_share", ratio("total_amount", month_total))

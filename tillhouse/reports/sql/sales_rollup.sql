@@ -1,8 +1,9 @@
 -- Ticket totals by month, business and type, with subtotals.
 -- depends_on: tickets
 SELECT
-    ['month', 'business', 'type', 'total'][1 + bit_count(grouping(business_type, business_id, month))]
-        AS level,
+    CASE grouping(business_type, business_id, month)
+        WHEN 0 THEN 'month' WHEN 1 THEN 'business' WHEN 3 THEN 'type' ELSE 'total'
+    END AS level,
     business_type, business_id, month,
     count(ticket_id) AS ticket_count, count(DISTINCT ticket_id) AS order_count,
     coalesce(sum(amount), 0) AS amount, coalesce(sum(tax_amount), 0) AS tax_amount,

@@ -6,7 +6,8 @@ WITH trading AS (
         sum(total_ticket_amount)::DECIMAL(22, 2) AS sales_amount
     FROM tickets_summarized WHERE ticket_count > 0 GROUP BY ALL
 ), centered AS (
-    SELECT *, median(sales_amount::DECIMAL(26, 6)) OVER (PARTITION BY business_id, weekday) AS middle
+    SELECT
+        *, median(sales_amount::DECIMAL(26, 6)) OVER (PARTITION BY business_id, weekday) AS middle
     FROM trading
 ), spread AS (
     SELECT *, median(abs(sales_amount - middle)) OVER (PARTITION BY business_id, weekday) AS usual

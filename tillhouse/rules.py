@@ -24,6 +24,11 @@ class DayRange(NamedTuple):
         """Every day of the range; none if it ends before it starts."""
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
+    def split(self, length: int) -> list[DayRange]:
+        """The range in consecutive parts of at most `length` days."""
+        starts = self.dates()[::length]
+        return [DayRange(day, min(day + timedelta(length - 1), self.last)) for day in starts]
+
 
 @dataclass(frozen=True)
 class Rules:

@@ -19,4 +19,4 @@ def database_append(
     rows = TableFolder(spark, data_dir)["time_entries"]
     database.create_like(rows, table)
     database.append(rows, table)
-    return database.scan(spark, table, split_by="business_date")
+    return database.scan(table, split_by="business_date")

@@ -57,7 +57,9 @@ class Version:
         folders = self.folders if partitions is None else self.folders_of(partitions)
         spark, root = self.table.spark, self.table.path
         if not folders:
-            nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
+            nulls = [
+                f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema
+            ]
             return spark.range(0).selectExpr(*nulls).limit(0)
         reader = spark.read.schema(self.schema).option("basePath", root)
         rows = reader.parquet(*[f"{root}/{folder}" for folder in folders])
@@ -115,12 +117,16 @@ class Table:
         current = self.current()
         return current is not None and current.token == token
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The committed rows, all of them or those of some partitions."""
+    def published(self) -> Version:
+        """The last committed version, which must exist."""
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return current.read(partitions)
+        return current
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The committed rows, all of them or those of some partitions."""
+        return self.published().read(partitions)
 
     def draft(
         self, rows: DataFrame, replacing: Partitions | None = None, token: str | None = None

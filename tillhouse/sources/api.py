@@ -90,13 +90,15 @@ class ApiClient:
     def fetch_batch(
         self, feed: str, paged: bool, location: str, query: Mapping[str, str], first_attempt: int
     ) -> Iterator[Answer]:
-        """Yield every answer for one batch. An attempt that fails is retried from its first page."""
+        """Yield every answer for one batch. A failed attempt is retried from its first page."""
         settings = self._settings
         for attempt in range(first_attempt, first_attempt + settings.retries + 1):
             if attempt > first_attempt:
                 time.sleep(settings.retry_delay_seconds)
             for page in range(1, settings.max_pages + 1):
-                status, body = self._get(feed, location, {**query, "page": page} if paged else query)
+                status, body = self._get(
+                    feed, location, {**query, "page": page} if paged else query
+                )
                 yield Answer(attempt, page, status, datetime.now(UTC).replace(tzinfo=None), body)
                 records = _parse(status, body)
                 if not isinstance(records, list):

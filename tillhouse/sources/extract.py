@@ -7,6 +7,7 @@ requests is kept by giving that table as many partitions, so run this job withou
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +30,9 @@ from tillhouse.sources.windows import WINDOW_KEY, request_windows
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(api)
 
+# Answers are landed this many days at a time, so a failure in a long extract loses little.
+DAYS_PER_STEP = 31
+
 _ANSWERS = StructType([field for field in schemas.PAGED_RESPONSES if field.name != "response_id"])
 
 
@@ -58,7 +62,9 @@ def fetch(
         client = ApiClient(settings, transport)
         for request in (row for chunk in chunks for row in chunk.to_pylist()):
             location, query = request["location_id"], dict(request["query"])
-            for answer in client.fetch_batch(name, paged, location, query, request["first_attempt"]):
+            for answer in client.fetch_batch(
+                name, paged, location, query, request["first_attempt"]
+            ):
                 yield pa.RecordBatch.from_pylist([request | answer._asdict()], schema)
 
     lanes = requests.repartition(settings.concurrent_requests).sortWithinPartitions(*WINDOW_KEY)
@@ -99,10 +105,10 @@ def extract(
     A batch that still fails after its retry is landed as it is and stops nothing; the next run
     tries it again. Returns each batch of the range with its attempt, last page and any failure.
     """
-    for feed in feeds:
-        windows = request_windows(locations, days, [feed], offset_hours)
+    for step, feed in product(days.split(DAYS_PER_STEP), feeds):
+        windows = request_windows(locations, step, [feed], offset_hours)
         asked = windows.withColumn("query", _query(feed, offset_hours))
-        answers = fetch(_outstanding(asked, landing, feed, days), feed, settings, transport)
+        answers = fetch(_outstanding(asked, landing, feed, step), feed, settings, transport)
         with scratch_folder(landing.spark) as scratch:
             landing.add(materialize(answers, scratch), feed)
     outcomes = union_all(

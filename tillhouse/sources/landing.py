@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.feeds import Feed
+from tillhouse.schemas import DATE
+from tillhouse.session import apply_defaults
 from tillhouse.sinks.files import Folder
 
 # A line that is not a whole response is an error, never a row of nulls.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 
+# Folders are named by a copy of `extract_date`, so that each line stays a complete response.
+_DAY = StructField("day", DATE)
+
 
 class Landing:
     """Responses as they came. Files are only ever added, so any day can be loaded again."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self.root = str(root).rstrip("/")
 
     def _folder(self, feed: Feed) -> str:
@@ -27,18 +34,20 @@ class Landing:
 
     def add(self, responses: DataFrame, feed: Feed) -> None:
         """Land responses unchanged."""
-        rows = responses.select(*feed.response_schema.names).hint("rebalance", "extract_date")
-        writer = rows.write.mode("append").partitionBy("extract_date").options(**_JSON_OPTIONS)
-        writer.json(self._folder(feed))
+        rows = responses.select(*feed.response_schema.names, F.col("extract_date").alias(_DAY.name))
+        writer = rows.hint("rebalance", _DAY.name).write.mode("append").partitionBy(_DAY.name)
+        writer.options(**_JSON_OPTIONS).json(self._folder(feed))
 
     def responses(self, feed: Feed) -> DataFrame:
         """Everything landed for a feed. A filter on `extract_date` skips whole folders."""
-        reader = self.spark.read.schema(feed.response_schema).options(**_JSON_OPTIONS)
-        return reader.json(self._folder(feed))
+        reader = self.spark.read.schema(StructType([*feed.response_schema, _DAY]))
+        rows = reader.options(**_JSON_OPTIONS).json(self._folder(feed))
+        return rows.withColumn("extract_date", F.col(_DAY.name)).drop(_DAY.name)
 
     def stream(self, feed: Feed, files_per_increment: int | None = None) -> DataFrame:
-        """A feed's files as they land."""
-        reader = self.spark.readStream.schema(feed.response_schema).options(**_JSON_OPTIONS)
+        """A feed's files as they land. The stream may start before the first one has."""
+        Folder(self.spark, self._folder(feed)).create()
+        reader = self.spark.readStream.schema(feed.response_schema)
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
-        return reader.json(self._folder(feed))
+        return reader.options(recursiveFileLookup=True, **_JSON_OPTIONS).json(self._folder(feed))

@@ -41,10 +41,11 @@ def body_elements() -> Column:
 def spread(responses: DataFrame) -> DataFrame:
     """Give every core a share of the parsing when the input is too small to be split.
 
-    Input that already has a split per core is left where it is.
+    Input that already has a split per core is left where it is. A stream's increment is often a
+    single file, so streams are always spread.
     """
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.isStreaming or responses.rdd.getNumPartitions() >= cores:
+    if not responses.isStreaming and responses.rdd.getNumPartitions() >= cores:
         return responses
     return responses.repartition(cores, "response_id")
 

@@ -4,7 +4,8 @@ WITH windows AS (
         external_id AS location_id, feed, day::DATE AS extract_date,
         day - INTERVAL 4 HOUR AS window_start, day + INTERVAL 20 HOUR AS window_end
     FROM (
-        SELECT *, unnest(generate_series(DATE '2024-09-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS day
+        SELECT
+            *, unnest(generate_series(DATE '2024-09-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS day
         FROM (SELECT external_id, unnest(['orders', 'time_entries']) AS feed FROM locations)
     )
 ), changes AS (

@@ -51,7 +51,9 @@ def window_coverage(
             shift_hours("modified_date", offset_hours).cast("date").alias("extract_date"),
         )
         fetched = tables[feed.response_table].select("location_id", "extract_date", "batch_id")
-        evidence.append(union_all([stored, fetched.distinct()]).withColumn("feed", F.lit(feed.name)))
+        evidence.append(
+            union_all([stored, fetched.distinct()]).withColumn("feed", F.lit(feed.name))
+        )
     counts = (
         union_all(evidence)
         .groupBy(*WINDOW_KEY)

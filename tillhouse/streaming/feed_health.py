@@ -23,11 +23,12 @@ def hourly_health(responses: Mapping[str, DataFrame]) -> DataFrame:
         feed_rows.withColumn("feed", F.lit(name)) for name, feed_rows in responses.items()
     )
     status = F.col("status")
+    unreadable = F.when((status == HTTP_OK) & body_elements().isNull(), 1)
     return rows.groupBy("feed", hour_start("fetched_at").alias("hour_start")).agg(
         F.count("*").alias("response_count"),
         F.count_if(status != HTTP_OK).alias("error_count"),
         F.count_if(status == HTTP_THROTTLED).alias("throttled_count"),
-        F.count(F.when((status == HTTP_OK) & body_elements().isNull(), 1)).alias("unreadable_count"),
+        F.count(unreadable).alias("unreadable_count"),
         F.count_if(F.col("attempt") > 1).alias("retry_count"),
         total(F.octet_length("body"), LONG).alias("body_bytes"),
     )

@@ -32,4 +32,4 @@ def start_ingest(
         received = inbox.append(arrived, token)
         loader.load(received.read(distinct_days(arrived, "extract_date")))
 
-    return start_stream(responses, warehouse, f"ingest_{feed.name}", merge, every)
+    return start_stream(responses, warehouse, f"ingest_{feed.name}", merge, every, staged=False)

@@ -15,24 +15,31 @@ Merge = Callable[[DataFrame, str], None]
 
 
 def start_stream(
-    updates: DataFrame, warehouse: Warehouse, name: str, merge: Merge, every: str | None = None
+    updates: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    merge: Merge,
+    every: str | None = None,
+    staged: bool = True,
 ) -> StreamingQuery:
     """Run `merge` on each increment of `updates`, from where the stream `name` last stopped.
 
     The stream ends once it has caught up, unless `every` gives an interval such as '1 minute'.
     An increment can be replayed after a failure, so `merge` must be safe to repeat.
 
-    Each increment is written to scratch first. State is thus updated exactly once however often
-    `merge` reads the rows, and `merge` runs as a batch job with adaptive execution.
+    A `staged` increment is written to scratch first. State is thus updated exactly once however
+    often `merge` reads the rows, and `merge` runs as a batch job with adaptive execution.
     """
     spark = warehouse.spark
 
     def handle(increment: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        token = f"stream {stream_id}, increment {number}"
+        if not staged:
+            return merge(increment, token)
         with scratch_folder(spark) as folder:
             increment.write.parquet(f"{folder}/increment")
-            rows = spark.read.schema(increment.schema).parquet(f"{folder}/increment")
-            merge(rows, f"stream {stream_id}, increment {number}")
+            return merge(spark.read.schema(increment.schema).parquet(f"{folder}/increment"), token)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

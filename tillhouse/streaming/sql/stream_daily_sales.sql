@@ -8,7 +8,8 @@ WITH billed AS (
 ), newest AS (
     SELECT DISTINCT ON (document_id) * FROM fit_records
     WHERE entity = 'order' AND document_id IS NOT NULL
-    ORDER BY left(scalars['modifiedDate'], 19) DESC, fetched_at DESC, response_id DESC, position DESC
+    ORDER BY
+        left(scalars['modifiedDate'], 19) DESC, fetched_at DESC, response_id DESC, position DESC
 )
 SELECT
     location_id, (left(scalars['openedDate'], 19)::TIMESTAMP - to_hours(7))::DATE AS business_date,

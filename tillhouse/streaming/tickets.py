@@ -44,7 +44,9 @@ class LiveTickets:
         """The brand's copy."""
         return self._brand_tickets.read().drop("period")
 
-    def start(self, orders: DataFrame, checks: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, orders: DataFrame, checks: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Follow streams of raw order and check rows."""
         headers = sales.ticket_headers(orders, self.rules).select(
             "ticket_id",
@@ -67,7 +69,7 @@ class LiveTickets:
         return start_stream(updates, self.warehouse, "tickets", self._merge, every)
 
     def _merge(self, increment: DataFrame, token: str) -> None:
-        arrived = increment.where("header IS NOT NULL OR amounts IS NOT NULL")
+        arrived = increment.where("header IS NOT NULL OR amounts IS NOT NULL").distinct()
         periods, ids = distinct_days(increment, "period"), increment.select("ticket_id")
         known = having_key(self._inbox.append(arrived, token).read(periods), ids)
         rebuilt = sales.assemble_tickets(
