@@ -98,7 +98,12 @@ def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-LOCATION = {"external_id": "north", "name_simple": "north", "name": "Corner Mart", "address": "1 A St"}
+LOCATION = {
+    "external_id": "north",
+    "name_simple": "north",
+    "name": "Corner Mart",
+    "address": "1 A St",
+}
 
 _STAMP = {
     "restaurant_external_id": LOCATION["external_id"],

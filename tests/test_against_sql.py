@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
+from tests.random_tables import random_tables
 from tests.support import assert_same, duckdb_result, write_folder
-from tillhouse.catalog import named_queries
+from tillhouse.registry import named_queries
 from tillhouse.sql_files import duckdb_definitions
 
 QUERIES = named_queries()
+WITH_SQL = [name for name in QUERIES if name in duckdb_definitions()]
 
 
 def comparable(result: pa.Table) -> pa.Table:
@@ -25,17 +29,34 @@ def comparable(result: pa.Table) -> pa.Table:
     return result
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in duckdb_definitions()])
-def test_query_equals_its_sql(spark, data_root, name, tables):
-    folder = data_root / tables
-    if tables == "odd" and not folder.exists():
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "random", "empty"])
+def folder(request, data_root, tmp_path_factory) -> str:
+    if request.param in ("random", "empty"):
+        tables = random_tables(seed=1) if request.param == "random" else {}
+        return write_folder(tmp_path_factory.mktemp(request.param), **tables)
+    if request.param == "odd" and not (data_root / "odd").exists():
         pytest.skip("the copy of the tables with odd rows is not there")
-    actual = QUERIES[name](spark, str(folder)).toArrow()
-    assert_same(comparable(actual), comparable(duckdb_result(folder, name)))
+    return str(data_root / request.param)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, tmp_path, name):
-    rows = QUERIES[name](spark, write_folder(tmp_path)).collect()
-    assert len(rows) == {"refresh_marts": 10, "date_coverage": 1}.get(name, 0)
+@pytest.fixture(scope="module")
+def results(request, spark, folder) -> Iterator[dict[str, Future]]:
+    """The selected queries' results. On small tables they mostly wait, so several run at once."""
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
+            for name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_equals_its_sql(results, folder, name):
+    assert_same(comparable(results[name].result()), comparable(duckdb_result(folder, name)))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_estimates_and_models_of_empty_tables_are_empty(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_folder(tmp_path)).collect() == []
