@@ -7,6 +7,7 @@ import json
 from tests.support import LOCATION, frame, order_document, pages, values, write_folder
 from tillhouse.cli import main
 from tillhouse.feeds import ORDER_FEED, ORDERS
+from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.sinks.database import Database
 from tillhouse.sources.landing import Landing
 
@@ -32,7 +33,9 @@ def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys
     run(f"ingest {data} {output} --landing {landing.root}")
     assert warehouse.raw(ORDERS).read().count() == 3
 
-    run(f"refresh {data} {output} --run-date 2025-11-04 --first-summary-day 2025-11-03")
+    run(
+        f"refresh {data} --no-history {output} --run-date 2025-11-04 --first-summary-day 2025-11-03"
+    )
     run(f"register {output} --namespace brand_marts --brand-only")
     assert values(spark.table("brand_marts.tickets_summarized"), "total_ticket_amount") == [
         (0,),
@@ -44,6 +47,11 @@ def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys
     run(f"export {output} --database {settings}")
     assert values(database.scan("tickets"), "total_amount") == [(10,), (20,), (40,)]
 
+    run(f"merge {data} {output} {days} --last-day 2025-11-03")
+    assert CurrentRecords(warehouse, ORDERS).read().count() == 3
+    run(f"consolidate {output}")
+    assert len(warehouse.raw(ORDERS).published().folders) == 1
+
     capsys.readouterr()
     run(f"unused {output}")
     unused = capsys.readouterr().out.split()

@@ -75,7 +75,9 @@ def test_latest_cover(spark, intervals):
     assert values(found, "who", "at", "id") == in_order(expected)
 
 
-def test_covered_per_hour(spark):
+@pytest.mark.parametrize("hot", [False, True])
+def test_covered_per_hour(spark, monkeypatch, hot):
+    monkeypatch.setattr(joins, "has_hot_key", lambda keys: hot)
     intervals = random_intervals(random.Random(3), [-60, 0, 0.5, 1, 59, 300] * 5 + [3600, 9000])
     seconds = set()
     for who, _, since, until in intervals:

@@ -74,6 +74,17 @@ def test_an_append_is_not_repeated_under_its_token_and_must_fit(table, rows):
         table.append(rows().withColumnRenamed("id", "other"))
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [("day", 3), (None, 1)])
+def test_consolidating_keeps_rows_and_token(spark, tmp_path, rows, partition_by, folders):
+    table = Table(spark, str(tmp_path), partition_by)
+    table.append(rows(("a", MONDAY), ("b", None), ("c", TUESDAY)))
+    before = values(table.append(rows(("a", MONDAY), ("d", None)), "last").read())
+    Table(spark, table.path).consolidate()
+    assert values(table.read()) == before
+    assert len(table.published().folders) == folders
+    assert table.ends_with("last")
+
+
 def test_the_newest_of_many_commits_is_found(table, rows):
     for number in range(1, 20):
         Version(table, number, rows().schema, [], 0, None).commit()

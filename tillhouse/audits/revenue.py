@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.business import BUSINESS_KEY, is_set
 from tillhouse.functions.measures import or_zero, total
 from tillhouse.marts import sales
+from tillhouse.operators.joins import colocate, union_all
 from tillhouse.operators.versions import latest_versions
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import LONG, MONEY_SUM
@@ -37,9 +38,8 @@ def checks_against_lines(checks: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def _order_multiples(orders: DataFrame, rules: Rules) -> DataFrame:
+def _order_multiples(headers: DataFrame) -> DataFrame:
     """Per order and day: its rows, and how many versions each of the two marts can tell apart."""
-    headers = sales.ticket_headers(orders, rules)
     as_tickets = headers.groupBy(*headers.columns).count()
     as_items = as_tickets.groupBy("ticket_id", *BUSINESS_KEY, *sales.TICKET_TIMES).agg(
         F.sum("count").alias("deliveries"), F.count("*").alias("ticket_versions")
@@ -53,7 +53,7 @@ def _order_multiples(orders: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _sums_with_and_without_copies(rows: DataFrame, amount: str, prefix: str) -> DataFrame:
-    counted = rows.where("ticket_id IS NOT NULL").groupBy(*rows.columns).count()
+    counted = rows.groupBy(*rows.columns).count()
     return counted.groupBy("ticket_id").agg(
         total(F.col(amount) * F.col("count")).alias(f"{prefix}_all"),
         total(amount).alias(f"{prefix}_distinct"),
@@ -68,12 +68,20 @@ def mart_revenue_gaps(
     Both marts pair every version of an order with every row under it. Their totals are therefore
     a count times a sum for each order, and neither mart has to be built to get them.
     """
-    separate_checks = checks.select("order_id", "check_id", *sales.CHECK_AMOUNTS).distinct()
-    billed = _sums_with_and_without_copies(
-        sales.ticket_amounts(separate_checks), "total_amount", "checks"
+    all_headers = sales.ticket_headers(orders, rules)
+    all_checks = checks.selectExpr("order_id AS ticket_id", "check_id", *sales.CHECK_AMOUNTS)
+    parts = (all_headers, all_checks, sales.item_lines(selections))
+    headers, bills, items = colocate(["ticket_id"], *[p.dropna(subset="ticket_id") for p in parts])
+
+    separate_checks = bills.distinct().drop("check_id")
+    billed = _sums_with_and_without_copies(separate_checks, "total_amount", "checks")
+    lines = _sums_with_and_without_copies(items, "item_total_amount", "lines")
+    per_order = (
+        _order_multiples(headers).join(billed, "ticket_id", "left").join(lines, "ticket_id", "left")
     )
-    lines = _sums_with_and_without_copies(
-        sales.item_lines(selections), "item_total_amount", "lines"
+    # An order without an id has no amounts, but its day is listed.
+    unkeyed = all_headers.where("ticket_id IS NULL").selectExpr(
+        "business_id", "date(opened_date) AS business_date"
     )
     measures = {
         "ticket_total": "ticket_versions * checks_distinct",
@@ -84,9 +92,7 @@ def mart_revenue_gaps(
         "repeated_amount": "deliveries * lines_all - item_versions * lines_distinct",
     }
     return (
-        _order_multiples(orders, rules)
-        .join(billed, "ticket_id", "left")
-        .join(lines, "ticket_id", "left")
+        union_all([per_order, unkeyed])
         .groupBy("business_id", "business_date")
         .agg(*[total(F.expr(value)).alias(name) for name, value in measures.items()])
     )

@@ -11,14 +11,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import ALL_FEEDS, DAILY_FEEDS, Feed
+from tillhouse.feeds import (
+    ALL_FEEDS,
+    DAILY_FEEDS,
+    EMPLOYEES,
+    ORDERS,
+    RAW_TABLES,
+    TIME_ENTRIES,
+    Feed,
+)
 from tillhouse.marts.publish import MartPublisher
 from tillhouse.plans import serve
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.compact import compact_raw_tables
 from tillhouse.plans.daily import daily_run, unfinished_days, working_tables
 from tillhouse.plans.refresh import control_totals, refresh_marts
+from tillhouse.plans.roster_history import merge_rosters
 from tillhouse.plans.sql_marts import run_sql_marts
+from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.registry import named_queries
 from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
 from tillhouse.sinks.database import Database
@@ -28,8 +38,13 @@ from tillhouse.sources.extract import extract
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sql_files import SqlFile
+from tillhouse.streaming.daily_labor import LiveDailyLabor
+from tillhouse.streaming.daily_sales import LiveDailySales
+from tillhouse.streaming.feed_health import LiveFeedHealth
 from tillhouse.streaming.ingest import start_ingest
+from tillhouse.streaming.open_orders import LiveOpenOrders
 from tillhouse.streaming.runner import drain
+from tillhouse.streaming.tickets import LiveTickets
 
 Arguments = argparse.Namespace
 
@@ -38,6 +53,7 @@ SHOWN_ROWS = 50
 OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
     "--data": {"required": True, "help": "folder of input tables"},
+    "--no-history": {"action": "store_true", "help": "--data has no previously loaded raw tables"},
     "--output": {"required": True, "help": "root folder of the warehouse"},
     "--brand-output": {"help": "folder for the brand's copies (default: inside --output)"},
     "--landing": {"required": True, "help": "folder of landed responses"},
@@ -69,15 +85,8 @@ OPTIONS = {
 }
 
 _WAREHOUSE = ("--output", "--brand-output")
-_MARTS = (
-    "--data",
-    *_WAREHOUSE,
-    "--run-date",
-    "--brand",
-    "--first-summary-day",
-    "--utc-offset",
-    "--strict",
-)
+_RULES = ("--brand", "--first-summary-day", "--utc-offset")
+_MARTS = ("--data", "--no-history", *_WAREHOUSE, "--run-date", *_RULES, "--strict")
 
 
 def _spark() -> SparkSession:
@@ -86,7 +95,8 @@ def _spark() -> SparkSession:
 
 
 def _stored(args: Arguments) -> TableFolder:
-    return TableFolder(_spark(), args.data)
+    without = [spec.table for spec in RAW_TABLES] if getattr(args, "no_history", False) else []
+    return TableFolder(_spark(), args.data, empty=without)
 
 
 def _warehouse(args: Arguments) -> Warehouse:
@@ -160,6 +170,41 @@ def _compact(args: Arguments) -> DataFrame:
     return compact_raw_tables(working_tables(_stored(args), warehouse), warehouse)
 
 
+def _merge(args: Arguments) -> None:
+    """Merge loaded days into the current orders, current time entries and employee history."""
+    stored, warehouse = _stored(args), _warehouse(args)
+    days = DayRange(args.first_day, args.last_day).dates()
+    for spec in (ORDERS, TIME_ENTRIES):
+        records = CurrentRecords(warehouse, spec)
+        if not records.table.exists():
+            records.merge(stored[spec.table])
+        if warehouse.raw(spec).exists():
+            records.merge(warehouse.raw(spec).read(days))
+    if warehouse.raw(EMPLOYEES).exists():
+        merge_rosters(warehouse, warehouse.raw(EMPLOYEES).read(days))
+
+
+def _live(args: Arguments) -> None:
+    """Keep live tables up to date as the input tables gain files."""
+    warehouse, rules, stream = _warehouse(args), _rules(args), _stored(args).stream
+    responses = {feed.name: stream(feed.response_table) for feed in _feeds(args)}
+    orders, checks = stream("pos_orders"), stream("order_checks")
+    drain(
+        LiveTickets(warehouse, rules).start(orders, checks, args.every),
+        LiveOpenOrders(warehouse, rules).start(orders, args.every),
+        LiveDailySales(warehouse, rules).start(stream("order_pages"), args.every),
+        LiveDailyLabor(warehouse, rules).start(stream("time_entries"), args.every),
+        LiveFeedHealth(warehouse).start(responses, args.every),
+    )
+
+
+def _consolidate(args: Arguments) -> None:
+    """Gather the small files that frequent loads leave. Run it while no other job is writing."""
+    for table in _warehouse(args).tables():
+        if table.exists():
+            table.consolidate()
+
+
 def _register(args: Arguments) -> None:
     """Make the published marts visible as views in the catalog."""
     serve.register_marts(_warehouse(args), args.namespace, args.brand_only)
@@ -199,7 +244,10 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]
     "ingest": (_ingest, ("--data", "--landing", "--output", "--feeds", "--every")),
     "refresh": (_refresh, _MARTS),
     "sql-marts": (_sql_marts, (*_MARTS, "--sql")),
-    "compact": (_compact, ("--data", "--output")),
+    "compact": (_compact, ("--data", "--no-history", "--output")),
+    "merge": (_merge, ("--data", "--no-history", "--output", "--first-day", "--last-day")),
+    "live": (_live, ("--data", *_WAREHOUSE, *_RULES, "--feeds", "--every")),
+    "consolidate": (_consolidate, _WAREHOUSE),
     "register": (_register, (*_WAREHOUSE, "--namespace", "--brand-only")),
     "export": (_export, (*_WAREHOUSE, "--database", "--brand-only")),
     "unused": (_unused, _WAREHOUSE),

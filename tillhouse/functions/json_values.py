@@ -22,6 +22,11 @@ NUMBER_PATTERN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 NUMBER_MARK = "\ufdd0"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value` and that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def array_elements(text: str) -> str:
     """The elements of `text` as array<variant>, or NULL unless it is one whole JSON array.
 
@@ -29,9 +34,9 @@ def array_elements(text: str) -> str:
     outer array that ends in the text's own hash, which is reached only if nothing trails.
     """
     wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    return f"""transform(array({wrapped}), wrapped -> CASE
-        WHEN try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64({text})
-        THEN try_variant_get(wrapped, '$[0]', 'array<variant>') END)[0]"""
+    elements = f"""CASE WHEN try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64({text})
+        THEN try_variant_get(wrapped, '$[0]', 'array<variant>') END"""
+    return let("wrapped", wrapped, elements)
 
 
 def keep_number_spelling(text: str, keys: Iterable[str]) -> str:

@@ -12,6 +12,7 @@ from tillhouse.functions.business import belongs_to_brand
 from tillhouse.marts import labor, sales
 from tillhouse.operators.keys import KeyViolation, key_violations
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.sinks.table import Version
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import Tables
 
@@ -20,6 +21,12 @@ log = logging.getLogger(__name__)
 TICKET_ITEMS_VIEW = "vw_ticket_items"
 
 
+def _publish(draft: Version) -> DataFrame:
+    draft.commit()
+    log.info("published %d rows to %s", draft.rows_written, draft.table.path)
+    return draft.read()
+
+
 @dataclass(frozen=True)
 class MartPublisher:
     """Rebuilds marts from the raw `tables`. Each method replaces one and returns it as stored.
@@ -35,9 +42,7 @@ class MartPublisher:
     strict: bool = False
 
     def _replace(self, name: str, rows: DataFrame) -> DataFrame:
-        version = self.warehouse.mart(name).replace(rows)
-        log.info("published %s with %d rows", name, version.rows_written)
-        return version.read()
+        return _publish(self.warehouse.mart(name).draft(rows))
 
     def tickets(self) -> DataFrame:
         """Valid orders with their check amounts."""
@@ -70,7 +75,7 @@ class MartPublisher:
             if self.strict:
                 raise KeyViolation(message)
             log.warning(message)
-        return draft.commit().read()
+        return _publish(draft)
 
     def tickets_summarized(self) -> DataFrame:
         """Daily sales, from the published `tickets`."""
@@ -88,4 +93,4 @@ class MartPublisher:
     def brand_copy(self, mart: str) -> DataFrame:
         """The rows of a published mart that belong to the brand, in the brand's own folder."""
         rows = self.warehouse.mart(mart).read().where(belongs_to_brand("business_name", self.rules))
-        return self.warehouse.brand_mart(mart).replace(rows).read()
+        return _publish(self.warehouse.brand_mart(mart).draft(rows))

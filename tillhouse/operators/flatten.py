@@ -33,13 +33,13 @@ def _own_fields(feed: Feed, depth: int) -> dict[str, str]:
 
 
 def text_keys(feed: Feed) -> set[str]:
-    """The JSON keys whose values are loaded as text."""
-    return {
-        key
+    """The JSON keys whose values are loaded as text, and at no level as anything else."""
+    kinds = [
+        (key, spec.schema[column].dataType)
         for depth, spec in enumerate(feed.levels)
         for column, key in _own_fields(feed, depth).items()
-        if spec.schema[column].dataType == TEXT
-    }
+    ]
+    return {key for key, _ in kinds} - {key for key, kind in kinds if kind != TEXT}
 
 
 def declared_shape(feed: Feed, depth: int = 0) -> str:
@@ -52,60 +52,66 @@ def declared_shape(feed: Feed, depth: int = 0) -> str:
     return f"struct<{', '.join(members)}>"
 
 
-def _fault(feed: Feed, depth: int = 0, path: Sequence[str] = ("'$'",)) -> str:
-    """SQL for the first reason why `node<depth>`, found at the JSON `path`, cannot be loaded."""
+def _row(feed: Feed, depth: int, whole: bool) -> str:
+    """SQL for the typed row of `node<depth>`, whose enclosing objects are `node0` and so on.
+
+    Unless the `whole` row is wanted it leaves out the text columns, which nothing can fail to fit.
+    """
     spec, node = feed.levels[depth], f"node{depth}"
+    values = {
+        column: J.scalar_as(f"{node}.`{key}`", spec.schema[column].dataType)
+        for column, key in _own_fields(feed, depth).items()
+    }
+    for column, key in spec.references.items():
+        values[column] = J.scalar_as(J.member(f"{node}.`{key}`", "guid"), TEXT)
+    for above, parent in enumerate(feed.levels[:depth]):
+        inherited = J.scalar_as(f"node{above}.guid", TEXT)
+        values[parent.key] = f"coalesce({values.get(parent.key, 'NULL')}, {inherited})"
+    kept = [name for name in values if whole or spec.schema[name].dataType != TEXT]
+    return f"struct({', '.join(f'{values[name]} AS `{name}`' for name in kept)})"
 
-    def at(suffix: str) -> str:
-        return f"concat({', '.join(path)}, '{suffix}')"
 
-    faults = {f"{node} IS NULL": at(" is not an object")}
+def _reason(feed: Feed, depth: int, path: str) -> str:
+    """SQL for why `node<depth>` cannot be loaded, judged from what `read<depth>` made of it."""
+    spec, node, read = feed.levels[depth], f"node{depth}", f"read{depth}"
+    faults = {f"{node} IS NULL": " is not an object"}
     for key in spec.references.values():
         value = f"{node}.`{key}`"
-        misplaced = f"{J.is_present(value)} AND NOT {J.is_object(value)}"
-        faults[misplaced] = at(f".{key} is not an object")
+        faults[f"{J.is_present(value)} AND NOT {J.is_object(value)}"] = f".{key} is not an object"
     for column, key in _own_fields(feed, depth).items():
-        value, kind = f"{node}.`{key}`", spec.schema[column].dataType
-        if kind != TEXT:
-            unfit = f"{J.scalar_as(value, kind)} IS NULL AND {J.is_scalar(value)}"
-            faults[unfit] = at(f".{key} does not fit {kind.simpleString()}")
+        if (kind := spec.schema[column].dataType) != TEXT:
+            lost = f"{read}.row.`{column}` IS NULL AND {J.is_scalar(f'{node}.`{key}`')}"
+            faults[lost] = f".{key} does not fit {kind.simpleString()}"
 
     deeper = "NULL"
     if depth + 1 < len(feed.levels):
-        key, index = feed.levels[depth + 1].nested_in, f"index{depth + 1}"
-        as_sent = f"try_variant_get(document, {at(f'.{key}')})"
-        faults[f"{node}.`{key}` IS NULL AND {J.is_present(as_sent)}"] = at(
-            f".{key} is not an array"
-        )
-        child_fault = _fault(feed, depth + 1, [*path, f"'.{key}['", index, "']'"])
-        each = f"transform({node}.`{key}`, (node{depth + 1}, {index}) -> {child_fault})"
-        deeper = f"array_min({each})"
-    branches = " ".join(f"WHEN {test} THEN {reason}" for test, reason in faults.items())
+        key = feed.levels[depth + 1].nested_in
+        as_sent = f"try_variant_get(document, {path} || '.{key}')"
+        faults[f"{node}.`{key}` IS NULL AND {J.is_present(as_sent)}"] = f".{key} is not an array"
+        deeper = f"array_min({read}.children.reason)"
+    branches = " ".join(f"WHEN {test} THEN {path} || '{fault}'" for test, fault in faults.items())
     return f"CASE {branches} ELSE {deeper} END"
 
 
-def _row(feed: Feed, depth: int) -> str:
-    """SQL for the typed row of `node<depth>`, whose enclosing objects are `node0` and so on."""
-    spec, node = feed.levels[depth], f"node{depth}"
-    values = {
-        column: J.scalar_as(f"{node}.`{key}`", spec.schema[column].dataType)
-        for column, key in _own_fields(feed, depth).items()
-    }
-    for column, key in spec.references.items():
-        values[column] = J.scalar_as(J.member(f"{node}.`{key}`", "guid"), TEXT)
-    for above, parent in enumerate(feed.levels[:depth]):
-        inherited = J.scalar_as(f"node{above}.guid", TEXT)
-        values[parent.key] = f"coalesce({values.get(parent.key, 'NULL')}, {inherited})"
-    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in values.items())})"
+def _read(feed: Feed, tables: Sequence[LoadSpec], depth: int = 0, path: str = "'$'") -> str:
+    """SQL for what `node<depth>`, which lies at the JSON `path`, and all below it amount to.
 
+    That is a struct of the `reason` to refuse them, if any, and an array of rows for each table.
+    """
+    spec, read = feed.levels[depth], f"read{depth}"
+    parts = [f"{_row(feed, depth, whole=spec in tables)} AS row"]
+    if depth + 1 < len(feed.levels):
+        key, index = feed.levels[depth + 1].nested_in, f"index{depth + 1}"
+        child = _read(feed, tables, depth + 1, f"{path} || '.{key}[' || {index} || ']'")
+        children = f"coalesce(node{depth}.`{key}`, array())"
+        parts.append(f"transform({children}, (node{depth + 1}, {index}) -> {child}) AS children")
 
-def _rows(feed: Feed, target: int, depth: int = 0) -> str:
-    """SQL for the array of all rows that a document holds at the level `target`."""
-    objects = f"node{depth - 1}.`{feed.levels[depth].nested_in}`" if depth else "shaped"
-    if depth == target:
-        return f"transform({objects}, node{depth} -> {_row(feed, depth)})"
-    below = f"coalesce({_rows(feed, target, depth + 1)}, array())"
-    return f"flatten(transform({objects}, node{depth} -> {below}))"
+    results = [f"{_reason(feed, depth, path)} AS reason"]
+    for level in feed.levels[depth:]:
+        rows = f"array({read}.row)" if level is spec else f"flatten({read}.children.{level.table})"
+        if level in tables:
+            results.append(f"{rows} AS {level.table}")
+    return J.let(read, f"struct({', '.join(parts)})", f"struct({', '.join(results)})")
 
 
 def type_documents(documents: DataFrame, feed: Feed, tables: Sequence[LoadSpec]) -> DataFrame:
@@ -114,14 +120,9 @@ def type_documents(documents: DataFrame, feed: Feed, tables: Sequence[LoadSpec])
     Adds `reason`, which is NULL unless the document must be refused, and for each table a column
     of that name with the array of its rows. The verdict always covers all of the feed's levels.
     """
-    shaped = documents.selectExpr(
-        "*", f"array(try_cast(document AS {declared_shape(feed)})) AS shaped"
-    )
-    return shaped.selectExpr(
-        "* EXCEPT (shaped)",
-        f"transform(shaped, node0 -> {_fault(feed)})[0] AS reason",
-        *[f"{_rows(feed, feed.levels.index(spec))} AS {spec.table}" for spec in tables],
-    )
+    outcome = J.let("node0", f"try_cast(document AS {declared_shape(feed)})", _read(feed, tables))
+    # Unlike a projection, a generator is never copied into the filters that follow it.
+    return documents.selectExpr("*", f"inline(array({outcome}))")
 
 
 def stamp_location(rows: DataFrame, locations: DataFrame) -> DataFrame:

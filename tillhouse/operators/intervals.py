@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECONDS_PER_HOUR, epoch_micros, epoch_seconds, hour_start
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import colocate, lookup, union_all
 
 # A width is 2 ** `_bits` microseconds, and `_bits` is a multiple of this.
 _BITS_PER_WIDTH = 4
@@ -123,6 +123,7 @@ def covered_per_hour(intervals: DataFrame, keys: Sequence[str], start: str, end:
         (epoch_seconds(F.col(start)) - origin).alias("_start"),
         (epoch_seconds(F.col(end)) - origin).alias("_end"),
     ).where("_start < _end")
+    (offsets,) = colocate(keys, offsets)
     hours = offsets.selectExpr("*", f"explode(sequence(0L, _end - 1, {SECONDS_PER_HOUR})) AS _hour")
     pieces = hours.groupBy(
         *keys,

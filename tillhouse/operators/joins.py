@@ -57,6 +57,17 @@ def has_hot_key(keys: DataFrame) -> bool:
     return not counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).isEmpty()
 
 
+def colocate(keys: Sequence[str], *frames: DataFrame) -> Sequence[DataFrame]:
+    """Partition the frames by `keys` once, so that later groupings within a key need no shuffle.
+
+    If a key is hot they are left as they are, and each later step combines rows before a shuffle
+    of its own. This reads the keys, so use it on frames that are cheap to scan.
+    """
+    if has_hot_key(union_all(frame.select(*keys) for frame in frames)):
+        return frames
+    return [frame.repartition(*keys) for frame in frames]
+
+
 def left_join_distinct(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """The distinct rows of `parents`, left-joined with the distinct rows of `children`.
 

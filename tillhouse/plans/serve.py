@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillhouse.plans.refresh import MARTS
 from tillhouse.sinks.database import Database
+from tillhouse.sinks.files import Folder
 from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ def register_marts(warehouse: Warehouse, namespace: str, brand: bool = False) ->
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
     for name, table in _marts(warehouse, brand).items():
         (folder,) = table.published().folders
-        files = f"{table.path}/{folder}".replace("`", "``")
+        files = Folder(spark, f"{table.path}/{folder}").address().replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{files}`")
 
 

@@ -15,24 +15,23 @@ from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sinks.table import Version, distinct_days
 from tillhouse.sinks.warehouse import Warehouse
 
-_MONTH = "modified_month"
-
 
 class CurrentRecords:
-    """The latest version of every record of one raw table, in folders by month of last change.
+    """The latest version of every record of one raw table, in folders by `period` of last change.
 
     The winner depends only on the rows merged so far, not on their order or grouping. Deleted
     records are kept in the table, so that an older version arriving late cannot bring one back.
     """
 
-    def __init__(self, warehouse: Warehouse, spec: LoadSpec):
+    def __init__(self, warehouse: Warehouse, spec: LoadSpec, period: str = "month"):
         self.spec = spec
-        self.table = warehouse.curated(f"current_{spec.table}", _MONTH)
+        self.period = period
+        self.table = warehouse.curated(f"current_{spec.table}", "period")
         self.without_id = warehouse.quarantine(f"{spec.table}_without_id")
 
     def read(self) -> DataFrame:
         """One row per record, deleted ones included."""
-        return self.table.read().drop(_MONTH)
+        return self.table.read().drop("period")
 
     def read_live(self) -> DataFrame:
         """The records whose latest version is known not to be deleted."""
@@ -44,17 +43,17 @@ class CurrentRecords:
         side_by_side(self.table.spark, [lambda: self._merge(rows), lambda: self._set_aside(rows)])
 
     def _merge(self, rows: DataFrame) -> None:
-        """Only months that hold a re-sent record are rewritten, and only such records compared."""
+        """Only periods that hold a re-sent record are rewritten, and only such records compared."""
         if not self.table.exists():
             draft = self.table.draft(self._winners(rows))
             return self._commit_if_unique(draft, draft.read())
         with scratch_folder(self.table.spark) as scratch:
             # Once the ids' size is known, a day's worth is matched without shuffling the history.
             ids = materialize(rows.select(self.spec.key).distinct(), scratch)
-            months = distinct_days(having_key(self.table.read(), ids), _MONTH)
-            stored = self.table.read(months)
-            winners = self._winners(having_key(stored, ids).drop(_MONTH).unionByName(rows))
-            draft = self.table.draft(lacking_key(stored, ids).unionByName(winners), months)
+            periods = distinct_days(having_key(self.table.read(), ids), "period")
+            stored = self.table.read(periods)
+            winners = self._winners(having_key(stored, ids).drop("period").unionByName(rows))
+            draft = self.table.draft(lacking_key(stored, ids).unionByName(winners), periods)
             return self._commit_if_unique(draft, having_key(draft.read(), ids))
 
     def _commit_if_unique(self, draft: Version, merged: DataFrame) -> None:
@@ -64,7 +63,7 @@ class CurrentRecords:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         latest = latest_versions(rows, self.spec.key)
-        return latest.withColumn(_MONTH, period_start("modified_date", "month"))
+        return latest.withColumn("period", period_start("modified_date", self.period))
 
     def _set_aside(self, rows: DataFrame) -> None:
         unkeyed = rows.where(F.col(self.spec.key).isNull()).distinct()

@@ -31,7 +31,7 @@ def best_items(lines: DataFrame, places: int = 10) -> DataFrame:
     month = period_start("business_date", "month").alias("month")
     spellings = (
         _sold(lines)
-        .dropna(subset=["item_id", "business_date"])
+        .where("item_id IS NOT NULL AND business_date IS NOT NULL")
         .groupBy("business_id", month, "item_id", "display_name")
         .agg(
             F.count("*").alias("uses"),

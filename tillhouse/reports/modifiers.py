@@ -15,6 +15,9 @@ from tillhouse.sources.responses import scan, spread, typed_documents
 # A modifier is identified by its document and its path; `response_id` tells copies of a page apart.
 _DOCUMENT = ("response_id", "batch_id", "page", "position")
 
+# Trees deeper than this take more than one pass.
+LEVELS_PER_PASS = 8
+
 _SHAPE = "array<struct<selections: array<struct<guid: variant, modifiers: array<variant>>>>>"
 
 
@@ -32,33 +35,38 @@ def _lines_with_modifiers(pages: DataFrame) -> DataFrame:
     return accepted.selectExpr(*_DOCUMENT, "inline(lines)")
 
 
-def _next_level(parents: DataFrame) -> DataFrame:
-    return (
-        parents.selectExpr("* EXCEPT (children)", "posexplode(children) AS (index, node)")
-        .where(J.is_object("node"))
-        .selectExpr(
+def _unfold(parents: DataFrame) -> DataFrame:
+    """The modifiers in the next levels under `parents`. Those of the last one keep `children`."""
+    nodes = parents.withColumn("node", F.expr("cast(NULL AS variant)"))
+    for _ in range(LEVELS_PER_PASS):
+        # Index 0 is the row itself, which passes through without its children.
+        family = "posexplode(concat(array(node), coalesce(children, array()))) AS (index, node)"
+        nodes = nodes.selectExpr(*_DOCUMENT, "selection_id", "steps", family).selectExpr(
             *_DOCUMENT,
-            "concat(steps, array(index + 1)) AS steps",
             "selection_id",
-            f"{J.string_only(J.member('node', 'guid'))} AS modifier_id",
-            f"{J.string_only(J.member('node', 'displayName'))} AS display_name",
-            f"{J.scalar_as(J.member('node', 'price'), MONEY)} AS price",
-            f"{J.member('node', 'modifiers', 'array<variant>')} AS children",
+            "node",
+            "if(index = 0, steps, concat(steps, array(index))) AS steps",
+            f"if(index = 0, NULL, {J.member('node', 'modifiers', 'array<variant>')}) AS children",
         )
+    return nodes.where(J.is_object("node")).selectExpr(
+        "* EXCEPT (node)",
+        f"{J.string_only(J.member('node', 'guid'))} AS modifier_id",
+        f"{J.string_only(J.member('node', 'displayName'))} AS display_name",
+        f"{J.scalar_as(J.member('node', 'price'), MONEY)} AS price",
     )
 
 
 def modifier_tree(pages: DataFrame) -> DataFrame:
     """One row per modifier at any depth, with its path and the price of its whole subtree.
 
-    The trees are unfolded a level at a time, without a shuffle, until a level has no children.
+    The trees are unfolded several levels at a time, without a shuffle, until none is left.
     Every modifier then credits its price to each modifier on its path, in a single aggregation.
     """
     spark = pages.sparkSession
     folder = scratch_folder(spark).path
-    level = materialize(_next_level(_lines_with_modifiers(pages)), folder)
+    level = materialize(_unfold(_lines_with_modifiers(pages)), folder)
     while not level.where("array_size(children) > 0").isEmpty():
-        level = materialize(_next_level(level), folder)
+        level = materialize(_unfold(level), folder)
     modifiers = spark.read.schema(level.schema).option("recursiveFileLookup", True).parquet(folder)
 
     # The first two steps of a path are the check and the selection.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import EMPLOYEE_FEED, EMPLOYEES, ORDER_FEED
+from tillhouse.marts.labor import live_entries
 from tillhouse.marts.views import MartViews
 from tillhouse.reports import labor, menu, modifiers, people, sales, trends
 from tillhouse.sources.responses import feed_rows
@@ -98,7 +99,7 @@ def labor_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff on the clock against orders opened, per location and local hour."""
     marts = MartViews.of_folder(spark, data_dir)
-    return labor.staffing_by_hour(marts.entries(), marts.tickets())
+    return labor.staffing_by_hour(live_entries(marts.tables["time_entries"]), marts.tickets())
 
 
 def server_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session settings that the jobs rely on, and running independent Spark actions side by side."""
+"""Session settings that the jobs rely on, and small helpers around a session."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -32,6 +33,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and so drops from a plan."""
+    nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster.
 

@@ -19,6 +19,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._fs.exists(self._path)
 
+    def address(self) -> str:
+        """The full address, which means the same from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._path_of(self._path, name))

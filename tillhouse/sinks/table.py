@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import having_key, lacking_key
+from tillhouse.session import no_rows
 from tillhouse.sinks.files import Folder
 
 Partitions = Collection[date | str | None]
@@ -57,10 +59,7 @@ class Version:
         folders = self.folders if partitions is None else self.folders_of(partitions)
         spark, root = self.table.spark, self.table.path
         if not folders:
-            nulls = [
-                f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema
-            ]
-            return spark.range(0).selectExpr(*nulls).limit(0)
+            return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", root)
         rows = reader.parquet(*[f"{root}/{folder}" for folder in folders])
         return rows.selectExpr(*[f"`{name}`" for name in self.schema.names])
@@ -180,6 +179,18 @@ class Table:
         """Publish `draft_upsert`. A key without a row in `rows` is a deletion."""
         return self.draft_upsert(rows, keys, within).commit()
 
+    def consolidate(self) -> None:
+        """Rewrite each partition that appends have spread over several folders into one."""
+        current = self.published()
+        names = Counter(folder.partition("/")[2] for folder in current.folders)
+        scattered = [name.partition("=") for name, folders in names.items() if folders > 1]
+        if not scattered:
+            return
+        column = scattered[0][0] or None
+        values = [value for _, _, value in scattered] if column else None
+        table = Table(self.spark, self.path, column)
+        table.draft(current.read(values), values, current.token).commit()
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of writes that were never committed."""
         current = self.current()

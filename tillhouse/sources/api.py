@@ -132,6 +132,7 @@ class ApiClient:
             if attempt:
                 time.sleep(settings.retry_delay_seconds)
             status, answer = self._transport(request)
+            # Where the API puts the bearer token in its answer to a login.
             match _parse(status, answer):
                 case {"token": {"accessToken": str(token)}} if token:
                     return token

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.feeds import Feed
-from tillhouse.session import apply_defaults
+from tillhouse.session import apply_defaults, no_rows
 
 
 class Tables(Protocol):
@@ -19,13 +20,19 @@ class Tables(Protocol):
 
 
 class TableFolder:
-    """Reads the tables of `schemas.TABLES` with their declared schemas."""
+    """Reads the tables of `schemas.TABLES` with their declared schemas.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A missing table is an error, unless it is one of those declared to be `empty`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, empty: Collection[str] = ()):
         self.spark = apply_defaults(spark)
         self.path = str(path).rstrip("/")
+        self.empty = empty
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.empty:
+            return no_rows(self.spark, schemas.TABLES[name])
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
     def responses(self, feed: Feed) -> DataFrame:

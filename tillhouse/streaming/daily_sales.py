@@ -21,7 +21,7 @@ from tillhouse.streaming.runner import start_stream
 def _order_versions(pages: DataFrame, rules: Rules) -> DataFrame:
     """One row per accepted order document. `business_date` is NULL if the version doesn't count."""
     money = MONEY_SUM.simpleString()
-    billed = f"""aggregate(coalesce({CHECKS.table}.total_amount, array()), cast(0 AS {money}),
+    billed = f"""aggregate({CHECKS.table}.total_amount, cast(0 AS {money}),
         (so_far, amount) -> cast(so_far + coalesce(amount, 0) AS {money}))"""
     versions = typed_documents(spread(pages), ORDER_FEED, [ORDERS, CHECKS]).selectExpr(
         f"inline(if(reason IS NULL, {ORDERS.table}, NULL))",
@@ -29,7 +29,7 @@ def _order_versions(pages: DataFrame, rules: Rules) -> DataFrame:
         "response_id",
         "position",
         "location_id",
-        f"coalesce(array_size({CHECKS.table}), 0) AS check_count",
+        f"array_size({CHECKS.table}) AS check_count",
         f"{billed} AS total_amount",
     )
     day = F.when(is_valid_order(), local_time("opened_date", rules).cast("date"))
