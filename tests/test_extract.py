@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import json
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlparse
 from urllib.request import Request
@@ -16,7 +17,7 @@ from tests.support import LOCATION, frame, values
 from tillhouse.feeds import ALL_FEEDS, EMPLOYEE_FEED, ORDER_FEED, TIME_ENTRY_FEED
 from tillhouse.rules import DayRange
 from tillhouse.sources import api
-from tillhouse.sources.api import ApiClient, ApiSettings, LoginFailed
+from tillhouse.sources.api import ApiClient, ApiSettings, BatchRequest, LoginFailed
 from tillhouse.sources.extract import extract
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.windows import request_windows
@@ -34,11 +35,12 @@ LOGIN = (200, '{"token": {"accessToken": "made-up-token"}}')
 DAY = DayRange(date(2025, 11, 3), date(2025, 11, 3))
 
 
-def fetched(*script, paged=True):
+def fetched(*script, paged=True, batches=1):
     """The attempt, page and status of each answer, if the API answers as the script says."""
     answers = iter(script)
     client = ApiClient(SETTINGS, lambda request: next(answers))
-    result = [answer[:3] for answer in client.fetch_batch("orders", paged, "north", {}, 1)]
+    wanted = [BatchRequest(n, "orders", paged, "north", DAY.first, (), 1) for n in range(batches)]
+    result = [(row["attempt"], row["page"], row["status"]) for row in client.fetch(wanted)]
     assert next(answers, None) is None
     return result
 
@@ -54,6 +56,14 @@ def test_a_failed_attempt_is_retried_once_from_the_first_page():
     assert fetched(*script) == [(1, 1, 200), (1, 2, 429), (2, 1, 200)]
 
 
+def test_an_outage_is_waited_out_once_for_all_batches(monkeypatch):
+    waits = []
+    monkeypatch.setattr(api, "time", SimpleNamespace(sleep=waits.append))
+    script = [LOGIN, (503, None), (503, None), (200, "[]"), (200, "[]")]
+    assert fetched(*script, batches=2) == [(1, 1, 503), (1, 1, 503), (2, 1, 200), (2, 1, 200)]
+    assert len(waits) == 1
+
+
 def test_an_expired_token_is_renewed_without_using_the_retry():
     assert fetched(LOGIN, (401, None), LOGIN, (200, "[]")) == [(1, 1, 200)]
 
@@ -138,3 +148,14 @@ def test_a_second_extract_fetches_only_what_failed(spark, tmp_path):
 
     assert run("down") == [("down", 2, "page 1: status 500"), ("up", 1, None)]
     assert run("up") == [("down", 3, None), ("up", 1, None)]
+
+
+def test_unfinished_days_wait_and_the_roster_is_fetched_once(spark, tmp_path):
+    locations, landing = frame(spark, "locations", [LOCATION]), Landing(spark, tmp_path)
+    days, now = DayRange(date(2025, 11, 3), date(2025, 11, 5)), datetime(
+        2025, 11, 4, 20, tzinfo=UTC
+    )
+    feeds = [ORDER_FEED, EMPLOYEE_FEED]
+    batches = extract(locations, days, SETTINGS, landing, feeds, echoing_api(), now=now)
+    asked = [(feed, day.day) for feed, day in values(batches, "feed", "extract_date")]
+    assert asked == [("employees", 5), ("orders", 3), ("orders", 4)]

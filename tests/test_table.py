@@ -54,7 +54,7 @@ def test_partitions_are_replaced_even_with_nothing(table, rows):
     assert values(table.read()) == [("b", TUESDAY)]
     *emptied, empty_write = sorted(Path(folder).name for folder in table.unused_folders())
     assert emptied == [f"day={MONDAY}", "day=__HIVE_DEFAULT_PARTITION__"]
-    assert empty_write.startswith("write=")
+    assert empty_write.startswith("write_id=")
     assert table.replace(rows()).read().dtypes == [("id", "string"), ("day", "date")]
 
 

@@ -4,7 +4,7 @@ Overwriting a folder leaves a broken table if the job stops halfway, and Spark c
 a folder that it is reading. So every write goes to a new folder, and a small commit record then
 names the folders that make up the table:
 
-    pos_orders/write=3f9c01d2a7b4/extract_date=2025-11-03/part-....parquet
+    pos_orders/write_id=w3f9c01d2a7b4/extract_date=2025-11-03/part-....parquet
     pos_orders/_commits/0000000001.json
 
 Nothing is deleted, so a reader that has started can always finish. `Table.unused_folders` lists
@@ -195,7 +195,7 @@ class Table:
         """Folders of replaced versions and of writes that were never committed."""
         current = self.current()
         live = set(current.folders if current else ())
-        writes = [n for n in Folder(self.spark, self.path).names() if n.startswith("write=")]
+        writes = [n for n in Folder(self.spark, self.path).names() if n.startswith("write_id=")]
         found = [folder for write in writes for folder in self._subfolders(write) or [write]]
         return [f"{self.path}/{folder}" for folder in found if folder not in live]
 
@@ -204,7 +204,7 @@ class Table:
         return [f"{write}/{name}" for name in names if "=" in name]
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        write = f"write=w{uuid4().hex[:16]}"
+        write = f"write_id=w{uuid4().hex[:16]}"
         columns = [self.partition_by] if self.partition_by else []
         if columns:
             # Gathers a quiet day into one file and splits a busy one over many tasks.

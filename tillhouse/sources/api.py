@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import NamedTuple
@@ -61,14 +61,16 @@ class ApiSettings:
     max_pages: int = 100_000
 
 
-class Answer(NamedTuple):
-    """One recorded response."""
+class BatchRequest(NamedTuple):
+    """What to ask for, and the number that the attempt will have."""
 
+    batch_id: int
+    feed: str
+    paged: bool
+    location_id: str
+    extract_date: date
+    query: Iterable[tuple[str, str]]
     attempt: int
-    page: int
-    status: int
-    fetched_at: datetime
-    body: str | None
 
 
 def _parse(status: int, body: str | None) -> object:
@@ -87,30 +89,41 @@ class ApiClient:
         self._transport = transport
         self._token: str | None = None
 
-    def fetch_batch(
-        self, feed: str, paged: bool, location: str, query: Mapping[str, str], first_attempt: int
-    ) -> Iterator[Answer]:
-        """Yield every answer for one batch. A failed attempt is retried from its first page."""
-        settings = self._settings
-        for attempt in range(first_attempt, first_attempt + settings.retries + 1):
-            if attempt > first_attempt:
-                time.sleep(settings.retry_delay_seconds)
-            for page in range(1, settings.max_pages + 1):
-                status, body = self._get(
-                    feed, location, {**query, "page": page} if paged else query
-                )
-                yield Answer(attempt, page, status, datetime.now(UTC).replace(tzinfo=None), body)
-                records = _parse(status, body)
-                if not isinstance(records, list):
-                    break
-                if not (paged and records):
-                    return
-
-    def _get(self, feed: str, location: str, query: Mapping[str, object]) -> tuple[int, str | None]:
-        url = self._settings.feed_urls[feed]
-        if query:
+    def fetch(self, batches: Iterable[BatchRequest]) -> Iterator[dict[str, object]]:
+        """Yield a record of every response to the batches.
+
+        Failed batches are tried again from their first page once the others are done, so an
+        outage costs one wait and not one per batch.
+        """
+        for retry in range(self._settings.retries + 1):
+            if retry:
+                time.sleep(self._settings.retry_delay_seconds)
+            failed = []
+            for batch in batches:
+                if not (yield from self._attempt(batch)):
+                    failed.append(batch._replace(attempt=batch.attempt + 1))
+            if not failed:
+                return
+            batches = failed
+
+    def _attempt(self, batch: BatchRequest) -> Generator[dict[str, object], None, bool]:
+        """Yield the responses of one attempt, and return whether it is complete."""
+        for page in range(1, self._settings.max_pages + 1):
+            status, body = self._get(batch, page)
+            now = datetime.now(UTC).replace(tzinfo=None)
+            yield batch._asdict() | dict(page=page, status=status, fetched_at=now, body=body)
+            records = _parse(status, body)
+            if not isinstance(records, list):
+                return False
+            if not (batch.paged and records):
+                return True
+        return False
+
+    def _get(self, batch: BatchRequest, page: int) -> tuple[int, str | None]:
+        url = self._settings.feed_urls[batch.feed]
+        if query := dict(batch.query) | ({"page": page} if batch.paged else {}):
             url += ("&" if "?" in url else "?") + urlencode(query)
-        request = Request(url, headers={self._settings.location_header: location})
+        request = Request(url, headers={self._settings.location_header: batch.location_id})
 
         def send() -> tuple[int, str | None]:
             self._token = self._token or self._log_in()

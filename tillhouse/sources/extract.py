@@ -7,7 +7,7 @@ requests is kept by giving that table as many partitions, so run this job withou
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import product
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,7 +22,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.rules import EXTRACT_OFFSET_HOURS, DayRange
 from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sources import api
-from tillhouse.sources.api import ApiClient, ApiSettings, Transport, http_transport
+from tillhouse.sources.api import ApiClient, ApiSettings, BatchRequest, Transport, http_transport
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.responses import count_records, judge_batches
 from tillhouse.sources.windows import WINDOW_KEY, request_windows
@@ -49,28 +49,16 @@ def _query(feed: Feed, offset_hours: int) -> Column:
     )
 
 
-def fetch(
-    requests: DataFrame, feed: Feed, settings: ApiSettings, transport: Transport = http_transport
-) -> DataFrame:
-    """The API's answers to `requests`: windows with a `batch_id`, `first_attempt` and `query`.
+def _due_days(feed: Feed, days: DayRange, offset_hours: int, now: datetime) -> DayRange:
+    """The days that can be fetched truthfully.
 
-    Every action on the result calls the API again, so write it down first.
+    A day that has not ended would be landed as complete and never asked for again. A feed without
+    windows shows only the present, so it is fetched once, for the last day.
     """
-    name, paged, schema = feed.name, feed.paged, to_arrow_schema(_ANSWERS)
-
-    def call(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = ApiClient(settings, transport)
-        for request in (row for chunk in chunks for row in chunk.to_pylist()):
-            location, query = request["location_id"], dict(request["query"])
-            for answer in client.fetch_batch(
-                name, paged, location, query, request["first_attempt"]
-            ):
-                yield pa.RecordBatch.from_pylist([request | answer._asdict()], schema)
-
-    lanes = requests.repartition(settings.concurrent_requests).sortWithinPartitions(*WINDOW_KEY)
-    answers = lanes.mapInArrow(call, _ANSWERS)
-    identified = answers.withColumn("response_id", F.xxhash64("batch_id", "attempt", "page"))
-    return identified.select(*feed.response_schema.names)
+    if not feed.windowed:
+        return DayRange(days.last, days.last)
+    today = (now + timedelta(hours=offset_hours)).date()
+    return DayRange(days.first, min(days.last, today - timedelta(1)))
 
 
 def _landed_batches(landing: Landing, feed: Feed, days: DayRange) -> DataFrame:
@@ -78,19 +66,30 @@ def _landed_batches(landing: Landing, feed: Feed, days: DayRange) -> DataFrame:
     return judge_batches(count_records(responses, feed), feed)
 
 
-def _outstanding(windows: DataFrame, landing: Landing, feed: Feed, days: DayRange) -> DataFrame:
+def _outstanding(windows: DataFrame, landed: DataFrame) -> DataFrame:
     """The windows without a complete batch. A window's batch id is the same in every run."""
-    requests = windows.withColumn("batch_id", F.xxhash64(*WINDOW_KEY))
-    if not landing.has(feed):
-        return requests.withColumn("first_attempt", F.lit(1))
-    landed = _landed_batches(landing, feed, days).select("batch_id", "attempt", "failure")
     return (
-        requests.join(landed, "batch_id", "left")
+        windows.withColumn("batch_id", F.xxhash64(*WINDOW_KEY))
+        .join(landed.select("batch_id", "attempt", "failure"), "batch_id", "left")
         .where("attempt IS NULL OR failure IS NOT NULL")
-        .selectExpr(*requests.columns, "coalesce(attempt, 0) + 1 AS first_attempt")
+        .withColumn("attempt", F.zeroifnull("attempt") + 1)
     )
 
 
+def _fetch(requests: DataFrame, settings: ApiSettings, transport: Transport) -> DataFrame:
+    """The API's responses. Every action on the result calls the API again."""
+    schema = to_arrow_schema(_ANSWERS)
+
+    def call(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (BatchRequest(**row) for chunk in chunks for row in chunk.to_pylist())
+        for response in ApiClient(settings, transport).fetch(batches):
+            yield pa.RecordBatch.from_pylist([response], schema)
+
+    lanes = requests.select(*BatchRequest._fields).repartition(settings.concurrent_requests)
+    answers = lanes.sortWithinPartitions(*WINDOW_KEY).mapInArrow(call, _ANSWERS)
+    return answers.withColumn("response_id", F.xxhash64("batch_id", "attempt", "page"))
+
+
 def extract(
     locations: DataFrame,
     days: DayRange,
@@ -99,18 +98,23 @@ def extract(
     feeds: Sequence[Feed] = DAILY_FEEDS,
     transport: Transport = http_transport,
     offset_hours: int = EXTRACT_OFFSET_HOURS,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Fetch and land every location, feed and day that has no complete batch yet.
+    """Fetch and land every location, feed and finished day that has no complete batch yet.
 
     A batch that still fails after its retry is landed as it is and stops nothing; the next run
     tries it again. Returns each batch of the range with its attempt, last page and any failure.
     """
-    for step, feed in product(days.split(DAYS_PER_STEP), feeds):
-        windows = request_windows(locations, step, [feed], offset_hours)
-        asked = windows.withColumn("query", _query(feed, offset_hours))
-        answers = fetch(_outstanding(asked, landing, feed, step), feed, settings, transport)
-        with scratch_folder(landing.spark) as scratch:
-            landing.add(materialize(answers, scratch), feed)
+    now = now or datetime.now(UTC)
+    for feed in feeds:
+        landing.prepare(feed)
+        for step in _due_days(feed, days, offset_hours, now).split(DAYS_PER_STEP):
+            windows = request_windows(locations, step, [feed], offset_hours).withColumns(
+                {"paged": F.lit(feed.paged), "query": _query(feed, offset_hours)}
+            )
+            requests = _outstanding(windows, _landed_batches(landing, feed, step))
+            with scratch_folder(landing.spark) as scratch:
+                landing.add(materialize(_fetch(requests, settings, transport), scratch), feed)
     outcomes = union_all(
         _landed_batches(landing, feed, days).withColumn("feed", F.lit(feed.name)) for feed in feeds
     )

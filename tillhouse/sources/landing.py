@@ -28,9 +28,9 @@ class Landing:
     def _folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
 
-    def has(self, feed: Feed) -> bool:
-        """Whether the feed has a folder here."""
-        return Folder(self.spark, self._folder(feed)).exists()
+    def prepare(self, feed: Feed) -> None:
+        """Give the feed a folder, so that it can be read before anything has landed."""
+        Folder(self.spark, self._folder(feed)).create()
 
     def add(self, responses: DataFrame, feed: Feed) -> None:
         """Land responses unchanged."""
@@ -46,7 +46,7 @@ class Landing:
 
     def stream(self, feed: Feed, files_per_increment: int | None = None) -> DataFrame:
         """A feed's files as they land. The stream may start before the first one has."""
-        Folder(self.spark, self._folder(feed)).create()
+        self.prepare(feed)
         reader = self.spark.readStream.schema(feed.response_schema)
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
