@@ -42,6 +42,13 @@ def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys
         (70,),
     ]
 
+    trends = str(tmp_path / "trends")
+    run(f"report sales_trends {data} {output} --run-date 2025-11-04 --save {trends}")
+    assert values(spark.read.parquet(trends), "sales_amount", "month_to_date") == [
+        (0, 70),
+        (70, 70),
+    ]
+
     database, settings = Database.in_process(spark), tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url}))
     run(f"export {output} --database {settings}")

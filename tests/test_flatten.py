@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -83,8 +84,8 @@ CASES = [
 ]
 
 
-def typed(spark, body):
-    documents = typed_documents(frame(spark, "order_pages", pages(1, body)), ORDER_FEED)
+def typed(spark, body, feed=ORDER_FEED):
+    documents = typed_documents(frame(spark, "order_pages", pages(1, body)), feed)
     return records(documents.drop("document").orderBy("position"))
 
 
@@ -107,6 +108,15 @@ def test_value(outcomes, field, column, expected):
         assert outcome["order_check_selections"][0][column] == expected
 
 
+def test_a_feed_can_allow_further_timestamp_formats(spark):
+    formats = ("MM/dd/yyyy 'at' HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSXXX")
+    written = ["2025-11-03T18:30:15Z", "11/03/2025 at 18:30:15", "2025-11-03 18:30:15.987+04:00"]
+    documents = [{"openedDate": text} for text in (*written, "11/3/25 at 18:30:15 or so")]
+    *read, refused = typed(spark, documents, replace(ORDER_FEED, timestamp_formats=formats))
+    assert [row["pos_orders"][0]["opened_date"] for row in read] == [MOMENT] * 3
+    assert refused["reason"] == "$.openedDate does not fit timestamp_ntz"
+
+
 def test_a_wrong_structure_refuses_the_document_and_keeps_its_payload(spark):
     reasons = {
         "null": "$ is not an object",

@@ -7,9 +7,10 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import check, entry, frame, order, values, write_folder
+from tests.support import assert_same, check, entry, frame, order, values, write_folder
 from tillhouse.marts import labor, sales
 from tillhouse.marts.publish import TICKET_ITEMS_VIEW, MartPublisher
+from tillhouse.marts.views import PublishedMarts, open_marts
 from tillhouse.operators.keys import KeyViolation
 from tillhouse.plans.refresh import control_totals, refresh_marts
 from tillhouse.rules import Rules
@@ -175,3 +176,11 @@ def test_a_second_refresh_replaces_all_ten_tables(spark, warehouse, data_root):
     files = sorted(warehouse.mart("staff_shift_summarized").read().inputFiles())
     days = [day for file in files for day in pq.ParquetFile(file).read()["shift_date"].to_pylist()]
     assert days and days == sorted(days)
+
+
+def test_reports_read_the_same_rows_from_published_marts(spark, warehouse, data_dir):
+    computed = open_marts(spark, data_dir)
+    refresh_marts(MartPublisher(computed.tables, warehouse, computed.run_date))
+    published = PublishedMarts(computed.tables, warehouse=warehouse)
+    for view in ("tickets", "entries", "sales_series", "labor_series"):
+        assert_same(getattr(published, view)(), getattr(computed, view)())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, check, duckdb_result, frame, order, values
 from tillhouse.marts import sales
-from tillhouse.marts.views import MartViews
+from tillhouse.marts.views import open_marts
 from tillhouse.models import forecast, queries, segments, void_risk
 
 LAST_TRAINING_DAY = date(2025, 10, 4)
@@ -42,7 +42,7 @@ def test_the_forecast_is_no_worse_than_the_weekday_mean(spark, folder):
 
 
 def test_the_forecast_ignores_the_sales_it_predicts(spark, data_dir):
-    marts = MartViews.of_folder(spark, data_dir)
+    marts = open_marts(spark, data_dir)
     series, holidays = marts.sales_series(), marts.tables["us_holidays"]
     known = F.when(F.col("business_date") <= LAST_TRAINING_DAY, F.col("total_ticket_amount"))
     real, tampered = (

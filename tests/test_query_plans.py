@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, pages
 from tillhouse.feeds import ORDER_FEED
-from tillhouse.marts.views import MartViews
+from tillhouse.marts.views import open_marts
 from tillhouse.operators.joins import left_join_distinct, lookup
 from tillhouse.reports import queries as reports
 from tillhouse.sources.landing import Landing
@@ -56,14 +56,14 @@ def operators(plan_text):
 
 def test_tickets_push_their_filter_down_and_shuffle_each_side_once(spark, data_dir, plan):
     with settings(spark, NO_BROADCASTS):
-        text = plan(MartViews.of_folder(spark, data_dir).tickets())
+        text = plan(open_marts(spark, data_dir).tickets())
     assert operators(text).count("Exchange") == 2
     assert re.search(r"PushedFilters: .*IsNull\(void_date\)", text)
     assert "tab_name" not in text and "display_number" not in text
 
 
 def test_gap_filling_reads_its_input_once_and_joins_nothing(spark, data_dir, plan):
-    found = operators(plan(MartViews.of_folder(spark, data_dir).labor_series()))
+    found = operators(plan(open_marts(spark, data_dir).labor_series()))
     assert found.count("Scan") == 1
     assert not [name for name in found if "Join" in name]
 

@@ -1,4 +1,4 @@
-"""Each audit, run on a folder of tables."""
+"""Each audit, of a folder of tables or of a warehouse and its published marts."""
 
 from __future__ import annotations
 
@@ -18,117 +18,114 @@ from tillhouse.feeds import (
     TIME_ENTRY_FEED,
     Feed,
 )
-from tillhouse.marts import labor, sales
+from tillhouse.marts import labor
+from tillhouse.marts.views import Marts, Source, open_marts
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.load import FeedLoader
 from tillhouse.session import side_by_side
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.responses import feed_rows, scan, spread, typed_documents
-from tillhouse.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
 
-def _order_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    stored = TableFolder(spark, data_dir)
-    return [stored[spec.table] for spec in ORDER_FEED.levels]
+def _order_tables(marts: Marts) -> list[DataFrame]:
+    return [marts.tables[spec.table] for spec in ORDER_FEED.levels]
 
 
-def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The first and last day that the labor mart covers."""
-    return labor.live_entries(TableFolder(spark, data_dir)["time_entries"]).selectExpr(
+    return labor.live_entries(open_marts(spark, source).tables["time_entries"]).selectExpr(
         "min(time_entry_date) AS first_date", "max(time_entry_date) AS last_date"
     )
 
 
-def created_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def created_range_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The earliest and latest creation time that each order batch brings to each table."""
-    pages = TableFolder(spark, data_dir).responses(ORDER_FEED)
+    pages = open_marts(spark, source).tables[ORDER_FEED.response_table]
     return loads.created_ranges(feed_rows(pages, ORDER_FEED, ORDER_FEED.levels))
 
 
-def distinct_employees_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_employees_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The employees that appear in each batch of time entries."""
-    responses = TableFolder(spark, data_dir).responses(TIME_ENTRY_FEED)
+    responses = open_marts(spark, source).tables[TIME_ENTRY_FEED.response_table]
     loaded = feed_rows(responses, TIME_ENTRY_FEED, TIME_ENTRY_FEED.levels)
     return loads.employees_per_batch(loaded["time_entries"])
 
 
-def page_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_counts_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The records on each fetched order page, with a running total per attempt."""
-    return loads.page_counts(TableFolder(spark, data_dir).responses(ORDER_FEED))
+    return loads.page_counts(open_marts(spark, source).tables[ORDER_FEED.response_table])
 
 
-def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_field_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Which fields and JSON types the feeds send, and since when."""
-    stored = TableFolder(spark, data_dir)
-    return loads.field_drift([(feed, stored.responses(feed)) for feed in ALL_FEEDS])
+    stored = open_marts(spark, source).tables
+    return loads.field_drift([(feed, stored[feed.response_table]) for feed in ALL_FEEDS])
 
 
-def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_check(spark: SparkSession, source: Source) -> DataFrame:
     """Null and repeated keys in the labor and ticket marts; `keys_hold` gives the verdict."""
-    stored = TableFolder(spark, data_dir)
-    violations = integrity.mart_key_violations(
-        labor.distinct_entries(stored["time_entries"]),
-        sales.tickets(stored["pos_orders"], stored["order_checks"]),
-    )
+    marts = open_marts(spark, source)
+    violations = integrity.mart_key_violations(marts.entries(), marts.tickets())
     report = Warehouse.scratch(spark).audit("mart_key_violations").replace(violations).read()
     log.info("primary key check: %s", "pass" if integrity.keys_hold(report) else "fail")
     return report
 
 
-def business_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every name and address that a location was loaded under."""
-    stored = TableFolder(spark, data_dir)
+    stored = open_marts(spark, source).tables
     return integrity.name_history(stored["pos_orders"], stored["time_entries"], stored["locations"])
 
 
-def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, checks and selections whose parent or children are missing."""
-    return integrity.orphans(*_order_tables(spark, data_dir))
+    return integrity.orphans(*_order_tables(open_marts(spark, source)))
 
 
-def excluded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def excluded_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored order row per location and month: valid, or left out of the marts and why."""
-    return integrity.order_outcomes(TableFolder(spark, data_dir)["pos_orders"])
+    marts = open_marts(spark, source)
+    return integrity.order_outcomes(marts.tables["pos_orders"], marts.rules)
 
 
-def check_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_line_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Checks whose amount differs from the sum of their lines."""
-    stored = TableFolder(spark, data_dir)
+    stored = open_marts(spark, source).tables
     return revenue.checks_against_lines(stored["order_checks"], stored["order_check_selections"])
 
 
-def ticket_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Daily revenue that tickets lose to even splits and ticket items gain by replays."""
-    return revenue.mart_revenue_gaps(*_order_tables(spark, data_dir))
+    marts = open_marts(spark, source)
+    return revenue.mart_revenue_gaps(*_order_tables(marts), marts.rules)
 
 
-def time_entry_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_entry_exceptions(spark: SparkSession, source: Source) -> DataFrame:
     """Entries with open or reversed punches, unpriced hours, or both shifts or neither."""
-    entries = labor.distinct_entries(TableFolder(spark, data_dir)["time_entries"])
-    return punches.entry_problems(entries)
+    return punches.entry_problems(open_marts(spark, source).entries())
 
 
-def overlapping_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_time_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Employees who are clocked in twice at once."""
-    return punches.double_clocked(TableFolder(spark, data_dir)["time_entries"])
+    return punches.double_clocked(open_marts(spark, source).tables["time_entries"])
 
 
-def unrostered_work(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrostered_work(spark: SparkSession, source: Source) -> DataFrame:
     """Paid time of employees who are on no roster, or in a job that no roster gives them."""
-    stored = TableFolder(spark, data_dir)
-    roster = feed_rows(stored.responses(EMPLOYEE_FEED), EMPLOYEE_FEED, EMPLOYEE_FEED.levels)
-    entries = labor.distinct_entries(stored["time_entries"])
-    return punches.off_roster(entries, roster["employees"], roster["employee_jobs"])
+    marts = open_marts(spark, source)
+    responses = marts.tables[EMPLOYEE_FEED.response_table]
+    roster = feed_rows(responses, EMPLOYEE_FEED, EMPLOYEE_FEED.levels)
+    return punches.off_roster(marts.entries(), roster["employees"], roster["employee_jobs"])
 
 
-def load_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_counts_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Load all three feeds, and count the rows and ids that each batch wrote to each table."""
-    stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
+    stored, warehouse = open_marts(spark, source).tables, Warehouse.scratch(spark)
 
     def load(feed: Feed) -> None:
-        FeedLoader(warehouse, feed, stored["locations"]).load(stored.responses(feed))
+        FeedLoader(warehouse, feed, stored["locations"]).load(stored[feed.response_table])
 
     side_by_side(spark, [partial(load, feed) for feed in ALL_FEEDS])
     specs = [spec for feed in ALL_FEEDS for spec in feed.levels]
@@ -136,26 +133,27 @@ def load_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.drop("last_modified")
 
 
-def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Every batch of every feed: whether it must be fetched again, its documents and refusals."""
-    stored = TableFolder(spark, data_dir)
+    stored = open_marts(spark, source).tables
 
     def outcomes(feed: Feed) -> DataFrame:
-        found = scan(typed_documents(spread(stored.responses(feed)), feed, tables=()), feed)
+        found = scan(typed_documents(spread(stored[feed.response_table]), feed, tables=()), feed)
         return deliveries.batch_outcomes(found).select(F.lit(feed.name).alias("feed"), "*")
 
     return union_all(side_by_side(spark, [partial(outcomes, feed) for feed in ALL_FEEDS]))
 
 
-def order_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_delivery_lag(spark: SparkSession, source: Source) -> DataFrame:
     """How many days late each location's orders arrive, and so how long its days get restated."""
-    pages = TableFolder(spark, data_dir).responses(ORDER_FEED)
-    return deliveries.delivery_lags(feed_rows(pages, ORDER_FEED, [ORDERS])[ORDERS.table])
+    marts = open_marts(spark, source)
+    loaded = feed_rows(marts.tables[ORDER_FEED.response_table], ORDER_FEED, [ORDERS])
+    return deliveries.delivery_lags(loaded[ORDERS.table], marts.rules)
 
 
-def resent_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_column_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Which columns change when a record is sent again, which is what repeats ids in the marts."""
-    stored = TableFolder(spark, data_dir)
+    stored = open_marts(spark, source).tables
     return union_all(
         deliveries.changed_columns(stored[spec.table], spec).select(
             F.lit(spec.table).alias("table_name"), "*"

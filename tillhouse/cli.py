@@ -21,15 +21,16 @@ from tillhouse.feeds import (
     Feed,
 )
 from tillhouse.marts.publish import MartPublisher
+from tillhouse.marts.views import PublishedMarts
 from tillhouse.plans import serve
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.compact import compact_raw_tables
-from tillhouse.plans.daily import daily_run, unfinished_days, working_tables
+from tillhouse.plans.daily import daily_run, unfinished_days
 from tillhouse.plans.refresh import control_totals, refresh_marts
 from tillhouse.plans.roster_history import merge_rosters
 from tillhouse.plans.sql_marts import run_sql_marts
 from tillhouse.plans.upsert import CurrentRecords
-from tillhouse.registry import named_queries
+from tillhouse.registry import REPORTING, named_queries
 from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
 from tillhouse.sinks.database import Database
 from tillhouse.sinks.warehouse import Warehouse
@@ -37,6 +38,7 @@ from tillhouse.sources.api import ApiSettings
 from tillhouse.sources.extract import extract
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.working import WorkingTables
 from tillhouse.sql_files import SqlFile
 from tillhouse.streaming.daily_labor import LiveDailyLabor
 from tillhouse.streaming.daily_sales import LiveDailySales
@@ -52,6 +54,7 @@ SHOWN_ROWS = 50
 
 OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
+    "report": {"choices": sorted(named_queries(REPORTING)), "metavar": "NAME"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--no-history": {"action": "store_true", "help": "--data has no previously loaded raw tables"},
     "--output": {"required": True, "help": "root folder of the warehouse"},
@@ -84,9 +87,10 @@ OPTIONS = {
     "--save": {"help": "write the result to this new Parquet folder"},
 }
 
+_INPUTS = ("--data", "--no-history")
 _WAREHOUSE = ("--output", "--brand-output")
 _RULES = ("--brand", "--first-summary-day", "--utc-offset")
-_MARTS = ("--data", "--no-history", *_WAREHOUSE, "--run-date", *_RULES, "--strict")
+_MARTS = (*_INPUTS, *_WAREHOUSE, "--run-date", *_RULES, "--strict")
 
 
 def _spark() -> SparkSession:
@@ -111,10 +115,14 @@ def _rules(args: Arguments) -> Rules:
     return Rules(args.brand, args.first_summary_day, args.utc_offset)
 
 
+def _working(args: Arguments) -> WorkingTables:
+    folder = getattr(args, "from_landing", None)
+    landing = Landing(_spark(), folder) if folder else None
+    return WorkingTables(_stored(args), _warehouse(args), landing)
+
+
 def _publisher(args: Arguments) -> MartPublisher:
-    warehouse = _warehouse(args)
-    tables = working_tables(_stored(args), warehouse)
-    return MartPublisher(tables, warehouse, args.run_date, _rules(args), args.strict)
+    return MartPublisher(_working(args), _warehouse(args), args.run_date, _rules(args), args.strict)
 
 
 def _extract(args: Arguments) -> DataFrame:
@@ -131,8 +139,7 @@ def _daily(args: Arguments) -> DataFrame:
     if args.skip_finished:
         unfinished = unfinished_days(warehouse, DayRange(first_day, args.run_date))
         first_day = min(unfinished, default=args.run_date)
-    landing = Landing(_spark(), args.from_landing) if args.from_landing else None
-    stored, rules = _stored(args), _rules(args)
+    stored, rules, landing = _stored(args), _rules(args), _working(args).landing
     daily_run(stored, warehouse, first_day, args.run_date, rules, landing, args.strict)
     return control_totals(warehouse)
 
@@ -166,8 +173,7 @@ def _sql_marts(args: Arguments) -> None:
 
 def _compact(args: Arguments) -> DataFrame:
     """Write copies of the raw tables without repeated rows."""
-    warehouse = _warehouse(args)
-    return compact_raw_tables(working_tables(_stored(args), warehouse), warehouse)
+    return compact_raw_tables(_working(args), _warehouse(args))
 
 
 def _merge(args: Arguments) -> None:
@@ -223,10 +229,15 @@ def _unused(args: Arguments) -> None:
             print(folder)
 
 
-def _query(args: Arguments) -> DataFrame | None:
-    """Run one named query on a folder of tables."""
-    result = named_queries()[args.name](_spark(), args.data)
-    return result.write.parquet(args.save) if args.save else result
+def _report(args: Arguments) -> DataFrame:
+    """Run a named audit, report or model on the warehouse and its published marts."""
+    marts = PublishedMarts(_working(args), args.run_date, _rules(args), warehouse=_warehouse(args))
+    return named_queries()[args.report](_spark(), marts)
+
+
+def _query(args: Arguments) -> DataFrame:
+    """Run any named query on a folder of tables alone, with the default dates and rules."""
+    return named_queries()[args.name](_spark(), args.data)
 
 
 def _list(_args: Arguments) -> None:
@@ -244,13 +255,17 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]
     "ingest": (_ingest, ("--data", "--landing", "--output", "--feeds", "--every")),
     "refresh": (_refresh, _MARTS),
     "sql-marts": (_sql_marts, (*_MARTS, "--sql")),
-    "compact": (_compact, ("--data", "--no-history", "--output")),
-    "merge": (_merge, ("--data", "--no-history", "--output", "--first-day", "--last-day")),
+    "compact": (_compact, (*_INPUTS, "--output")),
+    "merge": (_merge, (*_INPUTS, "--output", "--first-day", "--last-day")),
     "live": (_live, ("--data", *_WAREHOUSE, *_RULES, "--feeds", "--every")),
     "consolidate": (_consolidate, _WAREHOUSE),
     "register": (_register, (*_WAREHOUSE, "--namespace", "--brand-only")),
     "export": (_export, (*_WAREHOUSE, "--database", "--brand-only")),
     "unused": (_unused, _WAREHOUSE),
+    "report": (
+        _report,
+        ("report", *_INPUTS, "--from-landing", "--output", "--run-date", *_RULES, "--save"),
+    ),
     "query": (_query, ("name", "--data", "--save")),
     "list": (_list, ()),
 }
@@ -270,5 +285,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.run(args)
-    if result is not None:
+    if getattr(args, "save", None):
+        result.write.parquet(args.save)
+    elif result is not None:
         result.show(SHOWN_ROWS, truncate=40)

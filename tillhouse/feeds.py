@@ -49,13 +49,17 @@ class LoadSpec:
 
 @dataclass(frozen=True)
 class Feed:
-    """One API resource. `levels` runs from the document itself to its innermost loaded array."""
+    """One API resource. `levels` runs from the document itself to its innermost loaded array.
+
+    Timestamps are ISO 8601, or in one of the Spark datetime patterns in `timestamp_formats`.
+    """
 
     name: str
     response_table: str
     levels: tuple[LoadSpec, ...]
     paged: bool = False
     windowed: bool = True
+    timestamp_formats: tuple[str, ...] = ()
 
     @property
     def response_schema(self) -> StructType:

@@ -90,7 +90,16 @@ def string_only(value: str) -> str:
         AND NOT startswith({text}, '{NUMBER_MARK}') THEN {text} END"""
 
 
-def scalar_as(value: str, kind: T.DataType) -> str:
+def _in_other_formats(text: str, formats: Iterable[str]) -> str:
+    """CASE branches that read `text` as a timestamp in each of the datetime patterns."""
+    return " ".join(
+        f'WHEN try_to_timestamp({text}, r"{pattern}") IS NOT NULL '
+        f'THEN to_timestamp_ntz(substring(string(to_timestamp_ntz({text}, r"{pattern}")), 1, 19))'
+        for pattern in formats
+    )
+
+
+def scalar_as(value: str, kind: T.DataType, timestamp_formats: Iterable[str] = ()) -> str:
     """`value` as a column of type `kind`; NULL if it is not a scalar or does not fit.
 
     Any scalar fits text, as written. A timestamp keeps its written wall clock and loses offset
@@ -100,6 +109,7 @@ def scalar_as(value: str, kind: T.DataType) -> str:
     converted = f"try_cast({value} AS {kind.simpleString()})"
     # Objects, arrays and nulls fail the cast to a number by themselves.
     numeric = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
+    otherwise = ""
     match kind:
         case T.StringType():
             fits = f"NOT ({is_object(value)} OR {is_array(value)})"
@@ -107,6 +117,7 @@ def scalar_as(value: str, kind: T.DataType) -> str:
         case T.TimestampNTZType():
             fits = f"{text} RLIKE r'{TIMESTAMP_PATTERN}'"
             converted = f"try_cast(substring({text}, 1, 19) AS timestamp_ntz)"
+            otherwise = _in_other_formats(text, timestamp_formats)
         case T.DateType():
             fits = f"{text} RLIKE r'{DATE_PATTERN}'"
             dashed = f"regexp_replace({text}, '^(....)(..)(..)$', '$1-$2-$3')"
@@ -119,4 +130,4 @@ def scalar_as(value: str, kind: T.DataType) -> str:
             fits = numeric
         case _:
             raise TypeError(f"a JSON scalar cannot be loaded as {kind.simpleString()}")
-    return f"CASE WHEN {fits} THEN {converted} END"
+    return f"CASE WHEN {fits} THEN {converted} {otherwise} END"

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillhouse.feeds import RAW_TABLES
 from tillhouse.functions.business import belongs_to_brand
 from tillhouse.marts import labor, sales
 from tillhouse.operators.keys import KeyViolation, key_violations
@@ -18,6 +19,7 @@ from tillhouse.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+MART_INPUTS = ("us_holidays", *(spec.table for spec in RAW_TABLES))
 TICKET_ITEMS_VIEW = "vw_ticket_items"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import labor, sales
 from tillhouse.marts.publish import MartPublisher
-from tillhouse.marts.views import MartViews
+from tillhouse.marts.views import open_marts
 from tillhouse.rules import RUN_DATE
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import TableFolder
@@ -110,9 +110,9 @@ def live_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ticket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per trading day, also for the dates and unnamed businesses that the summary omits."""
-    return sales.daily_sales(MartViews.of_folder(spark, data_dir).tickets())
+    return sales.daily_sales(open_marts(spark, data_dir).tickets())
 
 
 def daily_labor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labor per working day, also for the dates and unnamed businesses that the summary omits."""
-    return labor.daily_labor(MartViews.of_folder(spark, data_dir).entries())
+    return labor.daily_labor(open_marts(spark, data_dir).entries())

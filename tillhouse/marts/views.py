@@ -1,30 +1,26 @@
-"""The marts as unevaluated DataFrames over the raw tables."""
+"""The marts as reports read them: computed on the fly, or as last published."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import labor, sales
 from tillhouse.rules import DEFAULT_RULES, RUN_DATE, Rules
+from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import TableFolder, Tables
 
 
 @dataclass(frozen=True)
-class MartViews:
-    """For a one-off report when nothing is published. Spark computes only what the report reads."""
+class Marts:
+    """The raw `tables`, and the marts as DataFrames over them that are written nowhere."""
 
     tables: Tables
     run_date: date = RUN_DATE
     rules: Rules = DEFAULT_RULES
 
-    @classmethod
-    def of_folder(cls, spark: SparkSession, data_dir: str) -> MartViews:
-        """The views over a folder of tables, with the default run date and rules."""
-        return cls(TableFolder(spark, data_dir))
-
     def tickets(self) -> DataFrame:
         """The rows of `tickets`."""
         return sales.tickets(self.tables["pos_orders"], self.tables["order_checks"], self.rules)
@@ -45,3 +41,34 @@ class MartViews:
     def labor_series(self) -> DataFrame:
         """The rows of `staff_shift_summarized`, without the holiday flag."""
         return labor.labor_series(self.entries(), self.run_date, self.rules)
+
+
+@dataclass(frozen=True)
+class PublishedMarts(Marts):
+    """Reads what the daily run has published, so that a report need not go through the history."""
+
+    warehouse: Warehouse = field(kw_only=True)
+
+    def _read(self, mart: str) -> DataFrame:
+        return self.warehouse.mart(mart).read().drop("is_holiday")
+
+    def tickets(self) -> DataFrame:
+        return self._read("tickets")
+
+    def entries(self) -> DataFrame:
+        return self._read("staff_time_entry")
+
+    def sales_series(self) -> DataFrame:
+        return self._read("tickets_summarized")
+
+    def labor_series(self) -> DataFrame:
+        return self._read("staff_shift_summarized")
+
+
+# What an audit, report or model is run on: the path of a folder of tables, or prepared marts.
+Source = str | Marts
+
+
+def open_marts(spark: SparkSession, source: Source) -> Marts:
+    """`source` itself, or the marts of that folder with the default run date and rules."""
+    return source if isinstance(source, Marts) else Marts(TableFolder(spark, source))

@@ -1,18 +1,17 @@
-"""Each model, fitted on a folder of raw tables. How well it did goes to the log and to a table."""
+"""Each model, tried on the most recent data. How well it did goes to the log and to a table."""
 
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.marts.views import MartViews
+from tillhouse.marts.views import Source, open_marts
 from tillhouse.models import forecast, segments, staffing, void_risk
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -24,29 +23,29 @@ def _report(name: str, figures: DataFrame) -> None:
         log.info("%s: %s", name, row.asDict())
 
 
-def daily_sales_forecast(
-    spark: SparkSession, data_dir: str, last_training_day: date = date(2025, 10, 4)
-) -> DataFrame:
+def daily_sales_forecast(spark: SparkSession, source: Source, horizon_days: int = 28) -> DataFrame:
     """Each location's sales for four held-out weeks: actual, plain baseline and forecast."""
-    marts = MartViews.of_folder(spark, data_dir)
+    marts = open_marts(spark, source)
     series, holidays = marts.sales_series(), marts.tables["us_holidays"]
-    result = materialize(forecast.forecast_sales(series, holidays, last_training_day))
+    # The run date and the day before it may be only partly loaded.
+    last_training_day = marts.run_date - timedelta(2 + horizon_days)
+    result = materialize(forecast.forecast_sales(series, holidays, last_training_day, horizon_days))
     _report("forecast_errors", forecast.forecast_errors(result))
     return result
 
 
-def labor_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def labor_demand_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The labor hours that a day takes at each location, as a base and per ticket."""
-    marts = MartViews.of_folder(spark, data_dir)
+    marts = open_marts(spark, source)
     return staffing.fit_labor_demand(marts.sales_series(), marts.labor_series())
 
 
-def order_void_risk(
-    spark: SparkSession, data_dir: str, first_scored_day: date = date(2025, 8, 1)
-) -> DataFrame:
-    """The risk that each recent order is voided, learned from the orders before."""
-    facts = materialize(void_risk.order_facts(TableFolder(spark, data_dir)["pos_orders"]))
-    is_training = F.col("opened_date").cast("date") < F.lit(first_scored_day)
+def order_void_risk(spark: SparkSession, source: Source, whole_months: int = 3) -> DataFrame:
+    """The risk that each order of the last months is voided, learned from the orders before."""
+    marts = open_marts(spark, source)
+    facts = materialize(void_risk.order_facts(marts.tables["pos_orders"]))
+    first_scored_day = F.add_months(F.lit(marts.run_date.replace(day=1)), -whole_months)
+    is_training = F.col("opened_date").cast("date") < first_scored_day
     model = void_risk.fit_void_risk(facts.where(is_training))
     scored = model.score(facts.where(~is_training))
     result = materialize(scored.select("order_id", "opened_date", "is_void", "risk"))
@@ -55,8 +54,8 @@ def order_void_risk(
     return result
 
 
-def ticket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Orders clustered into five kinds of visit by spend, length of stay and number of guests."""
-    result = segments.segment_visits(MartViews.of_folder(spark, data_dir).tickets())
+    result = segments.segment_visits(open_marts(spark, source).tickets())
     _report("segment_profiles", segments.segment_profiles(result))
     return result

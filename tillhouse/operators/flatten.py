@@ -59,7 +59,7 @@ def _row(feed: Feed, depth: int, whole: bool) -> str:
     """
     spec, node = feed.levels[depth], f"node{depth}"
     values = {
-        column: J.scalar_as(f"{node}.`{key}`", spec.schema[column].dataType)
+        column: J.scalar_as(f"{node}.`{key}`", spec.schema[column].dataType, feed.timestamp_formats)
         for column, key in _own_fields(feed, depth).items()
     }
     for column, key in spec.references.items():
@@ -72,7 +72,7 @@ def _row(feed: Feed, depth: int, whole: bool) -> str:
 
 
 def _reason(feed: Feed, depth: int, path: str) -> str:
-    """SQL for why `node<depth>` cannot be loaded, judged from what `read<depth>` made of it."""
+    """SQL for why `node<depth>` cannot be loaded, going by what `read<depth>` made of it."""
     spec, node, read = feed.levels[depth], f"node{depth}", f"read{depth}"
     faults = {f"{node} IS NULL": " is not an object"}
     for key in spec.references.values():

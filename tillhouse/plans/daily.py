@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import DAILY_FEEDS, RAW_TABLES, Feed
-from tillhouse.marts.publish import MartPublisher
+from tillhouse.feeds import DAILY_FEEDS, Feed
+from tillhouse.marts.publish import MART_INPUTS, MartPublisher
 from tillhouse.operators.timeseries import for_each_day
 from tillhouse.plans.load import FeedLoader
 from tillhouse.plans.refresh import refresh_marts
@@ -17,27 +16,14 @@ from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
 from tillhouse.session import side_by_side
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.tables import TableFolder, Tables
+from tillhouse.sources.tables import Tables
+from tillhouse.sources.working import WorkingTables
 
 FINISHED_DAYS = "finished_days"
 
 
-def working_tables(stored: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The inputs of the marts: the stored history plus all that the warehouse has loaded since.
-
-    The history is read where it lies. It is never copied or changed.
-    """
-    tables = {"us_holidays": stored["us_holidays"]}
-    for spec in RAW_TABLES:
-        tables[spec.table] = stored[spec.table]
-        if loaded := warehouse.raw(spec).current():
-            appended = loaded.read().selectExpr(*spec.schema.names)
-            tables[spec.table] = tables[spec.table].unionByName(appended)
-    return tables
-
-
 def daily_run(
-    stored: TableFolder,
+    stored: Tables,
     warehouse: Warehouse,
     first_day: date,
     run_date: date,
@@ -51,15 +37,16 @@ def daily_run(
     batch, so a run can be repeated or resumed, and a batch that turns up late for a finished day
     is still loaded by the next run that covers that day.
     """
-    days = DayRange(first_day, run_date)
+    days, tables = DayRange(first_day, run_date), WorkingTables(stored, warehouse, landing)
 
     def load(feed: Feed) -> None:
-        responses = (landing or stored).responses(feed).where(F.col("extract_date").between(*days))
-        FeedLoader(warehouse, feed, stored["locations"]).load(responses)
+        responses = tables[feed.response_table].where(F.col("extract_date").between(*days))
+        FeedLoader(warehouse, feed, tables["locations"]).load(responses)
 
     side_by_side(warehouse.spark, [partial(load, feed) for feed in DAILY_FEEDS])
-    tables = working_tables(stored, warehouse)
-    refresh_marts(MartPublisher(tables, warehouse, run_date, rules, strict))
+    # All marts are built from the same state of the raw tables, whose files are listed once.
+    loaded = {name: tables[name] for name in MART_INPUTS}
+    refresh_marts(MartPublisher(loaded, warehouse, run_date, rules, strict))
     _record_finished(warehouse, days)
 
 

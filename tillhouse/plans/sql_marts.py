@@ -15,14 +15,11 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tillhouse.feeds import RAW_TABLES
-from tillhouse.marts.publish import MartPublisher
+from tillhouse.marts.publish import MART_INPUTS, MartPublisher
 from tillhouse.sql_files import SqlFile
 
 EXAMPLE_MARTS = resources.files(__package__) / "example_marts"
 
-_INPUT_TABLES = {"us_holidays", *(spec.table for spec in RAW_TABLES)}
-
 # The built-in marts, each with how to publish it and the marts that must be published first.
 _BUILT_IN = {
     "tickets": (MartPublisher.tickets, ()),
@@ -38,12 +35,12 @@ def _build_order(own: dict[str, SqlFile]) -> list[str]:
     """The marts and all they read, inputs first. Fails on bad names before anything is written."""
     needs = {name: mart.depends_on for name, mart in own.items()}
     for mart in own.values():
-        if mart.name in _BUILT_IN or mart.name in _INPUT_TABLES or not mart.name.isidentifier():
+        if mart.name in _BUILT_IN or mart.name in MART_INPUTS or not mart.name.isidentifier():
             raise ValueError(f"{mart.name!r} cannot be the name of a SQL mart")
         for name in mart.depends_on:
             if name in _BUILT_IN:
                 needs[name] = _BUILT_IN[name][1]
-            elif name not in own and name not in _INPUT_TABLES:
+            elif name not in own and name not in MART_INPUTS:
                 raise ValueError(f"{mart.name} depends on {name}, which is no mart or raw table")
     return list(TopologicalSorter(needs).static_order())
 
@@ -59,7 +56,7 @@ def run_sql_marts(
     warehouse = publisher.warehouse
     own = {mart.name: mart for mart in marts}
     for name in _build_order(own):
-        if name in _INPUT_TABLES:
+        if name in MART_INPUTS:
             publisher.tables[name].createOrReplaceTempView(name)
             continue
         table = warehouse.mart(name)

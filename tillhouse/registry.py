@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 # A query takes a session and a folder of tables.
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("sources", "sinks", "plans", "marts", "audits", "reports", "models", "streaming")
+# The queries of these packages also take published marts in place of the folder.
+REPORTING = ("audits", "reports", "models")
+PACKAGES = ("sources", "sinks", "plans", "marts", *REPORTING, "streaming")
 
 
-def named_queries() -> dict[str, Query]:
-    """All queries by name."""
-    modules = [import_module(f"{__package__}.{package}.queries") for package in PACKAGES]
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
+    """The queries of the given packages by name."""
+    modules = [import_module(f"{__package__}.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

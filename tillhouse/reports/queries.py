@@ -1,4 +1,4 @@
-"""Each report, computed straight from a folder of raw tables."""
+"""Each report, from a folder of raw tables or from published marts."""
 
 from __future__ import annotations
 
@@ -6,120 +6,123 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import EMPLOYEE_FEED, EMPLOYEES, ORDER_FEED
 from tillhouse.marts.labor import live_entries
-from tillhouse.marts.views import MartViews
+from tillhouse.marts.views import Source, open_marts
 from tillhouse.reports import labor, menu, modifiers, people, sales, trends
 from tillhouse.sources.responses import feed_rows
-from tillhouse.sources.tables import TableFolder
 
 
-def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets, net sales and tax by month, business and type, with subtotals and a grand total."""
-    return sales.rollup(MartViews.of_folder(spark, data_dir).tickets())
+    return sales.rollup(open_marts(spark, source).tickets())
 
 
-def order_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_type_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's monthly tickets and sales by sales channel and daypart."""
-    return sales.channel_mix(MartViews.of_folder(spark, data_dir).tickets())
+    marts = open_marts(spark, source)
+    return sales.channel_mix(marts.tickets(), marts.rules)
 
 
-def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticket_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median and high percentiles of ticket amounts per location and daypart."""
-    return sales.amount_percentiles(MartViews.of_folder(spark, data_dir).tickets())
+    marts = open_marts(spark, source)
+    return sales.amount_percentiles(marts.tickets(), marts.rules)
 
 
-def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct orders and servers per location and month, which replays don't inflate."""
-    return sales.distinct_order_estimates(TableFolder(spark, data_dir)["pos_orders"])
+    marts = open_marts(spark, source)
+    return sales.distinct_order_estimates(marts.tables["pos_orders"], marts.rules)
 
 
-def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's daily sales with trailing, month-to-date and year-earlier figures."""
-    return trends.trailing_sales(MartViews.of_folder(spark, data_dir).sales_series())
+    return trends.trailing_sales(open_marts(spark, source).sales_series())
 
 
-def holiday_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_sales_lift(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's holiday sales against the same weekday in the weeks around."""
-    marts = MartViews.of_folder(spark, data_dir)
+    marts = open_marts(spark, source)
     return trends.holiday_lift(marts.sales_series(), marts.tables["us_holidays"])
 
 
-def zero_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_sales_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches of days without tickets, which point to closures or missed loads."""
-    return trends.empty_runs(MartViews.of_folder(spark, data_dir).sales_series())
+    return trends.empty_runs(open_marts(spark, source).sales_series())
 
 
-def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_sales_days(spark: SparkSession, source: Source) -> DataFrame:
     """Trading days whose sales lie far from what is usual for the location and weekday."""
-    marts = MartViews.of_folder(spark, data_dir)
+    marts = open_marts(spark, source)
     return trends.unusual_days(marts.sales_series(), marts.tables["us_holidays"])
 
 
-def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's ten best-selling items per month by revenue."""
-    return menu.best_items(MartViews.of_folder(spark, data_dir).current_lines())
+    return menu.best_items(open_marts(spark, source).current_lines())
 
 
-def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly revenue, orders and range of items per location and sales category."""
-    return menu.weekly_categories(MartViews.of_folder(spark, data_dir).current_lines())
+    return menu.weekly_categories(open_marts(spark, source).current_lines())
 
 
-def voids_and_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def voids_and_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's voided lines and discounts beside their location's, for loss prevention."""
-    return menu.server_losses(MartViews.of_folder(spark, data_dir).current_lines())
+    return menu.server_losses(open_marts(spark, source).current_lines())
 
 
-def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_pair_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Which two items are bought on the same order, and how much more often than by chance."""
-    return menu.pair_affinity(MartViews.of_folder(spark, data_dir).current_lines())
+    return menu.pair_affinity(open_marts(spark, source).current_lines())
 
 
-def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_baskets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of items that are often ordered together, as candidates for set menus."""
-    return menu.bundles(MartViews.of_folder(spark, data_dir).current_lines())
+    return menu.bundles(open_marts(spark, source).current_lines())
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """The items on at least one percent of all lines rung up, with estimated counts."""
-    return menu.heavy_hitters(TableFolder(spark, data_dir)["order_check_selections"])
+    return menu.heavy_hitters(open_marts(spark, source).tables["order_check_selections"])
 
 
-def selection_modifier_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_modifier_tree(spark: SparkSession, source: Source) -> DataFrame:
     """The modifiers under each order line, to any depth, with the price of each subtree."""
-    return modifiers.modifier_tree(TableFolder(spark, data_dir).responses(ORDER_FEED))
+    return modifiers.modifier_tree(open_marts(spark, source).tables[ORDER_FEED.response_table])
 
 
-def labor_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def labor_vs_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's daily labor cost ratio, sales per hour and tickets per shift."""
-    marts = MartViews.of_folder(spark, data_dir)
+    marts = open_marts(spark, source)
     holidays = marts.tables["us_holidays"]
     return labor.daily_productivity(marts.sales_series(), marts.labor_series(), holidays)
 
 
-def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_staffing(spark: SparkSession, source: Source) -> DataFrame:
     """Staff on the clock against orders opened, per location and local hour."""
-    marts = MartViews.of_folder(spark, data_dir)
-    return labor.staffing_by_hour(live_entries(marts.tables["time_entries"]), marts.tickets())
+    marts = open_marts(spark, source)
+    entries = live_entries(marts.tables["time_entries"], marts.rules)
+    return labor.staffing_by_hour(entries, marts.tickets())
 
 
-def server_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each employee's monthly orders and sales beside hours and wages, ranked in the location."""
-    marts = MartViews.of_folder(spark, data_dir)
+    marts = open_marts(spark, source)
     return labor.server_months(marts.tickets(), marts.entries())
 
 
-def order_shift_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_shift_match(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with the time entry its server was working, exposing those off the clock."""
-    marts = MartViews.of_folder(spark, data_dir)
-    return labor.orders_on_shift(marts.tables["pos_orders"], marts.entries())
+    marts = open_marts(spark, source)
+    return labor.orders_on_shift(marts.tables["pos_orders"], marts.entries(), marts.rules)
 
 
-def weekly_staff_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_staff_pay(spark: SparkSession, source: Source) -> DataFrame:
     """Each employee's weekly hours, pay and tips, with the overtime that the marts leave out."""
-    return labor.weekly_pay(TableFolder(spark, data_dir)["time_entries"])
+    return labor.weekly_pay(open_marts(spark, source).tables["time_entries"])
 
 
-def employee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The employee ids that belong to one person, across locations and rehires."""
-    rosters = TableFolder(spark, data_dir).responses(EMPLOYEE_FEED)
+    rosters = open_marts(spark, source).tables[EMPLOYEE_FEED.response_table]
     return people.identity_groups(feed_rows(rosters, EMPLOYEE_FEED, [EMPLOYEES])["employees"])

@@ -24,7 +24,7 @@ from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sources import api
 from tillhouse.sources.api import ApiClient, ApiSettings, BatchRequest, Transport, http_transport
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.responses import count_records, judge_batches
+from tillhouse.sources.responses import count_records, assess_batches
 from tillhouse.sources.windows import WINDOW_KEY, request_windows
 
 # Executors then need no copy of this package.
@@ -63,7 +63,7 @@ def _due_days(feed: Feed, days: DayRange, offset_hours: int, now: datetime) -> D
 
 def _landed_batches(landing: Landing, feed: Feed, days: DayRange) -> DataFrame:
     responses = landing.responses(feed).where(F.col("extract_date").between(*days))
-    return judge_batches(count_records(responses, feed), feed)
+    return assess_batches(count_records(responses, feed), feed)
 
 
 def _outstanding(windows: DataFrame, landed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Only a batch's highest attempt counts. A paged batch is read from page 1 through its first empty
 page, and fails as a whole if a page on the way is missing or unusable. Bodies are parsed once,
-where they lie, and each batch is judged from a few numbers per response.
+where they lie, and each batch is assessed from a few numbers per response.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def _paging_stops(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_batches(pages: DataFrame, feed: Feed) -> DataFrame:
+def assess_batches(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per batch: its highest `attempt`, the `last_page` read and any `failure`.
 
     `pages` has the envelope and the `record_count` of each response.
@@ -167,7 +167,7 @@ def scan(documents: DataFrame, feed: Feed, folder: str | None = None) -> Scan:
     """
     staged = materialize(documents.drop("document"), folder)
     pages = staged.where("position IS NULL OR position = 1")
-    batches = materialize(judge_batches(pages, feed), folder)
+    batches = materialize(assess_batches(pages, feed), folder)
     complete = batches.where("failure IS NULL").select("batch_id", "attempt", "last_page")
     accepted = (
         staged.where("position IS NOT NULL")

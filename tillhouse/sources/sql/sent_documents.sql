@@ -7,7 +7,7 @@ WITH ended AS (
         if(feed = 'orders', min(page) FILTER (len(records) = 0) OVER one_try, 1) AS last_page
     FROM feed_responses
     WINDOW one_try AS (PARTITION BY feed, batch_id, attempt)
-), judged AS (
+), assessed AS (
     SELECT
         *,
         count(records) FILTER (page BETWEEN 1 AND last_page)
@@ -19,7 +19,7 @@ WITH ended AS (
         is_newest AND usable_pages = last_page AND page BETWEEN 1 AND last_page AS scanned,
         generate_subscripts(records, 1)::INT AS position,
         unnest(records) AS payload
-    FROM judged
+    FROM assessed
 )
 SELECT *, if(json_type(payload, '$.guid') = 'VARCHAR', payload ->> 'guid', NULL) AS guid
 FROM elements
