@@ -9,10 +9,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, check, duckdb_result, frame, order, values
+from tests.support import (
+    assert_same,
+    check,
+    duckdb_result,
+    entry,
+    frame,
+    order,
+    values,
+    write_folder,
+)
 from tillhouse.marts import sales
 from tillhouse.marts.views import open_marts
-from tillhouse.models import forecast, queries, segments, void_risk
+from tillhouse.models import forecast, queries, segments, staffing, void_risk
+from tillhouse.reports.labor import sales_and_labor_days
+from tillhouse.rules import DEFAULT_RULES, RUN_DATE, DayRange
 
 LAST_TRAINING_DAY = date(2025, 10, 4)
 
@@ -52,6 +63,39 @@ def test_the_forecast_ignores_the_sales_it_predicts(spark, data_dir):
     assert_same(tampered, real)
 
 
+def test_the_staffing_plan_beats_the_chain_wide_mean_on_held_out_days(spark, data_root):
+    marts = open_marts(spark, str(data_root / "sf0.1"))
+    sold, worked = marts.sales_series(), marts.labor_series()
+    plan = staffing.plan_hours(sold, worked, marts.tables["us_holidays"], LAST_TRAINING_DAY)
+    days = sales_and_labor_days(sold, worked).where("total_hours > 0").toArrow().to_pandas()
+    days["hours"] = days.total_hours.astype(float)
+    held_out = days.merge(plan.toArrow().to_pandas()).dropna(subset="planned_hours")
+    plain = days.hours[days.business_date <= LAST_TRAINING_DAY].mean()
+    assert len(held_out) > 100
+    error, plain_error = (
+        ((held_out.hours - x) ** 2).mean() for x in (held_out.planned_hours, plain)
+    )
+    assert error < plain_error
+
+
+def test_the_staffing_plan_reaches_beyond_the_summary(spark, tmp_path):
+    # Two hours a day and one per ticket, with three tickets on Saturdays and one on other days.
+    tickets = {
+        day: 3 if day.weekday() == 5 else 1 for day in DEFAULT_RULES.summary_days(RUN_DATE).dates()
+    }
+    folder = write_folder(
+        tmp_path,
+        pos_orders=[order(f"{d} {n}", f"{d} 19:00") for d in tickets for n in range(tickets[d])],
+        time_entries=[
+            entry(str(d), business_date=d, regular_hours=2 + n) for d, n in tickets.items()
+        ],
+    )
+    plan = values(queries.staffing_plan(spark, folder))
+    assert [row[1] for row in plan] == DayRange(date(2025, 11, 2), date(2025, 11, 29)).dates()
+    for _, day, expected_tickets, hours in plan:
+        assert (expected_tickets, hours) == pytest.approx((3, 5) if day.weekday() == 5 else (1, 3))
+
+
 def roc_area(scores: pd.Series, labels: pd.Series) -> float:
     voids, others = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - voids * (voids + 1) / 2) / (voids * others)

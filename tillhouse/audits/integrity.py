@@ -97,8 +97,8 @@ def order_outcomes(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def name_history(orders: DataFrame, time_entries: DataFrame, locations: DataFrame) -> DataFrame:
     """Each name and address a location was loaded under; each has its own summary series."""
     stamps = union_all(
-        rows.select(*business_key(), "modified_date", F.lit(rows is orders).alias("is_order"))
-        for rows in (orders, time_entries)
+        rows.select(*business_key(), "modified_date", F.lit(is_order).alias("is_order"))
+        for rows, is_order in ((orders, True), (time_entries, False))
     )
     seen = stamps.groupBy(*BUSINESS_KEY).agg(
         F.count_if("is_order").alias("order_rows"),

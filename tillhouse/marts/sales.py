@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,10 @@ TICKET_COLUMNS = (
 )
 
 
-def ticket_headers(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The order's side of a ticket, in local time: one row per valid order row."""
+def ticket_headers(
+    orders: DataFrame, rules: Rules = DEFAULT_RULES, also: Sequence[str] = ()
+) -> DataFrame:
+    """The order's side of a ticket, in local time, and the raw columns `also`, per valid row."""
     return orders.where(is_valid_order()).select(
         F.col("order_id").alias("ticket_id"),
         *business_key(),
@@ -47,6 +50,7 @@ def ticket_headers(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         F.col("server_id").alias("employee_server_id"),
         "number_of_guests",
         *[local_time(name, rules).alias(name) for name in TICKET_TIMES],
+        *also,
     )
 
 
@@ -104,9 +108,12 @@ def ticket_items(
 
 
 def current_ticket_items(
-    selections: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES
+    selections: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Each selection once, in its latest version, if the latest version of its order is valid."""
+    """Each selection once, in its latest version, if the latest version of its order is valid.
+
+    `also` names further columns of the selection to keep.
+    """
     line_columns = [
         "item_id",
         "sales_category_id",
@@ -123,7 +130,9 @@ def current_ticket_items(
         "restaurant_external_id",
         "server_id",
     ]
-    lines = latest_versions(selections, "selection_id", ["voided", "order_id", *line_columns])
+    lines = latest_versions(
+        selections, "selection_id", ["voided", "order_id", *line_columns, *also]
+    )
     valid = latest_versions(orders, "order_id", order_columns).where(is_valid_order())
     return lookup(lines, valid, ["order_id"]).select(
         "selection_id",
@@ -133,6 +142,7 @@ def current_ticket_items(
         local_time("opened_date", rules).cast("date").alias("business_date"),
         *line_columns,
         "voided",
+        *also,
     )
 
 

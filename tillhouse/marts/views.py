@@ -25,10 +25,10 @@ class Marts:
         """The rows of `tickets`."""
         return sales.tickets(self.tables["pos_orders"], self.tables["order_checks"], self.rules)
 
-    def current_lines(self) -> DataFrame:
-        """The rows of `current_ticket_items`."""
+    def current_lines(self, *also: str) -> DataFrame:
+        """The rows of `current_ticket_items`, with any further columns of the selections."""
         selections, orders = self.tables["order_check_selections"], self.tables["pos_orders"]
-        return sales.current_ticket_items(selections, orders, self.rules)
+        return sales.current_ticket_items(selections, orders, self.rules, also)
 
     def entries(self) -> DataFrame:
         """The rows of `staff_time_entry`, without the holiday flag."""

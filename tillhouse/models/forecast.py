@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
 from tillhouse.operators.timeseries import flag_holidays
-from tillhouse.reports.trends import location_days, same_weekday
+from tillhouse.reports.trends import same_weekday
+from tillhouse.schemas import MONEY_SUM
 
 RECENT_WEEKS = 8
 
@@ -28,47 +29,67 @@ def _factor(days: Column, expected: Column, window: WindowSpec) -> Column:
     return 1 + F.zeroifnull(effect * ratio(effect**2, effect**2 + noise))
 
 
-def forecast_sales(
-    summary: DataFrame, holidays: DataFrame, last_training_day: date, horizon_days: int = 28
+def _through_horizon(summary: DataFrame, measure: str, last_known: date, end: date) -> DataFrame:
+    """One series per location id up to `end`. `actual` is NULL on days beyond the summary."""
+    day = F.col("business_date")
+    reach = F.when(day == last_known, F.lit(end)).otherwise(day)
+    return (
+        summary.where(day <= end)
+        .withColumn("day", F.explode(F.sequence(day, reach)))
+        .groupBy("business_id", "day")
+        .agg(F.sum(F.when(F.col("day") == day, F.col(measure))).alias("actual"))
+        .withColumnRenamed("day", "business_date")
+    )
+
+
+def forecast_measure(
+    summary: DataFrame,
+    measure: str,
+    holidays: DataFrame,
+    last_training_day: date,
+    horizon_days: int,
 ) -> DataFrame:
-    """Forecast the days after `last_training_day`, beside the actual sales and a plain baseline.
+    """A column of the gap-filled sales summary for the days after `last_training_day`.
 
-    `summary` is the gap-filled sales summary and must reach to the end of the horizon; for days
-    still to come, build it with that run date. The baseline is the mean of the same weekday in the
-    recent weeks.
+    Gives the `actual` value where the summary has one, the `forecast`, and as a plain `baseline`
+    the mean of the same weekday in the recent weeks.
     """
     day, holiday = F.col("business_date"), F.col("is_holiday")
-    training = day <= F.lit(last_training_day)
-    recent = training & (day > F.lit(last_training_day - timedelta(weeks=RECENT_WEEKS)))
+    training = day <= last_training_day
+    recent = training & (day > last_training_day - timedelta(weeks=RECENT_WEEKS))
     ordinary = training & ~holiday
     location = Window.partitionBy("business_id")
 
     def recent_sum(value: str, window: WindowSpec) -> Column:
         return F.sum(F.when(recent, F.col(value))).over(window)
 
-    in_scope = day <= F.lit(last_training_day + timedelta(horizon_days))
-    fitted = (
-        flag_holidays(location_days(summary.where(in_scope)), "business_date", holidays)
-        # The model sees sales only through this column. A day of net refunds counts as none.
-        .withColumn("known", F.when(training, F.expr("double(greatest(sales_amount, 0))")))
+    end = last_training_day + timedelta(horizon_days)
+    series = _through_horizon(summary, measure, last_training_day, end)
+    baseline = ratio(recent_sum("actual", same_weekday()), F.count_if(recent).over(same_weekday()))
+    return (
+        flag_holidays(series, "business_date", holidays)
+        # The model sees the measure only through this column. A day of net refunds counts as 0.
+        .withColumn("known", F.when(training, F.expr("double(greatest(actual, 0))")))
         .withColumn("usual", F.avg(F.when(ordinary, F.col("known"))).over(location))
         .withColumn("weekday", _factor(ordinary, F.col("usual"), same_weekday()))
         .withColumn("festive", _factor(training & holiday, F.expr("usual * weekday"), location))
         .withColumn("pattern", F.expr("weekday * if(is_holiday, festive, 1)"))
         .withColumn("level", ratio(recent_sum("known", location), recent_sum("pattern", location)))
-        .withColumn(
-            "baseline_amount",
-            ratio(
-                recent_sum("sales_amount", same_weekday()), F.count_if(recent).over(same_weekday())
-            ),
-        )
+        .withColumns({"baseline": baseline, "forecast": F.expr("greatest(level * pattern, 0)")})
+        .where(~training)
+        .select("business_id", "business_date", "actual", "baseline", "forecast")
+    )
+
+
+def forecast_sales(
+    summary: DataFrame, holidays: DataFrame, last_training_day: date, horizon_days: int = 28
+) -> DataFrame:
+    """`forecast_measure` for the amount sold."""
+    sales = forecast_measure(
+        summary, "total_ticket_amount", holidays, last_training_day, horizon_days
     )
-    return fitted.where(~training).selectExpr(
-        "business_id",
-        "business_date",
-        "sales_amount AS actual_amount",
-        "baseline_amount",
-        "coalesce(level * pattern, 0) AS forecast_amount",
+    return sales.withColumn("actual", F.col("actual").cast(MONEY_SUM)).withColumnsRenamed(
+        {name: f"{name}_amount" for name in ("actual", "baseline", "forecast")}
     )
 
 

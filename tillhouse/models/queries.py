@@ -15,6 +15,9 @@ from tillhouse.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The run date and the day before it may be only partly loaded, so models leave them out.
+UNSETTLED = timedelta(days=2)
+
 
 def _report(name: str, figures: DataFrame) -> None:
     """Keep and log a model's few rows of figures."""
@@ -27,8 +30,7 @@ def daily_sales_forecast(spark: SparkSession, source: Source, horizon_days: int
     """Each location's sales for four held-out weeks: actual, plain baseline and forecast."""
     marts = open_marts(spark, source)
     series, holidays = marts.sales_series(), marts.tables["us_holidays"]
-    # The run date and the day before it may be only partly loaded.
-    last_training_day = marts.run_date - timedelta(2 + horizon_days)
+    last_training_day = marts.run_date - UNSETTLED - timedelta(horizon_days)
     result = materialize(forecast.forecast_sales(series, holidays, last_training_day, horizon_days))
     _report("forecast_errors", forecast.forecast_errors(result))
     return result
@@ -40,6 +42,14 @@ def labor_demand_fit(spark: SparkSession, source: Source) -> DataFrame:
     return staffing.fit_labor_demand(marts.sales_series(), marts.labor_series())
 
 
+def staffing_plan(spark: SparkSession, source: Source, horizon_days: int = 28) -> DataFrame:
+    """The tickets that each location can expect in the coming weeks, and the hours they take."""
+    marts = open_marts(spark, source)
+    sales, holidays = materialize(marts.sales_series()), marts.tables["us_holidays"]
+    last_known_day = marts.run_date - UNSETTLED
+    return staffing.plan_hours(sales, marts.labor_series(), holidays, last_known_day, horizon_days)
+
+
 def order_void_risk(spark: SparkSession, source: Source, whole_months: int = 3) -> DataFrame:
     """The risk that each order of the last months is voided, learned from the orders before."""
     marts = open_marts(spark, source)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
+from tillhouse.models.forecast import forecast_measure
 from tillhouse.reports.labor import sales_and_labor_days
 
 # A coefficient below this size is floating-point noise.
@@ -23,7 +26,9 @@ def fit_labor_demand(sales_summary: DataFrame, labor_summary: DataFrame) -> Data
     """
     hours, tickets = "total_hours", "ticket_count"
     mean_hours = ratio(F.sum(hours), F.count("*"))
-    base_hours = F.coalesce(F.regr_intercept(hours, tickets), mean_hours)
+    # Merging partial results can leave a constant with a tiny variance, so that is tested exactly.
+    slope = F.when(F.min(tickets) < F.max(tickets), F.regr_slope(hours, tickets))
+    base_hours = mean_hours - F.zeroifnull(slope) * F.avg(tickets)
     return (
         sales_and_labor_days(sales_summary, labor_summary)
         .where(F.col(hours) > 0)
@@ -33,6 +38,34 @@ def fit_labor_demand(sales_summary: DataFrame, labor_summary: DataFrame) -> Data
             F.avg(tickets).alias("mean_tickets"),
             mean_hours.alias("mean_hours"),
             _without_noise(base_hours).alias("base_hours"),
-            _without_noise(F.regr_slope(hours, tickets)).alias("hours_per_ticket"),
+            _without_noise(slope).alias("hours_per_ticket"),
         )
     )
+
+
+def plan_hours(
+    sales_summary: DataFrame,
+    labor_summary: DataFrame,
+    holidays: DataFrame,
+    last_known_day: date,
+    horizon_days: int = 28,
+) -> DataFrame:
+    """The tickets to expect on each coming day, and the hours they take if the location opens.
+
+    `planned_hours` is NULL for a location that has never recorded any. Both summaries are read up
+    to `last_known_day` only, and `sales_summary` twice.
+    """
+    demand = fit_labor_demand(
+        sales_summary.where(F.col("business_date") <= last_known_day),
+        labor_summary.where(F.col("shift_date") <= last_known_day),
+    )
+    tickets = forecast_measure(
+        sales_summary, "ticket_count", holidays, last_known_day, horizon_days
+    )
+    hours = "base_hours + coalesce(hours_per_ticket, 0) * forecast"
+    return tickets.join(demand, "business_id", "left").selectExpr(
+        "business_id",
+        "business_date",
+        "forecast AS expected_tickets",
+        f"if({hours} < 0, 0, {hours}) AS planned_hours",
+    )

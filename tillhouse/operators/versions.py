@@ -33,15 +33,20 @@ def latest_versions(rows: DataFrame, key: str, tie_break: Sequence[str] | None =
     return latest.selectExpr(*[name for name in columns if name in kept])
 
 
-def validity_ranges(states: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
+def validity_ranges(
+    states: DataFrame, keys: Sequence[str], day: str, tracked: Sequence[str]
+) -> DataFrame:
     """Collapse one state per key and day into versions with `valid_from` and `valid_to`.
 
     A version starts where any `tracked` column differs from the state before, and lasts up to but
     excluding the next one. A key's window holds at most one row per calendar day.
     """
-    timeline = Window.partitionBy(key).orderBy(day)
+    timeline = Window.partitionBy(*keys).orderBy(day)
     state = F.struct(*tracked)
     starts = states.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(timeline)))
     return starts.where("changed").select(
-        key, F.col(day).alias("valid_from"), F.lead(day).over(timeline).alias("valid_to"), *tracked
+        *keys,
+        F.col(day).alias("valid_from"),
+        F.lead(day).over(timeline).alias("valid_to"),
+        *tracked,
     )

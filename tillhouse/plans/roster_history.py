@@ -38,4 +38,4 @@ def merge_rosters(warehouse: Warehouse, employees: DataFrame) -> DataFrame:
         states = states.where(F.col("extract_date") >= since).union(
             standing.select("employee_id", "valid_from", *TRACKED)
         )
-    return history.replace(validity_ranges(states, "employee_id", "extract_date", TRACKED)).read()
+    return history.replace(validity_ranges(states, ["employee_id"], "extract_date", TRACKED)).read()

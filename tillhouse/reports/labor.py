@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.business import is_filled
 from tillhouse.functions.clock import hour_start, period_start
 from tillhouse.functions.measures import ratio, total
-from tillhouse.marts.sales import ticket_headers
+from tillhouse.marts.sales import ticket_amounts, ticket_headers
 from tillhouse.operators.intervals import covered_per_hour, latest_cover
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import left_join_distinct, union_all
 from tillhouse.operators.timeseries import flag_holidays
 from tillhouse.operators.versions import latest_versions
 from tillhouse.rules import DEFAULT_RULES, Rules
@@ -69,6 +69,30 @@ def daily_productivity(
     )
 
 
+def till_day_productivity(
+    orders: DataFrame, checks: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Sales and wages per location by the till's own day, which runs on past midnight.
+
+    The summaries date labor by that day but sales by the calendar, which distorts the labor cost
+    of late-night locations. `shifted_amount` is what the sales summary shows on another day.
+    """
+    headers = ticket_headers(orders, rules, also=["business_date"])
+    sold = left_join_distinct(headers, ticket_amounts(checks), "ticket_id")
+    shifted = F.expr("if(date(opened_date) != business_date, total_amount, NULL)")
+    return (
+        union_all([sold, entries.withColumnRenamed("time_entry_date", "business_date")])
+        .where("business_date IS NOT NULL")
+        .groupBy("business_id", "business_date")
+        .agg(
+            total("total_amount").alias("sales_amount"),
+            total(shifted).alias("shifted_amount"),
+            total("total_wages", WAGE_SUM).alias("total_wages"),
+        )
+        .withColumn("labor_cost_ratio", ratio("total_wages", "sales_amount"))
+    )
+
+
 def staffing_by_hour(entries: DataFrame, tickets: DataFrame) -> DataFrame:
     """Staff on the clock and orders opened, per location and local hour.
 

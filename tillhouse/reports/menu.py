@@ -13,6 +13,7 @@ from tillhouse.functions.clock import period_start
 from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.baskets import frequent_sets, pair_counts
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.versions import greatest_per_key, validity_ranges
 from tillhouse.schemas import QUANTITY_SUM
 from tillhouse.sinks.scratch import materialize
 
@@ -71,6 +72,26 @@ def weekly_categories(lines: DataFrame) -> DataFrame:
     return categories.withColumn("revenue_share", ratio("revenue", week_total))
 
 
+def price_periods(lines: DataFrame) -> DataFrame:
+    """Each item's unit price per location over time, from lines with `receipt_line_price`.
+
+    A day's price is the one most lines had, or the highest of those, so a single override at the
+    till does not start a new period on a busy day.
+    """
+    keys = ["business_id", "item_id"]
+    uses = (
+        _sold(lines)
+        .selectExpr(*keys, "business_date", "receipt_line_price AS unit_price")
+        .where("item_id IS NOT NULL AND business_date IS NOT NULL AND unit_price IS NOT NULL")
+        .groupBy(*keys, "business_date", "unit_price")
+        .count()
+    )
+    daily = greatest_per_key(uses, [*keys, "business_date"], ["count", "unit_price"])
+    periods = validity_ranges(daily, keys, "business_date", ["unit_price"])
+    before = F.lag("unit_price").over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return periods.withColumn("price_change", F.col("unit_price") - before)
+
+
 def server_losses(lines: DataFrame) -> DataFrame:
     """Each server's voided lines and discounts, beside the void rate of their location."""
     discount = F.expr("greatest(pre_discount_price - price, 0)")

@@ -66,6 +66,11 @@ def category_sales(spark: SparkSession, source: Source) -> DataFrame:
     return menu.weekly_categories(open_marts(spark, source).current_lines())
 
 
+def item_price_history(spark: SparkSession, source: Source) -> DataFrame:
+    """When each item's unit price changed at each location, and by how much."""
+    return menu.price_periods(open_marts(spark, source).current_lines("receipt_line_price"))
+
+
 def voids_and_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's voided lines and discounts beside their location's, for loss prevention."""
     return menu.server_losses(open_marts(spark, source).current_lines())
@@ -98,6 +103,13 @@ def labor_vs_sales(spark: SparkSession, source: Source) -> DataFrame:
     return labor.daily_productivity(marts.sales_series(), marts.labor_series(), holidays)
 
 
+def till_day_labor_cost(spark: SparkSession, source: Source) -> DataFrame:
+    """Sales and wages by the till's own day, and the sales that the summary dates otherwise."""
+    marts = open_marts(spark, source)
+    orders, checks = marts.tables["pos_orders"], marts.tables["order_checks"]
+    return labor.till_day_productivity(orders, checks, marts.entries(), marts.rules)
+
+
 def hourly_staffing(spark: SparkSession, source: Source) -> DataFrame:
     """Staff on the clock against orders opened, per location and local hour."""
     marts = open_marts(spark, source)

@@ -21,6 +21,8 @@ from tillhouse.sinks.scratch import materialize
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
+_SPLITS_PER_CORE = 4
+
 ENVELOPE = (
     "response_id",
     "batch_id",
@@ -39,15 +41,16 @@ def body_elements() -> Column:
 
 
 def spread(responses: DataFrame) -> DataFrame:
-    """Give every core a share of the parsing when the input is too small to be split.
+    """Give every core an even share of the parsing when the input has only a few splits.
 
-    Input that already has a split per core is left where it is. A stream's increment is often a
-    single file, so streams are always spread.
+    Bodies compress so well that one file can hold most of the work. Input with several splits per
+    core evens out by itself and is left where it is. A stream's increments are always spread.
     """
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if not responses.isStreaming and responses.rdd.getNumPartitions() >= cores:
+    splits = 0 if responses.isStreaming else responses.rdd.getNumPartitions()
+    if splits >= _SPLITS_PER_CORE * cores:
         return responses
-    return responses.repartition(cores, "response_id")
+    return responses.repartition(max(splits, cores), "response_id")
 
 
 def with_page(responses: DataFrame, feed: Feed) -> DataFrame:
