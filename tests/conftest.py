@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.random_tables import random_tables
+from tests.support import write_folder
 from tillhouse.session import apply_defaults
 from tillhouse.sinks.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -43,6 +43,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def random_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("random"), **random_tables(seed=1))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -9,7 +9,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from tests.random_tables import random_tables
 from tests.support import assert_same, duckdb_result, write_folder
 from tillhouse.registry import named_queries
 from tillhouse.sql_files import duckdb_definitions
@@ -30,10 +29,11 @@ def comparable(result: pa.Table) -> pa.Table:
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd", "random", "empty"])
-def folder(request, data_root, tmp_path_factory) -> str:
-    if request.param in ("random", "empty"):
-        tables = random_tables(seed=1) if request.param == "random" else {}
-        return write_folder(tmp_path_factory.mktemp(request.param), **tables)
+def folder(request, data_root, random_dir, tmp_path_factory) -> str:
+    if request.param == "random":
+        return random_dir
+    if request.param == "empty":
+        return write_folder(tmp_path_factory.mktemp("empty"))
     if request.param == "odd" and not (data_root / "odd").exists():
         pytest.skip("the copy of the tables with odd rows is not there")
     return str(data_root / request.param)

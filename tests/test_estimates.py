@@ -12,9 +12,9 @@ from tests.support import duckdb_result, records, values
 from tillhouse.reports import menu, queries
 
 
-@pytest.fixture(params=["sf0.001", "sf0.1"])
-def folder(request, data_root):
-    return str(data_root / request.param)
+@pytest.fixture(params=["sf0.001", "sf0.1", "random"])
+def folder(request, data_root, random_dir):
+    return random_dir if request.param == "random" else str(data_root / request.param)
 
 
 def test_percentiles_are_real_amounts_near_their_rank(spark, folder):

@@ -97,7 +97,7 @@ def test_a_batch_follows_its_newest_attempt(warehouse):
 
 
 def test_responses_land_unchanged(spark, tmp_path):
-    bodies = [None, "", '["line\\nbreak"]\r\n', "맵게 🙂 "]
+    bodies = [None, "", '["line\\nbreak"]\r\n', "맵게 🙂\u2028", "long " * 5_000_000]
     rows = frame(spark, "order_pages", pages(1, *bodies, fetched_at="2025-03-09 02:30:00.123456"))
     landing = Landing(spark, tmp_path)
     landing.add(rows, ORDER_FEED)

@@ -28,9 +28,9 @@ from tillhouse.rules import DEFAULT_RULES, RUN_DATE, DayRange
 LAST_TRAINING_DAY = date(2025, 10, 4)
 
 
-@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
-def folder(request, data_root):
-    return str(data_root / request.param)
+@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1", "random"])
+def folder(request, data_root, random_dir):
+    return random_dir if request.param == "random" else str(data_root / request.param)
 
 
 def test_the_forecast_is_no_worse_than_the_weekday_mean(spark, folder):
@@ -52,6 +52,22 @@ def test_the_forecast_is_no_worse_than_the_weekday_mean(spark, folder):
     assert errors.model_rmse <= 1.1 * errors.baseline_rmse + 0.01
 
 
+def test_the_forecast_learns_closing_days_and_is_never_negative(spark, tmp_path):
+    holidays = [date(2024, 12, 25), date(2025, 1, 1), date(2025, 7, 4), date(2025, 10, 15)]
+    days = DEFAULT_RULES.summary_days(RUN_DATE).dates()
+    open_days = [day for day in days if day.weekday() != 0 and day not in holidays]
+    refund = order("refund", "2025-10-01 19:00", restaurant_external_id="refunds only")
+    folder = write_folder(
+        tmp_path,
+        us_holidays=[{"holiday_date": day} for day in (*holidays, holidays[0], None)],
+        pos_orders=[refund, order(None, None), *(order(str(d), f"{d} 19:00") for d in open_days)],
+        order_checks=[check("r", "refund", -50), *(check(str(d), str(d), 100) for d in open_days)],
+    )
+    result = queries.daily_sales_forecast(spark, folder)
+    for location, day, amount in values(result, "business_id", "business_date", "forecast_amount"):
+        assert amount == pytest.approx(100 * (location == "north" and day in open_days), abs=1e-6)
+
+
 def test_the_forecast_ignores_the_sales_it_predicts(spark, data_dir):
     marts = open_marts(spark, data_dir)
     series, holidays = marts.sales_series(), marts.tables["us_holidays"]
@@ -118,6 +134,11 @@ def test_void_risk_ranks_as_well_as_the_rate_by_channel(spark, data_root):
     assert void_risk.area_under_roc(result) == pytest.approx(area, abs=1e-4)
 
 
+def test_void_risk_is_a_probability_for_odd_rows(spark, random_dir):
+    risks = [risk for (risk,) in values(queries.order_void_risk(spark, random_dir), "risk")]
+    assert risks and all(0 <= risk <= 1 for risk in risks)
+
+
 def test_void_risk_finds_a_real_effect_and_scores_unseen_values(spark):
     def facts(rows):
         return void_risk.order_facts(frame(spark, "pos_orders", rows))
@@ -143,7 +164,7 @@ def test_segments_are_compact_and_consistent(spark, folder):
         folder,
         "tickets",
         """SELECT ticket_id, sum(total_amount) AS spend,
-            date_diff('second', min(opened_date), max(paid_date)) AS stay_seconds,
+            floor(epoch(max(paid_date) - min(opened_date)))::BIGINT AS stay_seconds,
             max(number_of_guests) AS guests
         FROM result WHERE ticket_id IS NOT NULL
         GROUP BY ticket_id HAVING spend > 0 AND stay_seconds > 0 AND guests > 0""",

@@ -14,8 +14,8 @@ from tests.support import in_order, values
 from tillhouse.operators import joins
 from tillhouse.operators.baskets import frequent_sets, pair_counts
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.cumulative import running_total, with_rank
 from tillhouse.operators.intervals import covered_per_hour, latest_cover, overlapping_pairs
-from tillhouse.operators.timeseries import running_total
 
 INTERVALS = "who string, id string, since timestamp_ntz, until timestamp_ntz"
 
@@ -150,6 +150,14 @@ def test_running_total_carries_across_blocks(spark):
     )
 
 
+def test_equal_scores_share_a_rank(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice("ab"), rng.choice([0, 0, rng.randrange(-9, 9) * 5_000])) for _ in range(80)]
+    expected = [(k, score, 1 + sum(o == k and s > score for o, s in rows)) for k, score in rows]
+    scores = spark.createDataFrame(rows, "key string, score long")
+    assert values(with_rank(scores, ["key"], F.col("score"), "rank")) == sorted(expected)
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_both_plans_of_the_distinct_left_join_agree(spark, monkeypatch, hot):
     monkeypatch.setattr(joins, "has_hot_key", lambda keys: hot)

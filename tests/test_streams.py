@@ -151,3 +151,17 @@ def test_an_edit_moves_sales_and_a_void_takes_them_back(warehouse, arrivals):
     assert after(12, 8, openedDate="2025-11-05T19:00:00") == [("2025-11-05", 8)]
     assert after(14, 8, voidDate="2025-11-14T00:00:00") == []
     assert after(13, 9) == []
+
+
+def test_a_running_stream_takes_a_backlog_in_parts_and_never_reopens_an_order(warehouse, arrivals):
+    for rows in ([order("a", closed_date="2024-09-03")], [order("a"), order("b")], [order("b")]):
+        land(arrivals, "pos_orders", arrow_table("pos_orders", rows))
+    live = LiveOpenOrders(warehouse)
+    stream = live.start(arrivals.stream("pos_orders", increment_size=1), every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive
+        assert sum(progress.numInputRows > 0 for progress in stream.recentProgress) == 3
+    finally:
+        stream.stop()
+    assert values(live.read(), "order_id", "delivery_count") == [("b", 2)]

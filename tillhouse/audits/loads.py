@@ -11,8 +11,8 @@ from tillhouse.feeds import ORDER_FEED, Feed, LoadSpec
 from tillhouse.functions import json_values as J
 from tillhouse.functions.business import is_filled
 from tillhouse.functions.measures import total
+from tillhouse.operators.cumulative import running_total
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.timeseries import running_total
 from tillhouse.rules import DayRange
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sinks.warehouse import Warehouse

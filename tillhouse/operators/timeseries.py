@@ -1,4 +1,4 @@
-"""Calendars, gap filling and running totals."""
+"""Calendars and gap filling."""
 
 from __future__ import annotations
 
@@ -53,26 +53,3 @@ def flag_holidays(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
     dates = holidays.select("holiday_date").distinct()
     flagged = rows.join(dates, F.col(day) == F.col("holiday_date"), "left")
     return flagged.withColumn("is_holiday", F.col("holiday_date").isNotNull()).drop("holiday_date")
-
-
-def running_total(
-    rows: DataFrame, keys: Sequence[str], step: str, value: str, name: str, block_size: int = 10_000
-) -> DataFrame:
-    """Add `name`, the sum of `value` over the key's rows up to the same integer `step`.
-
-    Sums run within blocks of steps and then across the blocks' totals, so one long series is
-    spread over many tasks. `rows` is read twice.
-    """
-    blocked = rows.withColumn("_block", F.floor(F.col(step) / block_size))
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.sum(value).alias("_total"))
-        .select(*keys, "_block", F.sum("_total").over(earlier).alias("_carried"))
-    )
-    in_block = F.sum(value).over(Window.partitionBy(*keys, "_block").orderBy(step))
-    return (
-        blocked.join(carried, [*keys, "_block"])
-        .withColumn(name, F.zeroifnull("_carried") + F.zeroifnull(in_block))
-        .select(*rows.columns, name)
-    )

@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.business import is_filled
 from tillhouse.functions.clock import hour_start, period_start
 from tillhouse.functions.measures import ratio, total
 from tillhouse.marts.sales import ticket_amounts, ticket_headers
+from tillhouse.operators.cumulative import with_rank
 from tillhouse.operators.intervals import covered_per_hour, latest_cover
 from tillhouse.operators.joins import left_join_distinct, union_all
 from tillhouse.operators.timeseries import flag_holidays
 from tillhouse.operators.versions import latest_versions
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import LONG, QUANTITY_SUM, WAGE_SUM
+from tillhouse.sinks.scratch import materialize
 
 OVERTIME_RATE = Decimal("1.5")
 
@@ -133,7 +135,7 @@ def server_months(tickets: DataFrame, entries: DataFrame) -> DataFrame:
         "total_hours",
         "total_wages",
     )
-    months = (
+    months = materialize(
         union_all([served, worked])
         .where(is_filled("employee_id") & F.col("month").isNotNull())
         .groupBy("business_id", "month", "employee_id")
@@ -144,9 +146,10 @@ def server_months(tickets: DataFrame, entries: DataFrame) -> DataFrame:
             total("total_wages", WAGE_SUM).alias("total_wages"),
         )
     )
-    colleagues = Window.partitionBy("business_id", "month").orderBy(F.desc("sales_amount"))
     per_hour = F.when(F.col("total_hours") > 0, ratio("sales_amount", "total_hours"))
-    return months.withColumns({"sales_per_hour": per_hour, "sales_rank": F.rank().over(colleagues)})
+    rated = months.withColumn("sales_per_hour", per_hour)
+    cents = (F.col("sales_amount") * 100).cast("long")
+    return with_rank(rated, ["business_id", "month"], cents, "sales_rank")
 
 
 def orders_on_shift(

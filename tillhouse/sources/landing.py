@@ -10,9 +10,15 @@ from tillhouse.feeds import Feed
 from tillhouse.schemas import DATE
 from tillhouse.session import apply_defaults
 from tillhouse.sinks.files import Folder
+from tillhouse.sources.tables import INCREMENT_SIZE
 
-# A line that is not a whole response is an error, never a row of nulls.
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    # A line that is not a whole response is an error, never a row of nulls.
+    "mode": "FAILFAST",
+    # An unpaged body can be longer than the parser's default limit for one string.
+    "maxStringLen": 2**31 - 1,
+}
 
 # Folders are named by a copy of `extract_date`, so that each line stays a complete response.
 _DAY = StructField("day", DATE)
@@ -44,10 +50,9 @@ class Landing:
         rows = reader.options(**_JSON_OPTIONS).json(self._folder(feed))
         return rows.withColumn("extract_date", F.col(_DAY.name)).drop(_DAY.name)
 
-    def stream(self, feed: Feed, files_per_increment: int | None = None) -> DataFrame:
+    def stream(self, feed: Feed, increment_size: int = INCREMENT_SIZE) -> DataFrame:
         """A feed's files as they land. The stream may start before the first one has."""
         self.prepare(feed)
         reader = self.spark.readStream.schema(feed.response_schema)
-        if files_per_increment:
-            reader = reader.option("maxFilesPerTrigger", files_per_increment)
+        reader = reader.option("maxBytesPerTrigger", increment_size)
         return reader.options(recursiveFileLookup=True, **_JSON_OPTIONS).json(self._folder(feed))

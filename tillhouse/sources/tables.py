@@ -12,6 +12,9 @@ from tillhouse import schemas
 from tillhouse.feeds import Feed
 from tillhouse.session import apply_defaults, no_rows
 
+# A stream takes a backlog in increments of about this many bytes, so a failure repeats only one.
+INCREMENT_SIZE = 256 * 2**30
+
 
 class Tables(Protocol):
     """Input tables by name: a `TableFolder`, or a dict of DataFrames from anywhere else."""
@@ -39,11 +42,10 @@ class TableFolder:
         """The API's recorded answers for one feed."""
         return self[feed.response_table]
 
-    def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
+    def stream(self, name: str, increment_size: int = INCREMENT_SIZE) -> DataFrame:
         """A table as a stream of the files that it has and gains."""
         reader = self.spark.readStream.schema(schemas.TABLES[name])
-        if files_per_increment:
-            reader = reader.option("maxFilesPerTrigger", files_per_increment)
+        reader = reader.option("maxBytesPerTrigger", increment_size)
         # A file stream insists on a directory unless it is given a pattern, which takes either.
         folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
