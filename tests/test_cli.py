@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tests.support import LOCATION, frame, order_document, pages, values, write_folder
+from tests.support import LOCATION, assert_same, frame, order_document, pages, values, write_folder
 from tillhouse.cli import main
 from tillhouse.feeds import ORDER_FEED, ORDERS
 from tillhouse.plans.upsert import CurrentRecords
@@ -42,6 +42,11 @@ def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys
         (70,),
     ]
 
+    items = warehouse.mart("ticket_items")
+    items.append(items.read())
+    run(f"register {output} --namespace marts")
+    assert_same(spark.table("marts.ticket_items"), items.read())
+
     trends = str(tmp_path / "trends")
     run(f"report sales_trends {data} {output} --run-date 2025-11-04 --save {trends}")
     assert values(spark.read.parquet(trends), "sales_amount", "month_to_date") == [

@@ -21,14 +21,18 @@ from tests.support import (
 )
 from tillhouse.audits.loads import order_batch_totals
 from tillhouse.feeds import ORDER_FEED, ORDERS, RAW_TABLES
+from tillhouse.functions.business import belongs_to_brand
+from tillhouse.marts import sales
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.daily import daily_run, unfinished_days
+from tillhouse.plans.item_update import update_ticket_items
 from tillhouse.plans.load import BATCH_LOG, REFUSED, FeedLoader
 from tillhouse.plans.refresh import MARTS
-from tillhouse.rules import DayRange
+from tillhouse.rules import DayRange, Rules
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.working import WorkingTables
 
 MONDAY, TUESDAY = date(2025, 11, 3), date(2025, 11, 4)
 
@@ -136,9 +140,10 @@ def test_running_day_by_day_or_again_equals_one_run(spark, tmp_path):
     at_once, stepwise = Warehouse(spark, tmp_path / "a"), Warehouse(spark, tmp_path / "b")
     daily_run(stored, at_once, MONDAY, TUESDAY)
 
-    daily_run(stored, stepwise, MONDAY, MONDAY)
+    daily_run(stored, stepwise, MONDAY, MONDAY, extend_items=True)
     assert unfinished_days(stepwise, DayRange(MONDAY, TUESDAY)) == [TUESDAY]
-    daily_run(stored, stepwise, TUESDAY, TUESDAY)
+    daily_run(stored, stepwise, TUESDAY, TUESDAY, extend_items=True)
+    assert_same(stepwise.mart("ticket_items").read(), at_once.mart("ticket_items").read())
     daily_run(stored, stepwise, MONDAY, TUESDAY)
 
     for spec in RAW_TABLES:
@@ -152,3 +157,31 @@ def test_running_day_by_day_or_again_equals_one_run(spark, tmp_path):
         (date(2025, 10, 20), 7),
         (MONDAY, 35),
     ]
+
+
+def test_line_items_are_appended_until_rows_are_withdrawn_or_rules_change(spark, warehouse):
+    lines = [{"selection_id": "early", "order_id": "b"}, {"selection_id": "old", "order_id": "old"}]
+    stored = {
+        "pos_orders": frame(
+            spark, "pos_orders", [order("a"), order("old", restaurant_name="Grill")]
+        ),
+        "order_check_selections": frame(spark, "order_check_selections", lines),
+    }
+    tables = [warehouse.mart("ticket_items"), warehouse.brand_mart("ticket_items")]
+
+    def folders_after_update(rules=Rules()):
+        update_ticket_items(stored, warehouse, rules)
+        now = WorkingTables(stored, warehouse)
+        rebuilt = sales.ticket_items(now["order_check_selections"], now["pos_orders"], rules)
+        assert_same(tables[0].read(), rebuilt)
+        assert_same(tables[1].read(), rebuilt.where(belongs_to_brand("business_name", rules)))
+        return {len(table.published().folders) for table in tables}
+
+    assert folders_after_update() == {1}
+    load(warehouse, FIRST)
+    assert folders_after_update() == {2}
+    load(warehouse, SECOND + pages(3, [order_document("a", 1)], []))
+    assert folders_after_update() == folders_after_update() == {3}
+    load(warehouse, pages(1, [], attempt=2))
+    assert folders_after_update() == {1}
+    assert folders_after_update(Rules(brand="grill")) == {1}

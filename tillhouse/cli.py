@@ -65,6 +65,7 @@ OPTIONS = {
     "--last-day": {"required": True, "type": date.fromisoformat, "help": "last extract day"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "last summary day"},
     "--skip-finished": {"action": "store_true", "help": "start at the first unfinished day"},
+    "--extend-items": {"action": "store_true", "help": "append to the line-item mart if possible"},
     "--feeds": {
         "nargs": "+",
         "choices": [feed.name for feed in ALL_FEEDS],
@@ -140,7 +141,9 @@ def _daily(args: Arguments) -> DataFrame:
         unfinished = unfinished_days(warehouse, DayRange(first_day, args.run_date))
         first_day = min(unfinished, default=args.run_date)
     stored, rules, landing = _stored(args), _rules(args), _working(args).landing
-    daily_run(stored, warehouse, first_day, args.run_date, rules, landing, args.strict)
+    daily_run(
+        stored, warehouse, first_day, args.run_date, rules, landing, args.strict, args.extend_items
+    )
     return control_totals(warehouse)
 
 
@@ -247,7 +250,9 @@ def _list(_args: Arguments) -> None:
 
 COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]]] = {
     "extract": (_extract, ("--data", "--landing", "--api", "--first-day", "--last-day", "--feeds")),
-    "daily": (_daily, (*_MARTS, "--first-day", "--skip-finished", "--from-landing")),
+    "daily": (
+        _daily, (*_MARTS, "--first-day", "--skip-finished", "--from-landing", "--extend-items")
+    ),
     "backfill": (
         _backfill,
         ("--data", "--landing", "--output", "--first-day", "--last-day", "--feeds"),

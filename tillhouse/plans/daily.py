@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import DAILY_FEEDS, Feed
 from tillhouse.marts.publish import MART_INPUTS, MartPublisher
 from tillhouse.operators.timeseries import for_each_day
+from tillhouse.plans.item_update import update_ticket_items
 from tillhouse.plans.load import FeedLoader
 from tillhouse.plans.refresh import refresh_marts
 from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
@@ -30,12 +31,14 @@ def daily_run(
     rules: Rules = DEFAULT_RULES,
     landing: Landing | None = None,
     strict: bool = False,
+    extend_items: bool = False,
 ) -> None:
     """Load both feeds for `first_day` through `run_date`, then replace the ten marts.
 
     Responses come from `landing`, or else from the recorded ones in `stored`. Progress is kept by
     batch, so a run can be repeated or resumed, and a batch that turns up late for a finished day
-    is still loaded by the next run that covers that day.
+    is still loaded by the next run that covers that day. With `extend_items`, the line-item mart
+    is appended to where possible, which gives the same rows as long as `stored` does not change.
     """
     days, tables = DayRange(first_day, run_date), WorkingTables(stored, warehouse, landing)
 
@@ -46,7 +49,8 @@ def daily_run(
     side_by_side(warehouse.spark, [partial(load, feed) for feed in DAILY_FEEDS])
     # All marts are built from the same state of the raw tables, whose files are listed once.
     loaded = {name: tables[name] for name in MART_INPUTS}
-    refresh_marts(MartPublisher(loaded, warehouse, run_date, rules, strict))
+    update_items = partial(update_ticket_items, stored, warehouse, rules) if extend_items else None
+    refresh_marts(MartPublisher(loaded, warehouse, run_date, rules, strict), update_items)
     _record_finished(warehouse, days)
 
 

@@ -13,6 +13,7 @@ from tillhouse.feeds import Feed, LoadSpec
 from tillhouse.marts.publish import MartPublisher
 from tillhouse.plans import backfill as backfill_job
 from tillhouse.plans import compact, daily, refresh
+from tillhouse.plans.item_update import update_ticket_items
 from tillhouse.plans.load import FeedLoader
 from tillhouse.plans.roster_history import merge_rosters
 from tillhouse.plans.sql_marts import EXAMPLE_MARTS, run_sql_marts
@@ -150,6 +151,15 @@ def incremental_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_sales_summary(summary, stored, loaded, FEED_DAYS.last)
 
 
+def incremental_ticket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the line-item mart, load the order feed and append only what that adds."""
+    stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
+    update_ticket_items(stored, warehouse)
+    FeedLoader(warehouse, feeds.ORDER_FEED, stored["locations"]).load(stored["order_pages"])
+    update_ticket_items(stored, warehouse)
+    return warehouse.mart("ticket_items").read()
+
+
 def compact_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw tables without exact copies, and count what went per table and month."""
     return compact.compact_raw_tables(TableFolder(spark, data_dir), Warehouse.scratch(spark))

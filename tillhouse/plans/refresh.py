@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ MARTS = {
 }
 
 
-def refresh_marts(publisher: MartPublisher) -> None:
+def refresh_marts(publisher: MartPublisher, update_items: Callable[[], None] | None = None) -> None:
     """Replace all ten tables. After a stop, running it again completes the set.
 
     Sales, items and labor share no mart, so they are built side by side. Within each, the detail
-    mart is written once and read back by its summary and its copy.
+    mart is written once and read back by its summary and its copy. `update_items` can take the
+    place of rebuilding the two line-item tables.
     """
 
     def sales() -> None:
@@ -46,7 +49,7 @@ def refresh_marts(publisher: MartPublisher) -> None:
         publisher.brand_copy("staff_time_entry")
         publisher.brand_copy("staff_shift_summarized")
 
-    side_by_side(publisher.warehouse.spark, [sales, items, labor])
+    side_by_side(publisher.warehouse.spark, [sales, update_items or items, labor])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -18,8 +18,8 @@ def register_marts(warehouse: Warehouse, namespace: str, brand: bool = False) ->
     spark = warehouse.spark
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
     for name, table in _marts(warehouse, brand).items():
-        (folder,) = table.published().folders
-        files = Folder(spark, f"{table.path}/{folder}").address().replace("`", "``")
+        folders = "{" + ",".join(table.published().folders) + "}"
+        files = f"{Folder(spark, table.path).address()}/{folders}".replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{files}`")
 
 

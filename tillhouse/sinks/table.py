@@ -101,11 +101,13 @@ class Table:
         while not is_free(beyond):
             beyond *= 2
         last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
-        if last == 0:
-            return None
-        record = json.loads(self.commits.read_text(_record_name(last)))
+        return self.version(last) if last else None
+
+    def version(self, number: int) -> Version:
+        """A committed version by its number, which counts from 1."""
+        record = json.loads(self.commits.read_text(_record_name(number)))
         record["schema"] = StructType.fromJson(record["schema"])
-        return Version(self, last, **record)
+        return Version(self, number, **record)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
