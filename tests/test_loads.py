@@ -26,7 +26,7 @@ from tillhouse.marts import sales
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.daily import daily_run, unfinished_days
 from tillhouse.plans.item_update import update_ticket_items
-from tillhouse.plans.load import BATCH_LOG, REFUSED, FeedLoader
+from tillhouse.plans.load import BATCH_LOG, FAILED, REFUSED, FeedLoader
 from tillhouse.plans.refresh import MARTS
 from tillhouse.rules import DayRange, Rules
 from tillhouse.sinks.warehouse import Warehouse
@@ -58,6 +58,7 @@ def test_a_batch_is_loaded_once_however_often_it_is_offered(warehouse):
         ("order_checks", 2),
         ("order_check_selections", 2),
         (REFUSED, 1),
+        (FAILED, 0),
         (BATCH_LOG, 1),
     ]
     assert load(warehouse, FIRST + SECOND)["pos_orders"] == 2
@@ -93,11 +94,14 @@ def test_a_batch_follows_its_newest_attempt(warehouse):
     assert warehouse.refused_documents(ORDER_FEED).read().isEmpty()
     log = warehouse.batch_log(ORDER_FEED)
     assert values(log.read(), "batch_id", "failure") == [(1, "page 2: missing"), (3, None)]
+    failed = warehouse.failed_batches(ORDER_FEED)
+    assert values(failed.read(), "batch_id", "failure") == [(1, "page 2: missing")]
 
     load(warehouse, FIRST + retry)
     assert load(warehouse, FIRST) == {}
     assert values(order_batch_totals(warehouse)) == [(1, 1, 1, 1, 99), (3, 1, 1, 1, 1)]
     assert values(log.read(), "batch_id", "failure") == [(1, None), (3, None)]
+    assert failed.read().isEmpty()
 
 
 def test_responses_land_unchanged(spark, tmp_path):

@@ -251,7 +251,8 @@ def _list(_args: Arguments) -> None:
 COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]]] = {
     "extract": (_extract, ("--data", "--landing", "--api", "--first-day", "--last-day", "--feeds")),
     "daily": (
-        _daily, (*_MARTS, "--first-day", "--skip-finished", "--from-landing", "--extend-items")
+        _daily,
+        (*_MARTS, "--first-day", "--skip-finished", "--from-landing", "--extend-items"),
     ),
     "backfill": (
         _backfill,

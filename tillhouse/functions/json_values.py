@@ -23,7 +23,7 @@ NUMBER_MARK = "\ufdd0"
 
 
 def let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value` and that is computed only once."""
+    """`body`, with `name` standing for `value`, which is then computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

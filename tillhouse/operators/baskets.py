@@ -92,11 +92,12 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     basket_count = baskets.count()
     if basket_count < min_baskets:
         return baskets.limit(0).withColumn("shared", F.lit(0).cast("long"))
+    cores = members.sparkSession.sparkContext.defaultParallelism
     # The miner takes the ceiling of support times count, so half a basket less is exact.
     miner = FPGrowth(
         itemsCol="items",
         minSupport=(min_baskets - 0.5) / basket_count,
-        numPartitions=members.sparkSession.sparkContext.defaultParallelism,
+        numPartitions=max(cores, baskets.rdd.getNumPartitions()),
     )
     found = miner.fit(baskets).freqItemsets.where("size(items) > 1")
     return found.selectExpr("sort_array(items) AS items", "freq AS shared")

@@ -45,12 +45,16 @@ class Warehouse:
         """A feed's documents that do not fit the raw tables, with payload and reason."""
         return self.quarantine(f"{feed.name}_documents", "extract_date")
 
+    def failed_batches(self, feed: Feed) -> Table:
+        """A feed's batches that have to be fetched again, with the reason in `failure`."""
+        return self.quarantine(f"{feed.name}_batches", "extract_date")
+
     def control(self, name: str, partition_by: str | None = None) -> Table:
         """What jobs remember from one run to the next."""
         return self._table("control", name, partition_by)
 
     def batch_log(self, feed: Feed) -> Table:
-        """One row per batch that a load has dealt with; `failure` says why it was set aside."""
+        """One row per batch that a load has dealt with, whether it succeeded or failed."""
         return self.control(f"{feed.name}_batches", "extract_date")
 
     def curated(self, name: str, partition_by: str | None = None) -> Table:

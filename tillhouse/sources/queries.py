@@ -35,7 +35,7 @@ def _scan_feeds(
 
     def documents(feed: Feed) -> DataFrame:
         found = scan(parse(spread(stored.responses(feed)), feed), feed)
-        report = warehouse.quarantine(f"{feed.name}_failed_batches")
+        report = warehouse.failed_batches(feed)
         if failed := report.replace(found.failed_batches).rows_written:
             log.warning("%d %s batches failed; reasons are in %s", failed, feed.name, report.path)
         return found.documents.withColumn("feed", F.lit(feed.name))
