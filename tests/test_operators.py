@@ -77,7 +77,7 @@ def test_latest_cover(spark, intervals):
 
 @pytest.mark.parametrize("hot", [False, True])
 def test_covered_per_hour(spark, monkeypatch, hot):
-    monkeypatch.setattr(joins, "has_hot_key", lambda keys: hot)
+    monkeypatch.setattr(joins, "has_hot_key", lambda keys, **options: hot)
     intervals = random_intervals(random.Random(3), [-60, 0, 0.5, 1, 59, 300] * 5 + [3600, 9000])
     seconds = set()
     for who, _, since, until in intervals:
@@ -160,7 +160,7 @@ def test_equal_scores_share_a_rank(spark):
 
 @pytest.mark.parametrize("hot", [False, True])
 def test_both_plans_of_the_distinct_left_join_agree(spark, monkeypatch, hot):
-    monkeypatch.setattr(joins, "has_hot_key", lambda keys: hot)
+    monkeypatch.setattr(joins, "has_hot_key", lambda keys, **options: hot)
     rng = random.Random(7)
     parents, children = (
         [(rng.choice([None, "", *keys]), rng.choice([None, 1, 2])) for _ in range(40)]
@@ -183,3 +183,7 @@ def test_a_key_with_a_third_of_the_rows_is_recognised(spark):
     rows = spark.range(1_000_000)
     assert not joins.has_hot_key(rows)
     assert joins.has_hot_key(rows.selectExpr("if(id % 3 = 0, 0, id) AS id"))
+    partly_null = rows.selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    assert joins.has_hot_key(partly_null, null_share=0.05)
+    assert not joins.has_hot_key(partly_null, null_share=0.5)
+    assert not joins.has_hot_key(rows.limit(0))

@@ -140,9 +140,16 @@ def _daily(args: Arguments) -> DataFrame:
     if args.skip_finished:
         unfinished = unfinished_days(warehouse, DayRange(first_day, args.run_date))
         first_day = min(unfinished, default=args.run_date)
-    stored, rules, landing = _stored(args), _rules(args), _working(args).landing
     daily_run(
-        stored, warehouse, first_day, args.run_date, rules, landing, args.strict, args.extend_items
+        _stored(args),
+        warehouse,
+        first_day,
+        args.run_date,
+        _rules(args),
+        landing=_working(args).landing,
+        feeds=_feeds(args),
+        strict=args.strict,
+        extend_items=args.extend_items,
     )
     return control_totals(warehouse)
 
@@ -252,7 +259,7 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]
     "extract": (_extract, ("--data", "--landing", "--api", "--first-day", "--last-day", "--feeds")),
     "daily": (
         _daily,
-        (*_MARTS, "--first-day", "--skip-finished", "--from-landing", "--extend-items"),
+        (*_MARTS, "--first-day", "--skip-finished", "--from-landing", "--feeds", "--extend-items"),
     ),
     "backfill": (
         _backfill,

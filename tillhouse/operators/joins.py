@@ -51,10 +51,16 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
-def has_hot_key(keys: DataFrame) -> bool:
-    """Whether some row of `keys` occurs about `HOT_KEY_ROWS` times or more."""
+def has_hot_key(keys: DataFrame, null_share: float = 0.0) -> bool:
+    """Whether some row of `keys` occurs about `HOT_KEY_ROWS` times or more.
+
+    Null keys count only if they are also more than `null_share` of all rows.
+    """
+    is_null = " AND ".join(f"{name} IS NULL" for name in keys.columns)
     counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys.columns).count()
-    return not counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).isEmpty()
+    largest = f"""greatest(max(count) FILTER (WHERE NOT ({is_null})),
+        if(sum(count) FILTER (WHERE {is_null}) > sum(count) * {null_share}, max(count), 0))"""
+    return counts.selectExpr(largest).first()[0] >= HOT_KEY_ROWS * _SAMPLE_SHARE
 
 
 def colocate(keys: Sequence[str], *frames: DataFrame) -> Sequence[DataFrame]:
@@ -75,14 +81,14 @@ def left_join_distinct(parents: DataFrame, children: DataFrame, key: str) -> Dat
     between two plans with the same result; the one for hot keys shuffles about twice as much.
     """
     linked = children.where(F.col(key).isNotNull())
-    # Parents without a key match nothing, so they are placed by their content.
-    slot = F.when(F.col(key).isNull(), F.xxhash64(*parents.columns)).otherwise(F.xxhash64(key))
-    left, right = parents.withColumn("_slot", slot), linked.withColumn("_slot", F.xxhash64(key))
-    if has_hot_key(left.select("_slot").union(right.select("_slot"))):
+    if has_hot_key(parents.select(key).union(linked.select(key)), null_share=0.05):
         return _split_left_join(parents.distinct(), linked.distinct(), key)
 
+    # Parents without a key match nothing, so they are placed by their content.
+    slot = F.when(F.col(key).isNull(), F.xxhash64(*parents.columns)).otherwise(F.xxhash64(key))
     on = ["_slot", key]
-    left, right = left.repartition(*on).distinct(), right.repartition(*on).distinct()
+    left = parents.withColumn("_slot", slot).repartition(*on).distinct()
+    right = linked.withColumn("_slot", F.xxhash64(key)).repartition(*on).distinct()
     return left.join(right, on, "left").drop("_slot")
 
 

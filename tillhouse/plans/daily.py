@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -29,11 +30,13 @@ def daily_run(
     first_day: date,
     run_date: date,
     rules: Rules = DEFAULT_RULES,
+    *,
     landing: Landing | None = None,
+    feeds: Sequence[Feed] = DAILY_FEEDS,
     strict: bool = False,
     extend_items: bool = False,
 ) -> None:
-    """Load both feeds for `first_day` through `run_date`, then replace the ten marts.
+    """Load the feeds for `first_day` through `run_date`, then replace the ten marts.
 
     Responses come from `landing`, or else from the recorded ones in `stored`. Progress is kept by
     batch, so a run can be repeated or resumed, and a batch that turns up late for a finished day
@@ -46,7 +49,7 @@ def daily_run(
         responses = tables[feed.response_table].where(F.col("extract_date").between(*days))
         FeedLoader(warehouse, feed, tables["locations"]).load(responses)
 
-    side_by_side(warehouse.spark, [partial(load, feed) for feed in DAILY_FEEDS])
+    side_by_side(warehouse.spark, [partial(load, feed) for feed in feeds])
     # All marts are built from the same state of the raw tables, whose files are listed once.
     loaded = {name: tables[name] for name in MART_INPUTS}
     update_items = partial(update_ticket_items, stored, warehouse, rules) if extend_items else None
