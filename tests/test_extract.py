@@ -9,6 +9,7 @@ from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlparse
 from urllib.request import Request
+from urllib.response import addinfourl
 
 import pytest
 from pyspark import TaskContext
@@ -78,6 +79,12 @@ def test_a_failed_login_raises_without_showing_secrets():
     assert SECRET not in f"{failure.value} {SETTINGS}"
 
 
+def test_an_http_answer_is_read_as_text(monkeypatch):
+    answer = addinfourl(io.BytesIO('["맵게"]'.encode()), {}, SETTINGS.login_url, 200)
+    monkeypatch.setattr(api, "urlopen", lambda request, timeout: answer)
+    assert api.http_transport(Request(SETTINGS.login_url)) == (200, '["맵게"]')
+
+
 def test_http_errors_and_lost_connections_become_answers(monkeypatch):
     errors = iter([HTTPError("", 503, "", None, io.BytesIO(b"busy")), URLError("no route")])
 

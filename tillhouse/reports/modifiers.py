@@ -63,7 +63,7 @@ def modifier_tree(pages: DataFrame) -> DataFrame:
     Every modifier then credits its price to each modifier on its path, in a single aggregation.
     """
     spark = pages.sparkSession
-    folder = scratch_folder(spark).path
+    folder = scratch_folder(spark).until_exit()
     level = materialize(_unfold(_lines_with_modifiers(pages)), folder)
     while not level.where("array_size(children) > 0").isEmpty():
         level = materialize(_unfold(level), folder)

@@ -70,6 +70,12 @@ class OwnFolder:
         self._path = path
         self.path: str = path.toString()
 
+    def until_exit(self) -> str:
+        """Make the folder and return its path. It is removed when the application ends."""
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+        return self.path
+
     def __enter__(self) -> str:
         self._fs.mkdirs(self._path)
         return self.path

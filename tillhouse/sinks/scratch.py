@@ -32,8 +32,8 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute `rows` once, into `folder` or a new scratch folder, and read them back."""
+    """Compute `rows` once and read them back. Without a `folder` they last until the job ends."""
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark).path}/{uuid4().hex}"
+    path = f"{folder or scratch_folder(spark).until_exit()}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
