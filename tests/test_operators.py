@@ -120,12 +120,31 @@ def members(spark, baskets):
     return spark.createDataFrame(rows, "basket int, item int")
 
 
-@pytest.mark.parametrize(("threshold", "tile_size"), [(1, 4), (3, 3), (3, 64)])
-def test_pair_counts(spark, baskets, threshold, tile_size):
+@pytest.mark.parametrize(
+    ("threshold", "tile_size", "giants"), [
+        (1, 4, 3),
+        (3, 3, 2),
+        (3, 3, 64),
+        (3, 8, 64),
+        (3, 64, 64),
+    ]
+)
+def test_pair_counts(spark, baskets, threshold, tile_size, giants):
     singles = Counter(item for items in baskets for item in items)
     pairs = Counter(pair for items in baskets for pair in combinations(items, 2))
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= threshold]
-    assert values(pair_counts(members(spark, baskets), threshold, tile_size)) == sorted(expected)
+    found = pair_counts(members(spark, baskets), threshold, tile_size, giants)
+    assert values(found) == sorted(expected)
+
+
+def test_huge_baskets_are_not_expanded_to_their_billions_of_pairs(spark):
+    # Every item is in two of ten huge baskets, and in a small one that it shares with its twin.
+    items = spark.range(200_000).selectExpr("id AS item", "id div 2 AS twins")
+    rows = items.selectExpr(
+        "explode(array(-1 - twins % 5, -6 - twins % 5, twins)) AS basket", "item"
+    )
+    found = pair_counts(rows, 3).groupBy("shared", F.expr("item_b - item_a")).count()
+    assert values(found) == [(3, 1, 100_000)]
 
 
 def test_frequent_sets(spark, baskets):

@@ -14,52 +14,66 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sinks.scratch import materialize
 
 
-def _largest_baskets(sizes: DataFrame, how_many: int) -> list:
-    largest = sizes.orderBy(F.desc("size"), "basket").limit(how_many)
-    return [row.basket for row in largest.collect()]
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _tiles(members: DataFrame, sizes: DataFrame, tile_size: int) -> DataFrame:
+def _with_giant_rank(members: DataFrame, tile_size: int, giants: int) -> DataFrame:
+    """Add `giant`, which numbers the largest baskets from 1 and is NULL for all others."""
+    large = _sizes(members).where(F.col("size") > tile_size)
+    largest = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(giants)]
+    rank = F.array_position(F.lit(largest), F.col("basket")) if largest else F.lit(0)
+    return members.withColumn("giant", F.nullifzero(rank))
+
+
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Cut each basket into chunks of about `tile_size` items, and pair the chunks up as tiles.
 
     An ordinary basket is a single tile. The tiles of a large one go to different tasks. Equal
-    tiles of different baskets become one, with their number as `weight`.
+    tiles of different baskets become one, with the sum of their `weight`.
     """
-    chunked = lookup(members, sizes.where("size > 1"), ["basket"]).selectExpr(
-        "basket",
-        "item",
-        f"ceil(size / {tile_size}) AS chunks",
-        "pmod(xxhash64(item), chunks) AS chunk",
+    chunked = lookup(members, _sizes(members).where("size > 1"), ["basket"]).selectExpr(
+        "*", f"ceil(size / {tile_size}) AS chunks", "pmod(xxhash64(item), chunks) AS chunk"
     )
-    placed = chunked.selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
-    tiles = placed.groupBy("basket", F.least("chunk", "other"), F.greatest("chunk", "other")).agg(
-        F.expr("sort_array(collect_list(item) FILTER (WHERE chunk <= other)) AS lefts"),
-        F.expr("sort_array(collect_list(item) FILTER (WHERE chunk >= other)) AS rights"),
+    tiles = (
+        chunked.selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
+        .groupBy("basket", "weight", F.least("chunk", "other"), F.greatest("chunk", "other"))
+        .agg(
+            F.expr("sort_array(collect_list(item) FILTER (WHERE chunk <= other)) AS lefts"),
+            F.expr("sort_array(collect_list(item) FILTER (WHERE chunk >= other)) AS rights"),
+        )
     )
-    return tiles.groupBy("lefts", "rights").agg(F.count("*").alias("weight"))
+    return tiles.groupBy("lefts", "rights").agg(F.sum("weight").alias("weight"))
 
 
-def pair_counts(members: DataFrame, min_baskets: int, tile_size: int = 64) -> DataFrame:
+def pair_counts(
+    members: DataFrame, min_baskets: int, tile_size: int = 64, giants: int = 64
+) -> DataFrame:
     """The pairs `item_a` < `item_b` that share at least `min_baskets` baskets.
 
-    `shared` counts the baskets with both items; `baskets_a` and `baskets_b` those with each.
-    Nothing is capped, yet no basket is expanded to its pairs as a whole:
+    `shared` counts the baskets with both items; `baskets_a` and `baskets_b` those with each. The
+    result is exact for any `tile_size` and `giants`, which only shape the work:
 
     * Items in too few baskets are left out first, as they cannot be part of a result.
-    * The `min_baskets - 1` largest baskets are never expanded. A qualifying pair must also occur
-      in some other basket, and is credited for these afterwards from a list kept with each item.
-    * The rest are counted in tiles of bounded size, straight into a map-side sum.
+    * The largest baskets, the `giants`, are not counted by pairs. Each item lists the giants it is
+      in, and a pair is credited with the overlap of its two lists.
+    * A giant only has to propose the pairs that occur in no ordinary basket. Such a pair shares
+      `min_baskets` giants, so each item can stay out of its `min_baskets - 1` largest ones and the
+      pair still meets in another. One or two huge baskets thus propose nothing at all.
+    * What remains is counted in tiles of bounded size, straight into a map-side sum.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    held_back = F.col("basket").isin(_largest_baskets(sizes, min_baskets - 1))
-    items = members.groupBy("item").agg(
-        F.count("*").alias("baskets"),
-        F.collect_list(F.when(held_back, F.col("basket"))).alias("held_back"),
+    ranked = _with_giant_rank(members, tile_size, giants)
+    items = ranked.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.sort_array(F.collect_list("giant")).alias("giants")
     )
     items = materialize(items.where(F.col("baskets") >= min_baskets))
-
+    needed = (
+        ranked.join(items, "item")
+        .where(f"giant IS NULL OR array_position(giants, giant) >= {min_baskets}")
+        .selectExpr("basket", "item", "if(giant IS NULL, 1, 0) AS weight")
+    )
     counted = (
-        _tiles(members.where(~held_back).join(items, "item", "left_semi"), sizes, tile_size)
+        _tiles(needed, tile_size)
         .selectExpr("weight", "rights", "lefts = rights AS same_chunk", "explode(lefts) AS a")
         .selectExpr("weight", "a", "same_chunk", "explode(rights) AS b")
         .where("a < b OR NOT same_chunk")
@@ -67,9 +81,9 @@ def pair_counts(members: DataFrame, min_baskets: int, tile_size: int = 64) -> Da
         .agg(F.sum("weight").alias("counted"))
     )
     return (
-        counted.join(items.toDF("item_a", "baskets_a", "held_back_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b", "held_back_b"), "item_b")
-        .withColumn("shared", F.expr("counted + size(array_intersect(held_back_a, held_back_b))"))
+        counted.join(items.toDF("item_a", "baskets_a", "giants_a"), "item_a")
+        .join(items.toDF("item_b", "baskets_b", "giants_b"), "item_b")
+        .withColumn("shared", F.expr("counted + size(array_intersect(giants_a, giants_b))"))
         .where(F.col("shared") >= min_baskets)
         .select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
     )
