@@ -79,6 +79,18 @@ def test_the_forecast_ignores_the_sales_it_predicts(spark, data_dir):
     assert_same(tampered, real)
 
 
+def test_the_labor_fit_is_the_least_squares_line(spark, folder):
+    regression = duckdb_result(
+        folder,
+        "sales_and_labor_days",
+        """SELECT business_id, regr_intercept(hours_worked, tickets) AS base_hours,
+            regr_slope(hours_worked, tickets) AS hours_per_ticket
+        FROM result WHERE hours_worked > 0 GROUP BY 1 HAVING min(tickets) < max(tickets)""",
+    )
+    fit = queries.labor_demand_fit(spark, folder).where("hours_per_ticket IS NOT NULL")
+    assert_same(fit.select(regression.column_names), regression)
+
+
 def test_the_staffing_plan_beats_the_chain_wide_mean_on_held_out_days(spark, data_root):
     marts = open_marts(spark, str(data_root / "sf0.1"))
     sold, worked = marts.sales_series(), marts.labor_series()

@@ -7,8 +7,9 @@ SELECT
 FROM (
     SELECT
         business_id, count(*) AS day_count, avg(tickets) AS mean_tickets,
-        avg(hours_worked) AS mean_hours,
-        if(min(tickets) < max(tickets), regr_slope(hours_worked, tickets), NULL) AS slope,
+        sum(hours_worked) / day_count AS mean_hours,
+        (day_count * sum(tickets::INT * hours_worked) - sum(tickets)::BIGINT * sum(hours_worked))
+            / nullif(day_count * sum(tickets * tickets) - sum(tickets) * sum(tickets), 0) AS slope,
         mean_hours - coalesce(slope, 0) * mean_tickets AS intercept
     FROM sales_and_labor_days WHERE hours_worked > 0 GROUP BY business_id
 )

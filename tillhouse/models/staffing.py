@@ -19,6 +19,15 @@ def _without_noise(coefficient: Column) -> Column:
     return F.when(F.abs(coefficient) < NEGLIGIBLE, 0.0).otherwise(coefficient)
 
 
+def _co_moment(count: str, other: str) -> Column:
+    """The covariance times the square of the number of rows, in exact decimal arithmetic.
+
+    `regr_slope` works in floating point, where a constant can end up with a tiny variance.
+    """
+    x, y = F.col(count).cast("decimal(19, 0)"), F.col(other)
+    return F.count("*") * F.sum(x * y) - F.sum(x) * F.sum(y)
+
+
 def fit_labor_demand(sales_summary: DataFrame, labor_summary: DataFrame) -> DataFrame:
     """The least-squares line of hours on tickets over each location's staffed days.
 
@@ -26,8 +35,7 @@ def fit_labor_demand(sales_summary: DataFrame, labor_summary: DataFrame) -> Data
     """
     hours, tickets = "total_hours", "ticket_count"
     mean_hours = ratio(F.sum(hours), F.count("*"))
-    # Merging partial results can leave a constant with a tiny variance, so that is tested exactly.
-    slope = F.when(F.min(tickets) < F.max(tickets), F.regr_slope(hours, tickets))
+    slope = ratio(_co_moment(tickets, hours), _co_moment(tickets, tickets))
     base_hours = mean_hours - F.zeroifnull(slope) * F.avg(tickets)
     return (
         sales_and_labor_days(sales_summary, labor_summary)

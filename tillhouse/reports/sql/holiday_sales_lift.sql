@@ -2,7 +2,8 @@
 -- depends_on: location_days
 SELECT
     h.business_id, h.business_date, h.sales_amount, count(d.business_date) AS baseline_days,
-    avg(d.sales_amount) AS baseline_amount, h.sales_amount / nullif(baseline_amount, 0) AS lift
+    sum(d.sales_amount) / baseline_days AS baseline_amount,
+    h.sales_amount / nullif(baseline_amount, 0) AS lift
 FROM location_days h LEFT JOIN location_days d
     ON d.business_id = h.business_id AND NOT d.is_holiday
     AND abs(d.business_date - h.business_date) IN (7, 14, 21, 28)
