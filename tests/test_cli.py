@@ -7,9 +7,11 @@ import json
 from tests.support import LOCATION, assert_same, frame, order_document, pages, values, write_folder
 from tillhouse.cli import main
 from tillhouse.feeds import ORDER_FEED, ORDERS
+from tillhouse.marts.publish import MART_INPUTS
 from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.sinks.database import Database
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.tables import TableFolder
 
 
 def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys):
@@ -76,3 +78,15 @@ def test_a_named_query_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys
     assert "date_coverage" in capsys.readouterr().out
     main(["query", "date_coverage", "--data", data_dir, "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
+
+
+def test_history_is_imported_from_a_database_under_its_own_names(spark, data_root, tmp_path):
+    stored, database = TableFolder(spark, data_root / "sf0.001"), Database.in_process(spark)
+    for name in MART_INPUTS:
+        rows = stored[name].withColumnsRenamed({"table_ref": "table", "void_date": "voidDate"})
+        database.replace(rows, name.removeprefix("pos_"))
+    settings, folder = tmp_path / "database.json", tmp_path / "tables"
+    settings.write_text(json.dumps({"url": database.url}))
+    main(f"import --database {settings} --data {folder} --called pos_orders=orders".split())
+    for name in MART_INPUTS:
+        assert_same(TableFolder(spark, folder)[name], stored[name])

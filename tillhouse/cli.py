@@ -20,7 +20,7 @@ from tillhouse.feeds import (
     TIME_ENTRIES,
     Feed,
 )
-from tillhouse.marts.publish import MartPublisher
+from tillhouse.marts.publish import MART_INPUTS, MartPublisher
 from tillhouse.marts.views import PublishedMarts
 from tillhouse.plans import serve
 from tillhouse.plans.backfill import backfill
@@ -35,6 +35,7 @@ from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
 from tillhouse.sinks.database import Database
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.api import ApiSettings
+from tillhouse.sources.existing import DatabaseTables
 from tillhouse.sources.extract import extract
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import TableFolder
@@ -82,6 +83,13 @@ OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--api": {"required": True, "type": Path, "help": "JSON file with the API settings"},
     "--database": {"required": True, "type": Path, "help": "JSON file with url and options"},
+    "--called": {
+        "nargs": "+",
+        "default": [],
+        "type": lambda pair: pair.split("=", 1),
+        "metavar": "OURS=THEIRS",
+        "help": "tables that have another name in the database",
+    },
     "--sql": {"required": True, "type": Path, "help": "folder of .sql files"},
     "--namespace": {"required": True, "help": "catalog schema to put the views in"},
     "--brand-only": {"action": "store_true", "help": "take the brand's copies"},
@@ -126,6 +134,17 @@ def _publisher(args: Arguments) -> MartPublisher:
     return MartPublisher(_working(args), _warehouse(args), args.run_date, _rules(args), args.strict)
 
 
+def _database(args: Arguments) -> Database:
+    return Database(_spark(), **json.loads(args.database.read_text()))
+
+
+def _import(args: Arguments) -> None:
+    """Copy the holidays and raw history out of a relational database, as new tables of --data."""
+    tables = DatabaseTables(_database(args), dict(args.called))
+    for name in MART_INPUTS:
+        tables[name].write.parquet(f"{args.data}/{name}.parquet")
+
+
 def _extract(args: Arguments) -> DataFrame:
     """Fetch outstanding days from the API into the landing folder; shows the failed batches."""
     settings = ApiSettings(**json.loads(args.api.read_text()))
@@ -228,8 +247,7 @@ def _register(args: Arguments) -> None:
 
 def _export(args: Arguments) -> None:
     """Copy the published marts into a relational database."""
-    database = Database(_spark(), **json.loads(args.database.read_text()))
-    serve.export_marts(_warehouse(args), database, args.brand_only)
+    serve.export_marts(_warehouse(args), _database(args), args.brand_only)
 
 
 def _unused(args: Arguments) -> None:
@@ -256,6 +274,7 @@ def _list(_args: Arguments) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]]] = {
+    "import": (_import, ("--database", "--data", "--called")),
     "extract": (_extract, ("--data", "--landing", "--api", "--first-day", "--last-day", "--feeds")),
     "daily": (
         _daily,

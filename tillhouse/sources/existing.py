@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.feeds import RAW_TABLES
 from tillhouse.sinks.database import Database
 
+# Columns that a table elsewhere may still have under the name of their JSON field.
+_FIELD_NAMES = {key: column for spec in RAW_TABLES for column, key in spec.renamed.items()}
+
 
 def _loosely(name: str) -> str:
-    return name.replace("_", "").lower()
+    return _FIELD_NAMES.get(name, name).replace("_", "").lower()
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
