@@ -104,6 +104,15 @@ def test_a_batch_follows_its_newest_attempt(warehouse):
     assert failed.read().isEmpty()
 
 
+def test_a_retry_filed_under_another_day_still_withdraws_the_first_attempt(warehouse):
+    load(warehouse, FIRST)
+    load(
+        warehouse, FIRST + pages(1, [order_document("a", 99)], [], attempt=2, extract_date=TUESDAY)
+    )
+    assert values(order_batch_totals(warehouse)) == [(1, 1, 1, 1, 99)]
+    assert warehouse.batch_log(ORDER_FEED).read().count() == 1
+
+
 def test_responses_land_unchanged(spark, tmp_path):
     bodies = [None, "", '["line\\nbreak"]\r\n', "맵게 🙂\u2028", "long " * 5_000_000]
     rows = frame(spark, "order_pages", pages(1, *bodies, fetched_at="2025-03-09 02:30:00.123456"))
