@@ -25,7 +25,6 @@ from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sinks.table import Table, Version
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import Tables
-from tillhouse.sources.working import WorkingTables
 
 MART = "ticket_items"
 
@@ -49,10 +48,13 @@ def _catch_up(
     target: Table,
     sources: Sequence[Table],
     rules: Rules,
-    rebuild: Callable[[], DataFrame],
+    rebuild: Callable[..., DataFrame],
     extend: Callable[..., DataFrame],
 ) -> None:
-    """Append `extend` of each source's `Growth` if that is enough, and else replace the table."""
+    """Append `extend` of the sources' `Growth`, or else replace all by `rebuild` of their versions.
+
+    Both read the very versions that are noted, so a load that commits meanwhile is not half seen.
+    """
     versions, current = [source.current() for source in sources], target.current()
     token = json.dumps([repr(rules), [version.number if version else 0 for version in versions]])
     if target.ends_with(token):
@@ -63,7 +65,21 @@ def _catch_up(
         if built_with == repr(rules) and all(growths):
             target.append(extend(*growths), token)
             return
-    target.draft(rebuild(), token=token).commit()
+    target.draft(rebuild(*versions), token=token).commit()
+
+
+def _with_history(stored: Tables, spec: LoadSpec, loaded: DataFrame | None) -> DataFrame:
+    history = stored[spec.table]
+    return history if loaded is None else history.unionByName(loaded.selectExpr(*history.columns))
+
+
+def _all_items(
+    stored: Tables, rules: Rules, lines: Version | None, orders: Version | None
+) -> DataFrame:
+    selections = _with_history(stored, SELECTIONS, lines and lines.read())
+    return sales.ticket_items(
+        selections, _with_history(stored, ORDERS, orders and orders.read()), rules
+    )
 
 
 def _new_items(
@@ -73,7 +89,7 @@ def _new_items(
 
     def met_again(spec: LoadSpec, own: Growth, other: Growth) -> DataFrame:
         # These rows are few. With their ids found first, no other column of history is shuffled.
-        earlier = stored[spec.table].unionByName(own.before.selectExpr(*spec.schema.names))
+        earlier = _with_history(stored, spec, own.before)
         ids = having_key(earlier.select("order_id"), other.added.select("order_id").dropna())
         return having_key(earlier, materialize(ids.distinct(), scratch))
 
@@ -85,13 +101,13 @@ def _new_items(
 
 def update_ticket_items(stored: Tables, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     """Make the mart and its brand copy equal a rebuild from `stored` and the loaded raw tables."""
-    mart, tables = warehouse.mart(MART), WorkingTables(stored, warehouse)
+    mart = warehouse.mart(MART)
     with scratch_folder(warehouse.spark) as scratch:
         _catch_up(
             mart,
             [warehouse.raw(SELECTIONS), warehouse.raw(ORDERS)],
             rules,
-            lambda: sales.ticket_items(tables[SELECTIONS.table], tables[ORDERS.table], rules),
+            partial(_all_items, stored, rules),
             partial(_new_items, stored, rules, scratch),
         )
 
@@ -100,6 +116,6 @@ def update_ticket_items(stored: Tables, warehouse: Warehouse, rules: Rules = DEF
         warehouse.brand_mart(MART),
         [mart],
         rules,
-        lambda: mart.read().where(in_brand),
+        lambda items: items.read().where(in_brand),
         lambda items: items.added.where(in_brand),
     )

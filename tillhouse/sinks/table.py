@@ -137,15 +137,7 @@ class Table:
         It consists of `rows` and the stored rows outside the partitions in `replacing`. With
         `None`, no stored row is kept.
         """
-        current = self.current()
-        kept: list[str] = []
-        if current is not None and replacing is not None:
-            if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in current.schema}:
-                raise ValueError(f"the new rows do not have the columns of {self.path}")
-            kept = sorted(set(current.folders) - set(current.folders_of(replacing)))
-        folders, count = self._write(rows)
-        number = current.number + 1 if current else 1
-        return Version(self, number, rows.schema.toNullable(), kept + folders, count, token)
+        return self._draft_after(self.current(), rows, replacing, token)
 
     def draft_upsert(
         self,
@@ -161,11 +153,12 @@ class Table:
         """
         current = self.current()
         if current is None:
-            return self.draft(rows, token=token)
+            return self._draft_after(None, rows, None, token)
         hit = None
         if self.partition_by:
             hit = distinct_days(having_key(current.read(within), keys), self.partition_by)
-        return self.draft(lacking_key(current.read(hit), keys).unionByName(rows), hit, token)
+        merged = lacking_key(current.read(hit), keys).unionByName(rows)
+        return self._draft_after(current, merged, hit, token)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> Version:
         """Replace the table, or only `partitions` of it, even where `rows` has nothing."""
@@ -201,6 +194,18 @@ class Table:
         found = [folder for write in writes for folder in self._subfolders(write) or [write]]
         return [f"{self.path}/{folder}" for folder in found if folder not in live]
 
+    def _draft_after(
+        self, base: Version | None, rows: DataFrame, replacing: Partitions | None, token: str | None
+    ) -> Version:
+        kept: list[str] = []
+        if base is not None and replacing is not None:
+            if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in base.schema}:
+                raise ValueError(f"the new rows do not have the columns of {self.path}")
+            kept = sorted(set(base.folders) - set(base.folders_of(replacing)))
+        folders, count = self._write(rows)
+        number = base.number + 1 if base else 1
+        return Version(self, number, rows.schema.toNullable(), kept + folders, count, token)
+
     def _subfolders(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self.path}/{write}").names()
         return [f"{write}/{name}" for name in names if "=" in name]
