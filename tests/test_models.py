@@ -52,16 +52,17 @@ def test_the_forecast_is_no_worse_than_the_weekday_mean(spark, folder):
     assert errors.model_rmse <= 1.1 * errors.baseline_rmse + 0.01
 
 
-def test_the_forecast_learns_closing_days_and_is_never_negative(spark, tmp_path):
+def test_the_forecast_learns_closing_days_but_not_freak_orders_or_refunds(spark, tmp_path):
     holidays = [date(2024, 12, 25), date(2025, 1, 1), date(2025, 7, 4), date(2025, 10, 15)]
     days = DEFAULT_RULES.summary_days(RUN_DATE).dates()
     open_days = [day for day in days if day.weekday() != 0 and day not in holidays]
     refund = order("refund", "2025-10-01 19:00", restaurant_external_id="refunds only")
+    odd_checks = [check("r", "refund", -50), check("freak", "2025-03-04", 9_000_000)]
     folder = write_folder(
         tmp_path,
         us_holidays=[{"holiday_date": day} for day in (*holidays, holidays[0], None)],
         pos_orders=[refund, order(None, None), *(order(str(d), f"{d} 19:00") for d in open_days)],
-        order_checks=[check("r", "refund", -50), *(check(str(d), str(d), 100) for d in open_days)],
+        order_checks=[*odd_checks, *(check(str(d), str(d), 100) for d in open_days)],
     )
     result = queries.daily_sales_forecast(spark, folder)
     for location, day, amount in values(result, "business_id", "business_date", "forecast_amount"):

@@ -20,10 +20,14 @@ from tillhouse.schemas import MONEY_SUM
 
 RECENT_WEEKS = 8
 
+# The pattern is learned from days cut off at this quantile of their weekday's trading days, so that
+# one freak order cannot shape a weekday for good.
+PATTERN_QUANTILE = 0.95
+
 
 def _factor(days: Column, expected: Column, window: WindowSpec) -> Column:
     """How sales on `days` compared with `expected`, drawn towards 1 as far as that may be noise."""
-    relative = F.when(days, ratio("known", expected))
+    relative = F.when(days, ratio("tamed", expected))
     effect = F.avg(relative).over(window) - 1
     noise = ratio(F.var_samp(relative).over(window), F.count(relative).over(window))
     return 1 + F.zeroifnull(effect * ratio(effect**2, effect**2 + noise))
@@ -66,11 +70,13 @@ def forecast_measure(
     end = last_training_day + timedelta(horizon_days)
     series = _through_horizon(summary, measure, last_training_day, end)
     baseline = ratio(recent_sum("actual", same_weekday()), F.count_if(recent).over(same_weekday()))
+    ceiling = F.percentile(F.nullifzero("known"), PATTERN_QUANTILE).over(same_weekday())
     return (
         flag_holidays(series, "business_date", holidays)
         # The model sees the measure only through this column. A day of net refunds counts as 0.
         .withColumn("known", F.when(training, F.expr("double(greatest(actual, 0))")))
-        .withColumn("usual", F.avg(F.when(ordinary, F.col("known"))).over(location))
+        .withColumn("tamed", F.least("known", ceiling))
+        .withColumn("usual", F.avg(F.when(ordinary, F.col("tamed"))).over(location))
         .withColumn("weekday", _factor(ordinary, F.col("usual"), same_weekday()))
         .withColumn("festive", _factor(training & holiday, F.expr("usual * weekday"), location))
         .withColumn("pattern", F.expr("weekday * if(is_holiday, festive, 1)"))
