@@ -198,11 +198,19 @@ def test_both_plans_of_the_distinct_left_join_agree(spark, monkeypatch, hot):
     assert values(joined, "key", "mine", "theirs") == in_order(expected)
 
 
-def test_a_key_with_a_third_of_the_rows_is_recognised(spark):
-    rows = spark.range(1_000_000)
-    assert not joins.has_hot_key(rows)
-    assert joins.has_hot_key(rows.selectExpr("if(id % 3 = 0, 0, id) AS id"))
-    partly_null = rows.selectExpr("if(id % 3 = 0, NULL, id) AS id")
-    assert joins.has_hot_key(partly_null, null_share=0.05)
-    assert not joins.has_hot_key(partly_null, null_share=0.5)
-    assert not joins.has_hot_key(rows.limit(0))
+@pytest.mark.parametrize(
+    ("rows", "key", "hot", "hot_if_nulls_are_spread"),
+    [
+        (0, "id", False, False),
+        (1_000_000, "id", False, False),
+        (1_000_000, "if(id % 3 = 0, 0, id)", True, True),
+        (1_000_000, "if(id % 3 = 0, NULL, id)", True, True),
+        (60_000, "if(id % 3 = 0, 0, id)", True, True),
+        (20_000_000, "if(id % 100 = 0, 0, id)", True, True),
+        (20_000_000, "if(id % 100 = 0, NULL, id)", True, False),
+    ],
+)
+def test_hot_keys_are_recognised_by_number_or_share(spark, rows, key, hot, hot_if_nulls_are_spread):
+    keys = spark.range(rows).selectExpr(f"{key} AS key")
+    assert joins.has_hot_key(keys) is hot
+    assert joins.has_hot_key(keys, nulls_are_spread=True) is hot_if_nulls_are_spread

@@ -13,9 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with about this many rows is worth splitting. It is looked for in a sample of this share.
+# A key with about this many rows, or this share of all rows, is worth splitting.
 HOT_KEY_ROWS = 100_000
+HOT_KEY_SHARE = 0.05
+
+# Such keys are looked for in a sample, where they must show up at least this often.
 _SAMPLE_SHARE = 0.001
+_LEAST_EVIDENCE = 5
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,16 +55,17 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
-def has_hot_key(keys: DataFrame, null_share: float = 0.0) -> bool:
-    """Whether some row of `keys` occurs about `HOT_KEY_ROWS` times or more.
+def has_hot_key(keys: DataFrame, nulls_are_spread: bool = False) -> bool:
+    """Whether some row of `keys` is hot by its number or by its share.
 
-    Null keys count only if they are also more than `null_share` of all rows.
+    If the caller spreads null keys by itself, those are hot only by their share.
     """
     is_null = " AND ".join(f"{name} IS NULL" for name in keys.columns)
     counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys.columns).count()
-    largest = f"""greatest(max(count) FILTER (WHERE NOT ({is_null})),
-        if(sum(count) FILTER (WHERE {is_null}) > sum(count) * {null_share}, max(count), 0))"""
-    return counts.selectExpr(largest).first()[0] >= HOT_KEY_ROWS * _SAMPLE_SHARE
+    by_number = f"""max(count) FILTER (WHERE NOT ({nulls_are_spread} AND {is_null}))
+        >= {HOT_KEY_ROWS * _SAMPLE_SHARE}"""
+    by_share = f"max(count) >= greatest(sum(count) * {HOT_KEY_SHARE}, {_LEAST_EVIDENCE})"
+    return bool(counts.selectExpr(f"{by_number} OR {by_share}").first()[0])
 
 
 def colocate(keys: Sequence[str], *frames: DataFrame) -> Sequence[DataFrame]:
@@ -81,7 +86,7 @@ def left_join_distinct(parents: DataFrame, children: DataFrame, key: str) -> Dat
     between two plans with the same result; the one for hot keys shuffles about twice as much.
     """
     linked = children.where(F.col(key).isNotNull())
-    if has_hot_key(parents.select(key).union(linked.select(key)), null_share=0.05):
+    if has_hot_key(parents.select(key).union(linked.select(key)), nulls_are_spread=True):
         return _split_left_join(parents.distinct(), linked.distinct(), key)
 
     # Parents without a key match nothing, so they are placed by their content.
