@@ -12,6 +12,7 @@ from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.sinks.database import Database
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import TableFolder
+from tillhouse.streaming.daily_sales import LiveDailySales
 
 
 def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys):
@@ -90,3 +91,10 @@ def test_history_is_imported_from_a_database_under_its_own_names(spark, data_roo
     main(f"import --database {settings} --data {folder} --called pos_orders=orders".split())
     for name in MART_INPUTS:
         assert_same(TableFolder(spark, folder)[name], stored[name])
+
+
+def test_live_sales_follow_the_landing_folder_of_a_new_installation(spark, warehouse, tmp_path):
+    landing = Landing(spark, tmp_path / "landing")
+    landing.add(frame(spark, "order_pages", pages(1, [order_document("o", 10)])), ORDER_FEED)
+    main(f"live --data {tmp_path} --from-landing {landing.root} --output {warehouse.root}".split())
+    assert values(LiveDailySales(warehouse).read(), "total_amount") == [(10,)]

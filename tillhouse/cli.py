@@ -15,6 +15,7 @@ from tillhouse.feeds import (
     ALL_FEEDS,
     DAILY_FEEDS,
     EMPLOYEES,
+    ORDER_FEED,
     ORDERS,
     RAW_TABLES,
     TIME_ENTRIES,
@@ -220,16 +221,19 @@ def _merge(args: Arguments) -> None:
 
 
 def _live(args: Arguments) -> None:
-    """Keep live tables up to date as the input tables gain files."""
-    warehouse, rules, stream = _warehouse(args), _rules(args), _stored(args).stream
-    responses = {feed.name: stream(feed.response_table) for feed in _feeds(args)}
-    orders, checks = stream("pos_orders"), stream("order_checks")
+    """Keep live tables up to date as responses land and the tables of --data gain files."""
+    warehouse, rules, every = _warehouse(args), _rules(args), args.every
+    rows, landing = _stored(args).stream, _working(args).landing
+
+    def responses(feed: Feed) -> DataFrame:
+        return landing.stream(feed) if landing else rows(feed.response_table)
+
     drain(
-        LiveTickets(warehouse, rules).start(orders, checks, args.every),
-        LiveOpenOrders(warehouse, rules).start(orders, args.every),
-        LiveDailySales(warehouse, rules).start(stream("order_pages"), args.every),
-        LiveDailyLabor(warehouse, rules).start(stream("time_entries"), args.every),
-        LiveFeedHealth(warehouse).start(responses, args.every),
+        LiveDailySales(warehouse, rules).start(responses(ORDER_FEED), every),
+        LiveFeedHealth(warehouse).start({f.name: responses(f) for f in _feeds(args)}, every),
+        LiveTickets(warehouse, rules).start(rows("pos_orders"), rows("order_checks"), every),
+        LiveOpenOrders(warehouse, rules).start(rows("pos_orders"), every),
+        LiveDailyLabor(warehouse, rules).start(rows("time_entries"), every),
     )
 
 
@@ -289,7 +293,7 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]
     "sql-marts": (_sql_marts, (*_MARTS, "--sql")),
     "compact": (_compact, (*_INPUTS, "--output")),
     "merge": (_merge, (*_INPUTS, "--output", "--first-day", "--last-day")),
-    "live": (_live, ("--data", *_WAREHOUSE, *_RULES, "--feeds", "--every")),
+    "live": (_live, ("--data", "--from-landing", *_WAREHOUSE, *_RULES, "--feeds", "--every")),
     "consolidate": (_consolidate, _WAREHOUSE),
     "register": (_register, (*_WAREHOUSE, "--namespace", "--brand-only")),
     "export": (_export, (*_WAREHOUSE, "--database", "--brand-only")),

@@ -25,7 +25,8 @@ def start_stream(
     """Run `merge` on each increment of `updates`, from where the stream `name` last stopped.
 
     The stream ends once it has caught up, unless `every` gives an interval such as '1 minute'.
-    An increment can be replayed after a failure, so `merge` must be safe to repeat.
+    An increment can be replayed after a failure, so `merge` must be safe to repeat. The stream's
+    tables exist from its first increment on.
 
     A `staged` increment is written to scratch first. State is thus updated exactly once however
     often `merge` reads the rows, and `merge` runs as a batch job with adaptive execution.
