@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import json
+from dataclasses import asdict
 from datetime import UTC, date, datetime
+from functools import partial
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlparse
@@ -14,7 +16,8 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import TaskContext
 
-from tests.support import LOCATION, frame, values
+from tests.support import LOCATION, frame, values, write_folder
+from tillhouse import cli
 from tillhouse.feeds import ALL_FEEDS, EMPLOYEE_FEED, ORDER_FEED, TIME_ENTRY_FEED
 from tillhouse.rules import DayRange
 from tillhouse.sources import api
@@ -166,3 +169,17 @@ def test_unfinished_days_wait_and_the_roster_is_fetched_once(spark, tmp_path):
     batches = extract(locations, days, SETTINGS, landing, feeds, echoing_api(), now=now)
     asked = [(feed, day.day) for feed, day in values(batches, "feed", "extract_date")]
     assert asked == [("employees", 5), ("orders", 3), ("orders", 4)]
+
+
+def test_the_command_fails_while_a_batch_does(tmp_path, spark, monkeypatch):
+    settings, data = tmp_path / "api.json", write_folder(tmp_path, locations=[LOCATION])
+    settings.write_text(json.dumps(asdict(SETTINGS)))
+    command = f"extract --data {data} --landing {tmp_path}/landing --api {settings}"
+
+    def run(failing):
+        monkeypatch.setattr(cli, "extract", partial(extract, transport=echoing_api(failing)))
+        cli.main(f"{command} --first-day 2024-01-01 --last-day 2024-01-01".split())
+
+    with pytest.raises(SystemExit, match="2 batches failed"):
+        run("north")
+    run(None)

@@ -34,6 +34,7 @@ from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.registry import REPORTING, named_queries
 from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
 from tillhouse.sinks.database import Database
+from tillhouse.sinks.scratch import materialize
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.api import ApiSettings
 from tillhouse.sources.existing import DatabaseTables
@@ -146,12 +147,15 @@ def _import(args: Arguments) -> None:
         tables[name].write.parquet(f"{args.data}/{name}.parquet")
 
 
-def _extract(args: Arguments) -> DataFrame:
-    """Fetch outstanding days from the API into the landing folder; shows the failed batches."""
+def _extract(args: Arguments) -> None:
+    """Fetch outstanding days from the API into the landing folder. Exits with 1 if any failed."""
     settings = ApiSettings(**json.loads(args.api.read_text()))
     days, landing = DayRange(args.first_day, args.last_day), Landing(_spark(), args.landing)
     batches = extract(_stored(args)["locations"], days, settings, landing, _feeds(args))
-    return batches.where("failure IS NOT NULL")
+    failed = materialize(batches.where("failure IS NOT NULL"))
+    if count := failed.count():
+        failed.show(SHOWN_ROWS, truncate=False)
+        raise SystemExit(f"{count} batches failed; the others are landed and can be loaded")
 
 
 def _daily(args: Arguments) -> DataFrame:

@@ -6,6 +6,7 @@ requests is kept by giving that table as many partitions, so run this job withou
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -27,6 +28,8 @@ from tillhouse.sources.landing import Landing
 from tillhouse.sources.responses import count_records, assess_batches
 from tillhouse.sources.windows import WINDOW_KEY, request_windows
 
+log = logging.getLogger(__name__)
+
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(api)
 
@@ -105,6 +108,8 @@ def extract(
     A batch that still fails after its retry is landed as it is and stops nothing; the next run
     tries it again. Returns each batch of the range with its attempt, last page and any failure.
     """
+    if landing.spark.conf.get("spark.speculation", "false").lower() == "true":
+        log.warning("speculative tasks can exceed the API's limit on concurrent requests")
     now = now or datetime.now(UTC)
     for feed in feeds:
         landing.prepare(feed)
