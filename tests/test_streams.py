@@ -18,9 +18,11 @@ from tests.support import (
     order_document,
     pages,
     values,
+    write_folder,
 )
 from tillhouse.audits.loads import load_counts
 from tillhouse.feeds import ALL_FEEDS, DAILY_FEEDS, RAW_TABLES, SELECTIONS
+from tillhouse.registry import named_queries
 from tillhouse.sinks.table import Version
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.daily_labor import LiveDailyLabor
@@ -165,3 +167,12 @@ def test_a_running_stream_takes_a_backlog_in_parts_and_never_reopens_an_order(wa
     finally:
         stream.stop()
     assert values(live.read(), "order_id", "delivery_count") == [("b", 2)]
+
+
+@pytest.mark.parametrize("name", named_queries(["streaming"]))
+def test_a_stream_that_has_had_no_file_reads_as_an_empty_table(spark, arrivals, tmp_path, name):
+    query = named_queries()[name]
+    land(arrivals, "locations", arrow_table("locations", []))
+    before, after = query(spark, arrivals.path), query(spark, write_folder(tmp_path / "empty"))
+    assert before.isEmpty()
+    assert before.dtypes == after.dtypes

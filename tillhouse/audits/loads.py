@@ -12,6 +12,7 @@ from tillhouse.functions import json_values as J
 from tillhouse.functions.business import is_filled
 from tillhouse.functions.measures import total
 from tillhouse.operators.cumulative import running_total
+from tillhouse.operators.flatten import ORIGIN
 from tillhouse.operators.joins import union_all
 from tillhouse.rules import DayRange
 from tillhouse.sinks.scratch import materialize
@@ -26,12 +27,14 @@ def load_counts(
     days: DayRange | None = None,
 ) -> DataFrame:
     """Rows, distinct ids and the last change in the loaded tables, per table and columns `by`."""
-    rows = union_all(
-        warehouse.raw(spec)
-        .read(days.dates() if days else None)
-        .selectExpr(f"'{spec.table}' AS table_name", f"{spec.key} AS own_id", "*")
-        for spec in specs
-    )
+
+    def loaded(spec: LoadSpec) -> DataFrame:
+        table = warehouse.raw(spec)
+        columns = ", ".join([spec.schema.toDDL(), *map(" ".join, ORIGIN.items())])
+        stored = table.read(days.dates()) if days else table.read_or_empty(columns)
+        return stored.selectExpr(f"'{spec.table}' AS table_name", f"{spec.key} AS own_id", "*")
+
+    rows = union_all(map(loaded, specs))
     return rows.groupBy("table_name", *by).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("own_id").alias("distinct_ids"),

@@ -16,7 +16,13 @@ from tillhouse.functions import json_values as J
 from tillhouse.schemas import TEXT
 
 # Where a loaded row came from.
-ORIGIN = ("batch_id", "location_id", "extract_date", "page", "position")
+ORIGIN = {
+    "batch_id": "bigint",
+    "location_id": "string",
+    "extract_date": "date",
+    "page": "int",
+    "position": "int",
+}
 
 
 def _camel_case(column: str) -> str:

@@ -129,6 +129,12 @@ class Table:
         """The committed rows, all of them or those of some partitions."""
         return self.published().read(partitions)
 
+    def read_or_empty(self, columns: str) -> DataFrame:
+        """The committed rows. Before the first commit there are none, with the DDL `columns`."""
+        if current := self.current():
+            return current.read()
+        return no_rows(self.spark, StructType.fromDDL(columns))
+
     def draft(
         self, rows: DataFrame, replacing: Partitions | None = None, token: str | None = None
     ) -> Version:

@@ -14,6 +14,9 @@ from tillhouse.sinks.table import distinct_days
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 
+COLUMNS = """business_id string, shift_date date, entry_count bigint, total_hours decimal(20, 4),
+    total_wages decimal(33, 6), morning_shift_count bigint, evening_shift_count bigint"""
+
 
 class LiveDailyLabor:
     """Labor totals per location and day over the distinct entries that have arrived.
@@ -32,7 +35,7 @@ class LiveDailyLabor:
 
     def read(self) -> DataFrame:
         """The daily totals of all that has arrived."""
-        return self._daily.read()
+        return self._daily.read_or_empty(COLUMNS)
 
     def start(self, time_entries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw time entry rows."""

@@ -17,6 +17,9 @@ from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.responses import spread, typed_documents
 from tillhouse.streaming.runner import start_stream
 
+COLUMNS = """location_id string, business_date date, order_count bigint, check_count bigint,
+    total_amount decimal(22, 2)"""
+
 
 def _order_versions(pages: DataFrame, rules: Rules) -> DataFrame:
     """One row per accepted order document. `business_date` is NULL if the version doesn't count."""
@@ -51,7 +54,7 @@ class LiveDailySales:
 
     def read(self) -> DataFrame:
         """The daily totals of all that has arrived."""
-        return self._daily.read()
+        return self._daily.read_or_empty(COLUMNS)
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of order pages. Every readable page counts, whatever its batch."""

@@ -16,6 +16,9 @@ from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.responses import HTTP_OK, HTTP_THROTTLED, body_elements
 from tillhouse.streaming.runner import start_stream
 
+COLUMNS = """feed string, hour_start timestamp_ntz, response_count bigint, error_count bigint,
+    throttled_count bigint, unreadable_count bigint, retry_count bigint, body_bytes bigint"""
+
 
 def hourly_health(responses: Mapping[str, DataFrame]) -> DataFrame:
     """Counts per feed and hour of fetching, from batch or streaming responses by feed name."""
@@ -43,7 +46,7 @@ class LiveFeedHealth:
 
     def read(self) -> DataFrame:
         """The hourly counts of all that has arrived."""
-        return self._hours.read()
+        return self._hours.read_or_empty(COLUMNS)
 
     def start(self, responses: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow a stream of responses for each feed name."""

@@ -12,6 +12,9 @@ from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 
+COLUMNS = """order_id string, business_id string, opened_date timestamp_ntz,
+    last_modified timestamp_ntz, delivery_count bigint"""
+
 
 class LiveOpenOrders:
     """A table of only the open orders.
@@ -27,7 +30,7 @@ class LiveOpenOrders:
 
     def read(self) -> DataFrame:
         """The orders that nothing has settled so far."""
-        return self._open.read().drop("opened_month")
+        return self._open.read_or_empty(COLUMNS).drop("opened_month")
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw order rows."""

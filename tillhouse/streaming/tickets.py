@@ -24,6 +24,12 @@ from tillhouse.sinks.table import distinct_days
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 
+COLUMNS = """ticket_id string, business_id string, business_name string, business_address string,
+    business_type string, order_type string, approval_status string, employee_server_id string,
+    number_of_guests int, amount decimal(12, 2), tax_amount decimal(12, 2),
+    total_amount decimal(12, 2), opened_date timestamp_ntz, paid_date timestamp_ntz,
+    closed_date timestamp_ntz"""
+
 
 class LiveTickets:
     """The maintained tables. `period` sizes their folders and must not change between runs."""
@@ -38,11 +44,11 @@ class LiveTickets:
 
     def read(self) -> DataFrame:
         """The tickets of all that has arrived."""
-        return self._tickets.read().drop("period")
+        return self._tickets.read_or_empty(COLUMNS).drop("period")
 
     def read_brand(self) -> DataFrame:
         """The brand's copy."""
-        return self._brand_tickets.read().drop("period")
+        return self._brand_tickets.read_or_empty(COLUMNS).drop("period")
 
     def start(
         self, orders: DataFrame, checks: DataFrame, every: str | None = None
