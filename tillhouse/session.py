@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A page of orders is up to half a megabyte. Spark's 4,096 rows per read would take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Python workers get batches of about this many bytes, however long the rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 10**6),
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No stream drops late rows, so state grows with history and has to live on disk.

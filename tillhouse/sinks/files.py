@@ -46,12 +46,16 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file, as `add_bytes` does."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. The name must be new."""
         target = self._path_of(self._path, name)
         hidden = self._path_of(self._path, f".{uuid4().hex}.tmp")
         stream = self._fs.create(hidden, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(hidden, target):
