@@ -27,12 +27,15 @@ _UNKNOWN_PENALTY = 10.0
 
 
 class UnigramCounter:
-    """Counts what SentencePiece's unigram encoder makes of a model's pieces and scores.
+    """Counts what a unigram encoder makes of a SentencePiece model's pieces and scores.
 
-    The rules are that encoder's. The highest sum of scores wins, and among equal sums the longest
-    last piece. A character that is no piece costs one token per byte if the model falls back on
-    bytes; otherwise a run of such characters is one token. A model that was trained as BPE lends
-    its vocabulary just as well, but its own encoder merges greedily and may count otherwise.
+    The highest sum of scores wins, and among equal sums the longest last piece. A character that
+    is no piece costs one token per byte if the model falls back on bytes; otherwise a run of such
+    characters is one token. Sums are in double precision, as in the tokenizers library.
+    SentencePiece has the same rules, and agrees wherever its single precision rounds no sum.
+
+    A model that was trained as BPE lends its vocabulary just as well, but its own encoder merges
+    greedily and so counts otherwise.
     """
 
     def __init__(self, model: bytes):
@@ -42,7 +45,7 @@ class UnigramCounter:
         self._model = model
         self._scores = {p.piece: p.score for p in parsed.pieces if p.type == kinds.NORMAL}
         self._characters = {piece for piece in self._scores if len(piece) == 1}
-        self._unknown_score = float(np.float32(min(self._scores.values()) - _UNKNOWN_PENALTY))
+        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._falls_back_on_bytes = parsed.trainer_spec.byte_fallback
 
     @classmethod
