@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sinks.scratch import materialize
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def attach(rows: DataFrame, found: DataFrame, on: Mapping[str, Column]) -> DataFrame:
     """Left-join `found`, whose columns named in `on` must equal those expressions over `rows`.
@@ -60,3 +63,14 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame
     draw = F.xxhash64(F.lit(seed), key)
     share = (2 * size + 100) / max(rows.count(), 1)
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(size)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block Spark frees a job's shuffle files when it ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

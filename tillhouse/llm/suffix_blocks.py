@@ -67,7 +67,7 @@ def pack_blocks(
     pieces, texts, room = [], [], block_bytes
 
     def block() -> pa.RecordBatch:
-        listed, text = np.array(pieces, PIECE).tobytes(), zstandard.compress(b"\0".join(texts), 1)
+        listed, text = np.array(pieces, PIECE).tobytes(), zstandard.compress(b"\0".join(texts), 6)
         return pa.record_batch({"pieces": [listed], "text": [text]})
 
     for batch in batches:

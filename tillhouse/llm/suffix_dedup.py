@@ -34,7 +34,7 @@ from tillhouse.llm.arrays import (
     raw_bytes,
     run_bounds,
 )
-from tillhouse.llm.frames import attach
+from tillhouse.llm.frames import attach, shuffles_released
 from tillhouse.llm.suffix_blocks import (
     BLOCK_SCHEMA,
     PIECE,
@@ -46,7 +46,7 @@ from tillhouse.llm.suffix_blocks import (
 )
 from tillhouse.llm.suffix_runs import Run, common_prefixes, sort_order
 from tillhouse.llm.workers import prepare, text_bytes
-from tillhouse.sinks.scratch import materialize
+from tillhouse.sinks.scratch import materialize, scratch_folder
 
 # What a task holds at a time: the hashes of so many blocks, or so many suffixes to sort or merge.
 _BLOCKS_PER_CENSUS = 6
@@ -79,15 +79,15 @@ def mark_repeats(
     takes no part. `block_bytes` sizes a task's work, and `crowd` is the number of suffixes that may
     begin alike in one bucket; the result depends on neither. `docs` is read twice.
     """
-    geometry = Geometry(min_length)
-    prepare(docs.sparkSession)
+    geometry, spark = Geometry(min_length), prepare(docs.sparkSession)
     identity = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
     texts = docs.where("doc_id IS NOT NULL").select(*identity.values(), text_bytes())
     packed = texts.toDF(*identity, "text").mapInArrow(
         partial(pack_blocks, geometry, block_bytes), BLOCK_SCHEMA
     )
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    repeats = materialize(_maximal_spans(_repeated_spans(blocks, geometry, crowd)))
+    with scratch_folder(spark) as scratch, shuffles_released(spark):
+        blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), scratch)
+        repeats = materialize(_maximal_spans(_repeated_spans(blocks, geometry, crowd, scratch)))
     return attach(docs, repeats, identity).withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
@@ -118,18 +118,18 @@ def remaining_bytes(whole_characters: bool = False) -> Column:
     return remaining(text_bytes(), "repeats")
 
 
-def _repeated_spans(blocks: DataFrame, geometry: Geometry, crowd: int) -> DataFrame:
+def _repeated_spans(blocks: DataFrame, geometry: Geometry, crowd: int, scratch: str) -> DataFrame:
     """Spans by `doc_id` and `text_hash`. Those from different blocks may still overlap."""
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     districts = max(tasks, blocks.count() // _BLOCKS_PER_CENSUS)
-    shared = materialize(
-        blocks.mapInArrow(
-            partial(_send_seeds, geometry, districts),
-            "district long, block long, seeds binary, counts binary, spread binary",
-        )
-        .groupBy("district")
-        .applyInArrow(lambda sent: _census(sent, crowd), "block long, seeds binary, crowded binary")
+    seeds = blocks.mapInArrow(
+        partial(_send_seeds, geometry, districts),
+        "district long, block long, seeds binary, counts binary, spread binary",
+    )
+    census = seeds.groupBy("district").applyInArrow(
+        lambda sent: _census(sent, crowd), "block long, seeds binary, crowded binary"
     )
+    shared = materialize(census, scratch)
     sent_bytes = F.sum(F.length("seeds") + F.length("crowded") * geometry.reach)
     buckets = max(tasks, (shared.agg(sent_bytes).first()[0] or 0) // (8 * _SUFFIXES_PER_MERGE))
 
