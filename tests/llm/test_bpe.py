@@ -52,7 +52,7 @@ def test_sample_documents_round_trip(spark, data_dir, expected_ids):
         expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
     result = queries.bpe_round_trip(spark, data_dir)
     assert listed(result) == ordered(expected)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("of_texts(") == 1
 
 
 def test_odd_rows_keep_their_place_and_columns(spark, codec, expected_ids):

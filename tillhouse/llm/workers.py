@@ -64,4 +64,5 @@ def over_texts(
         slices = portions(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
         return pa.concat_arrays([shared.value(texts[part]) for part in slices])
 
-    return of_texts(text_bytes())
+    # Otherwise the optimizer repeats the call inside every expression that uses its result.
+    return of_texts.asNondeterministic()(text_bytes())
