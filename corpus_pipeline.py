@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its share of the words. A document has a row for each time it is used."""
+    """Bring each source to its share of the words. A document has a row for each use."""
     return _with_new_text(mix(_wrapped(docs, "source"), settings.mixing_recipe(docs)))
 
 

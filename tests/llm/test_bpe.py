@@ -49,7 +49,9 @@ def test_sample_documents_round_trip(spark, data_dir, expected_ids):
     expected = []
     for doc_id, text in sample_texts(data_dir).items():
         ids = np.array(expected_ids(text), "<u4")
-        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+        expected.append(
+            (doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+        )
     result = queries.bpe_round_trip(spark, data_dir)
     assert listed(result) == ordered(expected)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("of_texts(") == 1

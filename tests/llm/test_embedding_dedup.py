@@ -65,7 +65,9 @@ def test_odd_rows_have_defined_links(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)]
     rows += [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None), (14, [1.0, 2.0, 0.0], 0)]
     alone = [(n, 0, n, True) for n in range(15)]
-    rows += [(None, [1.0, 2.0], 0), (20, [1.0, 2.0], 0), (21, [1e30, 2e30], 0), (21, [1e30, 2e30], 0)]
+    rows += [
+        (None, [1.0, 2.0], 0), (20, [1.0, 2.0], 0), (21, [1e30, 2e30], 0), (21, [1e30, 2e30], 0)
+    ]
     vectors = with_clashes(embeddings(spark, rows), "node kept n_links digest bucket")
     assert listed(near_duplicate_vectors(vectors, within="label")) == [
         *[(None, 0, None, True), *alone],

@@ -47,7 +47,9 @@ def test_no_group_is_divided_between_tables():
 
 
 def test_prefix_sums_carry_across_ranges(spark, many_partitions):
-    rows = spark.range(500).selectExpr("nullif(least(id % 9, 2), 0) AS kind", "id", "id % 7 AS size")
+    rows = spark.range(500).selectExpr(
+        "nullif(least(id % 9, 2), 0) AS kind", "id", "id % 7 AS size"
+    )
     sums, expected = {}, []
     for kind, number, size in rows.collect():
         expected.append((number, sums.get(kind, 0)))

@@ -40,7 +40,8 @@ def check_plan(rows: list) -> None:
     by_name = sorted(sizes, key=lambda source: (source is None, source))
     targets = plain_targets(sizes, {s: n % 3 + 1 for n, s in enumerate(by_name)}, sizes.total())
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = taken[row.source] // max(row.source_size, 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
     assert all(abs(taken[source] - targets[source]) <= 0.5 + 1e-6 for source in sizes)
@@ -81,7 +82,9 @@ def test_the_mix_holds_exactly_the_planned_words(spark):
 
 
 def test_repeated_rows_and_null_ids_share_the_budget(spark):
-    docs = documents(spark, [(1, "a b c d e", "x")] * 3 + [(None, f"f g {n}", "y") for n in range(6)])
+    docs = documents(
+        spark, [(1, "a b c d e", "x")] * 3 + [(None, f"f g {n}", "y") for n in range(6)]
+    )
     plan = plan_mix(docs, Recipe(weights(spark, x=1, y=1), total_words=20))
     taken = listed(plan, "source", "taken")
     assert [words for _, words in taken] == [3, 3, 3, 0, 0, 1, 3, 3, 3]

@@ -46,7 +46,9 @@ def test_rejected_documents_go(spark, data_dir, results):
 def test_one_of_each_group_stays(results):
     rows = listed(results[1])
     codes = np.array([plain_simhash(row[1]) for row in rows], np.uint64)
-    roots = smallest_reachable([row[0] for row in rows], np.bitwise_count(codes[:, None] ^ codes) <= 3)
+    roots = smallest_reachable(
+        [row[0] for row in rows], np.bitwise_count(codes[:, None] ^ codes) <= 3
+    )
     assert listed(results[2]) == [row for row in rows if row[0] in roots] != rows
 
 

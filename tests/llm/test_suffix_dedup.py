@@ -68,7 +68,14 @@ def test_the_loser_tree_sorts_and_knows_every_common_prefix(sorted_runs):
 
 @pytest.mark.parametrize(
     ("length", "block_bytes", "crowd"),
-    [(50, 2**22, 4096), (50, 700, 4096), (50, 5000, 6), (50, 3000, 0), (17, 2000, 40), (70, 999, 9)],
+    [
+        (50, 2**22, 4096),
+        (50, 700, 4096),
+        (50, 5000, 6),
+        (50, 3000, 0),
+        (17, 2000, 40),
+        (70, 999, 9),
+    ],
 )
 def test_spans_are_exact_for_any_blocks_and_crowds(spark, length, block_bytes, crowd):
     assert_spans(spark, patchwork(block_bytes), length, block_bytes=block_bytes, crowd=crowd)

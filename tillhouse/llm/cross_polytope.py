@@ -50,11 +50,13 @@ class CrossPolytopeHash:
     def buckets(self, directions: np.ndarray) -> np.ndarray:
         """Bucket numbers by unit vector, table and probe. The first probe is the vector's home.
 
-        The others are where a near vector is likeliest to lie. A number modulo `tables` is its table.
+        The others are where a near vector is likeliest to lie. A number modulo `tables` is its
+        table.
         """
         width = max(_AXES, 1 << (directions.shape[1] - 1).bit_length())
         rotations = -(-self.tables * self.hashes * _AXES // width)
-        signs = np.random.RandomState(self.seed).choice(np.float32([-1, 1]), (3, width, rotations, 1))
+        draw = np.random.RandomState(self.seed)
+        signs = draw.choice(np.float32([-1, 1]), (3, width, rotations, 1))
         padded = np.zeros((width, 1, len(directions)), np.float32)
         padded[: directions.shape[1], 0] = directions.T
         found = []

@@ -122,10 +122,9 @@ def _tiled(nodes: DataFrame, hashing: CrossPolytopeHash, tile_side: int) -> Data
         )
     )
     as_host, as_guest = "pmod(hash(node), host_slices)", "pmod(hash(node), guest_slices)"
-    tiles = f"""array_union(
-        transform(sequence(0, host_slices - 1), slice -> array(slice, {as_guest})),
-        if(at_home, transform(sequence(0, guest_slices - 1), slice -> array({as_host}, slice)), array())
-    )"""
+    visited = f"transform(sequence(0, host_slices - 1), slice -> array(slice, {as_guest}))"
+    hosted = f"transform(sequence(0, guest_slices - 1), slice -> array({as_host}, slice))"
+    tiles = f"array_union({visited}, if(at_home, {hosted}, array()))"
     contents = nodes.select("node", "first_id", "copies", "embedding")
     return (
         lookup(visits, meetings, _BUCKET)
@@ -179,7 +178,8 @@ def _first_meetings(
     bounds = run_bounds(*(tiles[name].to_numpy() for name in _TILE))
     is_guest = tiles["is_guest"].to_numpy()
     all_hosts, all_guests = np.flatnonzero(tiles["is_host"].to_numpy()), np.flatnonzero(is_guest)
-    guest_bounds, tile = bounds_of(is_guest)[bounds], np.searchsorted(bounds, all_hosts, "right") - 1
+    guest_bounds = bounds_of(is_guest)[bounds]
+    tile = np.searchsorted(bounds, all_hosts, "right") - 1
     for number in range(hashing.tables):
         here = table[all_hosts] == number
         firsts, sizes = guest_bounds[tile[here]], np.diff(guest_bounds)[tile[here]]

@@ -8,8 +8,8 @@ rotation of the blocks then has no error in its first block, at most one in its
 on (Qin and Xiao, "Pigeonring", VLDB 2018). So there is one trie for each rotation, and in each the
 first block only pairs a node with itself, which lets Spark deal the subtrees out to tasks.
 
-A *cell* is a pair of nodes with the codes under them. Spark walks down while a cell is too large for
-a task, and tasks walk the remaining levels.
+A *cell* is a pair of nodes with the codes under them. Spark walks down while a cell is too large
+for a task, and tasks walk the remaining levels.
 """
 
 from __future__ import annotations

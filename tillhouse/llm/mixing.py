@@ -25,9 +25,9 @@ class Recipe:
     """How much to take of each source.
 
     `weights` has the columns `source` and `weight`. NULL is a source like any other, the weights of
-    a repeated source add up, and a source without a positive weight gives nothing. The sources share
-    `total_words`, by default as many as the corpus has. No target exceeds `max_epochs` times its
-    source's size; the excess goes to the other sources by weight, as far as they can take it.
+    a repeated source add up, and a source without a positive weight gives nothing. The sources
+    share `total_words`, by default as many as the corpus has. No target exceeds `max_epochs` times
+    its source's size; the excess goes to the other sources by weight, as far as they can take it.
     """
 
     weights: DataFrame

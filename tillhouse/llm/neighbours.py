@@ -49,12 +49,13 @@ class VectorIndex:
         if k < 1 or not 0.5 <= recall < 1:
             raise ValueError("k must be positive, and recall from 0.5 to below 1")
         coder, dimensions = self.coder, len(self.coder.centre)
-        asked = materialize(_comparable(queries).where(F.size("embedding") == dimensions).distinct())
+        asked = _comparable(queries).where(F.size("embedding") == dimensions)
+        asked = materialize(asked.distinct())
         shards = max(_LEAST_SHARDS, self.rows.count() * dimensions // values_per_task + 1)
         blocks = asked.count() * dimensions // values_per_task + 1
 
-        indexed = self.rows.withColumn("shard", _one_of(shards)).withColumn("block", _all_of(blocks))
-        asking = asked.withColumn("shard", _all_of(shards)).withColumn("block", _one_of(blocks))
+        indexed = self.rows.withColumns({"shard": _one_of(shards), "block": _all_of(blocks)})
+        asking = asked.withColumns({"shard": _all_of(shards), "block": _one_of(blocks)})
         found = (
             indexed.groupBy("shard", "block")
             .cogroup(asking.groupBy("shard", "block"))
@@ -63,10 +64,9 @@ class VectorIndex:
                 "query_id long, vec_id long, score double",
             )
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return (
-            found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-        )
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def build_index(

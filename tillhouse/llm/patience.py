@@ -1,7 +1,7 @@
 """Patience alignment of two sequences of words.
 
-Words that occur exactly once in both are anchors. The longest run of anchors that keeps its order in
-both is matched, and the gaps between them are aligned in the same way: a word that is common in
+Words that occur exactly once in both are anchors. The longest run of anchors that keeps its order
+in both is matched, and the gaps between them are aligned in the same way: a word that is common in
 the whole is often unique in a gap.
 """
 

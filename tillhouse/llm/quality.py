@@ -1,8 +1,8 @@
 """A quality classifier that asks which of two dictionaries compresses a text better.
 
-One Zstandard dictionary is trained on good texts and one on bad ones. A text's *margin* is the bytes
-that the good dictionary saves over the bad one, per byte of text. A logistic curve turns the margin
-into the probability that the text is good.
+One Zstandard dictionary is trained on good texts and one on bad ones. A text's *margin* is the
+bytes that the good dictionary saves over the bad one, per byte of text. A logistic curve turns the
+margin into the probability that the text is good.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class Dictionaries:
     @classmethod
     def train(cls, texts: np.ndarray, is_good: np.ndarray, size: int) -> Dictionaries:
         """Dictionaries of at most `size` bytes each."""
-        return cls(_train_dictionary(texts[is_good], size), _train_dictionary(texts[~is_good], size))
+        return cls(*(_train_dictionary(texts[side], size) for side in (is_good, ~is_good)))
 
     def savings(self, texts: Sequence[bytes]) -> np.ndarray:
         """By how many bytes each text compresses smaller with the good dictionary."""
@@ -61,7 +61,9 @@ class Dictionaries:
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         return [
-            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
+            zstandard.ZstdCompressor(
+                _LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False
+            )
             for data in (self.good, self.bad)
         ]
 

@@ -1,8 +1,8 @@
 """Blocks of texts, and the choice of the suffixes that stand for all windows of a block.
 
 A *window* is a string of the least length that counts as a repeat. Its *anchor* is the position,
-within it, of the seed (a shorter string) that hashes lowest. Equal windows have their anchors at the
-same offset, and about fourteen neighbouring windows of 50 bytes share one. So sorting only the
+within it, of the seed (a shorter string) that hashes lowest. Equal windows have their anchors at
+the same offset, and about fourteen neighbouring windows of 50 bytes share one. So sorting only the
 suffixes that start at anchors still brings all equal windows together.
 """
 
@@ -112,7 +112,8 @@ class Block:
     def _rough_hashes(self, positions: np.ndarray | slice, length: int) -> np.ndarray:
         hashes = np.uint64(length)
         for offset in [*range(0, length - 8, 8), length - 8]:
-            hashes = ((hashes >> 29) ^ hashes ^ self._words[offset:][positions]) * 0x9E3779B97F4A7C15
+            words = self._words[offset:][positions]
+            hashes = ((hashes >> 29) ^ hashes ^ words) * 0x9E3779B97F4A7C15
         return hashes
 
     def suffixes(self) -> np.ndarray:
@@ -137,8 +138,9 @@ class Block:
     def keys(self, suffixes: np.ndarray) -> np.ndarray:
         """The strings to sort, as rows: each suffix, cut to the bytes that its windows cover.
 
-        The bytes before the anchor follow it backwards, and then the least and the greatest distance
-        from one of its windows to the anchor. Equal rows thus mean that all their windows are equal.
+        The bytes before the anchor follow it backwards, and then the least and the greatest
+        distance from one of its windows to the anchor. Equal rows thus mean that all their windows
+        are equal.
         """
         window, reach = self.geometry.window, self.geometry.reach
         farthest, nearest = suffixes["lead"], suffixes["lead"] - suffixes["windows"] + 1

@@ -145,7 +145,9 @@ def _repeated_spans(blocks: DataFrame, geometry: Geometry, crowd: int, scratch:
             "bucket long, block long, entries binary, tails binary, spans binary, echoes binary",
         )
         .groupBy("bucket")
-        .applyInArrow(lambda runs: _merge(runs, geometry), "block long, spans binary, echoes binary")
+        .applyInArrow(
+            lambda runs: _merge(runs, geometry), "block long, spans binary, echoes binary"
+        )
     )
     return (
         blocks.select("block", "pieces")
@@ -236,7 +238,8 @@ def _sort_block(
     suffixes = block.suffixes()
     seeds = _seeds(block, suffixes, districts)
     shared = np.isin(seeds, _records(answers["seeds"], "<i8"))
-    suffixes, crowded = suffixes[shared], np.isin(seeds[shared], _records(answers["crowded"], "<i8"))
+    suffixes, seeds = suffixes[shared], seeds[shared]
+    crowded = np.isin(seeds, _records(answers["crowded"], "<i8"))
 
     for part in portions(np.where(crowded, suffixes["windows"], 1), _SUFFIXES_PER_SORT):
         crowd = _LocalSort(block, suffixes[part][crowded[part]])

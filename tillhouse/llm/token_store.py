@@ -1,7 +1,7 @@
 """Token ids in binary shards, with an index that finds any document in constant time.
 
     store.json          the width of an id and the counts; written last, so it marks a whole store
-    ids-NNNNNN.bin      raw little-endian ids; in turn, the shards hold all documents by ascending id
+    ids-NNNNNN.bin      raw little-endian ids; the shards in turn have all rows by ascending id
     index-NNNNNN.bin    for the keys that hash to this part: their number, the pilots of their
                         minimal perfect hash, and then one slot per key
     contents/           Parquet: where every row lies, for listing and scanning
@@ -33,6 +33,7 @@ from xxhash import xxh64_intdigest
 from tillhouse.llm import perfect_hash
 from tillhouse.llm.arrays import bounds_of, portions, run_bounds, scramble
 from tillhouse.llm.frames import prefix_sums
+from tillhouse.llm.perfect_hash import PILOT
 from tillhouse.llm.tokenizing import TextEncoder
 from tillhouse.llm.workers import prepare, text_bytes
 from tillhouse.sinks.files import Folder
@@ -73,7 +74,7 @@ class TokenStore:
                 return None
             pilots_at, slots_at = _sections(size)
             bucket = perfect_hash.buckets(key, size)[0]
-            pilot = _read(index, perfect_hash.PILOT, pilots_at + bucket * perfect_hash.PILOT.itemsize)
+            pilot = _read(index, PILOT, pilots_at + bucket * PILOT.itemsize)
             number = perfect_hash.displace(key, pilot, size)[0]
             slot = _read(index, _SLOT, slots_at + number * _SLOT.itemsize)[0]
         if slot["fingerprint"] != _fingerprints(key)[0]:
@@ -105,7 +106,7 @@ class TokenStore:
         with self._input("index", part["part"][0].as_py()) as index:
             size = int(_read(index, _KEY_COUNT, 0)[0])
             pilots_at, slots_at = _sections(size)
-            pilots = _read(index, perfect_hash.PILOT, pilots_at, perfect_hash.pilot_count(size))
+            pilots = _read(index, PILOT, pilots_at, perfect_hash.pilot_count(size))
             keys = keys if size else keys[:0]
             slots = _read(index, _SLOT, slots_at, size)[perfect_hash.slots(keys, pilots, size)]
         stored = slots["fingerprint"] == _fingerprints(keys)
@@ -199,7 +200,8 @@ def write_token_store(docs: DataFrame, path: str, encoder: TextEncoder, end_id:
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
     folder.create()
-    store = TokenStore(folder.address(), "<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4")
+    id_type = "<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4"
+    store = TokenStore(folder.address(), id_type)
 
     shared = spark.sparkContext.broadcast(encoder)
     order = [F.asc_nulls_last("doc_id"), "tie"]
@@ -252,7 +254,7 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
 
 def _sections(size: int) -> tuple[int, int]:
     """Where the pilots and the slots start in an index file of `size` keys."""
-    pilot_bytes = perfect_hash.pilot_count(size) * perfect_hash.PILOT.itemsize
+    pilot_bytes = perfect_hash.pilot_count(size) * PILOT.itemsize
     return _KEY_COUNT.itemsize, _KEY_COUNT.itemsize + pilot_bytes
 
 

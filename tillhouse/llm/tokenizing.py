@@ -22,8 +22,8 @@ class TextEncoder:
     """A `tokenizer.json`, used without special tokens, truncation or padding.
 
     The string of a special token is ordinary text. A plain byte-level BPE encodes each pre-token by
-    itself, so texts are cut where one is certain to end, and each distinct fragment is encoded once.
-    Any other kind of tokenizer gets whole texts.
+    itself, so texts are cut where one is certain to end, and each distinct fragment is encoded
+    once. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, path: str):

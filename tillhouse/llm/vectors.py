@@ -40,7 +40,7 @@ def directions(matrix: np.ndarray) -> np.ndarray:
 
 
 class Cosines:
-    """Cosines between chosen rows of two matrices. Equal rows give equal bits, wherever they lie."""
+    """Cosines between chosen rows of two matrices. Equal rows always give equal bits."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray):
         self._left, self._right = left, right
