@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
@@ -17,13 +18,19 @@ QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in duckdb_definitions()]
 
 
+def exact_json(text: str) -> str:
+    """JSON text in one layout, with every number as the exact fraction that it stands for."""
+    parsed = json.loads(text, parse_float=Fraction, parse_int=Fraction)
+    return json.dumps(parsed, default=repr, sort_keys=True)
+
+
 def comparable(result: pa.Table) -> pa.Table:
     """Without the free-text reason, and with payloads in one layout."""
     if "reason" in result.column_names:
         assert result["reason"].null_count == 0
         return result.drop_columns("reason")
     if "payload" in result.column_names:
-        texts = [json.dumps(json.loads(text)) for text in result["payload"].to_pylist()]
+        texts = [exact_json(text) for text in result["payload"].to_pylist()]
         return result.drop_columns("payload").append_column("payload", pa.array(texts, pa.string()))
     return result
 

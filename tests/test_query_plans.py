@@ -9,13 +9,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, pages
-from tillhouse.feeds import ORDER_FEED
+from tests.support import frame, pages, response
+from tillhouse.feeds import ORDER_FEED, TIME_ENTRIES, TIME_ENTRY_FEED
 from tillhouse.marts.views import open_marts
+from tillhouse.operators.flatten import table_rows
 from tillhouse.operators.joins import left_join_distinct, lookup
 from tillhouse.reports import queries as reports
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.responses import typed_documents
+from tillhouse.sources.responses import scan, typed_documents
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,10 +69,25 @@ def test_gap_filling_reads_its_input_once_and_joins_nothing(spark, data_dir, pla
     assert not [name for name in found if "Join" in name]
 
 
-def test_bodies_are_parsed_once_without_python_or_a_shuffle(spark, data_dir, plan):
+def test_bodies_are_parsed_once_without_a_shuffle_and_python_gets_only_the_unread(
+    spark, data_dir, plan
+):
     text = plan(typed_documents(spark.read.parquet(f"{data_dir}/order_pages.parquet"), ORDER_FEED))
-    assert text.count("parseJson") == 1
-    assert set(operators(text)) <= {"Scan", "ColumnarToRow", "Project", "Generate"}
+    before, after = re.split(r"^\(\d+\) ArrowEvalPython", text, flags=re.MULTILINE)
+    assert before.count("parseJson") == after.count("parseJson") == 1
+    assert "read_again(unread#" in after and "body#" not in after
+    assert set(operators(text)) <= {
+        "Scan", "ColumnarToRow", "Project", "Generate", "ArrowEvalPython"
+    }
+
+
+def test_typed_rows_are_shuffled_only_by_day_however_many_batches_there_are(spark, plan):
+    sent = [response(n, [{"guid": str(n)}]) for n in range(3000)] + [response(7, [], attempt=2)]
+    documents = typed_documents(frame(spark, "time_entry_responses", sent), TIME_ENTRY_FEED)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}):
+        rows = table_rows(scan(documents, TIME_ENTRY_FEED).documents, TIME_ENTRIES)
+        assert operators(plan(rows.hint("rebalance", "extract_date"))).count("Exchange") == 1
+        assert rows.count() == 2999
 
 
 def test_a_day_filter_skips_landing_folders(spark, tmp_path, plan):

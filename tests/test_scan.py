@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 from tests.support import frame, pages, response, values
 from tillhouse.feeds import ORDER_FEED, TIME_ENTRY_FEED
@@ -94,4 +95,4 @@ def test_every_element_is_a_document_and_only_text_is_a_guid(spark):
     found = scanned(spark, TIME_ENTRY_FEED, [response(1, elements)])
     rows = values(found.documents, "position", "guid", "payload")
     assert [guid for _, guid, _ in rows] == ["a", *[None] * 6]
-    assert [json.loads(payload) for _, _, payload in rows] == elements
+    assert [json.loads(payload, parse_float=Decimal) for _, _, payload in rows] == elements

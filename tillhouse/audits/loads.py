@@ -17,7 +17,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.rules import DayRange
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.responses import body_elements, count_records, spread
+from tillhouse.sources.responses import count_records, spread, unpack
 
 
 def load_counts(
@@ -93,7 +93,8 @@ def page_counts(pages: DataFrame) -> DataFrame:
 def _fields_sent(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per field of every record in a feed's readable responses."""
     levels = [spec for spec in feed.levels if not spec.is_link]
-    nested = spread(responses).select("extract_date", body_elements().alias(levels[0].table))
+    documents = unpack(spread(responses).select("extract_date", "status", "body"))
+    nested = documents.selectExpr("extract_date", f"array(document) AS {levels[0].table}")
     for parent, child in zip(levels, levels[1:]):
         children = f"coalesce({J.member('node', child.nested_in, 'array<variant>')}, array())"
         below = f"flatten(transform({parent.table}, node -> {children}))"

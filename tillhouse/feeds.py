@@ -3,14 +3,17 @@
 A *batch* is one fetch of a feed for one location and extract day; a retry is a higher *attempt*
 of the same batch. A response body is a JSON array whose elements are *documents*. Adding a feed
 takes a schema, a `LoadSpec` per table and a `Feed`; scanning, validation and loading follow.
+Other field names and further tables need no code: see `Feed.with_settings`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse import schemas
 
@@ -47,6 +50,28 @@ class LoadSpec:
         return "modified_date" not in self.schema.names
 
 
+@dataclass(frozen=True)
+class DeclaredTable:
+    """A caller's own table, with a row for each object in an array that the loads otherwise drop.
+
+    The array is the field `nested_in` of the objects behind the table `parent`. `fields` gives each
+    of the objects' columns its field, `numbered` is the column for their position from 1, and all
+    other columns are the parent row's. A value that does not fit is NULL, and refuses nothing.
+    """
+
+    table: str
+    parent: str
+    nested_in: str
+    schema: StructType
+    fields: Mapping[str, str]
+    numbered: str
+
+    @property
+    def has_location(self) -> bool:
+        """Whether rows take any of the location's columns."""
+        return not set(LOCATION_COLUMNS).isdisjoint(self.schema.names)
+
+
 @dataclass(frozen=True)
 class Feed:
     """One API resource. `levels` runs from the document itself to its innermost loaded array.
@@ -60,12 +85,76 @@ class Feed:
     paged: bool = False
     windowed: bool = True
     timestamp_formats: tuple[str, ...] = ()
+    declared: tuple[DeclaredTable, ...] = ()
+
+    @property
+    def tables(self) -> tuple[LoadSpec | DeclaredTable, ...]:
+        """All tables that a load fills."""
+        return *self.levels, *self.declared
 
     @property
     def response_schema(self) -> StructType:
         """The columns of this feed's recorded responses."""
         return schemas.PAGED_RESPONSES if self.paged else schemas.UNPAGED_RESPONSES
 
+    def with_settings(self, settings: Mapping[str, Mapping[str, Any]]) -> Feed:
+        """This feed as a caller's load spec changes it. The spec may cover other feeds too.
+
+        Under `fields` it gives columns of built-in tables another field. Under `tables` it declares
+        new ones; `plans/example_load_spec.json` shows both.
+        """
+        renames, tables = settings.get("fields", {}), settings.get("tables", {})
+        built_in = {spec.table for feed in (self, *ALL_FEEDS) for spec in feed.levels}
+        named = {*renames, *(table["parent"] for table in tables.values())}
+        if unknown := (settings.keys() - {"fields", "tables"}) | (named - built_in):
+            raise ValueError(f"the load spec names what does not exist: {sorted(unknown)}")
+        if taken := built_in & tables.keys():
+            raise ValueError(f"the load spec declares built-in tables: {sorted(taken)}")
+
+        levels = {
+            spec.table: _with_fields(spec, renames.get(spec.table, {})) for spec in self.levels
+        }
+        declared = [
+            _declare(name, **{**table, "parent": levels[table["parent"]]})
+            for name, table in tables.items()
+            if table["parent"] in levels
+        ]
+        return replace(self, levels=tuple(levels.values()), declared=(*self.declared, *declared))
+
+
+def _check_names(*names: str) -> None:
+    if odd := [name for name in names if not re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII)]:
+        raise ValueError(f"names in a load spec take only letters, digits and underscores: {odd}")
+
+
+def _with_fields(spec: LoadSpec, fields: Mapping[str, str]) -> LoadSpec:
+    _check_names(*fields.values())
+    if fixed := fields.keys() - (set(spec.schema.names) - {spec.key, *LOCATION_COLUMNS}):
+        raise ValueError(f"{spec.table} has no such columns to take from a field: {sorted(fixed)}")
+    references = {column: fields.get(column, key) for column, key in spec.references.items()}
+    scalars = {column: key for column, key in fields.items() if column not in references}
+    return replace(spec, references=references, renamed={**spec.renamed, **scalars})
+
+
+def _declare(
+    name: str,
+    parent: LoadSpec,
+    array: str,
+    columns: Mapping[str, Mapping[str, str]],
+    numbered: str = "element_number",
+    inherit: Sequence[str] = (),
+) -> DeclaredTable:
+    fields = {column: source["field"] for column, source in columns.items()}
+    _check_names(name, array, numbered, *fields, *fields.values())
+    own = [StructField(column, DataType.fromDDL(kind["type"])) for column, kind in columns.items()]
+    kinds = dict.fromkeys(LOCATION_COLUMNS, schemas.TEXT)
+    kinds |= {column.name: column.dataType for column in parent.schema}
+    if unknown := set(inherit) - kinds.keys():
+        raise ValueError(f"{name} cannot inherit {sorted(unknown)} from {parent.table}")
+    inherited = [StructField(column, kinds[column]) for column in inherit]
+    schema = StructType([StructField(numbered, schemas.INT), *inherited, *own])
+    return DeclaredTable(name, parent.table, array, schema, fields, numbered)
+
 
 ORDERS = LoadSpec(
     table="pos_orders",

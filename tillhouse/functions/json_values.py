@@ -18,8 +18,14 @@ TIMESTAMP_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d
 DATE_PATTERN = r"^(?!0000)(\d{8}|\d{4}-\d\d-\d\d)\z"
 NUMBER_PATTERN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
-# A Unicode noncharacter. It tells a number quoted by `keep_number_spelling` from real text.
+# A Unicode noncharacter. It tells a number quoted by `keep_number_spelling` from real text, which
+# gets a second one if it happens to start with it.
 NUMBER_MARK = "\ufdd0"
+_OPENING_QUOTE = r'"(?<!\\")'
+_MARK_AS_SENT = rf"(?:{NUMBER_MARK}|\\u(?i:fdd0))"
+
+# A number whose digits might not survive being read as a double.
+INEXACT_NUMBER = r"[:,\[]\s*+-?+(?=\d++[.eE])(?:[\d.]{17}|[\d.]++[eE])"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -40,15 +46,27 @@ def array_elements(text: str) -> str:
 
 
 def keep_number_spelling(text: str, keys: Iterable[str]) -> str:
-    """`text` with the numbers under `keys` quoted and marked, as VARIANT reads 1.50 as 1.5."""
+    """`text` with the numbers under `keys` quoted and marked, as VARIANT reads 1.50 as 1.5.
+
+    `string_only` and `scalar_as` expect values that were parsed from such a text.
+    """
+    rarely = " OR ".join(f"contains({text}, r'{sign}')" for sign in (NUMBER_MARK, r"\uf", r"\uF"))
+    before_mark = f"{_OPENING_QUOTE}(?={_MARK_AS_SENT})"
+    doubled = f"""regexp_replace({text}, r'{before_mark}', '"{NUMBER_MARK}')"""
     names = "|".join(re.escape(key) for key in sorted(keys))
     pattern = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")(\s*:\s*)({NUMBER_PATTERN})'
-    return f"""regexp_replace({text}, r'{pattern}', '"$1"{NUMBER_MARK}$2"')"""
+    escaped = f"if({rarely}, {doubled}, {text})"
+    return f"""regexp_replace({escaped}, r'{pattern}', '"$1"{NUMBER_MARK}$2"')"""
+
 
+def without_marks(text: str) -> str:
+    """The JSON `text` as it was before `keep_number_spelling`."""
+    bare = f"""regexp_replace({text}, r'{_OPENING_QUOTE}{NUMBER_MARK}({NUMBER_PATTERN})"', '$1')"""
+    return f"""regexp_replace({bare}, r'{_OPENING_QUOTE}{NUMBER_MARK}(?={_MARK_AS_SENT})', '"')"""
 
-def json_text(value: str) -> str:
-    """`value` as JSON text, with marked numbers bare again."""
-    return f"""regexp_replace(to_json({value}), r'"{NUMBER_MARK}({NUMBER_PATTERN})"', '$1')"""
+
+def _unmarked(text: str) -> str:
+    return f"substring({text}, if(startswith({text}, '{NUMBER_MARK}'), 2, 1))"
 
 
 def member(value: str, key: str, kind: str = "variant") -> str:
@@ -83,11 +101,15 @@ def json_type(value: str) -> str:
             'VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string', 'number') END"""
 
 
+def plain_string(value: str) -> str:
+    """The text of a JSON string from a body that was parsed as sent; NULL for any other value."""
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS string) END"
+
+
 def string_only(value: str) -> str:
-    """The text of a JSON string; NULL for any other value."""
-    text = f"cast({value} AS string)"
-    return f"""CASE WHEN schema_of_variant({value}) = 'STRING'
-        AND NOT startswith({text}, '{NUMBER_MARK}') THEN {text} END"""
+    """The text of a JSON string; NULL for any other value, such as a marked number."""
+    is_number = f"startswith(sent, '{NUMBER_MARK}') AND NOT startswith(sent, '{NUMBER_MARK * 2}')"
+    return let("sent", plain_string(value), f"if({is_number}, NULL, {_unmarked('sent')})")
 
 
 def _in_other_formats(text: str, formats: Iterable[str]) -> str:
@@ -113,7 +135,7 @@ def scalar_as(value: str, kind: T.DataType, timestamp_formats: Iterable[str] = (
     match kind:
         case T.StringType():
             fits = f"NOT ({is_object(value)} OR {is_array(value)})"
-            converted = f"trim(LEADING '{NUMBER_MARK}' FROM {text})"
+            converted = _unmarked(text)
         case T.TimestampNTZType():
             fits = f"{text} RLIKE r'{TIMESTAMP_PATTERN}'"
             converted = f"try_cast(substring({text}, 1, 19) AS timestamp_ntz)"

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.feeds import LOCATION_COLUMNS, Feed, LoadSpec
+from tillhouse.feeds import LOCATION_COLUMNS, DeclaredTable, Feed, LoadSpec
 from tillhouse.functions import json_values as J
 from tillhouse.schemas import TEXT
 
+Targets = Sequence[LoadSpec | DeclaredTable]
+
 # Where a loaded row came from.
 ORIGIN = {
     "batch_id": "bigint",
@@ -45,12 +47,19 @@ def text_keys(feed: Feed) -> set[str]:
         for depth, spec in enumerate(feed.levels)
         for column, key in _own_fields(feed, depth).items()
     ]
+    for table in feed.declared:
+        kinds += [(key, table.schema[column].dataType) for column, key in table.fields.items()]
     return {key for key, _ in kinds} - {key for key, kind in kinds if kind != TEXT}
 
 
+def _declared_under(feed: Feed, depth: int) -> list[DeclaredTable]:
+    return [table for table in feed.declared if table.parent == feed.levels[depth].table]
+
+
 def declared_shape(feed: Feed, depth: int = 0) -> str:
     """The type that a document is read as. Fields outside it are dropped."""
     keys = {*_own_fields(feed, depth).values(), *feed.levels[depth].references.values()}
+    keys |= {table.nested_in for table in _declared_under(feed, depth)}
     members = [f"`{key}`: variant" for key in sorted(keys)]
     if depth + 1 < len(feed.levels):
         children = feed.levels[depth + 1].nested_in
@@ -77,6 +86,21 @@ def _row(feed: Feed, depth: int, whole: bool) -> str:
     return f"struct({', '.join(f'{values[name]} AS `{name}`' for name in kept)})"
 
 
+def _declared_rows(feed: Feed, table: DeclaredTable, depth: int) -> str:
+    """SQL for the rows that `node<depth>`, whose own row is in `read<depth>`, gives `table`."""
+    values = {name: f"read{depth}.row.`{name}`" for name in table.schema.names}
+    values[table.numbered] = "index + 1"
+    for column, key in table.fields.items():
+        kind = table.schema[column].dataType
+        values[column] = J.scalar_as(J.member("item", key), kind, feed.timestamp_formats)
+    row = ", ".join(
+        f"{values[name]} AS `{name}`" for name in values if name not in LOCATION_COLUMNS
+    )
+    items = f"coalesce(try_cast(node{depth}.`{table.nested_in}` AS array<variant>), array())"
+    rows = f"transform({items}, (item, index) -> if({J.is_object('item')}, struct({row}), NULL))"
+    return f"filter({rows}, found -> found IS NOT NULL)"
+
+
 def _reason(feed: Feed, depth: int, path: str) -> str:
     """SQL for why `node<depth>` cannot be loaded, going by what `read<depth>` made of it."""
     spec, node, read = feed.levels[depth], f"node{depth}", f"read{depth}"
@@ -99,13 +123,14 @@ def _reason(feed: Feed, depth: int, path: str) -> str:
     return f"CASE {branches} ELSE {deeper} END"
 
 
-def _read(feed: Feed, tables: Sequence[LoadSpec], depth: int = 0, path: str = "'$'") -> str:
+def _read(feed: Feed, tables: Targets, depth: int = 0, path: str = "'$'") -> str:
     """SQL for what `node<depth>`, which lies at the JSON `path`, and all below it amount to.
 
     That is a struct of the `reason` to refuse them, if any, and an array of rows for each table.
     """
     spec, read = feed.levels[depth], f"read{depth}"
-    parts = [f"{_row(feed, depth, whole=spec in tables)} AS row"]
+    is_wanted = any(table in tables for table in (spec, *_declared_under(feed, depth)))
+    parts = [f"{_row(feed, depth, whole=is_wanted)} AS row"]
     if depth + 1 < len(feed.levels):
         key, index = feed.levels[depth + 1].nested_in, f"index{depth + 1}"
         child = _read(feed, tables, depth + 1, f"{path} || '.{key}[' || {index} || ']'")
@@ -113,14 +138,18 @@ def _read(feed: Feed, tables: Sequence[LoadSpec], depth: int = 0, path: str = "'
         parts.append(f"transform({children}, (node{depth + 1}, {index}) -> {child}) AS children")
 
     results = [f"{_reason(feed, depth, path)} AS reason"]
-    for level in feed.levels[depth:]:
-        rows = f"array({read}.row)" if level is spec else f"flatten({read}.children.{level.table})"
-        if level in tables:
-            results.append(f"{rows} AS {level.table}")
+    rows = {
+        table.table: f"flatten({read}.children.{table.table})"
+        for below in range(depth + 1, len(feed.levels))
+        for table in (feed.levels[below], *_declared_under(feed, below))
+    }
+    rows[spec.table] = f"array({read}.row)"
+    rows |= {own.table: _declared_rows(feed, own, depth) for own in _declared_under(feed, depth)}
+    results += [f"{rows[table.table]} AS {table.table}" for table in tables if table.table in rows]
     return J.let(read, f"struct({', '.join(parts)})", f"struct({', '.join(results)})")
 
 
-def type_documents(documents: DataFrame, feed: Feed, tables: Sequence[LoadSpec]) -> DataFrame:
+def type_documents(documents: DataFrame, feed: Feed, tables: Targets) -> DataFrame:
     """Validate the VARIANT column `document` and read its rows for the given tables.
 
     Adds `reason`, which is NULL unless the document must be refused, and for each table a column
@@ -139,7 +168,9 @@ def stamp_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.join(listed, "location_id", "left")
 
 
-def table_rows(typed: DataFrame, spec: LoadSpec, locations: DataFrame | None = None) -> DataFrame:
+def table_rows(
+    typed: DataFrame, spec: LoadSpec | DeclaredTable, locations: DataFrame | None = None
+) -> DataFrame:
     """The rows that accepted documents give one table, in its column order, then their origin.
 
     Without `locations`, the location's name and address are left out.

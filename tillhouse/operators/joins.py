@@ -27,6 +27,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(keys: DataFrame, count: int) -> bool:
+    """Whether `count` rows of these numeric columns are within the session's broadcast limit.
+
+    Spark sizes a filtered table as if it were whole, so a counted few may deserve a hint.
+    """
+    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return count * 8 * (len(keys.columns) + 1) <= limit
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

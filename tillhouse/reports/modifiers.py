@@ -7,77 +7,95 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import ORDER_FEED
 from tillhouse.functions import json_values as J
+from tillhouse.functions.json_arrays import FOLDED
 from tillhouse.functions.measures import total
 from tillhouse.schemas import MONEY
 from tillhouse.sinks.scratch import materialize, scratch_folder
-from tillhouse.sources.responses import scan, spread, typed_documents
+from tillhouse.sources.responses import HTTP_OK, scan, spread, typed_documents, unpack
 
 # A modifier is identified by its document and its path; `response_id` tells copies of a page apart.
 _DOCUMENT = ("response_id", "batch_id", "page", "position")
 
-# Trees deeper than this take more than one pass.
-LEVELS_PER_PASS = 8
+# A modifier takes two levels of JSON, so no parsed document holds more levels of them than this.
+_LEVELS_PER_PASS = 500
 
 _SHAPE = "array<struct<selections: array<struct<guid: variant, modifiers: array<variant>>>>>"
+_MODIFIER = f"""struct<steps: array<int>, selection_id: string, modifier_id: string,
+    display_name: string, price: {MONEY.simpleString()}, folded: string>"""
 
 
-def _lines_with_modifiers(pages: DataFrame) -> DataFrame:
-    """The roots of the trees: accepted selections, with their `steps` and their `children`."""
-    checks = J.member("document", "checks", _SHAPE)
-    line = f"""struct(array(c + 1, s + 1) AS steps, {J.string_only("line.guid")} AS selection_id,
-        line.modifiers AS children)"""
-    lines = f"""flatten(transform({checks}, (bill, c) ->
-        coalesce(transform(bill.selections, (line, s) -> {line}), array())))"""
-    documents = typed_documents(spread(pages), ORDER_FEED, tables=()).withColumn(
-        "lines", F.expr(f"filter({lines}, root -> array_size(root.children) > 0)")
-    )
+def _branches(children: str, steps: str, selection_id: str) -> str:
+    """SQL for the objects among `children`, each as `node` with its `steps` and `selection_id`."""
+    branch = f"""struct(concat({steps}, array(index + 1)) AS steps,
+        {selection_id} AS selection_id, child AS node)"""
+    branches = f"transform(coalesce({children}, array()), (child, index) -> {branch})"
+    return f"filter({branches}, branch -> {J.is_object('branch.node')})"
+
+
+def _unfold(roots: str) -> str:
+    """SQL for the modifiers in the branches `roots` and all below them, found level by level."""
+    described = f"""struct(it.steps, it.selection_id,
+        {J.string_only(J.member("it.node", "guid"))} AS modifier_id,
+        {J.string_only(J.member("it.node", "displayName"))} AS display_name,
+        {J.scalar_as(J.member("it.node", "price"), MONEY)} AS price,
+        {J.member("it.node", FOLDED, "string")} AS folded)"""
+    children = J.member("it.node", "modifiers", "array<variant>")
+    below = _branches(children, "it.steps", "it.selection_id")
+    step = f"""struct(concat(walk.found, transform(walk.next, it -> {described})) AS found,
+        flatten(transform(walk.next, it -> {below})) AS next)"""
+    return f"""aggregate(array_repeat(0, {_LEVELS_PER_PASS}),
+        struct(cast(array() AS array<{_MODIFIER}>) AS found, {roots} AS next),
+        (walk, level) -> if(size(walk.next) = 0, walk, {step}), walk -> walk.found)"""
+
+
+def _under_selections(pages: DataFrame) -> DataFrame:
+    """The modifiers of accepted documents, down to where they end or are `folded`."""
+    roots = _branches("line.modifiers", "array(c + 1, s + 1)", J.string_only("line.guid"))
+    of_check = f"flatten(transform(coalesce(bill.selections, array()), (line, s) -> {roots}))"
+    checks = f"coalesce({J.member('document', 'checks', _SHAPE)}, array())"
+    modifiers = F.expr(_unfold(f"flatten(transform({checks}, (bill, c) -> {of_check}))"))
+    documents = typed_documents(spread(pages), ORDER_FEED, ()).withColumn("modifiers", modifiers)
     accepted = scan(documents, ORDER_FEED).documents.where("reason IS NULL")
-    return accepted.selectExpr(*_DOCUMENT, "inline(lines)")
-
-
-def _unfold(parents: DataFrame) -> DataFrame:
-    """The modifiers in the next levels under `parents`. Those of the last one keep `children`."""
-    nodes = parents.withColumn("node", F.expr("cast(NULL AS variant)"))
-    for _ in range(LEVELS_PER_PASS):
-        # Index 0 is the row itself, which passes through without its children.
-        family = "posexplode(concat(array(node), coalesce(children, array()))) AS (index, node)"
-        nodes = nodes.selectExpr(*_DOCUMENT, "selection_id", "steps", family).selectExpr(
-            *_DOCUMENT,
-            "selection_id",
-            "node",
-            "if(index = 0, steps, concat(steps, array(index))) AS steps",
-            f"if(index = 0, NULL, {J.member('node', 'modifiers', 'array<variant>')}) AS children",
-        )
-    return nodes.where(J.is_object("node")).selectExpr(
-        "* EXCEPT (node)",
-        f"{J.string_only(J.member('node', 'guid'))} AS modifier_id",
-        f"{J.string_only(J.member('node', 'displayName'))} AS display_name",
-        f"{J.scalar_as(J.member('node', 'price'), MONEY)} AS price",
+    return accepted.selectExpr(*_DOCUMENT, "inline(modifiers)")
+
+
+def _under_folds(modifiers: DataFrame) -> DataFrame:
+    """The folded modifiers themselves and those below them, down to the next folds."""
+    folds = modifiers.where("folded IS NOT NULL").selectExpr(
+        f"struct({', '.join(_DOCUMENT)}) AS origin",
+        *["steps", "selection_id", f"{HTTP_OK} AS status", "'[' || folded || ']' AS body"],
     )
+    opened = unpack(folds).where(J.is_object("document"))
+    root = "array(struct(steps, selection_id, document AS node))"
+    return opened.selectExpr("origin.*", f"inline({_unfold(root)})")
 
 
 def modifier_tree(pages: DataFrame) -> DataFrame:
     """One row per modifier at any depth, with its path and the price of its whole subtree.
 
-    The trees are unfolded several levels at a time, without a shuffle, until none is left.
-    Every modifier then credits its price to each modifier on its path, in a single aggregation.
+    Each document's trees are unfolded within its row; only those too deep for Spark's parser take
+    further passes. Every modifier then credits its price to each modifier on its path, in a single
+    aggregation.
     """
     spark = pages.sparkSession
     folder = scratch_folder(spark).until_exit()
-    level = materialize(_unfold(_lines_with_modifiers(pages)), folder)
-    while not level.where("array_size(children) > 0").isEmpty():
-        level = materialize(_unfold(level), folder)
-    modifiers = spark.read.schema(level.schema).option("recursiveFileLookup", True).parquet(folder)
+    found = materialize(_under_selections(pages), folder)
+    while not found.where("folded IS NOT NULL").isEmpty():
+        found = materialize(_under_folds(found), folder)
+    passes = spark.read.schema(found.schema).option("recursiveFileLookup", True).parquet(folder)
+    modifiers = passes.where("folded IS NULL")
 
     # The first two steps of a path are the check and the selection.
-    on_path = modifiers.selectExpr("*", "explode(sequence(1, size(steps) - 2)) AS depth")
+    located = modifiers.selectExpr(
+        "*", "array_join(steps, '.') AS route", "size(steps) - 2 AS level"
+    )
+    on_path = located.selectExpr("*", "explode(sequence(1, level)) AS depth")
     shares = on_path.selectExpr(
         *_DOCUMENT,
-        "array_join(slice(steps, 1, depth + 2), '.') AS path",
+        "substring_index(route, '.', depth + 2) AS path",
         "depth",
         "price",
-        """CASE WHEN depth + 2 = size(steps)
-            THEN struct(selection_id, modifier_id, display_name, price) END AS own""",
+        "if(depth = level, struct(selection_id, modifier_id, display_name, price), NULL) AS own",
     )
     return (
         shares.groupBy(*_DOCUMENT, "path", "depth")

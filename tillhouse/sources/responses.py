@@ -3,6 +3,9 @@
 Only a batch's highest attempt counts. A paged batch is read from page 1 through its first empty
 page, and fails as a whole if a page on the way is missing or unusable. Bodies are parsed once,
 where they lie, and each batch is assessed from a few numbers per response.
+
+Spark's own parser reads the bodies. Those that it gives up on get a second reading in Python, so
+that no valid array is lost to one of its limits. All other responses pass Python only a NULL.
 """
 
 from __future__ import annotations
@@ -10,14 +13,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tillhouse.feeds import Feed, LoadSpec
+from tillhouse.feeds import DeclaredTable, Feed, LoadSpec
+from tillhouse.functions import json_arrays
 from tillhouse.functions import json_values as J
 from tillhouse.operators.flatten import table_rows, text_keys, type_documents
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sinks.scratch import materialize
 
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(json_arrays)
+
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
@@ -34,10 +46,7 @@ ENVELOPE = (
     "fetched_at",
 )
 
-
-def body_elements() -> Column:
-    """A response's documents as array<variant>; NULL unless it is a 200 with a whole array."""
-    return F.expr(f"CASE WHEN status = {HTTP_OK} THEN {J.array_elements('body')} END")
+_ELEMENTS = T.ArrayType(T.StructType().add("text", T.StringType()).add("document", T.VariantType()))
 
 
 def spread(responses: DataFrame) -> DataFrame:
@@ -58,47 +67,98 @@ def with_page(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses if feed.paged else responses.withColumn("page", F.lit(1))
 
 
-def count_records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The envelope of each response with its `record_count`, which is NULL if it is unusable."""
-    record_count = F.array_size(body_elements()).alias("record_count")
-    return with_page(responses, feed).select(*ENVELOPE, record_count)
-
-
-def _unpack(responses: DataFrame, feed: Feed, elements: Column, name: str) -> DataFrame:
-    """One row per element. A response without any keeps one row, whose position is NULL."""
-    parsed = with_page(responses, feed).withColumn("elements", elements)
-    unpacked = parsed.selectExpr(
-        *ENVELOPE,
-        "array_size(elements) AS record_count",
-        f"posexplode_outer(elements) AS (position, {name})",
+def _second_reading(bodies: str) -> Column:
+    """Each element's `text`, and its `document` if Spark cannot parse even that by itself."""
+    kind = to_arrow_type(_ELEMENTS)
+
+    def elements(body: str | None) -> list[dict] | None:
+        texts = json_arrays.element_texts(body or "")
+        return texts and [
+            {"text": t, "document": json_arrays.variant_beyond_limits(t)} for t in texts
+        ]
+
+    @F.arrow_udf(_ELEMENTS)
+    def read_again(texts: pa.Array) -> pa.Array:
+        given = texts.dictionary_encode()
+        return pa.array(list(map(elements, given.dictionary.to_pylist())), kind).take(given.indices)
+
+    return read_again(bodies)
+
+
+def unpack(responses: DataFrame, with_text: bool = False) -> DataFrame:
+    """One row per element of each usable `body`, with the response's other columns.
+
+    Adds the `record_count` of the response, and the element's `position` and VARIANT `document`.
+    A response without elements keeps one row, whose position is NULL. `text` is the element with
+    all its digits; unless asked for, it is there only for bodies that had a second reading.
+    """
+    others = [name for name in responses.columns if name != "body"]
+    is_simple, element = f"status = {HTTP_OK}", ["element AS document", "string(NULL) AS text"]
+    if with_text:
+        is_simple, element = f"{is_simple} AND body NOT RLIKE r'{J.INEXACT_NUMBER}'", ["element.*"]
+    # `from_json` is the fast way to an element's text, but it unquotes strings and drops nulls.
+    is_lost = f"NOT {J.is_object('document')} AND schema_of_variant(document) IN ('STRING', 'VOID')"
+    described = f"""zip_with(parsed, from_json(body, 'array<string>'), (document, text) ->
+        struct(document, if({is_lost}, to_json(document), text) AS text))"""
+    first = (
+        responses.selectExpr("*", f"if({is_simple}, {J.array_elements('body')}, NULL) AS parsed")
+        .selectExpr(
+            *others,
+            "array_size(parsed) AS record_count",
+            f"if(parsed IS NULL AND status = {HTTP_OK}, body, NULL) AS unread",
+            f"{described if with_text else 'parsed'} AS elements",
+        )
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
+        .selectExpr("* EXCEPT (element)", *element)
+    )
+    return (
+        first.withColumn("unread", _second_reading("unread"))
+        .withColumn("record_count", F.expr("coalesce(record_count, array_size(unread))"))
+        .selectExpr("* EXCEPT (unread)", "posexplode_outer(unread) AS (place, late)")
+        .selectExpr(
+            *others,
+            "record_count",
+            "coalesce(position, place) + 1 AS position",
+            "coalesce(document, late.document, try_parse_json(late.text)) AS document",
+            "coalesce(text, late.text) AS text",
+        )
     )
-    return unpacked.withColumn("position", F.col("position") + 1)
+
+
+def with_record_counts(responses: DataFrame) -> DataFrame:
+    """The responses with a `record_count` in place of the body; NULL if that is unusable."""
+    counted = unpack(responses).where("position IS NULL OR position = 1")
+    return counted.drop("position", "document", "text")
+
+
+def count_records(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The envelope of each response with its `record_count`."""
+    return with_record_counts(with_page(responses, feed).select(*ENVELOPE, "body"))
 
 
 def raw_documents(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every document of every response, with its `guid` and its JSON text as `payload`."""
-    # `from_json` is the fast way to the text of an object, but it unquotes strings.
-    describe = f"""zip_with(documents, from_json(body, 'array<string>'), (document, text) -> struct(
-        {J.string_only(J.member("document", "guid"))} AS guid,
-        if({J.is_object("document")}, text, to_json(document)) AS payload))"""
-    parsed = responses.withColumn("documents", body_elements())
-    unpacked = _unpack(parsed, feed, F.expr(describe), "element")
-    return unpacked.selectExpr("* EXCEPT (element)", "element.*")
+    return unpack(with_page(responses, feed).select(*ENVELOPE, "body"), with_text=True).selectExpr(
+        "* EXCEPT (document, text)",
+        f"{J.plain_string(J.member('document', 'guid'))} AS guid",
+        "text AS payload",
+    )
 
 
 def typed_documents(
-    responses: DataFrame, feed: Feed, tables: Sequence[LoadSpec] | None = None
+    responses: DataFrame, feed: Feed, tables: Sequence[LoadSpec | DeclaredTable] | None = None
 ) -> DataFrame:
     """Every document of every response, validated, with its rows for `tables` (default: all).
 
     Refused documents have a `reason` and a `payload`. `document` is the parsed VARIANT.
     """
-    spelled = responses.withColumn("body", F.expr(J.keep_number_spelling("body", text_keys(feed))))
-    documents = _unpack(spelled, feed, body_elements(), "document")
-    return type_documents(documents, feed, feed.levels if tables is None else tables).selectExpr(
-        "*",
+    spelled = f"{J.keep_number_spelling('body', text_keys(feed))} AS body"
+    documents = unpack(with_page(responses, feed).selectExpr(*ENVELOPE, spelled))
+    payload = J.without_marks("coalesce(text, to_json(document))")
+    return type_documents(documents, feed, feed.tables if tables is None else tables).selectExpr(
+        "* EXCEPT (text)",
         f"{J.string_only(J.member('document', 'guid'))} AS guid",
-        f"CASE WHEN reason IS NOT NULL THEN {J.json_text('document')} END AS payload",
+        f"CASE WHEN reason IS NOT NULL THEN {payload} END AS payload",
     )
 
 
@@ -107,8 +167,8 @@ def _response_failure() -> Column:
         WHEN record_count IS NULL THEN 'body is not a JSON array' END""")
 
 
-def _paging_stops(pages: DataFrame) -> DataFrame:
-    """The pages at which a reader would stop: the empty, the unusable and the missing.
+def _page_slots(pages: DataFrame) -> DataFrame:
+    """Every page, and whether a reader `stops` there because it is empty, unusable or missing.
 
     Each page announces its successor and page 1. A page that is announced but has no response
     is missing, which finds gaps without bringing a batch's pages together in one task.
@@ -122,15 +182,16 @@ def _paging_stops(pages: DataFrame) -> DataFrame:
             F.min("location_id").alias("location_id"),
             F.min("extract_date").alias("extract_date"),
             F.bool_or(here).alias("fetched"),
-            F.bool_or(here & (F.col("record_count") == 0)).alias("empty"),
+            F.min(F.when(here, F.col("record_count"))).alias("record_count"),
             F.min(F.when(here, _response_failure())).alias("unusable"),
         )
     )
     problem = F.when(F.col("fetched"), F.col("unusable")).otherwise("missing")
-    return slots.where(problem.isNotNull() | F.col("empty")).withColumns(
+    return slots.withColumns(
         {
             "page": F.col("slot"),
             "failure": F.concat(F.lit("page "), "slot", F.lit(": "), problem),
+            "stops": problem.isNotNull() | (F.col("record_count") == 0),
         }
     )
 
@@ -138,15 +199,24 @@ def _paging_stops(pages: DataFrame) -> DataFrame:
 def assess_batches(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per batch: its highest `attempt`, the `last_page` read and any `failure`.
 
-    `pages` has the envelope and the `record_count` of each response.
+    `has_surplus` tells whether the batch has documents that do not count. `pages` has the envelope
+    and the `record_count` of each response.
     """
-    stops = _paging_stops(pages) if feed.paged else pages.withColumn("failure", _response_failure())
-    first_stop = F.expr("""min(struct(-bigint(attempt) AS newest, page AS last_page,
-        attempt, failure, location_id, extract_date)) AS stop""")
+    unpaged = {"failure": _response_failure(), "stops": F.lit(True)}
+    first_stop = """min(struct(-bigint(attempt) AS newest, page AS last_page,
+        attempt, failure, location_id, extract_date)) FILTER (WHERE stops) AS stop"""
+    farthest = """max(struct(-bigint(attempt) AS newest, page AS last_page))
+        FILTER (WHERE record_count > 0) AS farthest"""
+    surplus = "stop.failure IS NOT NULL OR farthest > struct(stop.newest, stop.last_page)"
     return (
-        stops.groupBy("batch_id")
-        .agg(first_stop)
-        .selectExpr("batch_id", "stop.* EXCEPT (newest)")
+        (_page_slots(pages) if feed.paged else pages.withColumns(unpaged))
+        .groupBy("batch_id")
+        .agg(F.expr(first_stop), F.expr(farthest))
+        .selectExpr(
+            "batch_id",
+            "stop.* EXCEPT (newest)",
+            f"farthest IS NOT NULL AND ({surplus}) AS has_surplus",
+        )
     )
 
 
@@ -167,17 +237,21 @@ def scan(documents: DataFrame, feed: Feed, folder: str | None = None) -> Scan:
     """Keep the documents of complete batches, from `raw_documents` or `typed_documents`.
 
     They are written to scratch first, so that bodies are parsed once however many readers follow.
+    They are joined only with the few batches that have something to discard, and so as a rule are
+    not shuffled however many batches there are.
     """
     staged = materialize(documents.drop("document"), folder)
-    pages = staged.where("position IS NULL OR position = 1")
-    batches = materialize(assess_batches(pages, feed), folder)
-    complete = batches.where("failure IS NULL").select("batch_id", "attempt", "last_page")
-    accepted = (
-        staged.where("position IS NOT NULL")
-        .join(complete, ["batch_id", "attempt"])
-        .where("page >= 1 AND page <= last_page")
+    assessed = assess_batches(staged.where("position IS NULL OR position = 1"), feed)
+    counts = Observation()
+    batches = materialize(assessed.observe(counts, F.count_if("has_surplus").alias("n")), folder)
+    limits = batches.where("has_surplus").selectExpr(
+        "batch_id AS batch", "attempt AS newest", "if(failure IS NULL, last_page, 0) AS last_page"
     )
-    return Scan(batches, accepted)
+    if fits_broadcast(limits, counts.get["n"]):
+        limits = F.broadcast(limits)
+    is_surplus = F.expr("batch_id = batch AND (attempt != newest OR page > last_page)")
+    read = staged.where("position IS NOT NULL AND page >= 1")
+    return Scan(batches.drop("has_surplus"), read.join(limits, is_surplus, "left_anti"))
 
 
 def feed_rows(

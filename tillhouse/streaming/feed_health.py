@@ -13,7 +13,7 @@ from tillhouse.functions.measures import total
 from tillhouse.operators.joins import union_all
 from tillhouse.schemas import LONG
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.responses import HTTP_OK, HTTP_THROTTLED, body_elements
+from tillhouse.sources.responses import HTTP_OK, HTTP_THROTTLED, with_record_counts
 from tillhouse.streaming.runner import start_stream
 
 COLUMNS = """feed string, hour_start timestamp_ntz, response_count bigint, error_count bigint,
@@ -25,15 +25,16 @@ def hourly_health(responses: Mapping[str, DataFrame]) -> DataFrame:
     rows = union_all(
         feed_rows.withColumn("feed", F.lit(name)) for name, feed_rows in responses.items()
     )
+    rows = with_record_counts(rows.withColumn("body_bytes", F.octet_length("body")))
     status = F.col("status")
-    unreadable = F.when((status == HTTP_OK) & body_elements().isNull(), 1)
+    unreadable = (status == HTTP_OK) & F.isnull("record_count")
     return rows.groupBy("feed", hour_start("fetched_at").alias("hour_start")).agg(
         F.count("*").alias("response_count"),
         F.count_if(status != HTTP_OK).alias("error_count"),
         F.count_if(status == HTTP_THROTTLED).alias("throttled_count"),
-        F.count(unreadable).alias("unreadable_count"),
+        F.count_if(unreadable).alias("unreadable_count"),
         F.count_if(F.col("attempt") > 1).alias("retry_count"),
-        total(F.octet_length("body"), LONG).alias("body_bytes"),
+        total("body_bytes", LONG).alias("body_bytes"),
     )
 
 
