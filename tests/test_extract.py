@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
 from functools import partial
 from types import SimpleNamespace
@@ -21,7 +21,7 @@ from tillhouse import cli
 from tillhouse.feeds import ALL_FEEDS, EMPLOYEE_FEED, ORDER_FEED, TIME_ENTRY_FEED
 from tillhouse.rules import DayRange
 from tillhouse.sources import api
-from tillhouse.sources.api import ApiClient, ApiSettings, BatchRequest, LoginFailed
+from tillhouse.sources.api import ApiClient, ApiSettings, BatchRequest, FeedNotEnding, LoginFailed
 from tillhouse.sources.extract import extract
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.windows import request_windows
@@ -33,16 +33,15 @@ SETTINGS = ApiSettings(
     location_header="Shop",
     credentials={"clientSecret": SECRET},
     retry_delay_seconds=0,
-    max_pages=4,
 )
 LOGIN = (200, '{"token": {"accessToken": "made-up-token"}}')
 DAY = DayRange(date(2025, 11, 3), date(2025, 11, 3))
 
 
-def fetched(*script, paged=True, batches=1):
+def fetched(*script, paged=True, batches=1, **settings):
     """The attempt, page and status of each answer, if the API answers as the script says."""
     answers = iter(script)
-    client = ApiClient(SETTINGS, lambda request: next(answers))
+    client = ApiClient(replace(SETTINGS, **settings), lambda request: next(answers))
     wanted = [BatchRequest(n, "orders", paged, "north", DAY.first, (), 1) for n in range(batches)]
     result = [(row["attempt"], row["page"], row["status"]) for row in client.fetch(wanted)]
     assert next(answers, None) is None
@@ -72,8 +71,16 @@ def test_an_expired_token_is_renewed_without_using_the_retry():
     assert fetched(LOGIN, (401, None), LOGIN, (200, "[]")) == [(1, 1, 200)]
 
 
-def test_a_feed_that_never_ends_is_given_up():
-    assert len(fetched(LOGIN, *[(200, "[1]")] * 8)) == 8
+def test_a_feed_is_followed_for_as_long_as_it_advances():
+    script = [(200, f"[{page // 2}]") for page in range(100_001)]
+    assert fetched(LOGIN, *script, (200, "[]"))[-1] == (1, 100_002, 200)
+
+
+def test_a_feed_that_never_ends_raises():
+    with pytest.raises(FeedNotEnding, match="orders of north"):
+        fetched(LOGIN, *[(200, "[1]"), (200, "[2]")] * 100)
+    with pytest.raises(FeedNotEnding, match="page 3"):
+        fetched(LOGIN, *[(200, f"[{page}]") for page in range(9)], max_pages=2)
 
 
 def test_a_failed_login_raises_without_showing_secrets():
@@ -160,11 +167,20 @@ def test_a_second_extract_fetches_only_what_failed(spark, tmp_path):
     assert run("up") == [("down", 3, None), ("up", 1, None)]
 
 
-def test_unfinished_days_wait_and_the_roster_is_fetched_once(spark, tmp_path):
+def test_a_second_extract_plans_from_the_landed_counts(spark, tmp_path):
+    locations, landing = frame(spark, "locations", [LOCATION]), Landing(spark, tmp_path)
+    extract(locations, DAY, SETTINGS, landing, [ORDER_FEED], echoing_api())
+    # The bodies are corrupted on purpose, so that parsing one would fail its batch.
+    spoiled = Landing(spark, tmp_path / "spoiled")
+    spoiled.add(landing.record_counts(ORDER_FEED).selectExpr("*", "'[cut' AS body"), ORDER_FEED)
+    batches = extract(locations, DAY, SETTINGS, spoiled, [ORDER_FEED], echoing_api("north"))
+    assert values(batches, "attempt", "failure") == [(1, None)]
+    assert all('"record_count"' in file.read_text() for file in tmp_path.glob("orders/*/*.json"))
+
+
+def test_unfinished_days_wait_and_the_roster_is_dated_by_its_fetch(spark, tmp_path):
     locations, landing = frame(spark, "locations", [LOCATION]), Landing(spark, tmp_path)
-    days, now = DayRange(date(2025, 11, 3), date(2025, 11, 5)), datetime(
-        2025, 11, 4, 20, tzinfo=UTC
-    )
+    days, now = DAY._replace(last=date(2025, 11, 9)), datetime(2025, 11, 4, 20, tzinfo=UTC)
     feeds = [ORDER_FEED, EMPLOYEE_FEED]
     batches = extract(locations, days, SETTINGS, landing, feeds, echoing_api(), now=now)
     asked = [(feed, day.day) for feed, day in values(batches, "feed", "extract_date")]

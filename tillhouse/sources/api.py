@@ -11,16 +11,26 @@ import time
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from hashlib import sha256
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
+from tillhouse.functions.json_arrays import element_texts
+
 # Recorded in place of an HTTP status when no answer came.
 NO_ANSWER = 0
 
+# Recorded in place of a record count for an answer that is an error, or is no whole JSON array.
+UNUSABLE = -1
+
+# A feed has stopped advancing once this many pages in a row repeat earlier ones.
+_STALE_PAGES = 100
+
 # Sends a request and returns the status and body of the answer.
 Transport = Callable[[Request], tuple[int, str | None]]
 
@@ -29,6 +39,10 @@ class LoginFailed(RuntimeError):
     """The API did not issue an access token."""
 
 
+class FeedNotEnding(RuntimeError):
+    """A paged feed keeps repeating itself, or has more pages than its user allows."""
+
+
 def http_transport(request: Request, timeout_seconds: float = 120) -> tuple[int, str | None]:
     """Send a request over the network. An error is an answer like any other, and is recorded."""
     try:
@@ -57,8 +71,8 @@ class ApiSettings:
     concurrent_requests: int = 2
     retries: int = 1
     retry_delay_seconds: float = 600
-    # A feed that never sends an empty page is given up here, and its batch counts as failed.
-    max_pages: int = 100_000
+    # If set, a batch with more filled pages than this raises `FeedNotEnding`.
+    max_pages: int | None = None
 
 
 class BatchRequest(NamedTuple):
@@ -108,16 +122,23 @@ class ApiClient:
 
     def _attempt(self, batch: BatchRequest) -> Generator[dict[str, object], None, bool]:
         """Yield the responses of one attempt, and return whether it is complete."""
-        for page in range(1, self._settings.max_pages + 1):
+        seen: set[bytes] = set()
+        stale, most = 0, self._settings.max_pages
+        for page in count(1):
             status, body = self._get(batch, page)
-            now = datetime.now(UTC).replace(tzinfo=None)
-            yield batch._asdict() | dict(page=page, status=status, fetched_at=now, body=body)
-            records = _parse(status, body)
-            if not isinstance(records, list):
-                return False
+            records = element_texts(body or "") if status == HTTPStatus.OK else None
+            answer = {"page": page, "status": status, "body": body}
+            answer["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
+            answer["record_count"] = UNUSABLE if records is None else len(records)
+            yield batch._asdict() | answer
             if not (batch.paged and records):
-                return True
-        return False
+                return records is not None
+            digest = sha256(body.encode()).digest()
+            stale = stale + 1 if digest in seen else 0
+            seen.add(digest)
+            if stale >= _STALE_PAGES or (most is not None and page > most):
+                what = f"{batch.feed} of {batch.location_id} for {batch.extract_date}"
+                raise FeedNotEnding(f"the pages of {what} show no end at page {page}")
 
     def _get(self, batch: BatchRequest, page: int) -> tuple[int, str | None]:
         url = self._settings.feed_urls[batch.feed]

@@ -7,8 +7,9 @@ requests is kept by giving that table as many partitions, so run this job withou
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,8 +25,8 @@ from tillhouse.rules import EXTRACT_OFFSET_HOURS, DayRange
 from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sources import api
 from tillhouse.sources.api import ApiClient, ApiSettings, BatchRequest, Transport, http_transport
-from tillhouse.sources.landing import Landing
-from tillhouse.sources.responses import count_records, assess_batches
+from tillhouse.sources.landing import RECORD_COUNT, Landing
+from tillhouse.sources.responses import assess_batches
 from tillhouse.sources.windows import WINDOW_KEY, request_windows
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,10 @@ cloudpickle.register_pickle_by_value(api)
 # Answers are landed this many days at a time, so a failure in a long extract loses little.
 DAYS_PER_STEP = 31
 
-_ANSWERS = StructType([field for field in schemas.PAGED_RESPONSES if field.name != "response_id"])
+# What fetching gives for each response.
+ANSWERS = StructType(
+    [f for f in [*schemas.PAGED_RESPONSES, RECORD_COUNT] if f.name != "response_id"]
+)
 
 
 def _query(feed: Feed, offset_hours: int) -> Column:
@@ -56,17 +60,17 @@ def _due_days(feed: Feed, days: DayRange, offset_hours: int, now: datetime) -> D
     """The days that can be fetched truthfully.
 
     A day that has not ended would be landed as complete and never asked for again. A feed without
-    windows shows only the present, so it is fetched once, for the last day.
+    windows shows only the present, so it is fetched once, and filed under the day of the fetch.
     """
-    if not feed.windowed:
-        return DayRange(days.last, days.last)
     today = (now + timedelta(hours=offset_hours)).date()
+    if not feed.windowed:
+        return DayRange(today, today)
     return DayRange(days.first, min(days.last, today - timedelta(1)))
 
 
 def _landed_batches(landing: Landing, feed: Feed, days: DayRange) -> DataFrame:
-    responses = landing.responses(feed).where(F.col("extract_date").between(*days))
-    return assess_batches(count_records(responses, feed), feed)
+    pages = landing.record_counts(feed).where(F.col("extract_date").between(*days))
+    return assess_batches(pages, feed)
 
 
 def _outstanding(windows: DataFrame, landed: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def _outstanding(windows: DataFrame, landed: DataFrame) -> DataFrame:
 
 def _fetch(requests: DataFrame, settings: ApiSettings, transport: Transport) -> DataFrame:
     """The API's responses. Every action on the result calls the API again."""
-    schema = to_arrow_schema(_ANSWERS)
+    schema = to_arrow_schema(ANSWERS)
 
     def call(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (BatchRequest(**row) for chunk in chunks for row in chunk.to_pylist())
@@ -89,8 +93,7 @@ def _fetch(requests: DataFrame, settings: ApiSettings, transport: Transport) ->
             yield pa.RecordBatch.from_pylist([response], schema)
 
     lanes = requests.select(*BatchRequest._fields).repartition(settings.concurrent_requests)
-    answers = lanes.sortWithinPartitions(*WINDOW_KEY).mapInArrow(call, _ANSWERS)
-    return answers.withColumn("response_id", F.xxhash64("batch_id", "attempt", "page"))
+    return lanes.sortWithinPartitions(*WINDOW_KEY).mapInArrow(call, ANSWERS)
 
 
 def extract(
@@ -110,17 +113,31 @@ def extract(
     """
     if landing.spark.conf.get("spark.speculation", "false").lower() == "true":
         log.warning("speculative tasks can exceed the API's limit on concurrent requests")
-    now = now or datetime.now(UTC)
+    fetch = partial(_fetch, settings=settings, transport=transport)
+    return extract_with(fetch, locations, days, landing, feeds, offset_hours, now)
+
+
+def extract_with(
+    fetch: Callable[[DataFrame], DataFrame],
+    locations: DataFrame,
+    days: DayRange,
+    landing: Landing,
+    feeds: Sequence[Feed] = DAILY_FEEDS,
+    offset_hours: int = EXTRACT_OFFSET_HOURS,
+    now: datetime | None = None,
+) -> DataFrame:
+    """`extract`, with any `fetch` that turns a table of requests into one of `ANSWERS`."""
+    now, outcomes = now or datetime.now(UTC), []
     for feed in feeds:
         landing.prepare(feed)
-        for step in _due_days(feed, days, offset_hours, now).split(DAYS_PER_STEP):
+        due = _due_days(feed, days, offset_hours, now)
+        for step in due.split(DAYS_PER_STEP):
             windows = request_windows(locations, step, [feed], offset_hours).withColumns(
                 {"paged": F.lit(feed.paged), "query": _query(feed, offset_hours)}
             )
-            requests = _outstanding(windows, _landed_batches(landing, feed, step))
+            answers = fetch(_outstanding(windows, _landed_batches(landing, feed, step)))
+            responses = answers.withColumn("response_id", F.xxhash64("batch_id", "attempt", "page"))
             with scratch_folder(landing.spark) as scratch:
-                landing.add(materialize(_fetch(requests, settings, transport), scratch), feed)
-    outcomes = union_all(
-        _landed_batches(landing, feed, days).withColumn("feed", F.lit(feed.name)) for feed in feeds
-    )
-    return outcomes.select(*WINDOW_KEY, "batch_id", "attempt", "last_page", "failure")
+                landing.add(materialize(responses, scratch), feed)
+        outcomes.append(_landed_batches(landing, feed, due).withColumn("feed", F.lit(feed.name)))
+    return union_all(outcomes).select(*WINDOW_KEY, "batch_id", "attempt", "last_page", "failure")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.feeds import Feed
-from tillhouse.schemas import DATE
+from tillhouse.schemas import DATE, INT
 from tillhouse.session import apply_defaults
 from tillhouse.sinks.files import Folder
+from tillhouse.sources.api import UNUSABLE
+from tillhouse.sources.responses import with_page, with_record_counts
 from tillhouse.sources.tables import INCREMENT_SIZE
 
 _JSON_OPTIONS = {
@@ -23,6 +25,9 @@ _JSON_OPTIONS = {
 # Folders are named by a copy of `extract_date`, so that each line stays a complete response.
 _DAY = StructField("day", DATE)
 
+# What the API client counted in a body, so that planning the next fetch need not parse it.
+RECORD_COUNT = StructField("record_count", INT)
+
 
 class Landing:
     """Responses as they came. Files are only ever added, so any day can be loaded again."""
@@ -39,14 +44,25 @@ class Landing:
         Folder(self.spark, self._folder(feed)).create()
 
     def add(self, responses: DataFrame, feed: Feed) -> None:
-        """Land responses unchanged."""
-        rows = responses.select(*feed.response_schema.names, F.col("extract_date").alias(_DAY.name))
+        """Land responses unchanged, with their `record_count` if they have one."""
+        names = [*feed.response_schema.names, *({RECORD_COUNT.name} & set(responses.columns))]
+        rows = responses.select(*names, F.col("extract_date").alias(_DAY.name))
         writer = rows.hint("rebalance", _DAY.name).write.mode("append").partitionBy(_DAY.name)
         writer.options(**_JSON_OPTIONS).json(self._folder(feed))
 
     def responses(self, feed: Feed) -> DataFrame:
         """Everything landed for a feed. A filter on `extract_date` skips whole folders."""
-        reader = self.spark.read.schema(StructType([*feed.response_schema, _DAY]))
+        return self._read(feed)
+
+    def record_counts(self, feed: Feed) -> DataFrame:
+        """Each landed response with its `record_count`. Bodies that lack one are parsed."""
+        landed = self._read(feed, RECORD_COUNT).withColumnRenamed("record_count", "counted")
+        uncounted = landed.withColumn("body", F.when(F.isnull("counted"), F.col("body")))
+        known = F.expr(f"coalesce(nullif(counted, {UNUSABLE}), record_count)")
+        return with_record_counts(with_page(uncounted, feed)).withColumn("record_count", known)
+
+    def _read(self, feed: Feed, *also: StructField) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*feed.response_schema, *also, _DAY]))
         rows = reader.options(**_JSON_OPTIONS).json(self._folder(feed))
         return rows.withColumn("extract_date", F.col(_DAY.name)).drop(_DAY.name)
 
