@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.marts.publish import MartPublisher
+from tillhouse.marts.publish import TICKET_ITEMS_VIEW, MartPublisher
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.serve import define_ticket_items
 from tillhouse.schemas import WAGE_SUM
 from tillhouse.session import side_by_side
-from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.tables import TableFolder
+from tillhouse.sources.working import WorkingTables
 
 # Each mart, with the column whose sum serves as its control total.
 MARTS = {
@@ -25,17 +27,21 @@ MARTS = {
 }
 
 
-def refresh_marts(publisher: MartPublisher, update_items: Callable[[], None] | None = None) -> None:
+def refresh_marts(
+    publisher: MartPublisher,
+    update_items: Callable[[], None] | None = None,
+    update_summary: Callable[[], None] | None = None,
+) -> None:
     """Replace all ten tables. After a stop, running it again completes the set.
 
     Sales, items and labor share no mart, so they are built side by side. Within each, the detail
     mart is written once and read back by its summary and its copy. `update_items` can take the
-    place of rebuilding the two line-item tables.
+    place of rebuilding the two line-item tables, and `update_summary` that of the sales summary.
     """
 
     def sales() -> None:
         publisher.tickets()
-        publisher.tickets_summarized()
+        (update_summary or publisher.tickets_summarized)()
         publisher.brand_copy("tickets")
         publisher.brand_copy("tickets_summarized")
 
@@ -49,23 +55,37 @@ def refresh_marts(publisher: MartPublisher, update_items: Callable[[], None] | N
         publisher.brand_copy("staff_time_entry")
         publisher.brand_copy("staff_shift_summarized")
 
-    side_by_side(publisher.warehouse.spark, [sales, update_items or items, labor])
+    warehouse, tables = publisher.warehouse, publisher.tables
+    side_by_side(warehouse.spark, [sales, update_items or items, labor])
+    history = tables.stored if isinstance(tables, WorkingTables) else tables
+    if warehouse.namespace and isinstance(history, TableFolder):
+        define_ticket_items(history, warehouse, publisher.rules)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, businesses and a money total of each of the ten published tables."""
+    scopes = {"all": warehouse.mart, "brand": warehouse.brand_mart}
+    return _totals({(s, mart): table(mart).read() for s, table in scopes.items() for mart in MARTS})
 
-    def amounts(scope: str, mart: str, table: Table) -> DataFrame:
-        amount = F.col(MARTS[mart]).cast(WAGE_SUM).alias("amount")
-        rows = table.read().select("business_id", amount, F.lit(True).alias("is_row"))
+
+def served_totals(reader: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The same for what any session reads by name, including the view of line items."""
+    scopes = {"all": warehouse.namespace, "brand": warehouse.brand_namespace}
+    views = [*((scope, mart) for scope in scopes for mart in MARTS), ("all", TICKET_ITEMS_VIEW)]
+    return _totals({(s, view): reader.table(scopes[s].full_name(view)) for s, view in views})
+
+
+def _totals(marts: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    measures = MARTS | {TICKET_ITEMS_VIEW: MARTS["ticket_items"]}
+
+    def amounts(scope: str, mart: str, rows: DataFrame) -> DataFrame:
+        amount = F.col(measures[mart]).cast(WAGE_SUM).alias("amount")
+        rows = rows.select("business_id", amount, F.lit(True).alias("is_row"))
         # One blank row keeps an empty table in the report.
-        padded = union_all([rows, warehouse.spark.range(1, numPartitions=1)])
+        padded = union_all([rows, rows.sparkSession.range(1, numPartitions=1)])
         return padded.withColumns({"scope": F.lit(scope), "mart": F.lit(mart)})
 
-    published = [
-        *(amounts("all", mart, warehouse.mart(mart)) for mart in MARTS),
-        *(amounts("brand", mart, warehouse.brand_mart(mart)) for mart in MARTS),
-    ]
+    published = [amounts(*name, rows) for name, rows in marts.items()]
     return (
         union_all(published)
         .groupBy("scope", "mart")

@@ -1,29 +1,62 @@
-"""Handing the published marts to SQL users: as catalog views, or as copies in a database."""
+"""Handing the published marts to SQL users: by name in the catalog, or as copies in a database.
+
+A warehouse with a namespace keeps the marts' names current by itself, with every commit.
+"""
 
 from __future__ import annotations
 
-from tillhouse.plans.refresh import MARTS
+from tillhouse.feeds import ORDERS, SELECTIONS, LoadSpec
+from tillhouse.marts.publish import TICKET_ITEMS_VIEW
+from tillhouse.rules import Rules
+from tillhouse.sinks.catalog import select_from
 from tillhouse.sinks.database import Database
-from tillhouse.sinks.files import Folder
-from tillhouse.sinks.table import Table
-from tillhouse.sinks.warehouse import Warehouse
-
-
-def _marts(warehouse: Warehouse, brand: bool) -> dict[str, Table]:
-    return {name: warehouse.brand_mart(name) if brand else warehouse.mart(name) for name in MARTS}
-
-
-def register_marts(warehouse: Warehouse, namespace: str, brand: bool = False) -> None:
-    """Point a lasting view in `namespace` at the current files of each mart or brand copy."""
-    spark = warehouse.spark
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-    for name, table in _marts(warehouse, brand).items():
-        folders = "{" + ",".join(table.published().folders) + "}"
-        files = f"{Folder(spark, table.path).address()}/{folders}".replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{files}`")
+from tillhouse.sinks.warehouse import Warehouse, loaded_view
+from tillhouse.sources.tables import TableFolder
+
+_TICKET_ITEMS = """
+SELECT
+    line.selection_id AS ticket_item_id,
+    line.order_id AS ticket_id,
+    orders.restaurant_external_id AS business_id,
+    orders.restaurant_name AS business_name,
+    orders.restaurant_address AS business_address,
+    line.display_name AS item_name,
+    line.price AS item_price,
+    line.tax AS item_tax_amount,
+    line.price + line.tax AS item_total_amount,
+    line.quantity AS item_quantity,
+    orders.opened_date + INTERVAL {offset:d} HOURS AS ticket_opened_date,
+    orders.paid_date + INTERVAL {offset:d} HOURS AS ticket_paid_date,
+    orders.closed_date + INTERVAL {offset:d} HOURS AS ticket_closed_date
+FROM ({selections}) AS line JOIN ({orders}) AS orders ON line.order_id = orders.order_id
+WHERE NOT orders.deleted AND NOT orders.created_in_test_mode AND orders.void_date IS NULL
+"""
+
+
+def define_ticket_items(history: TableFolder, warehouse: Warehouse, rules: Rules) -> None:
+    """Define the lasting view of line items, over the raw tables as they stand when it is read."""
+    names = warehouse.namespace
+
+    def all_rows(spec: LoadSpec) -> str:
+        if loaded := warehouse.raw(spec).current():
+            loaded.announce()
+        else:
+            names.define(loaded_view(spec), select_from(None, spec.schema))
+        stored = select_from(history.address(spec.table), spec.schema)
+        return f"{stored} UNION ALL SELECT * FROM {names.full_name(loaded_view(spec))}"
+
+    inputs = {"selections": all_rows(SELECTIONS), "orders": all_rows(ORDERS)}
+    names.define(TICKET_ITEMS_VIEW, _TICKET_ITEMS.format(offset=rules.local_offset_hours, **inputs))
+
+
+def register_marts(warehouse: Warehouse) -> None:
+    """Name all published marts and brand copies without rebuilding them, as in a new catalog."""
+    for brand in (False, True):
+        for table in warehouse.marts(brand).values():
+            table.published().announce()
 
 
 def export_marts(warehouse: Warehouse, database: Database, brand: bool = False) -> None:
-    """Replace a table in `database` with each mart, or with its brand copy."""
-    for name, table in _marts(warehouse, brand).items():
+    """Replace a table in `database` with each mart, built in or the user's, or its brand copy."""
+    for name, table in warehouse.marts(brand).items():
         database.replace(table.read(), name)

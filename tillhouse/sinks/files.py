@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -51,13 +51,22 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. The name must be new."""
-        target = self._path_of(self._path, name)
         hidden = self._path_of(self._path, f".{uuid4().hex}.tmp")
         stream = self._fs.create(hidden, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
+        self._reveal(hidden, name)
+
+    def add_parquet(self, name: str, rows: DataFrame) -> None:
+        """Add a folder of Parquet files that gets its name, a new one, once it is whole."""
+        hidden = self._path_of(self._path, f"_{uuid4().hex}.tmp")
+        rows.write.parquet(hidden.toString())
+        self._reveal(hidden, name)
+
+    def _reveal(self, hidden, name: str) -> None:
+        target = self._path_of(self._path, name)
         if self._fs.exists(target) or not self._fs.rename(hidden, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 

@@ -4,11 +4,12 @@ Overwriting a folder leaves a broken table if the job stops halfway, and Spark c
 a folder that it is reading. So every write goes to a new folder, and a small commit record then
 names the folders that make up the table:
 
-    pos_orders/write_id=w3f9c01d2a7b4/extract_date=2025-11-03/part-....parquet
+    pos_orders/_writes/write_id=w3f9c01d2a7b4/extract_date=2025-11-03/part-....parquet
     pos_orders/_commits/0000000001.json
 
 Nothing is deleted, so a reader that has started can always finish. `Table.unused_folders` lists
-what a retention rule may expire. A table has one writer at a time.
+what a retention rule may expire. A table has one writer at a time. Parquet readers skip names
+that start with an underscore, so a plain read of the folder fails and never mixes versions.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date
 from uuid import uuid4
 
@@ -57,7 +58,7 @@ class Version:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The version's rows. Folders outside `partitions` are not even listed."""
         folders = self.folders if partitions is None else self.folders_of(partitions)
-        spark, root = self.table.spark, self.table.path
+        spark, root = self.table.spark, self.table.data_path
         if not folders:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", root)
@@ -69,6 +70,16 @@ class Version:
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if folder.rsplit("=", 1)[1] in wanted]
 
+    def added(self) -> Version:
+        """The part of this version that the one before it did not have."""
+        before = set(self.table.version(self.number - 1).folders if self.number > 1 else ())
+        return replace(self, folders=[folder for folder in self.folders if folder not in before])
+
+    def announce(self) -> None:
+        """Tell whoever follows the table, such as its view in the catalog, of this version."""
+        if self.table.on_commit:
+            self.table.on_commit(self)
+
     def commit(self) -> Version:
         """Make this the table's current state. Fails if another commit got in first."""
         record = {
@@ -78,16 +89,25 @@ class Version:
             "schema": self.schema.jsonValue(),
         }
         self.table.commits.add_text(_record_name(self.number), json.dumps(record))
+        self.announce()
         return self
 
 
 class Table:
     """A published table, optionally kept in folders by one date column."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        on_commit: Callable[[Version], None] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.on_commit = on_commit
+        self.data_path = f"{path}/_writes"
         self.commits = Folder(spark, f"{path}/_commits")
 
     def current(self) -> Version | None:
@@ -129,10 +149,10 @@ class Table:
         """The committed rows, all of them or those of some partitions."""
         return self.published().read(partitions)
 
-    def read_or_empty(self, columns: str) -> DataFrame:
+    def read_or_empty(self, columns: str, partitions: Partitions | None = None) -> DataFrame:
         """The committed rows. Before the first commit there are none, with the DDL `columns`."""
         if current := self.current():
-            return current.read()
+            return current.read(partitions)
         return no_rows(self.spark, StructType.fromDDL(columns))
 
     def draft(
@@ -180,8 +200,8 @@ class Table:
         """Publish `draft_upsert`. A key without a row in `rows` is a deletion."""
         return self.draft_upsert(rows, keys, within).commit()
 
-    def consolidate(self) -> None:
-        """Rewrite each partition that appends have spread over several folders into one."""
+    def consolidate(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite each partition that appends have spread over several folders, through `fold`."""
         current = self.published()
         names = Counter(folder.partition("/")[2] for folder in current.folders)
         scattered = [name.partition("=") for name, folders in names.items() if folders > 1]
@@ -189,16 +209,16 @@ class Table:
             return
         column = scattered[0][0] or None
         values = [value for _, _, value in scattered] if column else None
-        table = Table(self.spark, self.path, column)
-        table.draft(current.read(values), values, current.token).commit()
+        table, rows = Table(self.spark, self.path, column, self.on_commit), current.read(values)
+        table.draft(fold(rows) if fold else rows, values, current.token).commit()
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of writes that were never committed."""
         current = self.current()
         live = set(current.folders if current else ())
-        writes = [n for n in Folder(self.spark, self.path).names() if n.startswith("write_id=")]
+        writes = Folder(self.spark, self.data_path).names()
         found = [folder for write in writes for folder in self._subfolders(write) or [write]]
-        return [f"{self.path}/{folder}" for folder in found if folder not in live]
+        return [f"{self.data_path}/{folder}" for folder in found if folder not in live]
 
     def _draft_after(
         self, base: Version | None, rows: DataFrame, replacing: Partitions | None, token: str | None
@@ -213,7 +233,7 @@ class Table:
         return Version(self, number, rows.schema.toNullable(), kept + folders, count, token)
 
     def _subfolders(self, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
+        names = Folder(self.spark, f"{self.data_path}/{write}").names()
         return [f"{write}/{name}" for name in names if "=" in name]
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
@@ -224,5 +244,5 @@ class Table:
             rows = rows.hint("rebalance", *columns)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*columns).parquet(f"{self.path}/{write}")
+        counted.write.partitionBy(*columns).parquet(f"{self.data_path}/{write}")
         return (self._subfolders(write) if columns else [write]), written.get["rows"]

@@ -2,38 +2,65 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from tillhouse.feeds import Feed, LoadSpec
+from tillhouse.feeds import ORDERS, SELECTIONS, DeclaredTable, Feed, LoadSpec
 from tillhouse.session import apply_defaults
+from tillhouse.sinks.catalog import Namespace
 from tillhouse.sinks.files import Folder
 from tillhouse.sinks.scratch import scratch_folder
 from tillhouse.sinks.table import Table
 
 AREAS = ("raw", "quarantine", "control", "curated", "marts", "audits", "live")
 
+# The raw tables that the lasting view of line items reads.
+_NAMED_RAW_TABLES = {spec.table: spec for spec in (ORDERS, SELECTIONS)}
+
+
+def loaded_view(spec: LoadSpec) -> str:
+    """The name of the view of a raw table's loaded rows."""
+    return f"loaded_{spec.table}"
+
 
 class Warehouse:
     """Names the tables under one root folder.
 
     Brand copies go to `brand_root`, which can lie elsewhere so that a brand's analysts are
-    given that folder and nothing else.
+    given that folder and nothing else. With a `namespace`, each mart is also a view of that name in
+    the catalog, its brand copy one in `<namespace>_brand`, and every commit brings it up to date.
     """
 
-    def __init__(self, spark: SparkSession, root: str, brand_root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        brand_root: str | None = None,
+        namespace: str | None = None,
+    ):
         self.spark = apply_defaults(spark)
         self.root = str(root).rstrip("/")
         self.brand_root = str(brand_root or f"{self.root}/brand").rstrip("/")
+        self.namespace, self.brand_namespace = (
+            Namespace(spark, name, f"{self.root}/catalog/{name}") if namespace else None
+            for name in (namespace, f"{namespace}_brand")
+        )
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
         """An empty warehouse in the session's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark).path)
+        return cls(spark, scratch_folder(spark).path, namespace=namespace)
 
     def _table(self, area: str, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{area}/{name}", partition_by)
-
-    def raw(self, spec: LoadSpec) -> Table:
+        follow = None
+        if self.namespace and area == "marts":
+            follow = partial(self.namespace.point, name)
+        elif self.namespace and area == "raw" and (spec := _NAMED_RAW_TABLES.get(name)):
+            follow = partial(self.namespace.point, loaded_view(spec), schema=spec.schema)
+        return Table(self.spark, f"{self.root}/{area}/{name}", partition_by, follow)
+
+    def raw(self, spec: LoadSpec | DeclaredTable) -> Table:
         """Loaded rows, one per delivery, with the batch that brought them."""
         return self._table("raw", spec.table, "extract_date")
 
@@ -67,7 +94,14 @@ class Warehouse:
 
     def brand_mart(self, name: str) -> Table:
         """The brand's copy of a mart, under the same name."""
-        return Table(self.spark, f"{self.brand_root}/{name}")
+        follow = self.brand_namespace and partial(self.brand_namespace.point, name)
+        return Table(self.spark, f"{self.brand_root}/{name}", on_commit=follow)
+
+    def marts(self, brand: bool = False) -> dict[str, Table]:
+        """Every published mart by name, or every published brand copy."""
+        names = Folder(self.spark, f"{self.root}/marts").names()
+        tables = {name: self.brand_mart(name) if brand else self.mart(name) for name in names}
+        return {name: table for name, table in tables.items() if table.exists()}
 
     def audit(self, name: str) -> Table:
         """A report that a job leaves about its own run."""
@@ -85,11 +119,13 @@ class Warehouse:
         """Where a stream saves its progress. It belongs with the tables it has written."""
         return f"{self.root}/streams/{name}"
 
+    def outbox(self, table: str) -> str:
+        """Where a raw table's newly loaded rows wait for the streams that follow it."""
+        return f"{self.root}/outbox/{table}"
+
     def tables(self) -> list[Table]:
         """Every table that has a folder here, brand copies included."""
-        areas = [*(f"{self.root}/{area}" for area in AREAS), self.brand_root]
-        return [
-            Table(self.spark, f"{area}/{name}")
-            for area in areas
-            for name in Folder(self.spark, area).names()
-        ]
+        names = {area: Folder(self.spark, f"{self.root}/{area}").names() for area in AREAS}
+        copies = [*map(self.brand_mart, names["marts"]), *map(self.brand_live, names["live"])]
+        own = [self._table(area, name) for area in AREAS for name in names[area]]
+        return own + [table for table in copies if Folder(self.spark, table.path).exists()]

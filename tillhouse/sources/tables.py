@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.feeds import Feed
 from tillhouse.session import apply_defaults, no_rows
+from tillhouse.sinks.files import Folder
 
 # A stream takes a backlog in increments of about this many bytes, so a failure repeats only one.
 INCREMENT_SIZE = 256 * 2**30
 
 
+def as_pattern(path: str) -> str:
+    """A pattern of file names that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Tables(Protocol):
     """Input tables by name: a `TableFolder`, or a dict of DataFrames from anywhere else."""
 
@@ -38,6 +44,11 @@ class TableFolder:
             return no_rows(self.spark, schemas.TABLES[name])
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
+    def address(self, name: str) -> str | None:
+        """Where any session finds a table's files; None for one that is declared empty."""
+        path = f"{self.path}/{name}.parquet"
+        return None if name in self.empty else Folder(self.spark, path).address()
+
     def responses(self, feed: Feed) -> DataFrame:
         """The API's recorded answers for one feed."""
         return self[feed.response_table]
@@ -47,5 +58,4 @@ class TableFolder:
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         reader = reader.option("maxBytesPerTrigger", increment_size)
         # A file stream insists on a directory unless it is given a pattern, which takes either.
-        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{as_pattern(self.path)}/{{{name}.parquet}}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +27,15 @@ class WorkingTables:
     stored: Tables
     warehouse: Warehouse
     landing: Landing | None = None
+    pinned: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def pin(self, names: Iterable[str]) -> WorkingTables:
+        """Keep these tables as they are now, so that readers agree and files are listed once."""
+        return replace(self, pinned={name: self[name] for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.pinned:
+            return self.pinned[name]
         if self.landing and name in _FEEDS:
             return self.landing.responses(_FEEDS[name])
         rows = self.stored[name]
