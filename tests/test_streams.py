@@ -23,6 +23,7 @@ from tests.support import (
 from tillhouse.audits.loads import load_counts
 from tillhouse.feeds import ALL_FEEDS, DAILY_FEEDS, RAW_TABLES, SELECTIONS
 from tillhouse.registry import named_queries
+from tillhouse.sinks.changes import consolidate
 from tillhouse.sinks.table import Version
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.daily_labor import LiveDailyLabor
@@ -136,6 +137,30 @@ def test_a_check_from_another_year_replaces_the_waiting_ticket(warehouse, arriva
     ]
 
 
+def test_a_late_check_writes_only_its_own_orders_rows(warehouse, arrivals):
+    live, table = LiveTickets(warehouse), warehouse.live("tickets")
+    land(arrivals, "pos_orders", arrow_table("pos_orders", [order(str(n)) for n in range(200)]))
+    for checks, written in (([], 200), ([check("c", "7", 5)], 2), ([check("d", "7", None)], 1)):
+        land(arrivals, "order_checks", arrow_table("order_checks", checks))
+        drain(live.start(arrivals.stream("pos_orders"), arrivals.stream("order_checks")))
+        assert table.published().rows_written == written
+    before = values(live.read())
+    assert values(live.read().where("ticket_id = '7'"), "total_amount") == [(None,), (5,)]
+    consolidate(table)
+    assert values(live.read()) == before
+    assert table.read().count() == len(before) == 201
+
+
+def test_an_edit_writes_only_its_own_order_and_day(warehouse, arrivals):
+    live = LiveDailySales(warehouse)
+    edit = order_document("7", 5, modifiedDate="2025-11-04T00:00:00")
+    for documents in ([order_document(str(n), 1) for n in range(200)], [edit]):
+        land(arrivals, "order_pages", arrow_table("order_pages", pages(1, documents)))
+        drain(live.start(arrivals.stream("order_pages")))
+    assert warehouse.control("counted_orders").published().rows_written == 2
+    assert values(live.read(), "order_count", "total_amount") == [(200, 204)]
+
+
 def test_an_edit_moves_sales_and_a_void_takes_them_back(warehouse, arrivals):
     live = LiveDailySales(warehouse)
 

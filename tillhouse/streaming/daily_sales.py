@@ -10,8 +10,10 @@ from tillhouse.feeds import CHECKS, ORDER_FEED, ORDERS
 from tillhouse.functions.business import is_valid_order
 from tillhouse.functions.clock import local_time
 from tillhouse.functions.measures import total
+from tillhouse.operators.joins import union_all
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import MONEY_SUM
+from tillhouse.sinks.changes import CHANGE, append_changes
 from tillhouse.sinks.table import distinct_days
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.responses import spread, typed_documents
@@ -20,6 +22,17 @@ from tillhouse.streaming.runner import start_stream
 COLUMNS = """location_id string, business_date date, order_count bigint, check_count bigint,
     total_amount decimal(22, 2)"""
 
+_DAY = ("location_id", "business_date")
+
+
+def _totals(changes: DataFrame) -> DataFrame:
+    times = F.col(CHANGE)
+    return changes.groupBy(*_DAY).agg(
+        F.sum(times * F.col("order_count")).alias("order_count"),
+        F.sum(times * F.col("check_count")).alias("check_count"),
+        total(times * F.col("total_amount")).alias("total_amount"),
+    )
+
 
 def _order_versions(pages: DataFrame, rules: Rules) -> DataFrame:
     """One row per accepted order document. `business_date` is NULL if the version doesn't count."""
@@ -43,14 +56,15 @@ class LiveDailySales:
     """Orders, checks and sales per location and day, counting each order's newest version.
 
     The stream's state holds that version and the days on which any version of the order has
-    counted. Those are the only days that an increment has to total up again.
+    counted. An increment looks there for the version that it supersedes, appends the difference to
+    the counted orders, and adds it to the totals of its days.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
         self.warehouse = warehouse
         self.rules = rules
         self._orders = warehouse.control("counted_orders", "business_date")
-        self._daily = warehouse.live("daily_sales")
+        self._daily = warehouse.live("daily_sales", "business_date")
 
     def read(self) -> DataFrame:
         """The daily totals of all that has arrived."""
@@ -67,14 +81,12 @@ class LiveDailySales:
         )
         return start_stream(updates, self.warehouse, "daily_sales", self._merge, every)
 
-    def _merge(self, changed: DataFrame, _token: str) -> None:
-        touched = changed.selectExpr("explode(days) AS business_date")
-        days = distinct_days(touched, "business_date")
+    def _merge(self, changed: DataFrame, token: str) -> None:
+        days = distinct_days(changed.selectExpr("explode(days) AS day"), "day")
         counting = changed.select("order_id", "newest.*").where("business_date IS NOT NULL")
-        orders = self._orders.upsert(counting, changed.select("order_id"), days).read(days)
-        totals = orders.groupBy("location_id", "business_date").agg(
-            F.count("*").alias("order_count"),
-            F.sum("check_count").alias("check_count"),
-            total("total_amount").alias("total_amount"),
-        )
-        self._daily.upsert(totals, touched)
+        orders = counting.select("order_id", *_DAY, "check_count", "total_amount")
+        changes = append_changes(self._orders, orders, changed.select("order_id"), days, token)
+        if not self._daily.ends_with(token):
+            so_far = self._daily.read_or_empty(COLUMNS, days).withColumn(CHANGE, F.lit(1))
+            totals = _totals(union_all([so_far, changes.withColumn("order_count", F.lit(1))]))
+            self._daily.draft(totals.where("order_count > 0"), days, token).commit()

@@ -4,7 +4,8 @@ A check may come any time before or after its order, so nothing can be forgotten
 join would hold all history in its state, send a hot order to one task, and could not take back
 the row of an order that was still waiting for its check. Instead the rows go to an inbox table
 in folders by period, and the stream's state only remembers in which periods each order has rows.
-An increment reads those folders and rebuilds just its own orders with the batch definition.
+An increment reads those folders and rebuilds just its own orders with the batch definition. It
+then appends the rows that are new, and takes back those of orders that no longer wait for a check.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from tillhouse.marts import sales
 from tillhouse.operators.joins import having_key, union_all
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import side_by_side
+from tillhouse.sinks.changes import CHANGE, append_changes, net_changes
 from tillhouse.sinks.scratch import materialize, scratch_folder
-from tillhouse.sinks.table import distinct_days
+from tillhouse.sinks.table import Table, distinct_days
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 
@@ -31,6 +33,13 @@ COLUMNS = """ticket_id string, business_id string, business_name string, busines
     closed_date timestamp_ntz"""
 
 
+def _standing(table: Table) -> DataFrame:
+    """A table's tickets. Only rows without amounts are ever taken back, so only they are summed."""
+    changes = table.read_or_empty(f"{COLUMNS}, {CHANGE} int").drop("period")
+    is_billed = F.coalesce(*sales.CHECK_AMOUNTS).isNotNull()
+    return changes.where(is_billed).unionByName(net_changes(changes.where(~is_billed))).drop(CHANGE)
+
+
 class LiveTickets:
     """The maintained tables. `period` sizes their folders and must not change between runs."""
 
@@ -44,11 +53,11 @@ class LiveTickets:
 
     def read(self) -> DataFrame:
         """The tickets of all that has arrived."""
-        return self._tickets.read_or_empty(COLUMNS).drop("period")
+        return _standing(self._tickets)
 
     def read_brand(self) -> DataFrame:
         """The brand's copy."""
-        return self._brand_tickets.read_or_empty(COLUMNS).drop("period")
+        return _standing(self._brand_tickets)
 
     def start(
         self, orders: DataFrame, checks: DataFrame, every: str | None = None
@@ -90,7 +99,7 @@ class LiveTickets:
             side_by_side(
                 spark,
                 [
-                    lambda: self._tickets.upsert(rows, ids, periods),
-                    lambda: self._brand_tickets.upsert(branded, ids, periods),
+                    lambda: append_changes(self._tickets, rows, ids, periods, token),
+                    lambda: append_changes(self._brand_tickets, branded, ids, periods, token),
                 ],
             )
