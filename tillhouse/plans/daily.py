@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import DAILY_FEEDS, Feed
 from tillhouse.marts.publish import MART_INPUTS, MartPublisher
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.timeseries import for_each_day
+from tillhouse.plans.handover import copy_loads_to_database
 from tillhouse.plans.item_update import update_ticket_items
 from tillhouse.plans.load import FeedLoader
-from tillhouse.plans.refresh import refresh_marts
+from tillhouse.plans.refresh import MARTS, refresh_marts
+from tillhouse.plans.sql_marts import build_order, run_sql_marts
+from tillhouse.plans.summary_update import keep_sales_summary
 from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
 from tillhouse.session import side_by_side
+from tillhouse.sinks.database import Database
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import Tables
 from tillhouse.sources.working import WorkingTables
+from tillhouse.sql_files import SqlFile
 
 FINISHED_DAYS = "finished_days"
 
@@ -34,37 +40,67 @@ def daily_run(
     landing: Landing | None = None,
     feeds: Sequence[Feed] = DAILY_FEEDS,
     strict: bool = False,
+    skip_finished: bool = False,
     extend_items: bool = False,
+    update_summary: bool = False,
+    sql_marts: Sequence[SqlFile] = (),
+    database: Database | None = None,
 ) -> None:
-    """Load the feeds for `first_day` through `run_date`, then replace the ten marts.
+    """Load the feeds for `first_day` through `run_date`, then replace the marts.
 
     Responses come from `landing`, or else from the recorded ones in `stored`. Progress is kept by
-    batch, so a run can be repeated or resumed, and a batch that turns up late for a finished day
-    is still loaded by the next run that covers that day. With `extend_items`, the line-item mart
-    is appended to where possible, which gives the same rows as long as `stored` does not change.
+    batch, so a run can be repeated or resumed, and a retry or a late batch is loaded by the next
+    run that covers its day. With `skip_finished`, a feed's load starts at the first day on which
+    what has landed differs from its batch log.
+
+    `extend_items` and `update_summary` change those two marts only where loads have; the rows are
+    the same as long as `stored` does not change. `sql_marts` are built after the built-in ones.
+    Each loaded batch is also appended, once, to the raw tables of a `database`.
     """
+    build_order(sql_marts)
     days, tables = DayRange(first_day, run_date), WorkingTables(stored, warehouse, landing)
 
     def load(feed: Feed) -> None:
-        responses = tables[feed.response_table].where(F.col("extract_date").between(*days))
-        FeedLoader(warehouse, feed, tables["locations"]).load(responses)
+        loader, day = FeedLoader(warehouse, feed, tables["locations"]), F.col("extract_date")
+        responses = tables[feed.response_table].where(day.between(*days))
+        if skip_finished:
+            first_outstanding = loader.first_outstanding_day(responses) or run_date
+            responses = responses.where(day >= first_outstanding)
+        loader.load(responses)
 
     side_by_side(warehouse.spark, [partial(load, feed) for feed in feeds])
-    # All marts are built from the same state of the raw tables, whose files are listed once.
-    loaded = {name: tables[name] for name in MART_INPUTS}
-    update_items = partial(update_ticket_items, stored, warehouse, rules) if extend_items else None
-    refresh_marts(MartPublisher(loaded, warehouse, run_date, rules, strict), update_items)
-    _record_finished(warehouse, days)
+    publisher = MartPublisher(tables.pin(MART_INPUTS), warehouse, run_date, rules, strict)
+    refresh_marts(
+        publisher,
+        partial(update_ticket_items, stored, warehouse, rules) if extend_items else None,
+        partial(keep_sales_summary, stored, warehouse, run_date, rules) if update_summary else None,
+    )
+    run_sql_marts(publisher, sql_marts, reuse_published=MARTS)
+    for feed in feeds if database else ():
+        copy_loads_to_database(warehouse, feed, database)
+    _record_finished(warehouse, days, feeds)
 
 
-def _record_finished(warehouse: Warehouse, days: DayRange) -> None:
+def _record_finished(warehouse: Warehouse, days: DayRange, feeds: Sequence[Feed]) -> None:
+    """A day is finished once every daily feed has loaded batches for it, and none has failed."""
     run = warehouse.spark.range(1, numPartitions=1).select(F.lit(days.last).alias("run_date"))
-    finished = for_each_day(run, "extract_date", days)
-    warehouse.control(FINISHED_DAYS).upsert(finished, finished.select("extract_date"))
+    covered, dated = for_each_day(run, "extract_date", days), [f for f in feeds if f.windowed]
+    logs = [
+        warehouse.batch_log(feed).read(days.dates()).withColumn("feed", F.lit(feed.name))
+        for feed in dated
+    ]
+    if not logs:
+        return
+    is_finished = f"count(failure) = 0 AND size(collect_set(feed)) = {len(dated)} AS is_finished"
+    outcomes = union_all(logs).groupBy("extract_date").agg(F.expr(is_finished))
+    finished = outcomes.where("is_finished").select(
+        F.lit(days.last).alias("run_date"), "extract_date"
+    )
+    warehouse.control(FINISHED_DAYS).upsert(finished, covered.select("extract_date"))
 
 
 def unfinished_days(warehouse: Warehouse, days: DayRange) -> list[date]:
-    """The days of the range that no daily run has yet carried through to the marts."""
+    """The days of the range that still lack a feed's batches or have a failed one."""
     record = warehouse.control(FINISHED_DAYS)
     finished = {row.extract_date for row in record.read().collect()} if record.exists() else set()
     return [day for day in days.dates() if day not in finished]

@@ -8,11 +8,8 @@ history is taken not to change.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +17,7 @@ from tillhouse.feeds import ORDERS, SELECTIONS, LoadSpec
 from tillhouse.functions.business import belongs_to_brand
 from tillhouse.marts import sales
 from tillhouse.operators.joins import having_key
+from tillhouse.plans.growth import Growth, growth_since, note_of, with_history
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sinks.table import Table, Version
@@ -29,21 +27,6 @@ from tillhouse.sources.tables import Tables
 MART = "ticket_items"
 
 
-class Growth(NamedTuple):
-    """A table's rows, divided into those it had at an earlier version and those added since."""
-
-    before: DataFrame
-    added: DataFrame
-
-
-def _growth(now: Version, since: int) -> Growth | None:
-    """How a table has grown since a version, 0 meaning empty. None if it has lost anything."""
-    before, after = set(now.table.version(since).folders if since else ()), set(now.folders)
-    if not before <= after:
-        return None
-    return Growth(*(replace(now, folders=sorted(part)).read() for part in (before, after - before)))
-
-
 def _catch_up(
     target: Table,
     sources: Sequence[Table],
@@ -55,30 +38,22 @@ def _catch_up(
 
     Both read the very versions that are noted, so a load that commits meanwhile is not half seen.
     """
-    versions, current = [source.current() for source in sources], target.current()
-    token = json.dumps([repr(rules), [version.number if version else 0 for version in versions]])
+    versions = [source.current() for source in sources]
+    token = note_of(versions, rules)
     if target.ends_with(token):
-        return
-    if current and current.token and all(versions):
-        built_with, numbers = json.loads(current.token)
-        growths = list(map(_growth, versions, numbers))
-        if built_with == repr(rules) and all(growths):
-            target.append(extend(*growths), token)
-            return
-    target.draft(rebuild(*versions), token=token).commit()
-
-
-def _with_history(stored: Tables, spec: LoadSpec, loaded: DataFrame | None) -> DataFrame:
-    history = stored[spec.table]
-    return history if loaded is None else history.unionByName(loaded.selectExpr(*history.columns))
+        target.published().announce()
+    elif growths := growth_since(target, versions, rules):
+        target.append(extend(*growths), token)
+    else:
+        target.draft(rebuild(*versions), token=token).commit()
 
 
 def _all_items(
     stored: Tables, rules: Rules, lines: Version | None, orders: Version | None
 ) -> DataFrame:
-    selections = _with_history(stored, SELECTIONS, lines and lines.read())
+    selections = with_history(stored, SELECTIONS, lines and lines.read())
     return sales.ticket_items(
-        selections, _with_history(stored, ORDERS, orders and orders.read()), rules
+        selections, with_history(stored, ORDERS, orders and orders.read()), rules
     )
 
 
@@ -89,7 +64,7 @@ def _new_items(
 
     def met_again(spec: LoadSpec, own: Growth, other: Growth) -> DataFrame:
         # These rows are few. With their ids found first, no other column of history is shuffled.
-        earlier = _with_history(stored, spec, own.before)
+        earlier = with_history(stored, spec, own.before)
         ids = having_key(earlier.select("order_id"), other.added.select("order_id").dropna())
         return having_key(earlier, materialize(ids.distinct(), scratch))
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import suppress
 from datetime import date
+from importlib import resources
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import feeds
 from tillhouse.audits.loads import order_batch_totals
@@ -16,7 +20,7 @@ from tillhouse.plans import compact, daily, refresh
 from tillhouse.plans.item_update import update_ticket_items
 from tillhouse.plans.load import FeedLoader
 from tillhouse.plans.roster_history import merge_rosters
-from tillhouse.plans.sql_marts import EXAMPLE_MARTS, run_sql_marts
+from tillhouse.plans.sql_marts import EXAMPLE_MARTS, MARGIN_MARTS, run_sql_marts
 from tillhouse.plans.summary_update import update_sales_summary
 from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.rules import FEED_DAYS, RUN_DATE, DayRange
@@ -27,6 +31,8 @@ from tillhouse.sources.responses import feed_rows
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sql_files import SqlFile
 
+EXAMPLE_LOAD_SPEC = resources.files(__package__) / "example_load_spec.json"
+
 
 def _load(spark: SparkSession, data_dir: str, feed: Feed, spec: LoadSpec) -> DataFrame:
     stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
@@ -64,6 +70,15 @@ def load_employee_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, feeds.EMPLOYEE_FEED, feeds.EMPLOYEE_JOBS)
 
 
+def load_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the time-entry feed under the example load spec, and return its table of breaks."""
+    feed = feeds.TIME_ENTRY_FEED.with_settings(json.loads(EXAMPLE_LOAD_SPEC.read_text()))
+    stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
+    FeedLoader(warehouse, feed, stored["locations"]).load(stored.responses(feed))
+    (breaks,) = feed.declared
+    return warehouse.raw(breaks).read().select("batch_id", "position", *breaks.schema.names)
+
+
 def resume_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop an order load after its first table, restart it, count per batch."""
     stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
@@ -102,6 +117,31 @@ def daily_run(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) ->
     return warehouse.mart("tickets_summarized").read()
 
 
+def daily_user_marts(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
+    """Run the daily job with two SQL marts, and return the weekly margin and its brand copy."""
+    warehouse, own = Warehouse.scratch(spark), SqlFile.read_all(MARGIN_MARTS)
+    daily.daily_run(TableFolder(spark, data_dir), warehouse, *days, sql_marts=own)
+    chain = warehouse.mart("weekly_margin").read().selectExpr("'all' AS scope", "*")
+    return chain.union(warehouse.brand_mart("weekly_margin").read().selectExpr("'brand'", "*"))
+
+
+def serve_marts(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
+    """Run a refresh and a daily job, and total what another session reads by name after each."""
+    stored, analyst = TableFolder(spark, data_dir), spark.newSession()
+    warehouse = Warehouse.scratch(spark, f"trial_{uuid4().hex}")
+
+    def seen_after(run_date: date) -> DataFrame:
+        totals = refresh.served_totals(analyst, warehouse)
+        path = f"{warehouse.root}/served/{run_date}"
+        totals.select(F.lit(run_date).alias("run_date"), "*").write.parquet(path)
+        return spark.read.parquet(path)
+
+    refresh.refresh_marts(MartPublisher(stored, warehouse, RUN_DATE))
+    first = seen_after(RUN_DATE)
+    daily.daily_run(stored, warehouse, *days)
+    return first.union(seen_after(days.last))
+
+
 def _upsert(spark: SparkSession, data_dir: str, feed: Feed) -> CurrentRecords:
     stored, spec = TableFolder(spark, data_dir), feed.levels[0]
     records = CurrentRecords(Warehouse.scratch(spark), spec)

@@ -9,7 +9,7 @@ and may use the run date as a parameter:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from graphlib import TopologicalSorter
 from importlib import resources
 
@@ -19,6 +19,7 @@ from tillhouse.marts.publish import MART_INPUTS, MartPublisher
 from tillhouse.sql_files import SqlFile
 
 EXAMPLE_MARTS = resources.files(__package__) / "example_marts"
+MARGIN_MARTS = resources.files(__package__) / "margin_marts"
 
 # The built-in marts, each with how to publish it and the marts that must be published first.
 _BUILT_IN = {
@@ -31,8 +32,9 @@ _BUILT_IN = {
 }
 
 
-def _build_order(own: dict[str, SqlFile]) -> list[str]:
-    """The marts and all they read, inputs first. Fails on bad names before anything is written."""
+def build_order(marts: Iterable[SqlFile]) -> list[str]:
+    """The marts and all they read, inputs first. Fails on bad names and on circles."""
+    own = {mart.name: mart for mart in marts}
     needs = {name: mart.depends_on for name, mart in own.items()}
     for mart in own.values():
         if mart.name in _BUILT_IN or mart.name in MART_INPUTS or not mart.name.isidentifier():
@@ -46,23 +48,27 @@ def _build_order(own: dict[str, SqlFile]) -> list[str]:
 
 
 def run_sql_marts(
-    publisher: MartPublisher, marts: Iterable[SqlFile], reuse_published: bool = False
+    publisher: MartPublisher, marts: Iterable[SqlFile], reuse_published: Container[str] = ()
 ) -> dict[str, DataFrame]:
     """Replace the table of each SQL mart, after the marts it depends on. Returns them as stored.
 
-    The built-in marts that they read are rebuilt too, unless `reuse_published` is set and they
-    exist. The run date is bound as a value and is never pasted into the text.
+    The built-in marts that they read are rebuilt too, unless they are in `reuse_published` and
+    exist. The run date is bound as a value and is never pasted into the text. A mart that has a
+    `business_name` gets a brand copy.
     """
     warehouse = publisher.warehouse
     own = {mart.name: mart for mart in marts}
-    for name in _build_order(own):
+    for name in build_order(own.values()):
         if name in MART_INPUTS:
             publisher.tables[name].createOrReplaceTempView(name)
             continue
         table = warehouse.mart(name)
         if name in own:
-            table.replace(warehouse.spark.sql(own[name].text, {"run_date": publisher.run_date}))
-        elif not (reuse_published and table.exists()):
+            rows = warehouse.spark.sql(own[name].text, {"run_date": publisher.run_date})
+            table.replace(rows)
+            if "business_name" in rows.columns:
+                publisher.brand_copy(name)
+        elif not (name in reuse_published and table.exists()):
             publish, _ = _BUILT_IN[name]
             publish(publisher)
         table.read().createOrReplaceTempView(name)

@@ -7,26 +7,57 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.feeds import CHECKS, ORDERS
 from tillhouse.functions.business import BUSINESS_COLUMNS, BUSINESS_KEY, if_labelled
 from tillhouse.marts import sales
 from tillhouse.operators.joins import having_key, lacking_key
 from tillhouse.operators.timeseries import fill_gaps, flag_holidays
+from tillhouse.plans.growth import growth_since, note_of, with_history
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sinks.scratch import materialize, scratch_folder
 from tillhouse.sinks.table import Table
+from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import Tables
 
 SUMMARY_KEY = ("business_date", *BUSINESS_KEY)
 
 
+def keep_sales_summary(
+    stored: Tables, warehouse: Warehouse, run_date: date, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Update the summary with what has been loaded since, and list its changes as an audit.
+
+    If rows were withdrawn meanwhile, or the rules changed, it is rebuilt from the published
+    tickets.
+    """
+    summary, specs = warehouse.mart("tickets_summarized"), (ORDERS, CHECKS)
+    versions, holidays = [warehouse.raw(spec).current() for spec in specs], stored["us_holidays"]
+    token = note_of(versions, rules)
+    if not (growths := growth_since(summary, versions, rules)):
+        rows = sales.tickets_summarized(warehouse.mart("tickets").read(), holidays, run_date, rules)
+        summary.draft(rows, token=token).commit()
+        return
+    known, added = {"us_holidays": holidays}, {}
+    for spec, growth in zip(specs, growths, strict=True):
+        known[spec.table] = with_history(stored, spec, growth.before)
+        added[spec.table] = growth.added
+    changes = update_sales_summary(summary, known, added, run_date, rules, token)
+    warehouse.audit("sales_summary_changes").replace(changes)
+
+
 def update_sales_summary(
-    summary: Table, stored: Tables, loaded: Tables, run_date: date, rules: Rules = DEFAULT_RULES
+    summary: Table,
+    stored: Tables,
+    loaded: Tables,
+    run_date: date,
+    rules: Rules = DEFAULT_RULES,
+    token: str | None = None,
 ) -> DataFrame:
     """Make `summary`, which was built from `stored`, equal a rebuild from `stored` and `loaded`.
 
     Tickets are rebuilt only for the days after the summary's last one, and for business days
     that a loaded order lies on or that a loaded check reaches through its order. The history is
-    scanned to find them, but only their rows are deduplicated, joined and summed.
+    scanned once to find them, and only their rows are deduplicated, joined and summed.
 
     Returns the rows that were added, or whose ticket count or total changed.
     """
@@ -40,11 +71,13 @@ def update_sales_summary(
     stored_headers, new_headers = headers_of(stored), headers_of(loaded)
     new_amounts = sales.ticket_amounts(loaded["order_checks"])
     amounts = sales.ticket_amounts(stored["order_checks"]).union(new_amounts)
-    not_yet_shown = stored_headers.where(F.col("business_date") > F.lit(last_day))
+    is_touched = F.col("is_billed") | (F.col("business_date") > F.lit(last_day))
 
     with scratch_folder(summary.spark) as scratch:
-        billed_ids = materialize(new_amounts.select("ticket_id").dropna(), scratch)
-        touched = new_headers.union(having_key(stored_headers, billed_ids)).union(not_yet_shown)
+        billed_ids = new_amounts.select("ticket_id").dropna().distinct()
+        billed = materialize(billed_ids.withColumn("is_billed", F.lit(True)), scratch)
+        reached = stored_headers.join(billed, "ticket_id", "left").where(is_touched)
+        touched = new_headers.unionByName(reached.drop("is_billed"))
         days = materialize(touched.select(*SUMMARY_KEY).distinct(), scratch)
         headers = materialize(having_key(stored_headers.union(new_headers), days), scratch)
         their_amounts = materialize(having_key(amounts, headers.select("ticket_id")), scratch)
@@ -55,7 +88,7 @@ def update_sales_summary(
         daily = unchanged.unionByName(sales.daily_sales(dated, rules))
         series = fill_gaps(daily, BUSINESS_COLUMNS, "business_date", rules.summary_days(run_date))
         merged = flag_holidays(series, "business_date", stored["us_holidays"])
-        return summary_changes(old, summary.replace(merged).read())
+        return summary_changes(old, summary.draft(merged, token=token).commit().read())
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
