@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same, entry, frame, values
 from tillhouse.sinks.database import Database
-from tillhouse.sources.existing import CatalogTables, DatabaseTables
+from tillhouse.sources.existing import CatalogTables, DatabaseTables, MissingColumn, conform
 
 ODD_ENTRIES = [
     {},
@@ -72,3 +72,14 @@ def test_existing_tables_are_read_under_their_own_spelling(spark, database):
     assert_same(DatabaseTables(database, names)["time_entries"], rows)
     theirs.write.saveAsTable("default.punches")
     assert_same(CatalogTables(spark, "default", names)["time_entries"], rows)
+
+
+@pytest.mark.parametrize("written", ["'20251231'", "20251231", "20251231.00", "'2025-12-31'"])
+def test_a_date_may_be_digits_and_a_flag_a_number_under_another_name(spark, written):
+    rows = frame(spark, "time_entries", [entry("a", business_date="2025-12-31")])
+    theirs = rows.selectExpr(
+        "* EXCEPT (business_date, deleted)", f"{written} businessDate", "0 isGone"
+    )
+    assert_same(conform(theirs, "time_entries", {"deleted": "isGone"}), rows)
+    with pytest.raises(MissingColumn, match="no column for deleted,"):
+        conform(theirs, "time_entries")

@@ -1,52 +1,112 @@
-"""Input tables that already live in a catalog or a database, under their own spelling."""
+"""Input tables that already live in a catalog or a database, under their own spelling.
+
+In all of them `names` maps our table names to theirs, and `columns` our column names to theirs.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from tillhouse import schemas
-from tillhouse.feeds import RAW_TABLES
+from tillhouse.feeds import LOCATION_COLUMNS, RAW_TABLES
+from tillhouse.sinks.catalog import quoted
 from tillhouse.sinks.database import Database
+from tillhouse.sources.tables import Tables
 
 # Columns that a table elsewhere may still have under the name of their JSON field.
 _FIELD_NAMES = {key: column for spec in RAW_TABLES for column, key in spec.renamed.items()}
 
+# The columns that the marts read. Were one missing, they would be wrong or empty without a word.
+_READ_BY_MARTS = {
+    "us_holidays": ["holiday_date"],
+    "pos_orders": [
+        *["order_id", "deleted", "created_in_test_mode", "void_date", "source", "approval_status"],
+        *["server_id", "number_of_guests", "opened_date", "paid_date", "closed_date"],
+        *LOCATION_COLUMNS,
+    ],
+    "order_checks": ["order_id", "amount", "tax_amount", "total_amount"],
+    "order_check_selections": [
+        "selection_id", "order_id", "display_name", "price", "tax", "quantity"
+    ],
+    "time_entries": [
+        *["time_entry_id", "deleted", "employee_id", "job_id", "business_date", "in_date"],
+        *["out_date", "regular_hours", "hourly_wage", *LOCATION_COLUMNS],
+    ],
+}
+
+
+class MissingColumn(ValueError):
+    """A table lacks a column that the marts read."""
+
 
 def _loosely(name: str) -> str:
     return _FIELD_NAMES.get(name, name).replace("_", "").lower()
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """`rows` with exactly the columns and types of `schema`.
+def _matches(rows: DataFrame, name: str, columns: Mapping[str, str]) -> dict[str, T.StructField]:
+    """For each of our columns the one of theirs that fills it, if any."""
+    theirs = {_loosely(column.name): column for column in rows.schema}
+    found = {
+        ours: theirs.get(_loosely(columns.get(ours, ours))) or theirs.get(_loosely(ours))
+        for ours in schemas.TABLES[name].names
+    }
+    return {ours: column for ours, column in found.items() if column}
+
+
+def _converted(source: T.StructField | None, kind: T.DataType) -> Column:
+    if source is None:
+        return F.lit(None).cast(kind)
+    value = F.col(quoted(source.name))
+    if kind == schemas.DATE and isinstance(source.dataType, T.NumericType | T.StringType):
+        text = value if source.dataType == schemas.TEXT else value.cast("long").cast("string")
+        value = F.regexp_replace(text, r"^\s*(\d{4})(\d\d)(\d\d)\s*$", "$1-$2-$3")
+    return value.cast(kind)
 
-    Names match whatever their case and underscores, so `openedDate` fills `opened_date`. Columns
-    without a match are NULL, and extra ones are dropped.
+
+def conform(rows: DataFrame, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """`rows` with exactly the columns and types of the input table `name`.
+
+    Names match whatever their case and underscores, so `openedDate` fills `opened_date`. Flags may
+    be 0 and 1, and dates yyyyMMdd as text or as a number. Extra columns are dropped. A missing one
+    is NULL, unless the marts read it; then the table is refused.
     """
-    present = {_loosely(name): F.col(f"`{name}`") for name in rows.columns}
+    found = _matches(rows, name, columns or {})
+    if missing := [column for column in _READ_BY_MARTS.get(name, ()) if column not in found]:
+        raise MissingColumn(f"{name} has no column for {', '.join(missing)}, which the marts read")
     return rows.select(
-        [
-            present.get(_loosely(column.name), F.lit(None)).cast(column.dataType).alias(column.name)
-            for column in schema
-        ]
+        [_converted(found.get(f.name), f.dataType).alias(f.name) for f in schemas.TABLES[name]]
     )
 
 
+@dataclass(frozen=True)
+class ForeignTables:
+    """Tables from any `source` of DataFrames by name."""
+
+    source: Tables
+    names: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return conform(self.source[self.names.get(name, name)], name, self.columns)
+
+
 @dataclass(frozen=True)
 class CatalogTables:
-    """Tables in a namespace of the session's catalog. `names` maps those called otherwise there."""
+    """Tables in a namespace of the session's catalog."""
 
     spark: SparkSession
     namespace: str
     names: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.table(f"{self.namespace}.{self.names.get(name, name)}")
-        return conform(rows, schemas.TABLES[name])
+        return conform(rows, name, self.columns)
 
 
 @dataclass(frozen=True)
@@ -55,9 +115,12 @@ class DatabaseTables:
 
     database: Database
     names: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.names.get(name, name)
-        columns = {_loosely(column): column for column in self.database.scan(table).columns}
-        rows = self.database.scan(table, split_by=columns.get(_loosely("modified_date")))
-        return conform(rows, schemas.TABLES[name])
+        changed = _matches(self.database.scan(table), name, self.columns).get("modified_date")
+        can_split = changed is not None and changed.dataType != schemas.TEXT
+        return conform(
+            self.database.scan(table, changed.name if can_split else None), name, self.columns
+        )
