@@ -206,3 +206,9 @@ def test_few_distinct_visits_each_get_their_own_segment(spark, amounts):
     )
     found = values(segments.segment_visits(tickets).select("spend", "segment").distinct())
     assert [segment for _, segment in found] == list(range(len(amounts)))
+
+
+def test_centers_that_k_means_left_unsettled_are_moved_on(spark):
+    points = spark.range(1000).selectExpr("array(double(id), 0D, 0D) AS point")
+    (low, *_), (high, *_) = segments.settle(points, [[0.0, 0.0, 0.0], [1.0, 0.0, 0.0]], 2)
+    assert 400 <= (low + high) / 2 <= 500

@@ -75,6 +75,13 @@ def test_latest_cover(spark, intervals):
     assert values(found, "who", "at", "id") == in_order(expected)
 
 
+def test_latest_cover_carries_long_intervals_from_block_to_block(spark):
+    rng, day = random.Random(5), timedelta(1)
+    starts = [ORIGIN + day * rng.uniform(-400, 400) for _ in range(60)]
+    lengths = [day * rng.choice([0.2, 15, 40, 365]) for _ in starts]
+    test_latest_cover(spark, [("a", f"{n:03}", at, at + lengths[n]) for n, at in enumerate(starts)])
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_covered_per_hour(spark, monkeypatch, hot):
     monkeypatch.setattr(joins, "has_hot_key", lambda keys, **options: hot)

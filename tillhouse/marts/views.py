@@ -21,6 +21,10 @@ class Marts:
     run_date: date = RUN_DATE
     rules: Rules = DEFAULT_RULES
 
+    def audit(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep what a job found as an audit table, in a scratch warehouse; returns it as stored."""
+        return Warehouse.scratch(rows.sparkSession).audit(name).replace(rows).read()
+
     def tickets(self) -> DataFrame:
         """The rows of `tickets`."""
         return sales.tickets(self.tables["pos_orders"], self.tables["order_checks"], self.rules)
@@ -52,6 +56,9 @@ class PublishedMarts(Marts):
     def _read(self, mart: str) -> DataFrame:
         return self.warehouse.mart(mart).read().drop("is_holiday")
 
+    def audit(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.warehouse.audit(name).replace(rows).read()
+
     def tickets(self) -> DataFrame:
         return self._read("tickets")
 

@@ -8,10 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.marts.views import Source, open_marts
+from tillhouse.marts.views import Marts, Source, open_marts
 from tillhouse.models import forecast, segments, staffing, void_risk
 from tillhouse.sinks.scratch import materialize
-from tillhouse.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +18,9 @@ log = logging.getLogger(__name__)
 UNSETTLED = timedelta(days=2)
 
 
-def _report(name: str, figures: DataFrame) -> None:
+def _report(marts: Marts, name: str, figures: DataFrame) -> None:
     """Keep and log a model's few rows of figures."""
-    table = Warehouse.scratch(figures.sparkSession).audit(name)
-    for row in table.replace(figures).read().collect():
+    for row in marts.audit(name, figures).collect():
         log.info("%s: %s", name, row.asDict())
 
 
@@ -32,7 +30,7 @@ def daily_sales_forecast(spark: SparkSession, source: Source, horizon_days: int
     series, holidays = marts.sales_series(), marts.tables["us_holidays"]
     last_training_day = marts.run_date - UNSETTLED - timedelta(horizon_days)
     result = materialize(forecast.forecast_sales(series, holidays, last_training_day, horizon_days))
-    _report("forecast_errors", forecast.forecast_errors(result))
+    _report(marts, "forecast_errors", forecast.forecast_errors(result))
     return result
 
 
@@ -59,13 +57,14 @@ def order_void_risk(spark: SparkSession, source: Source, whole_months: int = 3)
     model = void_risk.fit_void_risk(facts.where(is_training))
     scored = model.score(facts.where(~is_training))
     result = materialize(scored.select("order_id", "opened_date", "is_void", "risk"))
-    area = F.lit(void_risk.area_under_roc(result)).cast("double")
-    _report("void_risk_quality", spark.range(1, numPartitions=1).select(area.alias("roc_area")))
+    area = F.lit(void_risk.area_under_roc(result)).cast("double").alias("roc_area")
+    _report(marts, "void_risk_quality", spark.range(1, numPartitions=1).select(area))
     return result
 
 
 def ticket_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Orders clustered into five kinds of visit by spend, length of stay and number of guests."""
-    result = segments.segment_visits(open_marts(spark, source).tickets())
-    _report("segment_profiles", segments.segment_profiles(result))
+    marts = open_marts(spark, source)
+    result = segments.segment_visits(marts.tickets())
+    _report(marts, "segment_profiles", segments.segment_profiles(result))
     return result

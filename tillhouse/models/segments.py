@@ -12,6 +12,9 @@ from tillhouse.sinks.scratch import materialize
 
 MEASURES = ("spend", "stay_seconds", "guests")
 
+# Segments are settled once this share of the visits is nearest to the mean of its own.
+SETTLED_SHARE = 0.95
+
 Point = list[float]
 
 
@@ -70,6 +73,19 @@ def _all_in_use(points: DataFrame, centers: list[Point], segments: int) -> list[
         centers.append(outlier.point)
 
 
+def settle(points: DataFrame, centers: list[Point], segments: int) -> list[Point]:
+    """Move the centers to their segments' means for as long as too many points would follow."""
+    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(MEASURES))])
+    while True:
+        centers = _all_in_use(points, centers, segments)
+        own = F.expr(f"{_nearest(centers)}.segment")
+        means = [point for _, point in sorted(points.groupBy(own).agg(mean).collect())]
+        stays = own == F.expr(f"{_nearest(means)}.segment")
+        if points.agg(F.avg(stays.cast("double"))).first()[0] >= SETTLED_SHARE:
+            return centers
+        centers = means
+
+
 def segment_visits(tickets: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Each visit with its `segment`, numbered from the lowest typical spend up."""
     rows = materialize(visits(tickets))
@@ -78,7 +94,7 @@ def segment_visits(tickets: DataFrame, segments: int = 5, seed: int = 7) -> Data
     points = _with_point(rows)
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)
     model = clustering.fit(points.select(array_to_vector("point").alias("features")))
-    centers = _all_in_use(points, [c.tolist() for c in model.clusterCenters()], segments)
+    centers = settle(points, [c.tolist() for c in model.clusterCenters()], segments)
     return points.selectExpr(*rows.columns, f"{_nearest(centers)}.segment AS segment")
 
 

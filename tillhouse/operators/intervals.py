@@ -20,6 +20,9 @@ from tillhouse.operators.joins import colocate, lookup, union_all
 # A width is 2 ** `_bits` microseconds, and `_bits` is a multiple of this.
 _BITS_PER_WIDTH = 4
 
+# A cell is swept in blocks of 2 ** this many microseconds, which is about 19 hours.
+_BLOCK_BITS = 36
+
 
 def _measure(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Add the bounds in microseconds and the width that each interval is filed at."""
@@ -73,7 +76,8 @@ def latest_cover(
 
     Within a cell, an interval that reaches the right edge holds every point after its start, and
     one that reaches the left edge every point before its end. So the winner is a running minimum
-    in each direction, and the cost is a sort however many intervals overlap.
+    in each direction, and the cost is a sort however many intervals overlap. A cell that is wider
+    than a block is swept block by block, each starting with the best that the others carry into it.
     """
     others = [name for name in intervals.columns if name not in (*keys, start, end)]
     usable = intervals.where(F.col(start) <= F.col(end)).dropna(subset=list(keys))
@@ -93,14 +97,30 @@ def latest_cover(
     moments = points.select(*keys, at).dropna().distinct()
     probes = _probe(moments.withColumn("_at", epoch_micros(F.col(at))), measured, keys)
 
+    cell, is_wide = [*keys, "_bits", "_cell"], F.col("_bits") > _BLOCK_BITS
+    block = F.when(is_wide, F.shiftright("_at", _BLOCK_BITS))
+    events = union_all([pieces, probes]).withColumn("_block", block)
+
+    def carried_in(candidates: str, order: Column) -> Column:
+        before = Window.partitionBy(*cell).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min(F.min(candidates)).over(before).alias(candidates)
+
     def best_so_far(candidates: str, order: Column) -> Column:
-        cell = Window.partitionBy(*keys, "_bits", "_cell")
-        sweep = cell.orderBy(order, F.col(at).isNotNull())
+        sweep = Window.partitionBy(*cell, "_block").orderBy(order, F.col(at).isNotNull())
         return F.min(candidates).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
 
-    best = F.least(best_so_far("_forward", F.asc("_at")), best_so_far("_backward", F.desc("_at")))
+    # A carried row has no `_at`, and so comes first in both sweeps.
+    carried = (
+        events.where(is_wide)
+        .groupBy(*cell, "_block")
+        .agg(carried_in("_forward", F.asc("_block")), carried_in("_backward", F.desc("_block")))
+    )
+    best = F.least(
+        best_so_far("_forward", F.asc_nulls_first("_at")),
+        best_so_far("_backward", F.desc_nulls_first("_at")),
+    )
     winners = (
-        union_all([pieces, probes])
+        union_all([events, carried])
         .withColumn("_best", best)
         .where(F.col(at).isNotNull() & F.col("_best").isNotNull())
         .groupBy(*keys, at)
