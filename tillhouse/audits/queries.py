@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.audits import deliveries, integrity, loads, punches, revenue
+from tillhouse.audits import deliveries, integrity, loads, punches, revenue, tips
 from tillhouse.feeds import (
     ALL_FEEDS,
     EMPLOYEE_FEED,
@@ -68,7 +68,7 @@ def primary_key_check(spark: SparkSession, source: Source) -> DataFrame:
     """Null and repeated keys in the labor and ticket marts; `keys_hold` gives the verdict."""
     marts = open_marts(spark, source)
     violations = integrity.mart_key_violations(marts.entries(), marts.tickets())
-    report = Warehouse.scratch(spark).audit("mart_key_violations").replace(violations).read()
+    report = marts.audit("mart_key_violations", violations)
     log.info("primary key check: %s", "pass" if integrity.keys_hold(report) else "fail")
     return report
 
@@ -102,6 +102,13 @@ def ticket_revenue_reconciliation(spark: SparkSession, source: Source) -> DataFr
     return revenue.mart_revenue_gaps(*_order_tables(marts), marts.rules)
 
 
+def tip_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """The tips on each server's checks against those on their time entries, per till day."""
+    stored = open_marts(spark, source).tables
+    orders, checks = stored["pos_orders"], stored["order_checks"]
+    return tips.tips_against_entries(orders, checks, stored["time_entries"])
+
+
 def time_entry_exceptions(spark: SparkSession, source: Source) -> DataFrame:
     """Entries with open or reversed punches, unpriced hours, or both shifts or neither."""
     return punches.entry_problems(open_marts(spark, source).entries())

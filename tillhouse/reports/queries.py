@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.feeds import EMPLOYEE_FEED, EMPLOYEES, ORDER_FEED
 from tillhouse.marts.labor import live_entries
 from tillhouse.marts.views import Source, open_marts
-from tillhouse.reports import labor, menu, modifiers, people, sales, trends
+from tillhouse.reports import labor, menu, modifiers, payments, people, sales, trends, turnover
 from tillhouse.sources.responses import feed_rows
 
 
@@ -22,6 +22,12 @@ def order_type_mix(spark: SparkSession, source: Source) -> DataFrame:
     return sales.channel_mix(marts.tickets(), marts.rules)
 
 
+def payment_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """Each location's daily payments by type, from the newest version of each order in the feed."""
+    marts = open_marts(spark, source)
+    return payments.payment_types(marts.tables[ORDER_FEED.response_table], marts.rules)
+
+
 def approx_ticket_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median and high percentiles of ticket amounts per location and daypart."""
     marts = open_marts(spark, source)
@@ -134,6 +140,13 @@ def weekly_staff_pay(spark: SparkSession, source: Source) -> DataFrame:
     return labor.weekly_pay(open_marts(spark, source).tables["time_entries"])
 
 
+def staff_turnover(spark: SparkSession, source: Source) -> DataFrame:
+    """Each location's monthly headcount, and who started, came back, left or moved."""
+    marts = open_marts(spark, source)
+    entries = live_entries(marts.tables["time_entries"], marts.rules)
+    return turnover.monthly_turnover(entries, marts.run_date, marts.rules)
+
+
 def employee_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The employee ids that belong to one person, across locations and rehires."""
     rosters = open_marts(spark, source).tables[EMPLOYEE_FEED.response_table]

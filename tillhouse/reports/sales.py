@@ -19,13 +19,33 @@ SKETCH_BITS = 14
 
 
 def rollup(tickets: DataFrame) -> DataFrame:
-    """Tickets, orders and amounts by month, with subtotals by business and type, and in all."""
-    by_month = tickets.withColumn("month", period_start("opened_date", "month"))
-    level = "decode(grouping_id(), 0, 'month', 1, 'business', 3, 'type', 'total')"
-    totals = by_month.rollup("business_type", "business_id", "month").agg(
-        F.expr(level).alias("level"),
-        F.count("ticket_id").alias("ticket_count"),
-        F.count_distinct("ticket_id").alias("order_count"),
+    """Tickets, orders and amounts by month, with subtotals by business and type, and in all.
+
+    Tickets are never repeated per level. Sorting an order's few cells shows at which levels each is
+    its first, and after that distinct orders add up like everything else.
+    """
+    levels = ["business_type", "business_id", "month"]
+    of_order = Window.partitionBy("ticket_id").orderBy(*levels)
+
+    def opens(depth: int) -> Column:
+        group = F.struct(F.lit(0), *levels[:depth])
+        return F.col("ticket_id").isNotNull() & ~group.eqNullSafe(F.lag(group).over(of_order))
+
+    sums = [F.sum(name).alias(name) for name in CHECK_AMOUNTS]
+    firsts = {f"orders_{depth}": opens(depth) for depth in range(len(levels) + 1)}
+    cells = (
+        tickets.withColumn("month", period_start("opened_date", "month"))
+        .groupBy("ticket_id", *levels)
+        .agg(F.count("ticket_id").alias("tickets"), *sums)
+        .withColumns(firsts)
+        .groupBy(*levels)
+        .agg(F.sum("tickets").alias("tickets"), *sums, *[F.count_if(n).alias(n) for n in firsts])
+    )
+    orders = "0, sum(orders_3), 1, sum(orders_2), 3, sum(orders_1), sum(orders_0)"
+    totals = cells.rollup(*levels).agg(
+        F.expr("decode(grouping_id(), 0, 'month', 1, 'business', 3, 'type', 'total') AS level"),
+        F.sum("tickets").alias("ticket_count"),
+        F.expr(f"decode(grouping_id(), {orders}) AS order_count"),
         *[total(name).alias(name) for name in CHECK_AMOUNTS],
     )
     return totals.selectExpr("level", "* EXCEPT (level)")
