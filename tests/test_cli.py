@@ -4,15 +4,32 @@ from __future__ import annotations
 
 import json
 
-from tests.support import LOCATION, assert_same, frame, order_document, pages, values, write_folder
+import pytest
+
+from tests.support import (
+    LOCATION,
+    assert_same,
+    entry,
+    frame,
+    order_document,
+    pages,
+    response,
+    values,
+    write_folder,
+)
 from tillhouse.cli import main
-from tillhouse.feeds import ORDER_FEED, ORDERS
+from tillhouse.feeds import ORDER_FEED, ORDERS, TIME_ENTRY_FEED
 from tillhouse.marts.publish import MART_INPUTS
+from tillhouse.plans.sql_marts import MARGIN_MARTS
 from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.sinks.database import Database
+from tillhouse.sources.existing import MissingColumn
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import TableFolder
+from tillhouse.streaming.daily_labor import LiveDailyLabor
 from tillhouse.streaming.daily_sales import LiveDailySales
+from tillhouse.streaming.open_orders import LiveOpenOrders
+from tillhouse.streaming.tickets import LiveTickets
 
 
 def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys):
@@ -31,6 +48,7 @@ def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys
     run(f"ingest {data} {output} --landing {landing.root}")
     land(2, 20)
     run(f"backfill {data} {output} --landing {landing.root} {days} --last-day 2025-11-03")
+    assert warehouse.audit("last_backfill").read().count() == 3
     land(3, 40)
     run(f"daily {data} {output} --from-landing {landing.root} {days} --run-date 2025-11-03")
     run(f"ingest {data} {output} --landing {landing.root}")
@@ -39,16 +57,15 @@ def test_from_landing_to_catalog_and_database(spark, warehouse, tmp_path, capsys
     run(
         f"refresh {data} --no-history {output} --run-date 2025-11-04 --first-summary-day 2025-11-03"
     )
-    run(f"register {output} --namespace brand_marts --brand-only")
-    assert values(spark.table("brand_marts.tickets_summarized"), "total_ticket_amount") == [
+    assert values(spark.table("marts_brand.tickets_summarized"), "total_ticket_amount") == [
         (0,),
         (70,),
     ]
 
     items = warehouse.mart("ticket_items")
     items.append(items.read())
-    run(f"register {output} --namespace marts")
-    assert_same(spark.table("marts.ticket_items"), items.read())
+    run(f"register {output} --namespace renamed")
+    assert_same(spark.table("renamed.ticket_items"), items.read())
 
     trends = str(tmp_path / "trends")
     run(f"report sales_trends {data} {output} --run-date 2025-11-04 --save {trends}")
@@ -85,16 +102,62 @@ def test_history_is_imported_from_a_database_under_its_own_names(spark, data_roo
     stored, database = TableFolder(spark, data_root / "sf0.001"), Database.in_process(spark)
     for name in MART_INPUTS:
         rows = stored[name].withColumnsRenamed({"table_ref": "table", "void_date": "voidDate"})
+        rows = rows.withColumnRenamed("deleted", "gone")
         database.replace(rows, name.removeprefix("pos_"))
     settings, folder = tmp_path / "database.json", tmp_path / "tables"
     settings.write_text(json.dumps({"url": database.url}))
-    main(f"import --database {settings} --data {folder} --called pos_orders=orders".split())
+    command = f"import --database {settings} --data {folder} --called pos_orders=orders"
+    with pytest.raises(MissingColumn, match="pos_orders has no column for deleted"):
+        main(command.split())
+    assert not folder.exists()
+    for _ in range(2):
+        main(f"{command} --columns deleted=gone".split())
     for name in MART_INPUTS:
         assert_same(TableFolder(spark, folder)[name], stored[name])
 
 
-def test_live_sales_follow_the_landing_folder_of_a_new_installation(spark, warehouse, tmp_path):
+def test_a_landed_order_reaches_the_live_tables_the_summary_and_a_sql_mart(
+    spark, warehouse, tmp_path
+):
+    landing = Landing(spark, tmp_path / "landing")
+    data = write_folder(tmp_path / "tables", locations=[LOCATION])
+    common = f"--data {data} --from-landing {landing.root} --output {warehouse.root}"
+    daily = f"daily {common} --first-day 2025-11-03 --run-date 2025-11-03 --skip-finished"
+    for batch in (1, 2):
+        punch = {"guid": str(batch), "deleted": False, "businessDate": 20251103}
+        punch |= {"regularHours": 1, "hourlyWage": 3}
+        sent = pages(batch, [order_document(str(batch), 10 * batch)], [])
+        landing.add(frame(spark, "order_pages", sent), ORDER_FEED)
+        landing.add(
+            frame(spark, "time_entry_responses", [response(batch, [punch])]), TIME_ENTRY_FEED
+        )
+        main(f"{daily} --update-summary --sql-marts {MARGIN_MARTS}".split())
+        main(f"consolidate --output {warehouse.root}".split())
+        main(f"live {common}".split())
+
+    assert values(LiveDailySales(warehouse).read(), "total_amount") == [(30,)]
+    assert values(LiveTickets(warehouse).read(), "total_amount") == [(10,), (20,)]
+    assert values(LiveOpenOrders(warehouse).read(), "delivery_count") == [(1,), (1,)]
+    assert values(LiveDailyLabor(warehouse).read(), "total_wages") == [(6,)]
+    assert values(warehouse.audit("sales_summary_changes").read(), "new_total_amount") == [(30,)]
+    this_week = spark.table("marts_brand.weekly_margin").where("NOT week_ended")
+    assert values(this_week, "margin") == [(24,)]
+    assert "weekly_margin" in warehouse.marts(brand=True)
+
+
+def test_live_tables_start_on_a_new_installation(spark, warehouse, tmp_path):
     landing = Landing(spark, tmp_path / "landing")
     landing.add(frame(spark, "order_pages", pages(1, [order_document("o", 10)])), ORDER_FEED)
     main(f"live --data {tmp_path} --from-landing {landing.root} --output {warehouse.root}".split())
     assert values(LiveDailySales(warehouse).read(), "total_amount") == [(10,)]
+
+
+def test_the_key_check_fails_its_command_and_keeps_its_report(spark, warehouse, tmp_path):
+    data = write_folder(tmp_path / "tables", time_entries=[entry(None)])
+    options = f"--data {data} --output {warehouse.root} --run-date 2024-09-02"
+    main(f"refresh {options}".split())
+    with pytest.raises(SystemExit, match="null or repeated keys"):
+        main(f"report primary_key_check {options}".split())
+    assert warehouse.audit("mart_key_violations").read().count() == 1
+    main(f"report ticket_segments {options}".split())
+    assert warehouse.audit("segment_profiles").exists()

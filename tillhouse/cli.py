@@ -11,14 +11,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.audits.columns import column_figures
+from tillhouse.audits.integrity import keys_hold
 from tillhouse.feeds import (
     ALL_FEEDS,
+    CHECKS,
     DAILY_FEEDS,
     EMPLOYEES,
     ORDER_FEED,
     ORDERS,
     RAW_TABLES,
     TIME_ENTRIES,
+    TIME_ENTRY_FEED,
     Feed,
 )
 from tillhouse.marts.publish import MART_INPUTS, MartPublisher
@@ -26,15 +30,17 @@ from tillhouse.marts.views import PublishedMarts
 from tillhouse.plans import serve
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.compact import compact_raw_tables
-from tillhouse.plans.daily import daily_run, unfinished_days
-from tillhouse.plans.refresh import control_totals, refresh_marts
+from tillhouse.plans.daily import daily_run
+from tillhouse.plans.refresh import MARTS, control_totals, refresh_marts
 from tillhouse.plans.roster_history import merge_rosters
 from tillhouse.plans.sql_marts import run_sql_marts
+from tillhouse.plans.takeover import import_tables
 from tillhouse.plans.upsert import CurrentRecords
 from tillhouse.registry import REPORTING, named_queries
 from tillhouse.rules import DEFAULT_RULES, DayRange, Rules
+from tillhouse.sinks.changes import consolidate
 from tillhouse.sinks.database import Database
-from tillhouse.sinks.scratch import materialize
+from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.api import ApiSettings
 from tillhouse.sources.existing import DatabaseTables
@@ -47,14 +53,20 @@ from tillhouse.streaming.daily_labor import LiveDailyLabor
 from tillhouse.streaming.daily_sales import LiveDailySales
 from tillhouse.streaming.feed_health import LiveFeedHealth
 from tillhouse.streaming.ingest import start_ingest
+from tillhouse.streaming.loaded_rows import LoadedRows
 from tillhouse.streaming.open_orders import LiveOpenOrders
 from tillhouse.streaming.runner import drain
 from tillhouse.streaming.tickets import LiveTickets
 
 Arguments = argparse.Namespace
 
+log = logging.getLogger(__name__)
+
+# The rows of a result that are printed. A job also keeps its whole report as a table.
 SHOWN_ROWS = 50
 
+_PAIRS = {"nargs": "+", "default": [], "type": lambda x: x.split("=", 1), "metavar": "OURS=THEIRS"}
+
 OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see the list command"},
     "report": {"choices": sorted(named_queries(REPORTING)), "metavar": "NAME"},
@@ -67,8 +79,12 @@ OPTIONS = {
     "--first-day": {"required": True, "type": date.fromisoformat, "help": "first extract day"},
     "--last-day": {"required": True, "type": date.fromisoformat, "help": "last extract day"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "last summary day"},
-    "--skip-finished": {"action": "store_true", "help": "start at the first unfinished day"},
+    "--skip-finished": {"action": "store_true", "help": "start at the first outstanding day"},
     "--extend-items": {"action": "store_true", "help": "append to the line-item mart if possible"},
+    "--update-summary": {"action": "store_true", "help": "restate only the sales days that change"},
+    "--load-spec": {"type": Path, "help": "JSON file with other field names and further tables"},
+    "--sql-marts": {"type": Path, "help": "folder of .sql files to build after the other marts"},
+    "--append-to": {"type": Path, "help": "JSON file of a database that gets the loaded rows too"},
     "--feeds": {
         "nargs": "+",
         "choices": [feed.name for feed in ALL_FEEDS],
@@ -85,23 +101,23 @@ OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--api": {"required": True, "type": Path, "help": "JSON file with the API settings"},
     "--database": {"required": True, "type": Path, "help": "JSON file with url and options"},
-    "--called": {
-        "nargs": "+",
-        "default": [],
-        "type": lambda pair: pair.split("=", 1),
-        "metavar": "OURS=THEIRS",
-        "help": "tables that have another name in the database",
-    },
+    "--called": {**_PAIRS, "help": "tables that have another name in the database"},
+    "--columns": {**_PAIRS, "help": "columns that have another name in the database"},
     "--sql": {"required": True, "type": Path, "help": "folder of .sql files"},
-    "--namespace": {"required": True, "help": "catalog schema to put the views in"},
+    "--namespace": {
+        "default": "marts", "help": "catalog schema of the marts (default: %(default)s)"
+    },
     "--brand-only": {"action": "store_true", "help": "take the brand's copies"},
     "--save": {"help": "write the result to this new Parquet folder"},
 }
 
 _INPUTS = ("--data", "--no-history")
-_WAREHOUSE = ("--output", "--brand-output")
+_WAREHOUSE = ("--output", "--brand-output", "--namespace")
+_LOADS = ("--data", "--landing", "--output", "--namespace", "--feeds", "--load-spec")
 _RULES = ("--brand", "--first-summary-day", "--utc-offset")
 _MARTS = (*_INPUTS, *_WAREHOUSE, "--run-date", *_RULES, "--strict")
+_DAILY_LOAD = ("--first-day", "--skip-finished", "--from-landing", "--feeds", "--load-spec")
+_AFTER_LOAD = ("--extend-items", "--update-summary", "--sql-marts", "--append-to")
 
 
 def _spark() -> SparkSession:
@@ -115,11 +131,13 @@ def _stored(args: Arguments) -> TableFolder:
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(_spark(), args.output, getattr(args, "brand_output", None))
+    places = (getattr(args, name, None) for name in ("brand_output", "namespace"))
+    return Warehouse(_spark(), args.output, *places)
 
 
 def _feeds(args: Arguments) -> list[Feed]:
-    return [feed for feed in ALL_FEEDS if feed.name in args.feeds]
+    spec = json.loads(args.load_spec.read_text()) if getattr(args, "load_spec", None) else {}
+    return [feed.with_settings(spec) for feed in ALL_FEEDS if feed.name in args.feeds]
 
 
 def _rules(args: Arguments) -> Rules:
@@ -136,15 +154,23 @@ def _publisher(args: Arguments) -> MartPublisher:
     return MartPublisher(_working(args), _warehouse(args), args.run_date, _rules(args), args.strict)
 
 
-def _database(args: Arguments) -> Database:
-    return Database(_spark(), **json.loads(args.database.read_text()))
+def _database(settings: Path) -> Database:
+    return Database(_spark(), **json.loads(settings.read_text()))
+
 
+def _keep(report: DataFrame, table: Table) -> DataFrame:
+    """Store a job's whole report, and say where."""
+    version = table.replace(report)
+    log.info("all %d rows are in %s/%s", version.rows_written, table.data_path, *version.folders)
+    return version.read()
 
-def _import(args: Arguments) -> None:
+
+def _import(args: Arguments) -> DataFrame:
     """Copy the holidays and raw history out of a relational database, as new tables of --data."""
-    tables = DatabaseTables(_database(args), dict(args.called))
-    for name in MART_INPUTS:
-        tables[name].write.parquet(f"{args.data}/{name}.parquet")
+    source = DatabaseTables(_database(args.database), dict(args.called), dict(args.columns))
+    import_tables(source, MART_INPUTS, args.data)
+    report = Table(_spark(), f"{args.data}/import_figures")
+    return _keep(column_figures(_stored(args), MART_INPUTS), report)
 
 
 def _extract(args: Arguments) -> None:
@@ -152,36 +178,38 @@ def _extract(args: Arguments) -> None:
     settings = ApiSettings(**json.loads(args.api.read_text()))
     days, landing = DayRange(args.first_day, args.last_day), Landing(_spark(), args.landing)
     batches = extract(_stored(args)["locations"], days, settings, landing, _feeds(args))
-    failed = materialize(batches.where("failure IS NOT NULL"))
+    report = _keep(batches, Table(_spark(), f"{landing.root}/last_extract"))
+    failed = report.where("failure IS NOT NULL")
     if count := failed.count():
         failed.show(SHOWN_ROWS, truncate=False)
         raise SystemExit(f"{count} batches failed; the others are landed and can be loaded")
 
 
 def _daily(args: Arguments) -> DataFrame:
-    """Load outstanding batches and rebuild all ten marts."""
-    warehouse, first_day = _warehouse(args), args.first_day
-    if args.skip_finished:
-        unfinished = unfinished_days(warehouse, DayRange(first_day, args.run_date))
-        first_day = min(unfinished, default=args.run_date)
+    """Load outstanding batches, and rebuild all ten marts and any of your own."""
     daily_run(
         _stored(args),
-        warehouse,
-        first_day,
+        _warehouse(args),
+        args.first_day,
         args.run_date,
         _rules(args),
         landing=_working(args).landing,
         feeds=_feeds(args),
         strict=args.strict,
+        skip_finished=args.skip_finished,
         extend_items=args.extend_items,
+        update_summary=args.update_summary,
+        sql_marts=SqlFile.read_all(args.sql_marts) if args.sql_marts else (),
+        database=_database(args.append_to) if args.append_to else None,
     )
-    return control_totals(warehouse)
+    return control_totals(_warehouse(args))
 
 
 def _backfill(args: Arguments) -> DataFrame:
     """Load or reload a range of extract days from the landing folder."""
     days, landing = DayRange(args.first_day, args.last_day), Landing(_spark(), args.landing)
-    return backfill(landing, _stored(args)["locations"], _warehouse(args), days, _feeds(args))
+    report = backfill(landing, _stored(args)["locations"], _warehouse(args), days, _feeds(args))
+    return _keep(report, _warehouse(args).audit("last_backfill"))
 
 
 def _ingest(args: Arguments) -> None:
@@ -202,12 +230,13 @@ def _refresh(args: Arguments) -> DataFrame:
 
 def _sql_marts(args: Arguments) -> None:
     """Build your own marts from SQL files, on top of the published ones."""
-    run_sql_marts(_publisher(args), SqlFile.read_all(args.sql), reuse_published=True)
+    run_sql_marts(_publisher(args), SqlFile.read_all(args.sql), reuse_published=MARTS)
 
 
 def _compact(args: Arguments) -> DataFrame:
     """Write copies of the raw tables without repeated rows."""
-    return compact_raw_tables(_working(args), _warehouse(args))
+    report = compact_raw_tables(_working(args), _warehouse(args))
+    return _keep(report, _warehouse(args).audit("last_compaction"))
 
 
 def _merge(args: Arguments) -> None:
@@ -225,19 +254,30 @@ def _merge(args: Arguments) -> None:
 
 
 def _live(args: Arguments) -> None:
-    """Keep live tables up to date as responses land and the tables of --data gain files."""
+    """Keep live tables up to date as responses land, loads commit and --data gains files."""
     warehouse, rules, every = _warehouse(args), _rules(args), args.every
-    rows, landing = _stored(args).stream, _working(args).landing
+    stored, landing = _stored(args), _working(args).landing
+    sales = LoadedRows(warehouse, ORDER_FEED, [ORDERS, CHECKS])
+    labor = LoadedRows(warehouse, TIME_ENTRY_FEED, [TIME_ENTRIES])
 
     def responses(feed: Feed) -> DataFrame:
-        return landing.stream(feed) if landing else rows(feed.response_table)
-
+        return landing.stream(feed) if landing else stored.stream(feed.response_table)
+
+    relays = [sales.start(every), labor.start(every)]
+    if not every:
+        drain(*relays)
+    orders, checks, entries = (
+        stored.stream(spec.table).union(loaded.stream(spec))
+        for loaded in (sales, labor)
+        for spec in loaded.tables
+    )
     drain(
+        *relays,
         LiveDailySales(warehouse, rules).start(responses(ORDER_FEED), every),
         LiveFeedHealth(warehouse).start({f.name: responses(f) for f in _feeds(args)}, every),
-        LiveTickets(warehouse, rules).start(rows("pos_orders"), rows("order_checks"), every),
-        LiveOpenOrders(warehouse, rules).start(rows("pos_orders"), every),
-        LiveDailyLabor(warehouse, rules).start(rows("time_entries"), every),
+        LiveTickets(warehouse, rules).start(orders, checks, every),
+        LiveOpenOrders(warehouse, rules).start(orders, every),
+        LiveDailyLabor(warehouse, rules).start(entries, every),
     )
 
 
@@ -245,17 +285,17 @@ def _consolidate(args: Arguments) -> None:
     """Gather the small files that frequent loads leave. Run it while no other job is writing."""
     for table in _warehouse(args).tables():
         if table.exists():
-            table.consolidate()
+            consolidate(table)
 
 
 def _register(args: Arguments) -> None:
-    """Make the published marts visible as views in the catalog."""
-    serve.register_marts(_warehouse(args), args.namespace, args.brand_only)
+    """Name the published marts in a new catalog or namespace. Runs keep the names current."""
+    serve.register_marts(_warehouse(args))
 
 
 def _export(args: Arguments) -> None:
     """Copy the published marts into a relational database."""
-    serve.export_marts(_warehouse(args), _database(args), args.brand_only)
+    serve.export_marts(_warehouse(args), _database(args.database), args.brand_only)
 
 
 def _unused(args: Arguments) -> None:
@@ -282,24 +322,18 @@ def _list(_args: Arguments) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], Sequence[str]]] = {
-    "import": (_import, ("--database", "--data", "--called")),
+    "import": (_import, ("--database", "--data", "--called", "--columns", "--save")),
     "extract": (_extract, ("--data", "--landing", "--api", "--first-day", "--last-day", "--feeds")),
-    "daily": (
-        _daily,
-        (*_MARTS, "--first-day", "--skip-finished", "--from-landing", "--feeds", "--extend-items"),
-    ),
-    "backfill": (
-        _backfill,
-        ("--data", "--landing", "--output", "--first-day", "--last-day", "--feeds"),
-    ),
-    "ingest": (_ingest, ("--data", "--landing", "--output", "--feeds", "--every")),
+    "daily": (_daily, (*_MARTS, *_DAILY_LOAD, *_AFTER_LOAD)),
+    "backfill": (_backfill, (*_LOADS, "--first-day", "--last-day", "--save")),
+    "ingest": (_ingest, (*_LOADS, "--every")),
     "refresh": (_refresh, _MARTS),
     "sql-marts": (_sql_marts, (*_MARTS, "--sql")),
-    "compact": (_compact, (*_INPUTS, "--output")),
+    "compact": (_compact, (*_INPUTS, "--output", "--save")),
     "merge": (_merge, (*_INPUTS, "--output", "--first-day", "--last-day")),
     "live": (_live, ("--data", "--from-landing", *_WAREHOUSE, *_RULES, "--feeds", "--every")),
     "consolidate": (_consolidate, _WAREHOUSE),
-    "register": (_register, (*_WAREHOUSE, "--namespace", "--brand-only")),
+    "register": (_register, _WAREHOUSE),
     "export": (_export, (*_WAREHOUSE, "--database", "--brand-only")),
     "unused": (_unused, _WAREHOUSE),
     "report": (
@@ -329,3 +363,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.save)
     elif result is not None:
         result.show(SHOWN_ROWS, truncate=40)
+    asked_for = getattr(args, "report", None) or getattr(args, "name", None)
+    if asked_for == "primary_key_check" and not keys_hold(result):
+        raise SystemExit("the labor mart has null or repeated keys")
