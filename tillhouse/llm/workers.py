@@ -5,12 +5,11 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable
-from functools import cache
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +22,28 @@ from tillhouse.sinks.scratch import scratch_folder
 # A function of texts gets about this many bytes at a time, whatever Spark's batch size is.
 _SLICE_BYTES = 8 * 2**20
 
+_ARCHIVE = "tillhouse.zip"
+_sending = Lock()
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make the library importable on the executors, including those that join later."""
-    _send_library(spark.sparkContext)
+    package = Path(tillhouse.__file__).parent
+    with _sending:
+        is_sent = any(file.endswith(f"/{_ARCHIVE}") for file in spark.sparkContext.listFiles)
+        # A package that is no folder has itself been submitted as an archive.
+        if package.is_dir() and not is_sent:
+            _send(spark, package)
     return apply_defaults(spark)
 
 
-@cache
-def _send_library(context: SparkContext) -> None:
-    package, archive = Path(tillhouse.__file__).parent, io.BytesIO()
-    if not package.is_dir():
-        return  # It was itself submitted as an archive.
-    with zipfile.ZipFile(archive, "w") as files:
+def _send(spark: SparkSession, package: Path) -> None:
+    with zipfile.ZipFile(archive := io.BytesIO(), "w") as files:
         for module in package.rglob("*.py"):
             files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark = SparkSession.getActiveSession() or SparkSession(context)
     folder = Folder(spark, scratch_folder(spark).until_exit())
-    folder.add_bytes("tillhouse.zip", archive.getvalue())
-    context.addPyFile(f"{folder.address()}/tillhouse.zip")
+    folder.add_bytes(_ARCHIVE, archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.address()}/{_ARCHIVE}")
 
 
 def text_bytes() -> Column:
