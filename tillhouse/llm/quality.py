@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import bounded_sample
-from tillhouse.llm.workers import over_texts, text_bytes
+from tillhouse.llm.workers import over_texts, release_memory, text_bytes
 
 # Texts are compressed in chunks, or else a long one would soon be its own best dictionary.
 _CHUNK_BYTES = 1024
@@ -137,11 +137,17 @@ def fit_quality_model(
         .limit(sample_rows)
         .withColumn("filled", F.sum(size).over(Window.orderBy(*draw)))
         .where(F.col("filled") <= sample_bytes)
-        .toArrow()
-        .sort_by("filled")
+        .collect()
     )
-    texts, is_good = sample["text"].to_numpy(), sample["quality"].to_numpy() == 1
+    sample.sort(key=lambda row: row.filled)
+    texts = np.array([bytes(row.text) for row in sample], object)
+    model = _fit(texts, np.array([row.quality for row in sample], bool), dictionary_bytes)
+    del sample, texts
+    release_memory()
+    return model
 
+
+def _fit(texts: np.ndarray, is_good: np.ndarray, dictionary_bytes: int) -> QualityModel:
     savings, fold = np.zeros(len(texts)), np.arange(len(texts)) % _FOLDS
     for held_out in (fold == number for number in range(_FOLDS)):
         trained = Dictionaries.train(texts[~held_out], is_good[~held_out], dictionary_bytes)

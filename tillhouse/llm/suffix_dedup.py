@@ -24,6 +24,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm import suffix_runs
 from tillhouse.llm.arrays import (
@@ -45,7 +46,7 @@ from tillhouse.llm.suffix_blocks import (
     window_by_window,
 )
 from tillhouse.llm.suffix_runs import Run, common_prefixes, sort_order
-from tillhouse.llm.workers import prepare, text_bytes
+from tillhouse.llm.workers import prepare, release_memory, text_bytes
 from tillhouse.sinks.scratch import materialize, scratch_folder
 
 # What a task holds at a time: the hashes of so many blocks, or so many suffixes to sort or merge.
@@ -115,7 +116,8 @@ def remaining_bytes(whole_characters: bool = False) -> Column:
     def remaining(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         return pa.array(map(outside, texts.to_pylist(), repeats.to_pylist()), pa.binary())
 
-    return remaining(text_bytes(), "repeats")
+    # Otherwise a filter on the result would cut every text a second time, in a second worker.
+    return remaining.asNondeterministic()(text_bytes(), "repeats")
 
 
 def _repeated_spans(blocks: DataFrame, geometry: Geometry, crowd: int, scratch: str) -> DataFrame:
@@ -134,20 +136,21 @@ def _repeated_spans(blocks: DataFrame, geometry: Geometry, crowd: int, scratch:
     buckets = max(tasks, (shared.agg(sent_bytes).first()[0] or 0) // (8 * _SUFFIXES_PER_MERGE))
 
     def sort(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = _sort_block(block.to_pylist()[0], answers, geometry, districts, buckets)
-        return pa.Table.from_pylist(list(rows), _RUN_ROWS)
+        rows = list(_sort_block(block.to_pylist()[0], answers, geometry, districts, buckets))
+        release_memory()
+        return pa.Table.from_pylist(rows, _RUN_ROWS)
+
+    def merge(runs: pa.Table) -> pa.Table:
+        answers = _merge(runs, geometry)
+        release_memory()
+        return answers
 
     findings = (
         blocks.groupBy("block")
         .cogroup(shared.groupBy("block"))
-        .applyInArrow(
-            sort,
-            "bucket long, block long, entries binary, tails binary, spans binary, echoes binary",
-        )
+        .applyInArrow(sort, from_arrow_schema(_RUN_ROWS))
         .groupBy("bucket")
-        .applyInArrow(
-            lambda runs: _merge(runs, geometry), "block long, spans binary, echoes binary"
-        )
+        .applyInArrow(merge, "block long, spans binary, echoes binary")
     )
     return (
         blocks.select("block", "pieces")

@@ -46,6 +46,12 @@ def _send(spark: SparkSession, package: Path) -> None:
     spark.sparkContext.addPyFile(f"{folder.address()}/{_ARCHIVE}")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_bytes() -> Column:
     """The column `text` as UTF-8 bytes. NULL counts as empty."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -64,7 +70,9 @@ def over_texts(
     @F.arrow_udf(returns)
     def of_texts(texts: pa.Array) -> pa.Array:
         slices = portions(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
-        return pa.concat_arrays([shared.value(texts[part]) for part in slices])
+        results = pa.concat_arrays([shared.value(texts[part]) for part in slices])
+        release_memory()
+        return results
 
     # Otherwise the optimizer repeats the call inside every expression that uses its result.
     return of_texts.asNondeterministic()(text_bytes())
