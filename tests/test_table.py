@@ -83,6 +83,7 @@ def test_consolidating_keeps_rows_and_token(spark, tmp_path, rows, partition_by,
     assert values(table.read()) == before
     assert len(table.published().folders) == folders
     assert table.ends_with("last")
+    assert values(table.published().added().read(), "id") == [("a",), ("d",)]
 
 
 def test_the_newest_of_many_commits_is_found(table, rows):

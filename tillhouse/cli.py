@@ -30,7 +30,7 @@ from tillhouse.marts.views import PublishedMarts
 from tillhouse.plans import serve
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.compact import compact_raw_tables
-from tillhouse.plans.daily import daily_run
+from tillhouse.plans.daily import daily_run, unfinished_days
 from tillhouse.plans.refresh import MARTS, control_totals, refresh_marts
 from tillhouse.plans.roster_history import merge_rosters
 from tillhouse.plans.sql_marts import run_sql_marts
@@ -202,6 +202,8 @@ def _daily(args: Arguments) -> DataFrame:
         sql_marts=SqlFile.read_all(args.sql_marts) if args.sql_marts else (),
         database=_database(args.append_to) if args.append_to else None,
     )
+    if days := unfinished_days(_warehouse(args), DayRange(args.first_day, args.run_date)):
+        log.warning("%d days from %s on have failed batches or none yet", len(days), days[0])
     return control_totals(_warehouse(args))
 
 

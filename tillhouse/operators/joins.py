@@ -8,7 +8,7 @@ that it can split. None of them asks for a broadcast; Spark chooses one from the
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,11 +64,31 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _match_keys(rows, keys, "left_anti")
 
 
+class _SameRows:
+    """Makes DataFrames with the same plan over the same files one entry of a cache."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def __hash__(self) -> int:
+        return self.rows.semanticHash()
+
+    def __eq__(self, other: _SameRows) -> bool:
+        return self.rows.sameSemantics(other.rows)
+
+
 def has_hot_key(keys: DataFrame, nulls_are_spread: bool = False) -> bool:
     """Whether some row of `keys` is hot by its number or by its share.
 
-    If the caller spreads null keys by itself, those are hot only by their share.
+    If the caller spreads null keys by itself, those are hot only by their share. The answer only
+    picks a plan, so the same keys are looked at once in a run.
     """
+    return _has_hot_key(_SameRows(keys), nulls_are_spread)
+
+
+@lru_cache(maxsize=32)
+def _has_hot_key(same: _SameRows, nulls_are_spread: bool) -> bool:
+    keys = same.rows
     is_null = " AND ".join(f"{name} IS NULL" for name in keys.columns)
     counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys.columns).count()
     by_number = f"""max(count) FILTER (WHERE NOT ({nulls_are_spread} AND {is_null}))

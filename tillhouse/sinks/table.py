@@ -71,9 +71,12 @@ class Version:
         return [folder for folder in self.folders if folder.rsplit("=", 1)[1] in wanted]
 
     def added(self) -> Version:
-        """The part of this version that the one before it did not have."""
-        before = set(self.table.version(self.number - 1).folders if self.number > 1 else ())
-        return replace(self, folders=[folder for folder in self.folders if folder not in before])
+        """What the first commit under this version's token added to the table."""
+        before = self.table.version(self.number - 1) if self.number > 1 else None
+        if before and self.token and before.token == self.token:
+            return before.added()
+        earlier = set(before.folders if before else ())
+        return replace(self, folders=[folder for folder in self.folders if folder not in earlier])
 
     def announce(self) -> None:
         """Tell whoever follows the table, such as its view in the catalog, of this version."""
