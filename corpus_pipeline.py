@@ -5,7 +5,9 @@ but the last return the columns that they were given. Each result is written as
 shared checkpoint folder, so a lost executor never costs an earlier stage's work.
 
 Null and empty texts pass the first stage, count as copies of each other in the second, and give the
-mix nothing. Rows with a null id are never taken for duplicates. An empty table stays empty.
+mix nothing. Rows with a null id are never taken for duplicates, and of repeated rows one stays. A
+null source is mixed like any other. Texts of any length are processed whole, further columns pass
+through unchanged whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations

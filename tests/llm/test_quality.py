@@ -66,6 +66,13 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, labelled):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_boilerplate_of_both_kinds_is_in_neither_dictionary(labelled):
+    docs, marks = labelled
+    footer = F.lit("\nSubscribe to our newsletter for more of the same.")
+    model = fit_quality_model(docs.withColumn("text", F.concat("text", footer)), marks)
+    assert b"newsletter" not in model.dictionaries.good + model.dictionaries.bad
+
+
 def test_the_sample_stays_within_its_bounds(labelled):
     for bound in ({"sample_bytes": 4000}, {"sample_rows": 2}):
         dictionaries = fit_quality_model(*labelled, **bound).dictionaries

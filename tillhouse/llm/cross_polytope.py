@@ -1,7 +1,7 @@
 """Cross-polytope hashing: rotate a vector at random, and name the nearest signed axis.
 
 The method is from Andoni et al., "Practical and Optimal LSH for Angular Distance" (NeurIPS 2015).
-Three rounds of random signs and a fast Hadamard transform stand in for each rotation.
+Random signs and a fast Hadamard transform, applied three times, stand in for each rotation.
 """
 
 from __future__ import annotations

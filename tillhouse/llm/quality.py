@@ -7,7 +7,7 @@ margin into the probability that the text is good.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,7 +23,7 @@ from tillhouse.llm.workers import over_texts, release_memory, text_bytes
 # Texts are compressed in chunks, or else a long one would soon be its own best dictionary.
 _CHUNK_BYTES = 1024
 # A margin starts from this many bytes of average text, so a few words cannot swing it.
-_PRIOR_BYTES = 256
+_PRIOR_BYTES = 100
 _LEVEL = 3
 _FOLDS = 4
 
@@ -33,7 +33,7 @@ def _chunks(text: bytes) -> list[bytes]:
     return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
 
 
-def _train_dictionary(texts: Sequence[bytes], size: int) -> bytes:
+def _train_dictionary(texts: Iterable[bytes], size: int) -> bytes:
     chunks = [chunk for text in texts for chunk in _chunks(text)]
     if sum(map(len, chunks)) <= 8 * _CHUNK_BYTES:
         return b"".join(chunks)[:size]  # Too little to train on, so the text itself serves.
@@ -49,8 +49,20 @@ class Dictionaries:
 
     @classmethod
     def train(cls, texts: np.ndarray, is_good: np.ndarray, size: int) -> Dictionaries:
-        """Dictionaries of at most `size` bytes each."""
-        return cls(*(_train_dictionary(texts[side], size) for side in (is_good, ~is_good)))
+        """Dictionaries of at most `size` bytes each.
+
+        Lines that both kinds of text have are left out. Such boilerplate is no evidence, but would
+        count as strong evidence if only one of the dictionaries happened to take it up.
+        """
+        bad_lines = {line for text in texts[~is_good] for line in text.splitlines()}
+        good_lines = (line for text in texts[is_good] for line in text.splitlines())
+        shared = bad_lines.intersection(good_lines)
+
+        def own_lines(text: bytes) -> bytes:
+            return b"\n".join(line for line in text.splitlines() if line not in shared)
+
+        sides = (map(own_lines, texts[side]) for side in (is_good, ~is_good))
+        return cls(*(_train_dictionary(side, size) for side in sides))
 
     def savings(self, texts: Sequence[bytes]) -> np.ndarray:
         """By how many bytes each text compresses smaller with the good dictionary."""
