@@ -154,7 +154,8 @@ def test_running_day_by_day_or_again_equals_one_run(spark, tmp_path):
     daily_run(stored, at_once, MONDAY, TUESDAY)
 
     daily_run(stored, stepwise, MONDAY, MONDAY, extend_items=True)
-    assert unfinished_days(stepwise, DayRange(MONDAY, TUESDAY)) == [TUESDAY]
+    # Monday's fourth batch has failed, and Tuesday has not been run.
+    assert unfinished_days(stepwise, DayRange(MONDAY, TUESDAY)) == [MONDAY, TUESDAY]
     daily_run(stored, stepwise, TUESDAY, TUESDAY, extend_items=True)
     assert_same(stepwise.mart("ticket_items").read(), at_once.mart("ticket_items").read())
     daily_run(stored, stepwise, MONDAY, TUESDAY)

@@ -21,7 +21,7 @@ from tests.support import (
     write_folder,
 )
 from tillhouse.audits.loads import load_counts
-from tillhouse.feeds import ALL_FEEDS, DAILY_FEEDS, RAW_TABLES, SELECTIONS
+from tillhouse.feeds import ALL_FEEDS, DAILY_FEEDS, ORDER_FEED, RAW_TABLES, SELECTIONS
 from tillhouse.registry import named_queries
 from tillhouse.sinks.changes import consolidate
 from tillhouse.sinks.table import Version
@@ -89,6 +89,16 @@ def test_ingest(spark, warehouse, arrivals, deliver, data_dir):
     assert_same(lines, duckdb_result(data_dir, "load_order_selections"))
 
 
+def test_ingest_withdraws_an_attempt_whose_retry_lands_under_another_day(warehouse, arrivals):
+    land(arrivals, "locations", arrow_table("locations", []))
+    for attempt, day in ((1, "2025-11-03"), (2, "2025-11-09")):
+        sent = pages(1, [order_document(day, 1)], [], attempt=attempt, extract_date=day)
+        land(arrivals, "order_pages", arrow_table("order_pages", sent))
+        responses = arrivals.stream("order_pages")
+        drain(start_ingest(responses, ORDER_FEED, arrivals["locations"], warehouse))
+    assert values(warehouse.raw(SELECTIONS).read(), "order_id") == [("2025-11-09",)]
+
+
 def test_tickets(warehouse, arrivals, deliver, data_dir):
     live, names = LiveTickets(warehouse), ["pos_orders", "order_checks"]
     deliver(names, lambda: [live.start(*map(arrivals.stream, names))])

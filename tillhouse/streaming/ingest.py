@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import Feed
+from tillhouse.operators.joins import having_key
 from tillhouse.plans.load import FeedLoader
 from tillhouse.sinks.table import distinct_days
 from tillhouse.sinks.warehouse import Warehouse
@@ -22,14 +23,19 @@ def start_ingest(
     """Load a stream of one feed's responses into its raw tables.
 
     The pages and attempts of a batch may arrive in any order and any time apart, so responses
-    wait in an inbox table, in folders by extract day. An increment looks only at its own days,
-    and the loader parses only the batches that have gained a response.
+    wait in an inbox table, in folders by extract day. An increment looks only at its own days and
+    at those that the batch log has for its batches, and parses only batches that gained a response.
     """
     inbox = warehouse.control(f"{feed.name}_inbox", "extract_date")
     loader = FeedLoader(warehouse, feed, locations)
 
-    def merge(arrived: DataFrame, token: str) -> None:
-        received = inbox.append(arrived, token)
-        loader.load(received.read(distinct_days(arrived, "extract_date")))
+    def merge(increment: DataFrame, token: str) -> None:
+        received = inbox.append(increment, token)
+        arrived = received.added().read()
+        dated = arrived.select("extract_date")
+        if log := warehouse.batch_log(feed).current():
+            known = having_key(log.read(), arrived.select("batch_id"))
+            dated = dated.union(known.select("extract_date"))
+        loader.load(received.read(distinct_days(dated, "extract_date")))
 
     return start_stream(responses, warehouse, f"ingest_{feed.name}", merge, every, staged=False)
