@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.llm.support import embeddings, listed, with_clashes
+from tests.llm.support import embeddings, listed, plan_of, with_clashes
 from tillhouse.llm import queries
 from tillhouse.llm.multi_index import BinaryCoder, MultiIndex
 from tillhouse.llm.neighbours import build_index
@@ -65,6 +65,22 @@ def test_recall_on_clusters_over_many_shards_and_blocks(spark, dimensions, offse
     assert recall(listed(found), matrix, range(0, len(matrix), 10), 3) >= 0.95
 
 
+def test_queries_with_close_neighbours_are_settled_in_the_narrow_pass(spark):
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(500, 32)).repeat(4, 0) + 0.02 * draw.normal(size=(2000, 32))
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    found = build_index(vectors).search(vectors.where("vec_id % 10 = 0"), 3)
+    assert "InArrow" not in plan_of(found)
+    assert recall(listed(found), matrix, range(0, len(matrix), 10), 3) == 1
+
+
+def test_a_repeated_id_takes_only_one_place(spark):
+    rows = [(n, [1.0, n / 100]) for n in range(60) for _ in range(9)]
+    vectors = embeddings(spark, rows)
+    found = build_index(vectors).search(vectors.where("vec_id = 0"), 20)
+    assert [row[2] for row in listed(found)] == list(range(1, 21))
+
+
 def test_ties_go_to_the_smaller_id(spark):
     vectors = embeddings(spark, [(n, [0.1, 0.7, 0.3]) for n in range(400)])
     found = build_index(vectors).search(vectors.where("vec_id IN (1, 399)"), 3)

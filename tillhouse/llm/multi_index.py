@@ -8,12 +8,12 @@ of m substrings differ in at most r bits, some substring differs in at most r //
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import bounds_of, ranges
+from tillhouse.llm.arrays import bounds_of, ranges, run_bounds
 from tillhouse.llm.vectors import Cosines, directions, norms
 
 _ITERATIONS = 25
@@ -96,6 +96,14 @@ class MultiIndex:
         return queries, rows[ranges(starts[probed].ravel(), found.ravel())]
 
 
+class Wanted(NamedTuple):
+    """How many neighbours, the chance of finding each, and the widest radius to search."""
+
+    k: int
+    recall: float
+    widest: int
+
+
 class Shard:
     """Vectors in the order that breaks ties, with their codes and the index over them."""
 
@@ -104,21 +112,24 @@ class Shard:
         self._index, self._words = MultiIndex(codes), codes.T.astype(np.uint64, order="C")
 
     def nearest(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, wanted: Wanted
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and cosines of each query's `k` nearest found, padded with cosines of -inf.
+        """The rows and cosines of each query's nearest found, padded with cosines of -inf.
 
-        A query widens its radius until any vector nearer than its k-th would most likely have been
-        within it. Whatever lies within it is ranked by its exact cosine.
+        A query widens its radius until any vector nearer than its k-th, or than the cosine `floors`
+        that it has reached elsewhere, would most likely have been within it. Whatever lies within
+        it is ranked by its exact cosine.
         """
+        k, recall, widest = wanted
         rows, scores = np.zeros((len(queries), k), int), np.full((len(queries), k), -np.inf)
         codes, cosines = self._coder.codes(queries), Cosines(queries, self._matrix)
         keys, words = self._index.keys(codes), codes.T.astype(np.uint64, order="C")
-        reach, step = np.full(len(queries), 64 * len(words)), _PAIRS_AT_ONCE // len(self._ids) + 1
+        reach = self._coder.radius(queries, floors, recall)
+        step = _PAIRS_AT_ONCE // len(self._ids) + 1
         for first in range(0, len(queries), step):
             active = np.arange(first, min(first + step, len(queries)))
             is_new = query_ids[active, None] != self._ids
-            for radius in count():
+            for radius in range(widest + 1):
                 if not len(active := active[reach[active] >= radius]):
                     break
                 query, row = self._index.probe(keys[:, active], radius)
@@ -128,28 +139,36 @@ class Shard:
                 new = is_new[query - first, row]
                 query, row = query[new], row[new]
                 is_new[query - first, row] = False
-                changed = _keep_best(rows, scores, query, row, cosines(query, row))
-                reach[changed] = self._coder.radius(queries[changed], scores[changed, -1], recall)
+                changed = self._keep_best(rows, scores, query, row, cosines(query, row))
+                to_beat = np.maximum(scores[changed, -1], floors[changed])
+                reach[changed] = self._coder.radius(queries[changed], to_beat, recall)
         return rows, scores
 
+    def _keep_best(
+        self,
+        rows: np.ndarray,
+        scores: np.ndarray,
+        query: np.ndarray,
+        row: np.ndarray,
+        score: np.ndarray,
+    ) -> np.ndarray:
+        """Merge candidates into each query's best `rows` and `scores`; return those queries."""
+        contends, k = score >= scores[query, -1], rows.shape[1]
+        touched = np.unique(query[contends])
+        query = np.concatenate([query[contends], np.repeat(touched, k)])
+        row = np.concatenate([row[contends], rows[touched].ravel()])
+        score = np.concatenate([score[contends], scores[touched].ravel()])
+        # Of several vectors with one id, only the nearest takes a place.
+        by_id = np.lexsort((-score, self._ids[row], query))
+        score[np.delete(by_id, run_bounds(query[by_id], self._ids[row[by_id]])[:-1])] = -np.inf
+        order = np.lexsort((row, -score, query))
+        best = order[np.searchsorted(query[order], touched)[:, None] + np.arange(k)]
+        rows[touched], scores[touched] = row[best], score[best]
+        return touched
+
 
 def _distances(a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray) -> np.ndarray:
     distances = np.zeros(len(a_rows), np.int16)
     for a_word, b_word in zip(a, b, strict=True):
         distances += np.bitwise_count(a_word[a_rows] ^ b_word[b_rows])
     return distances
-
-
-def _keep_best(
-    rows: np.ndarray, scores: np.ndarray, query: np.ndarray, row: np.ndarray, score: np.ndarray
-) -> np.ndarray:
-    """Merge candidates into each query's best `rows` and `scores`; return the queries touched."""
-    contends, k = score >= scores[query, -1], rows.shape[1]
-    touched = np.unique(query[contends])
-    query = np.concatenate([query[contends], np.repeat(touched, k)])
-    row = np.concatenate([row[contends], rows[touched].ravel()])
-    score = np.concatenate([score[contends], scores[touched].ravel()])
-    order = np.lexsort((row, -score, query))
-    best = order[np.searchsorted(query[order], touched)[:, None] + np.arange(k)]
-    rows[touched], scores[touched] = row[best], score[best]
-    return touched

@@ -2,28 +2,36 @@
 
 Vectors are dealt into shards by id, so a crowd of equal vectors spreads evenly. Each block of
 queries searches each shard's multi-index in a task of its own, and returns only its best few.
+
+A search makes two passes. The first stays within a small radius, which settles every query that has
+close neighbours. The others are sent again, and tell each shard what cosine it now has to beat.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.frames import bounded_sample
-from tillhouse.llm.multi_index import BinaryCoder, Shard
+from tillhouse.llm.multi_index import BinaryCoder, Shard, Wanted
 from tillhouse.llm.vectors import as_matrix, usable
 from tillhouse.llm.workers import prepare
+from tillhouse.session import no_rows
 from tillhouse.sinks.scratch import materialize
 
 # A shard, and likewise a block of queries, holds about this many components.
 VALUES_PER_TASK = 2**22
 _LEAST_SHARDS = 8
 
+_FOUND = "query_id long, vec_id long, score double"
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -48,25 +56,40 @@ class VectorIndex:
         """
         if k < 1 or not 0.5 <= recall < 1:
             raise ValueError("k must be positive, and recall from 0.5 to below 1")
-        coder, dimensions = self.coder, len(self.coder.centre)
+        coder, (dimensions, bits) = self.coder, self.coder.rotation.shape
+        narrow, wide = Wanted(k, recall, bits // 6), Wanted(k, recall, bits)
+
+        @F.arrow_udf("boolean")
+        def is_open(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+            needed = coder.radius(as_matrix(embeddings), floors.to_numpy(), recall)
+            return pa.array(needed > narrow.widest)
+
         asked = _comparable(queries).where(F.size("embedding") == dimensions)
         asked = materialize(asked.distinct())
+        near = self._pass(asked.withColumn("floor", F.lit(-inf)), narrow, values_per_task)
+        near = materialize(_ranked(near, k))
+        floors = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        bounded = asked.join(floors, "vec_id", "left").fillna({"floor": -inf})
+        unsettled = materialize(bounded.where(is_open("embedding", "floor")))
+        far = self._pass(unsettled, wide, values_per_task)
+        both = far.union(near.drop("rank")).groupBy("query_id", "vec_id")
+        return _ranked(both.agg(F.max("score").alias("score")), k)
+
+    def _pass(self, asked: DataFrame, wanted: Wanted, values_per_task: int) -> DataFrame:
+        """The best that each shard has for each query, as far as it reaches the query's `floor`."""
+        coder, dimensions = self.coder, len(self.coder.centre)
         shards = max(_LEAST_SHARDS, self.rows.count() * dimensions // values_per_task + 1)
-        blocks = asked.count() * dimensions // values_per_task + 1
-
-        indexed = self.rows.withColumns({"shard": _one_of(shards), "block": _all_of(blocks)})
-        asking = asked.withColumns({"shard": _all_of(shards), "block": _one_of(blocks)})
-        found = (
-            indexed.groupBy("shard", "block")
-            .cogroup(asking.groupBy("shard", "block"))
-            .applyInArrow(
-                lambda shard, block: _search_shard(coder, shard, block, k, recall),
-                "query_id long, vec_id long, score double",
-            )
+        blocks = -(-asked.count() * dimensions // values_per_task)
+        if not blocks:
+            return no_rows(asked.sparkSession, StructType.fromDDL(_FOUND))
+        indexed = self.rows.withColumn("shard", _one_of(shards))
+        asking = asked.withColumn("block", _one_of(blocks))
+        return (
+            indexed.withColumn("block", _all_of(blocks))
+            .groupBy("shard", "block")
+            .cogroup(asking.withColumn("shard", _all_of(shards)).groupBy("shard", "block"))
+            .applyInArrow(lambda shard, block: _search_shard(coder, shard, block, wanted), _FOUND)
         )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def build_index(
@@ -107,8 +130,14 @@ def _all_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def _search_shard(
-    coder: BinaryCoder, vectors: pa.Table, queries: pa.Table, k: int, recall: float
+    coder: BinaryCoder, vectors: pa.Table, queries: pa.Table, wanted: Wanted
 ) -> pa.Table:
     vectors = vectors.sort_by("vec_id")
     ids, query_ids = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
@@ -116,8 +145,10 @@ def _search_shard(
         return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
     codes = pc.list_flatten(vectors["code"]).to_numpy().reshape(len(ids), -1)
     shard = Shard(coder, ids, as_matrix(vectors["embedding"]), codes)
-    rows, scores = shard.nearest(query_ids, as_matrix(queries["embedding"]), k, recall)
-    pairs = {"query_id": np.repeat(query_ids, k), "vec_id": ids[rows.ravel()]}
-    found = pa.table(pairs | {"score": scores.ravel()}).filter(scores.ravel() > -np.inf)
+    floors = queries["floor"].to_numpy()
+    rows, scores = shard.nearest(query_ids, as_matrix(queries["embedding"]), floors, wanted)
+    pairs = {"query_id": np.repeat(query_ids, wanted.k), "vec_id": ids[rows.ravel()]}
+    counts = np.isfinite(scores) & (scores >= floors[:, None])
+    found = pa.table(pairs | {"score": scores.ravel()}).filter(counts.ravel())
     best = found.group_by(list(pairs), use_threads=False).aggregate([("score", "max")])
     return best.rename_columns({"score_max": "score"})
