@@ -78,24 +78,23 @@ def daily_run(
     run_sql_marts(publisher, sql_marts, reuse_published=MARTS)
     for feed in feeds if database else ():
         copy_loads_to_database(warehouse, feed, database)
-    _record_finished(warehouse, days, feeds)
+    if dated := [feed for feed in feeds if feed.windowed]:
+        _record_finished(warehouse, days, dated)
 
 
 def _record_finished(warehouse: Warehouse, days: DayRange, feeds: Sequence[Feed]) -> None:
-    """A day is finished once every daily feed has loaded batches for it, and none has failed."""
-    run = warehouse.spark.range(1, numPartitions=1).select(F.lit(days.last).alias("run_date"))
-    covered, dated = for_each_day(run, "extract_date", days), [f for f in feeds if f.windowed]
-    logs = [
+    """A day is finished once each of the feeds has loaded batches for it, and none has failed."""
+    logs = union_all(
         warehouse.batch_log(feed).read(days.dates()).withColumn("feed", F.lit(feed.name))
-        for feed in dated
-    ]
-    if not logs:
-        return
-    is_finished = f"count(failure) = 0 AND size(collect_set(feed)) = {len(dated)} AS is_finished"
-    outcomes = union_all(logs).groupBy("extract_date").agg(F.expr(is_finished))
-    finished = outcomes.where("is_finished").select(
-        F.lit(days.last).alias("run_date"), "extract_date"
+        for feed in feeds
     )
+    finished = (
+        logs.groupBy("extract_date")
+        .agg(F.count("failure").alias("failures"), F.size(F.collect_set("feed")).alias("feeds"))
+        .where(f"failures = 0 AND feeds = {len(feeds)}")
+        .select(F.lit(days.last).alias("run_date"), "extract_date")
+    )
+    covered = for_each_day(warehouse.spark.range(1, numPartitions=1), "extract_date", days)
     warehouse.control(FINISHED_DAYS).upsert(finished, covered.select("extract_date"))
 
 
