@@ -8,7 +8,7 @@ margin into the probability that the text is good.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import bounded_sample
-from tillhouse.llm.workers import over_texts, release_memory, text_bytes
+from tillhouse.llm.workers import over_texts, prepare, text_bytes
 
 # Texts are compressed in chunks, or else a long one would soon be its own best dictionary.
 _CHUNK_BYTES = 1024
@@ -27,6 +27,8 @@ _PRIOR_BYTES = 100
 _LEVEL = 3
 _FOLDS = 4
 
+_MODEL = "good binary, bad binary, mean_margin double, slope double, intercept double"
+
 
 def _chunks(text: bytes) -> list[bytes]:
     count = -(-len(text) // _CHUNK_BYTES)
@@ -131,7 +133,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the texts of `docs` that `labels` marks with `quality` 1 (good) or 0 (bad).
 
-    The model is fitted on a hash-random sample of at most `sample_rows` whole texts and
+    One task fits the model on a hash-random sample of at most `sample_rows` whole texts and
     `sample_bytes` bytes. The curve is fitted on margins from dictionaries that have not seen the
     text. Labels that are null, have another value or name no document are ignored, and so are empty
     texts. A text counts once for each distinct label. Without any label every score is 0.5.
@@ -149,24 +151,26 @@ def fit_quality_model(
         .limit(sample_rows)
         .withColumn("filled", F.sum(size).over(Window.orderBy(*draw)))
         .where(F.col("filled") <= sample_bytes)
-        .collect()
     )
-    sample.sort(key=lambda row: row.filled)
-    texts = np.array([bytes(row.text) for row in sample], object)
-    model = _fit(texts, np.array([row.quality for row in sample], bool), dictionary_bytes)
-    del sample, texts
-    release_memory()
-    return model
+    prepare(docs.sparkSession)
+    fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows, dictionary_bytes), _MODEL)
+    good, bad, *curve = next(iter(fitted.collect()), (b"", b"", 0.0, 0.0, 0.0))
+    return QualityModel(Dictionaries(bytes(good), bytes(bad)), *curve)
 
 
-def _fit(texts: np.ndarray, is_good: np.ndarray, dictionary_bytes: int) -> QualityModel:
+def _fit(sample: pa.Table, dictionary_bytes: int) -> pa.Table:
+    """The one row of a model's parts."""
+    sample = sample.sort_by("filled")
+    texts, is_good = sample["text"].to_numpy(), sample["quality"].to_numpy() == 1
     savings, fold = np.zeros(len(texts)), np.arange(len(texts)) % _FOLDS
     for held_out in (fold == number for number in range(_FOLDS)):
         trained = Dictionaries.train(texts[~held_out], is_good[~held_out], dictionary_bytes)
         savings[held_out] = trained.savings(texts[held_out])
     mean_margin = float(savings.sum() / max(sum(map(len, texts)), 1))
-    curve = _calibrate(_margins(savings, texts, mean_margin), is_good)
-    return QualityModel(Dictionaries.train(texts, is_good, dictionary_bytes), mean_margin, *curve)
+    slope, intercept = _calibrate(_margins(savings, texts, mean_margin), is_good)
+    parts = asdict(Dictionaries.train(texts, is_good, dictionary_bytes))
+    parts |= {"mean_margin": mean_margin, "slope": slope, "intercept": intercept}
+    return pa.Table.from_pylist([parts])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
