@@ -71,11 +71,10 @@ def _second_reading(bodies: str) -> Column:
     """Each element's `text`, and its `document` if Spark cannot parse even that by itself."""
     kind = to_arrow_type(_ELEMENTS)
 
-    def elements(body: str | None) -> list[dict] | None:
-        texts = json_arrays.element_texts(body or "")
-        return texts and [
-            {"text": t, "document": json_arrays.variant_beyond_limits(t)} for t in texts
-        ]
+    def elements(body: str) -> list[dict] | None:
+        if (texts := json_arrays.element_texts(body)) is None:
+            return None
+        return [{"text": one, "document": json_arrays.variant_beyond_limits(one)} for one in texts]
 
     @F.arrow_udf(_ELEMENTS)
     def read_again(texts: pa.Array) -> pa.Array:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import CHECKS, ORDER_FEED, ORDERS
 from tillhouse.functions.business import is_valid_order
-from tillhouse.functions.clock import local_time
+from tillhouse.functions.clock import local_time, period_start
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import union_all
 from tillhouse.rules import DEFAULT_RULES, Rules
@@ -64,11 +66,11 @@ class LiveDailySales:
         self.warehouse = warehouse
         self.rules = rules
         self._orders = warehouse.control("counted_orders", "business_date")
-        self._daily = warehouse.live("daily_sales", "business_date")
+        self._daily = warehouse.live("daily_sales", "month")
 
     def read(self) -> DataFrame:
         """The daily totals of all that has arrived."""
-        return self._daily.read_or_empty(COLUMNS)
+        return self._daily.read_or_empty(COLUMNS).drop("month")
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of order pages. Every readable page counts, whatever its batch."""
@@ -86,7 +88,10 @@ class LiveDailySales:
         counting = changed.select("order_id", "newest.*").where("business_date IS NOT NULL")
         orders = counting.select("order_id", *_DAY, "check_count", "total_amount")
         changes = append_changes(self._orders, orders, changed.select("order_id"), days, token)
-        if not self._daily.ends_with(token):
-            so_far = self._daily.read_or_empty(COLUMNS, days).withColumn(CHANGE, F.lit(1))
-            totals = _totals(union_all([so_far, changes.withColumn("order_count", F.lit(1))]))
-            self._daily.draft(totals.where("order_count > 0"), days, token).commit()
+        if self._daily.ends_with(token):
+            return
+        months = {date.fromisoformat(day).replace(day=1) for day in days}
+        so_far = self._daily.read_or_empty(COLUMNS, months).withColumn(CHANGE, F.lit(1))
+        totals = _totals(union_all([so_far, changes.withColumn("order_count", F.lit(1))]))
+        filed = totals.withColumn("month", period_start("business_date", "month"))
+        self._daily.draft(filed.where("order_count > 0"), months, token).commit()
