@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_same, duckdb_result, write_folder
-from tillhouse.registry import named_queries
+from tillhouse.registry import REPORTING, named_queries
 from tillhouse.sql_files import duckdb_definitions
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in duckdb_definitions()]
+ESTIMATES = [name for name in named_queries(REPORTING) if name not in WITH_SQL]
 
 
 def exact_json(text: str) -> str:
@@ -64,6 +65,6 @@ def test_query_equals_its_sql(results, folder, name):
     assert_same(comparable(results[name].result()), comparable(duckdb_result(folder, name)))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+@pytest.mark.parametrize("name", ESTIMATES)
 def test_estimates_and_models_of_empty_tables_are_empty(spark, tmp_path, name):
     assert QUERIES[name](spark, write_folder(tmp_path)).collect() == []

@@ -116,6 +116,11 @@ def test_served_figures_are_those_of_each_run_alone(spark, warehouse, data_root)
         assert_same(served.where(served.run_date == day).drop("run_date"), expected)
 
 
+def test_empty_marts_are_served_with_zeros(spark, tmp_path):
+    served = serve_marts(spark, write_folder(tmp_path))
+    assert values(served, "row_count", "business_count", "control_total") == [(0, 0, 0)] * 22
+
+
 def test_a_circle_of_user_marts_is_refused_before_anything_is_loaded(stored, warehouse):
     circle = [SqlFile("a", "SELECT 1", ("b",)), SqlFile("b", "SELECT 1", ("a",))]
     with pytest.raises(CycleError):
