@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, listed, prose, with_clashes
 from tillhouse.llm import queries, settings
-from tillhouse.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from tillhouse.llm.quality import calibrate, drop_low_quality, fit_quality_model, score_quality
 
 
 def junk(seed: int, words: int) -> str:
@@ -85,3 +86,14 @@ def test_missing_classes_give_their_base_rate(spark, labelled):
     assert set(listed(score_quality(docs, unknowing), "score")) == {(0.5,)}
     trusting = fit_quality_model(docs, marks.where("quality = 1"))
     assert min(listed(score_quality(docs, trusting), "score")) > (0.9,)
+
+
+def test_the_curve_gives_the_base_rate_on_average_despite_outliers():
+    draw = np.random.default_rng(0)
+    for size in draw.integers(1, 300, 1500):
+        is_good = draw.random(size) < draw.random()
+        margins = draw.normal(size=size) * 10 ** draw.uniform(-4, -1) + is_good * draw.random() / 5
+        margins[0] = draw.uniform(-1, 1)
+        slope, intercept = calibrate(margins, is_good)
+        expected_good = np.exp(-np.logaddexp(0, -slope * margins - intercept)).sum()
+        assert expected_good == pytest.approx(is_good.sum(), abs=1)

@@ -91,16 +91,23 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _calibrate(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
+def calibrate(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Platt's method, whose softened labels keep them finite."""
     good, bad = is_good.sum(), (~is_good).sum()
     targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
     inputs = np.column_stack([margins, np.ones(len(margins))])
+
+    def loss(weights: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights))
+
     weights = np.zeros(2)
     for _ in range(100):
         scores = _logistic(inputs @ weights)
         curvature = (inputs.T * (scores * (1 - scores))) @ inputs + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - scores))
+        # An outlier can make a whole Newton step overshoot.
+        while loss(weights + step) > loss(weights):
+            step /= 2
         weights += step
         if np.abs(step).max() < 1e-8:
             break
@@ -167,7 +174,7 @@ def _fit(sample: pa.Table, dictionary_bytes: int) -> pa.Table:
         trained = Dictionaries.train(texts[~held_out], is_good[~held_out], dictionary_bytes)
         savings[held_out] = trained.savings(texts[held_out])
     mean_margin = float(savings.sum() / max(sum(map(len, texts)), 1))
-    slope, intercept = _calibrate(_margins(savings, texts, mean_margin), is_good)
+    slope, intercept = calibrate(_margins(savings, texts, mean_margin), is_good)
     parts = asdict(Dictionaries.train(texts, is_good, dictionary_bytes))
     parts |= {"mean_margin": mean_margin, "slope": slope, "intercept": intercept}
     return pa.Table.from_pylist([parts])
