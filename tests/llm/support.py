@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sinks.scratch import materialize
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 AWKWARD_TEXTS = [
@@ -47,7 +49,7 @@ def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of an id, a vector and perhaps a label."""
     fields = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
     listed = [dict(zip(fields, row, strict=False)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(listed, pa.schema(fields)))
+    return materialize(spark.createDataFrame(pa.Table.from_pylist(listed, pa.schema(fields))))
 
 
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:
