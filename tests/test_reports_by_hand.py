@@ -303,3 +303,85 @@ def test_turnover_tells_movers_and_returners_apart(run):
             ("south", date(2024, 11, 1), 0, 0, 0, 1, 1, 1.0),
         ]
     )
+
+
+def test_daily_stats_keep_the_days_and_businesses_that_the_summaries_omit(run):
+    early = date(2020, 1, 6)
+    orders = [order(name, f"{early} 21:00", restaurant_name=None) for name in ("a", "b", None)]
+    orders += [order("a", f"{early} 21:00", restaurant_name=None), order("gone", deleted=None)]
+    tables = {"pos_orders": orders, "order_checks": [check("1", "a", -2), check("2", "a", 5)]}
+    assert run("valid_orders", "ticket_id", **tables) == [(None,), ("a",), ("a",), ("b",)]
+    assert run("daily_ticket_stats", "", **tables) == [
+        (early, "north", None, "1 A St", "RESTAURANT", 3, 4, 0, 1.5, 3, -2, 5)
+    ]
+
+    double = entry("t", business_date=early, out_date="2024-09-03 03:00")
+    entries = [double, double, entry("u", business_date=early, regular_hours="0.9999")]
+    assert len(run("live_time_entries", "", time_entries=[*entries, entry("v", deleted=None)])) == 3
+    columns = "shift_date total_hours total_wages total_shift_count"
+    assert run("daily_labor_totals", columns, time_entries=entries) == [
+        (early, Decimal("6.9999"), Decimal("69.999"), 2)
+    ]
+
+
+def test_delivery_audits_count_only_the_deciding_attempt(run):
+    late = order_document("late", 1, 2, openedDate="2025-11-01T06:59:59")
+    sent = pages(1, [order_document("old", 1)], []) + pages(2, [order_document("cut", 1)])
+    sent += pages(1, [order_document("a"), late, late, order_document("bad", "x")], [], attempt=2)
+    columns = "batch_id attempt failed document_count refused_count"
+    assert run("batch_outcomes", columns, order_pages=sent) == [
+        (1, 2, False, 4, 1),
+        (2, 1, True, 0, 0),
+    ]
+    assert run("order_delivery_lag", "", order_pages=sent) == [
+        ("north", 0, 1, 1 / 3),
+        ("north", 3, 2, 1.0),
+    ]
+    assert run("load_counts_audit", "table_name row_count distinct_ids", order_pages=sent) == [
+        ("order_check_selections", 4, 2),
+        ("order_checks", 4, 2),
+        ("pos_orders", 3, 2),
+    ]
+
+
+def test_a_value_that_becomes_null_is_a_change(run):
+    checks = [check("a", "o"), check("a", "o", None), check("b", "o"), check("b", "O", 11)]
+    checks += [check("same", "o")] * 2 + [check(None, "x"), check(None, "y")]
+    assert run("resent_column_changes", "", order_checks=checks) == [
+        ("order_checks", "order_id", 1),
+        ("order_checks", "total_amount", 2),
+    ]
+
+
+def test_unrostered_work_accepts_an_entry_without_a_job(run):
+    rosters = [response(1, [{"guid": "ann", "jobReferences": [{"guid": "cook"}]}])]
+    entries = [entry(str(job), job_id=job) for job in ("cook", "host", None)]
+    entries += [entry("b", employee_id="bob", hourly_wage=None), entry("c", employee_id="")]
+    assert run("unrostered_work", "", time_entries=entries, employee_responses=rosters) == [
+        ("north", "ann", "host", "job_not_assigned", 1, 6, 60),
+        ("north", "bob", None, "unknown_employee", 1, 6, 0),
+    ]
+
+
+def test_an_items_usual_price_is_the_higher_of_two_equally_used(run):
+    prices = {2: [3, 3, 9], 3: [3], 5: [3, 4, None]}
+    orders = [order(str(day), f"2024-09-0{day} 19:00") for day in prices]
+    lines = [
+        line(f"{day}-{n}", 1, str(day), item_id="tea", receipt_line_price=price)
+        for day, used in prices.items()
+        for n, price in enumerate(used)
+    ]
+    assert run("item_price_history", "", pos_orders=orders, order_check_selections=lines) == [
+        ("north", "tea", MONDAY, date(2024, 9, 5), 3, None),
+        ("north", "tea", date(2024, 9, 5), None, 4, 1),
+    ]
+
+
+def test_sales_after_midnight_belong_to_the_tills_day(run):
+    orders = [
+        order("a", business_date=MONDAY), order("b", "2024-09-03 07:00", business_date=MONDAY)
+    ]
+    tables = {"pos_orders": orders, "order_checks": [check("1", "a", 90), check("2", "b", 30)]}
+    assert run("till_day_labor_cost", "", time_entries=[entry("t")], **tables) == [
+        ("north", MONDAY, 120, 30, 60, 0.5)
+    ]
