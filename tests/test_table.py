@@ -103,3 +103,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("small_input_bytes", [0, 2**20])
+def test_a_quiet_day_is_one_file_whatever_the_size_of_the_write(
+    spark, table, monkeypatch, small_input_bytes
+):
+    monkeypatch.setattr("tillhouse.sinks.table._SMALL_INPUT_BYTES", small_input_bytes)
+    days = spark.range(200).selectExpr("id", f"date'{MONDAY}' + int(id % 20) AS day")
+    stored = table.replace(days).read()
+    assert values(stored) == values(days) and len(stored.inputFiles()) == 20

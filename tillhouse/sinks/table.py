@@ -27,13 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import having_key, lacking_key
-from tillhouse.session import no_rows
+from tillhouse.session import input_bytes, no_rows
 from tillhouse.sinks.files import Folder
 
 Partitions = Collection[date | str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows that come from fewer bytes than this fit one task, even if they are all of one day.
+_SMALL_INPUT_BYTES = 16 * 2**20
+
 
 def _record_name(number: int) -> str:
     return f"{number:010d}.json"
@@ -44,6 +47,17 @@ def distinct_days(rows: DataFrame, column: str) -> list[str | None]:
     return [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
+def _by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Gather a quiet day into one file, and split a busy one over many tasks.
+
+    A small write spends its time opening files. Spark would leave all of them to a single task, so
+    its days are dealt over the cores instead.
+    """
+    if input_bytes(rows) < _SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Until `commit` is called, only its writer can see it."""
@@ -243,8 +257,7 @@ class Table:
         write = f"write_id=w{uuid4().hex[:16]}"
         columns = [self.partition_by] if self.partition_by else []
         if columns:
-            # Gathers a quiet day into one file and splits a busy one over many tasks.
-            rows = rows.hint("rebalance", *columns)
+            rows = _by_folder(rows, self.partition_by)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*columns).parquet(f"{self.data_path}/{write}")
