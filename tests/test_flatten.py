@@ -12,7 +12,7 @@ import pytest
 from tests.support import LOCATION, frame, order_document, pages, records, response, values
 from tillhouse.feeds import EMPLOYEE_FEED, ORDER_FEED
 from tillhouse.reports.modifiers import modifier_tree
-from tillhouse.sources.responses import feed_rows, typed_documents
+from tillhouse.sources.responses import feed_rows, typed_reader
 
 REFUSED = object()
 MOMENT = datetime(2025, 11, 3, 18, 30, 15)
@@ -85,7 +85,7 @@ CASES = [
 
 
 def typed(spark, body, feed=ORDER_FEED):
-    documents = typed_documents(frame(spark, "order_pages", pages(1, body)), feed)
+    documents = typed_reader(feed).documents(frame(spark, "order_pages", pages(1, body)))
     return records(documents.drop("document").orderBy("position"))
 
 

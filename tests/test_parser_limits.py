@@ -16,7 +16,7 @@ from tillhouse.plans.load import FeedLoader
 from tillhouse.plans.queries import load_time_entries
 from tillhouse.reports.queries import selection_modifier_tree
 from tillhouse.sources.queries import paged_rest_scan
-from tillhouse.sources.responses import raw_documents, typed_documents
+from tillhouse.sources.responses import raw_reader, typed_reader
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming import queries as streams
 
@@ -116,7 +116,7 @@ def test_payloads_keep_their_digits(spark):
     rows = frame(
         spark, "time_entry_responses", [response(n, f"[{t}]") for n, t in enumerate(texts)]
     )
-    payloads = values(raw_documents(rows, TIME_ENTRY_FEED), "batch_id", "payload")
+    payloads = values(raw_reader(TIME_ENTRY_FEED).documents(rows), "batch_id", "payload")
     assert [json.loads(payload, parse_float=Decimal) for _, payload in payloads] == [
         json.loads(text, parse_float=Decimal) for text in texts
     ]
@@ -127,8 +127,8 @@ def test_text_that_looks_like_a_marked_number_stays_text(spark, ensure_ascii):
     guids = ["﷐b", "﷐", "﷐﷐", "﷐" + "12", 'a"﷐' + '1"', "\\ufdd0", "b"]
     sent = [{"guid": guid, "﷐": guid, **fault} for fault in ({}, {"voided": 1}) for guid in guids]
     rows = frame(spark, "order_pages", pages(1, json.dumps(sent, ensure_ascii=ensure_ascii)))
-    typed = typed_documents(rows, ORDER_FEED).drop("document").orderBy("position").collect()
+    typed = typed_reader(ORDER_FEED).documents(rows).drop("document").orderBy("position").collect()
     assert [row.pos_orders[0].order_id for row in typed] == [row.guid for row in typed] == guids * 2
     assert [json.loads(row.payload) for row in typed if row.reason] == sent[len(guids) :]
-    scanned = values(raw_documents(rows, ORDER_FEED), "position", "guid")
+    scanned = values(raw_reader(ORDER_FEED).documents(rows), "position", "guid")
     assert [guid for _, guid in scanned] == guids * 2

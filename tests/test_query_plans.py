@@ -16,7 +16,7 @@ from tillhouse.operators.flatten import table_rows
 from tillhouse.operators.joins import left_join_distinct, lookup
 from tillhouse.reports import queries as reports
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.responses import scan, typed_documents
+from tillhouse.sources.responses import scan, typed_reader
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -72,7 +72,8 @@ def test_gap_filling_reads_its_input_once_and_joins_nothing(spark, data_dir, pla
 def test_bodies_are_parsed_once_without_a_shuffle_and_python_gets_only_the_unread(
     spark, data_dir, plan
 ):
-    text = plan(typed_documents(spark.read.parquet(f"{data_dir}/order_pages.parquet"), ORDER_FEED))
+    responses = spark.read.parquet(f"{data_dir}/order_pages.parquet")
+    text = plan(typed_reader(ORDER_FEED).documents(responses))
     before, after = re.split(r"^\(\d+\) ArrowEvalPython", text, flags=re.MULTILINE)
     assert before.count("parseJson") == after.count("parseJson") == 1
     assert "read_again(unread#" in after and "body#" not in after
@@ -81,11 +82,20 @@ def test_bodies_are_parsed_once_without_a_shuffle_and_python_gets_only_the_unrea
     }
 
 
+def test_a_scan_starts_no_python_for_good_or_plainly_broken_bodies(spark, monkeypatch):
+    monkeypatch.delattr("tillhouse.sources.responses._elements_by_python")
+    # Made up for the test: a good body, one cut short, an error page and an error object.
+    bodies = ['[{"guid": "a"}]', '[{"guid": "b"', "<html></html>", '{"error": []}', None]
+    sent = frame(spark, "time_entry_responses", [response(n, b) for n, b in enumerate(bodies)])
+    found = scan(sent, typed_reader(TIME_ENTRY_FEED))
+    assert (found.documents.count(), found.failed_batches.count()) == (1, 4)
+
+
 def test_typed_rows_are_shuffled_only_by_day_however_many_batches_there_are(spark, plan):
     sent = [response(n, [{"guid": str(n)}]) for n in range(3000)] + [response(7, [], attempt=2)]
-    documents = typed_documents(frame(spark, "time_entry_responses", sent), TIME_ENTRY_FEED)
+    responses = frame(spark, "time_entry_responses", sent)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}):
-        rows = table_rows(scan(documents, TIME_ENTRY_FEED).documents, TIME_ENTRIES)
+        rows = table_rows(scan(responses, typed_reader(TIME_ENTRY_FEED)).documents, TIME_ENTRIES)
         assert operators(plan(rows.hint("rebalance", "extract_date"))).count("Exchange") == 1
         assert rows.count() == 2999
 

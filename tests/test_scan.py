@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-from tests.support import frame, pages, response, values
+import pytest
+
+from tests.support import assert_same, frame, pages, response, values
 from tillhouse.feeds import ORDER_FEED, TIME_ENTRY_FEED
-from tillhouse.sources.responses import count_records, raw_documents, scan
+from tillhouse.sources.responses import count_records, raw_reader, scan, typed_reader
 
 # Made-up bodies, most of them deliberately corrupted, with the number of records in each.
 BODIES = {
@@ -34,7 +36,18 @@ BODIES = {
 
 
 def scanned(spark, feed, rows):
-    return scan(raw_documents(frame(spark, feed.response_table, rows), feed), feed)
+    return scan(frame(spark, feed.response_table, rows), raw_reader(feed))
+
+
+@pytest.mark.parametrize("reader_of", [raw_reader, typed_reader])
+def test_staging_in_two_jobs_gives_the_rows_of_the_single_plan(spark, reader_of):
+    bodies = [*BODIES, '[{"guid": "a", "x": 1e400}]', f' [{{"guid": "b"}}, {"7" * 2000}]\r\n']
+    rows = frame(spark, "time_entry_responses", [response(n, b) for n, b in enumerate(bodies)] * 2)
+    reader = reader_of(TIME_ENTRY_FEED)
+    staged = reader.stage(rows)
+    assert_same(staged, reader.documents(rows).drop("document"))
+    counts = dict(values(staged, "batch_id", "record_count"))
+    assert list(counts.values()) == [*BODIES.values(), 1, 2]
 
 
 def test_only_a_whole_json_array_is_usable(spark):

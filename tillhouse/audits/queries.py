@@ -24,7 +24,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.load import FeedLoader
 from tillhouse.session import side_by_side
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.responses import feed_rows, scan, spread, typed_documents
+from tillhouse.sources.responses import feed_rows, scan, spread, typed_reader
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +145,7 @@ def batch_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     stored = open_marts(spark, source).tables
 
     def outcomes(feed: Feed) -> DataFrame:
-        found = scan(typed_documents(spread(stored[feed.response_table]), feed, tables=()), feed)
+        found = scan(spread(stored[feed.response_table]), typed_reader(feed, tables=()))
         return deliveries.batch_outcomes(found).select(F.lit(feed.name).alias("feed"), "*")
 
     return union_all(side_by_side(spark, [partial(outcomes, feed) for feed in ALL_FEEDS]))

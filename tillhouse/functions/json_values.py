@@ -45,6 +45,12 @@ def array_elements(text: str) -> str:
     return let("wrapped", wrapped, elements)
 
 
+def is_bracketed(text: str) -> str:
+    """Whether `text` begins and ends as a JSON array does, whatever lies between."""
+    bare = rf"btrim({text}, ' \t\r\n')"
+    return f"(startswith({bare}, '[') AND endswith({bare}, ']'))"
+
+
 def keep_number_spelling(text: str, keys: Iterable[str]) -> str:
     """`text` with the numbers under `keys` quoted and marked, as VARIANT reads 1.50 as 1.5.
 

@@ -11,7 +11,7 @@ from tillhouse.functions.json_arrays import FOLDED
 from tillhouse.functions.measures import total
 from tillhouse.schemas import MONEY
 from tillhouse.sinks.scratch import materialize, scratch_folder
-from tillhouse.sources.responses import HTTP_OK, scan, spread, typed_documents, unpack
+from tillhouse.sources.responses import HTTP_OK, scan, spread, typed_reader, unpack
 
 # A modifier is identified by its document and its path; `response_id` tells copies of a page apart.
 _DOCUMENT = ("response_id", "batch_id", "page", "position")
@@ -54,8 +54,8 @@ def _under_selections(pages: DataFrame) -> DataFrame:
     of_check = f"flatten(transform(coalesce(bill.selections, array()), (line, s) -> {roots}))"
     checks = f"coalesce({J.member('document', 'checks', _SHAPE)}, array())"
     modifiers = F.expr(_unfold(f"flatten(transform({checks}, (bill, c) -> {of_check}))"))
-    documents = typed_documents(spread(pages), ORDER_FEED, ()).withColumn("modifiers", modifiers)
-    accepted = scan(documents, ORDER_FEED).documents.where("reason IS NULL")
+    reader = typed_reader(ORDER_FEED, ()).adding("modifiers", modifiers)
+    accepted = scan(spread(pages), reader).documents.where("reason IS NULL")
     return accepted.selectExpr(*_DOCUMENT, "inline(modifiers)")
 
 

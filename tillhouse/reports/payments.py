@@ -12,7 +12,7 @@ from tillhouse.functions.clock import local_time
 from tillhouse.functions.measures import ratio, total
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.schemas import MONEY
-from tillhouse.sources.responses import scan, spread, typed_documents
+from tillhouse.sources.responses import scan, spread, typed_reader
 
 
 def _order_payments(pages: DataFrame, rules: Rules) -> DataFrame:
@@ -21,12 +21,12 @@ def _order_payments(pages: DataFrame, rules: Rules) -> DataFrame:
     sent = f"filter(flatten(array_compact({checks}.payments)), paid -> {J.is_object('paid')})"
     payment = f"""struct({J.string_only(J.member("paid", "type"))} AS payment_type,
         {J.scalar_as(J.member("paid", "amount"), MONEY)} AS amount)"""
-    documents = typed_documents(spread(pages), ORDER_FEED, [ORDERS]).withColumn(
+    reader = typed_reader(ORDER_FEED, [ORDERS]).adding(
         "payments", F.expr(f"transform({sent}, paid -> {payment})")
     )
     arrival = ["fetched_at", "response_id", "position"]
     versions = (
-        scan(documents, ORDER_FEED)
+        scan(spread(pages), reader)
         .documents.where("reason IS NULL")
         .selectExpr(f"inline({ORDERS.table})", *arrival, "location_id", "payments")
         .where("order_id IS NOT NULL")

@@ -14,7 +14,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.rules import DEFAULT_RULES, EXTRACT_OFFSET_HOURS, FEED_DAYS, DayRange
 from tillhouse.session import side_by_side
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.responses import raw_documents, scan, spread, typed_documents
+from tillhouse.sources.responses import Reader, raw_reader, scan, spread, typed_reader
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.windows import window_coverage
 
@@ -29,12 +29,12 @@ def _scan_feeds(
     stored: TableFolder,
     warehouse: Warehouse,
     feeds: Sequence[Feed],
-    parse: Callable[[DataFrame, Feed], DataFrame],
+    reader_of: Callable[[Feed], Reader],
 ) -> DataFrame:
     """The documents of the feeds' complete batches. Failed batches go to the quarantine."""
 
     def documents(feed: Feed) -> DataFrame:
-        found = scan(parse(spread(stored.responses(feed)), feed), feed)
+        found = scan(spread(stored.responses(feed)), reader_of(feed))
         report = warehouse.failed_batches(feed)
         if failed := report.replace(found.failed_batches).rows_written:
             log.warning("%d %s batches failed; reasons are in %s", failed, feed.name, report.path)
@@ -46,21 +46,21 @@ def _scan_feeds(
 def rest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document of the unpaged time-entry and employee feeds."""
     stored, feeds = TableFolder(spark, data_dir), [TIME_ENTRY_FEED, EMPLOYEE_FEED]
-    documents = _scan_feeds(stored, Warehouse.scratch(spark), feeds, raw_documents)
+    documents = _scan_feeds(stored, Warehouse.scratch(spark), feeds, raw_reader)
     return documents.select("feed", "batch_id", *_DOCUMENT, "payload")
 
 
 def paged_rest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document of the order feed, following each batch to its first empty page."""
     stored = TableFolder(spark, data_dir)
-    documents = _scan_feeds(stored, Warehouse.scratch(spark), [ORDER_FEED], raw_documents)
+    documents = _scan_feeds(stored, Warehouse.scratch(spark), [ORDER_FEED], raw_reader)
     return documents.select("batch_id", "page", *_DOCUMENT, "payload")
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the documents of all feeds that cannot be loaded, and list them with a reason."""
     stored, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
-    documents = _scan_feeds(stored, warehouse, ALL_FEEDS, partial(typed_documents, tables=()))
+    documents = _scan_feeds(stored, warehouse, ALL_FEEDS, partial(typed_reader, tables=()))
     refused = documents.where("reason IS NOT NULL").select(
         "feed", "batch_id", "page", *_DOCUMENT, "reason", "payload"
     )

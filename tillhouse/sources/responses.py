@@ -5,13 +5,14 @@ page, and fails as a whole if a page on the way is missing or unusable. Bodies a
 where they lie, and each batch is assessed from a few numbers per response.
 
 Spark's own parser reads the bodies. Those that it gives up on get a second reading in Python, so
-that no valid array is lost to one of its limits. All other responses pass Python only a NULL.
+that no valid array is lost to one of its limits. In a `scan` that is a job of its own, which runs
+only if there are such bodies and sees no others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -67,7 +68,7 @@ def with_page(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses if feed.paged else responses.withColumn("page", F.lit(1))
 
 
-def _second_reading(bodies: str) -> Column:
+def _elements_by_python(bodies: str) -> Column:
     """Each element's `text`, and its `document` if Spark cannot parse even that by itself."""
     kind = to_arrow_type(_ELEMENTS)
 
@@ -84,13 +85,8 @@ def _second_reading(bodies: str) -> Column:
     return read_again(bodies)
 
 
-def unpack(responses: DataFrame, with_text: bool = False) -> DataFrame:
-    """One row per element of each usable `body`, with the response's other columns.
-
-    Adds the `record_count` of the response, and the element's `position` and VARIANT `document`.
-    A response without elements keeps one row, whose position is NULL. `text` is the element with
-    all its digits; unless asked for, it is there only for bodies that had a second reading.
-    """
+def _first_reading(responses: DataFrame, with_text: bool) -> DataFrame:
+    """The rows of `unpack` as far as Spark gets. `unread` has each body that may yet be valid."""
     others = [name for name in responses.columns if name != "body"]
     is_simple, element = f"status = {HTTP_OK}", ["element AS document", "string(NULL) AS text"]
     if with_text:
@@ -99,31 +95,45 @@ def unpack(responses: DataFrame, with_text: bool = False) -> DataFrame:
     is_lost = f"NOT {J.is_object('document')} AND schema_of_variant(document) IN ('STRING', 'VOID')"
     described = f"""zip_with(parsed, from_json(body, 'array<string>'), (document, text) ->
         struct(document, if({is_lost}, to_json(document), text) AS text))"""
-    first = (
+    is_open = f"parsed IS NULL AND status = {HTTP_OK} AND {J.is_bracketed('body')}"
+    return (
         responses.selectExpr("*", f"if({is_simple}, {J.array_elements('body')}, NULL) AS parsed")
         .selectExpr(
             *others,
             "array_size(parsed) AS record_count",
-            f"if(parsed IS NULL AND status = {HTTP_OK}, body, NULL) AS unread",
+            f"if({is_open}, body, NULL) AS unread",
             f"{described if with_text else 'parsed'} AS elements",
         )
-        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
-        .selectExpr("* EXCEPT (element)", *element)
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (place, element)")
+        .selectExpr("* EXCEPT (place, element)", "place + 1 AS position", *element)
     )
+
+
+def _second_reading(first: DataFrame) -> DataFrame:
+    """The rows of a first reading, with each `unread` body exchanged for its elements."""
     return (
-        first.withColumn("unread", _second_reading("unread"))
+        first.withColumn("unread", _elements_by_python("unread"))
         .withColumn("record_count", F.expr("coalesce(record_count, array_size(unread))"))
         .selectExpr("* EXCEPT (unread)", "posexplode_outer(unread) AS (place, late)")
         .selectExpr(
-            *others,
-            "record_count",
-            "coalesce(position, place) + 1 AS position",
+            "* EXCEPT (position, document, text, place, late)",
+            "coalesce(position, place + 1) AS position",
             "coalesce(document, late.document, try_parse_json(late.text)) AS document",
             "coalesce(text, late.text) AS text",
         )
     )
 
 
+def unpack(responses: DataFrame) -> DataFrame:
+    """One row per element of each usable `body`, with the response's other columns.
+
+    Adds the `record_count` of the response, and the element's `position` and VARIANT `document`.
+    A response without elements keeps one row, whose position is NULL. `text` is the element with
+    all its digits, and is there only for bodies that had a second reading.
+    """
+    return _second_reading(_first_reading(responses, with_text=False))
+
+
 def with_record_counts(responses: DataFrame) -> DataFrame:
     """The responses with a `record_count` in place of the body; NULL if that is unusable."""
     counted = unpack(responses).where("position IS NULL OR position = 1")
@@ -135,30 +145,69 @@ def count_records(responses: DataFrame, feed: Feed) -> DataFrame:
     return with_record_counts(with_page(responses, feed).select(*ENVELOPE, "body"))
 
 
-def raw_documents(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Every document of every response, with its `guid` and its JSON text as `payload`."""
-    return unpack(with_page(responses, feed).select(*ENVELOPE, "body"), with_text=True).selectExpr(
-        "* EXCEPT (document, text)",
-        f"{J.plain_string(J.member('document', 'guid'))} AS guid",
-        "text AS payload",
-    )
+@dataclass(frozen=True)
+class Reader:
+    """How to read a feed: the `body` to parse, and how to `describe` the rows of `unpack`."""
+
+    feed: Feed
+    describe: Callable[[DataFrame], DataFrame]
+    body: str = "body"
+    with_text: bool = False
+
+    def adding(self, name: str, column: Column) -> Reader:
+        """A reader that also computes `column`, for instance from the parsed `document`."""
+        return replace(self, describe=lambda rows: self.describe(rows).withColumn(name, column))
+
+    def documents(self, responses: DataFrame) -> DataFrame:
+        """Every document of every response, in one plan that also suits a stream."""
+        return self.describe(_second_reading(self._begin(responses)))
+
+    def stage(self, responses: DataFrame, folder: str | None = None) -> DataFrame:
+        """The same rows without `document`, written to scratch for any number of readers."""
+        first = self.describe(self._begin(responses)).drop("document")
+        first = first.withColumn("is_read", F.isnull("unread"))
+        counts = Observation()
+        first = materialize(first.observe(counts, F.count("unread").alias("n")), folder)
+        read = first.where("is_read").drop("unread", "is_read")
+        if not counts.get["n"]:
+            return read
+        blanks = ["cast(NULL AS variant) AS document", "string(NULL) AS text"]
+        rest = first.where("NOT is_read").selectExpr(
+            *ENVELOPE, "record_count", "unread", "position", *blanks
+        )
+        second = self.describe(_second_reading(rest)).drop("document")
+        return read.unionByName(materialize(second, folder))
+
+    def _begin(self, responses: DataFrame) -> DataFrame:
+        bodies = with_page(responses, self.feed).selectExpr(*ENVELOPE, f"{self.body} AS body")
+        return _first_reading(bodies, self.with_text)
+
 
+def raw_reader(feed: Feed) -> Reader:
+    """Gives each document its `guid`, and its JSON text as `payload`."""
+    guid = f"{J.plain_string(J.member('document', 'guid'))} AS guid"
 
-def typed_documents(
-    responses: DataFrame, feed: Feed, tables: Sequence[LoadSpec | DeclaredTable] | None = None
-) -> DataFrame:
-    """Every document of every response, validated, with its rows for `tables` (default: all).
+    def describe(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("* EXCEPT (document, text)", guid, "text AS payload")
+
+    return Reader(feed, describe, with_text=True)
+
+
+def typed_reader(feed: Feed, tables: Sequence[LoadSpec | DeclaredTable] | None = None) -> Reader:
+    """Validates each document, and gives it its `guid` and its rows for `tables` (default: all).
 
     Refused documents have a `reason` and a `payload`. `document` is the parsed VARIANT.
     """
-    spelled = f"{J.keep_number_spelling('body', text_keys(feed))} AS body"
-    documents = unpack(with_page(responses, feed).selectExpr(*ENVELOPE, spelled))
     payload = J.without_marks("coalesce(text, to_json(document))")
-    return type_documents(documents, feed, feed.tables if tables is None else tables).selectExpr(
-        "* EXCEPT (text)",
-        f"{J.string_only(J.member('document', 'guid'))} AS guid",
-        f"CASE WHEN reason IS NOT NULL THEN {payload} END AS payload",
-    )
+
+    def describe(rows: DataFrame) -> DataFrame:
+        return type_documents(rows, feed, feed.tables if tables is None else tables).selectExpr(
+            "* EXCEPT (text)",
+            f"{J.string_only(J.member('document', 'guid'))} AS guid",
+            f"CASE WHEN reason IS NOT NULL THEN {payload} END AS payload",
+        )
+
+    return Reader(feed, describe, J.keep_number_spelling("body", text_keys(feed)))
 
 
 def _response_failure() -> Column:
@@ -232,15 +281,15 @@ class Scan:
         return self.batches.where("failure IS NOT NULL")
 
 
-def scan(documents: DataFrame, feed: Feed, folder: str | None = None) -> Scan:
-    """Keep the documents of complete batches, from `raw_documents` or `typed_documents`.
+def scan(responses: DataFrame, reader: Reader, folder: str | None = None) -> Scan:
+    """Read the responses, and keep the documents of complete batches.
 
     They are written to scratch first, so that bodies are parsed once however many readers follow.
     They are joined only with the few batches that have something to discard, and so as a rule are
     not shuffled however many batches there are.
     """
-    staged = materialize(documents.drop("document"), folder)
-    assessed = assess_batches(staged.where("position IS NULL OR position = 1"), feed)
+    staged = reader.stage(responses, folder)
+    assessed = assess_batches(staged.where("position IS NULL OR position = 1"), reader.feed)
     counts = Observation()
     batches = materialize(assessed.observe(counts, F.count_if("has_surplus").alias("n")), folder)
     limits = batches.where("has_surplus").selectExpr(
@@ -260,5 +309,5 @@ def feed_rows(
     locations: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The rows that loading `responses` would add to each of `tables`, without loading them."""
-    documents = scan(typed_documents(spread(responses), feed, tables), feed).documents
+    documents = scan(spread(responses), typed_reader(feed, tables)).documents
     return {spec.table: table_rows(documents, spec, locations) for spec in tables}

@@ -18,7 +18,7 @@ from tillhouse.schemas import MONEY_SUM
 from tillhouse.sinks.changes import CHANGE, append_changes
 from tillhouse.sinks.table import distinct_days
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.responses import spread, typed_documents
+from tillhouse.sources.responses import spread, typed_reader
 from tillhouse.streaming.runner import start_stream
 
 COLUMNS = """location_id string, business_date date, order_count bigint, check_count bigint,
@@ -41,7 +41,8 @@ def _order_versions(pages: DataFrame, rules: Rules) -> DataFrame:
     money = MONEY_SUM.simpleString()
     billed = f"""aggregate({CHECKS.table}.total_amount, cast(0 AS {money}),
         (so_far, amount) -> cast(so_far + coalesce(amount, 0) AS {money}))"""
-    versions = typed_documents(spread(pages), ORDER_FEED, [ORDERS, CHECKS]).selectExpr(
+    documents = typed_reader(ORDER_FEED, [ORDERS, CHECKS]).documents(spread(pages))
+    versions = documents.selectExpr(
         f"inline(if(reason IS NULL, {ORDERS.table}, NULL))",
         "fetched_at",
         "response_id",
