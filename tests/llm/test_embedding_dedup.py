@@ -43,6 +43,25 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_hardly_do(dimensions):
     assert share_meeting(other) < (0.1 if dimensions < 64 else 0.002)
 
 
+@pytest.mark.parametrize(
+    ("cosine", "count"),
+    [(1, 0), (0.98, 0), (0.98, 10**4), (0.98, 10**7), (0.98, 10**10), (0.9, 10**5), (0.6, 100)],
+)
+def test_suited_hashing_misses_no_pair_at_any_threshold_or_size(cosine, count):
+    draw = np.random.default_rng(2)
+    first, other = (directions(draw.normal(size=(2000, 96))) for _ in range(2))
+    across = directions(other - first * (first * other).sum(axis=1, keepdims=True))
+    hashing = CrossPolytopeHash.suited_to(cosine, count)
+    a, b = map(hashing.buckets, (first, cosine * first + np.sqrt(1 - cosine**2) * across))
+    assert ((a == b[..., :1]) | (b == a[..., :1])).any(axis=(1, 2)).all()
+
+
+@pytest.mark.parametrize("count", [10**power for power in range(3, 13)])
+def test_a_vector_meets_less_than_one_stranger_however_many_there_are(count):
+    hashing = CrossPolytopeHash.suited_to(0.98, count)
+    assert count * hashing.tables * hashing.probes / 128**hashing.hashes < 1
+
+
 @pytest.mark.parametrize("tile_side", [512, 25])
 def test_links_match_all_pairs_however_buckets_are_tiled(spark, tile_side):
     draw = np.random.default_rng(1)

@@ -7,15 +7,22 @@ Random signs and a fast Hadamard transform, applied three times, stand in for ea
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 from itertools import product
-from math import prod
+from math import ceil, inf, log, prod, sqrt
 
 import numpy as np
 
+from tillhouse.llm import vectors
+
 # One hash looks at this many rotated coordinates, so its odds are the same in every dimension.
 _AXES = 64
 _VECTORS_AT_ONCE = 64
 
+# Sending a vector to a bucket where it meets another costs about as much as this many probes.
+_PROBES_PER_MEETING = 32
+_MOST_HASHES = 7
+
 
 def hadamard(values: np.ndarray) -> np.ndarray:
     """The unscaled Walsh-Hadamard transform along the first axis, a power of two long."""
@@ -32,8 +39,7 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 class CrossPolytopeHash:
     """Hash `tables`, whose keys join several `hashes`, and in each of which a vector has `probes`.
 
-    Two unrelated vectors share a bucket with odds of 128 to the power of `hashes`. Add a hash, and
-    half as many tables again, when the vectors to compare outnumber the buckets.
+    Two unrelated vectors share a bucket with odds of one in 128 to the power of `hashes`.
     """
 
     tables: int = 8
@@ -47,6 +53,22 @@ class CrossPolytopeHash:
         if (2 * _AXES) ** self.hashes * self.tables >= 2**63:
             raise ValueError("so many hashes do not fit a bucket's 64-bit number")
 
+    @classmethod
+    def suited_to(cls, cosine: float, count: int, miss: float = 1e-6) -> CrossPolytopeHash:
+        """The cheapest hashing of `count` vectors that misses a pair at `cosine` with odds `miss`.
+
+        More vectors get longer keys, so that chance meetings stay rare and the work nearly linear.
+        Longer keys get more tables, so that a near pair is found as surely at every size.
+        """
+        best, least_cost = None, inf
+        for hashes in range(1, _MOST_HASHES + 1):
+            tables = ceil(log(miss) / log(1 - _meeting_odds(cosine, hashes)))
+            cost = tables * (1 + _PROBES_PER_MEETING * count / (2 * _AXES) ** hashes)
+            if cost > least_cost:
+                break
+            best, least_cost = cls(tables, hashes), cost
+        return best
+
     def buckets(self, directions: np.ndarray) -> np.ndarray:
         """Bucket numbers by unit vector, table and probe. The first probe is the vector's home.
 
@@ -86,3 +108,14 @@ class CrossPolytopeHash:
         keys = vertices[:, :, each, ranks] @ (2 * _AXES) ** each
         best = np.argsort(losses[:, :, each, ranks].sum(axis=-1), kind="stable")[..., : self.probes]
         return np.take_along_axis(keys, best, -1) * self.tables + np.arange(self.tables)[:, None]
+
+
+@cache
+def _meeting_odds(cosine: float, hashes: int) -> float:
+    """How often one table brings random pairs at this cosine together; no formula gives it."""
+    first, other = map(vectors.directions, np.random.RandomState(0).normal(size=(2, 1024, _AXES)))
+    across = vectors.directions(other - first * (first * other).sum(axis=1, keepdims=True))
+    second = cosine * first + sqrt(1 - cosine**2) * across
+    a, b = map(CrossPolytopeHash(hashes=hashes).buckets, (first, second))
+    meets = ((a == b[..., :1]) | (b == a[..., :1])).any(axis=2)
+    return (meets.sum() + 1) / (meets.size + 2)

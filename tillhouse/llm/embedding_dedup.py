@@ -44,6 +44,8 @@ def near_duplicate_vectors(
     Vectors link if hashing brings them together and their cosine is `threshold` or more; none link
     below it. `n_links` counts the other rows linked directly, the component's id is the smallest
     that links reach, and the row with that id is kept. `within` names a column that must be equal.
+    By default `hashing` is sized to the data, and misses about one in a million pairs that lie at
+    the threshold, whatever that is and however many vectors there are.
 
     A vector links with nothing if it is null or zero, has a null or non-finite component, or has a
     null in `within`; nor do vectors of different lengths link. A row with a null id takes no part
@@ -52,7 +54,6 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     prepare(vectors.sparkSession)
-    hashing = hashing or CrossPolytopeHash()
     label = F.col(within) if within else F.lit(0)
     rows = vectors.select(F.expr("bigint(vec_id)"), "embedding", label.alias("label"))
     digest = "struct(xxhash64(0, label, embedding), xxhash64(1, label, embedding))"
@@ -67,6 +68,9 @@ def near_duplicate_vectors(
             *["first_id", "copies", "embedding"],
         )
     )
+    if hashing is None:
+        most = nodes.groupBy("space").count().agg(F.max("count")).first()[0]
+        hashing = CrossPolytopeHash.suited_to(threshold, most or 0)
     verified = materialize(
         _tiled(nodes, hashing, tile_side)
         .repartition(*_TILE)
