@@ -6,6 +6,7 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +49,14 @@ def test_fragments_encode_as_whole_texts_do(encoder, expected_ids, texts):
     assert encoder.encode(as_bytes(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
+# Made up for the test: bytes of which many sequences are deliberately not UTF-8.
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(b"  \na.\xc3\xa9\xe3\x80\xff")).map(bytes), min_size=1))
+def test_broken_bytes_encode_as_replacement_characters(encoder, expected_ids, texts):
+    encoded = encoder.encode(pa.array(texts, pa.binary())).to_pylist()
+    assert encoded == [expected_ids(text.decode(errors="replace")) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     encoded = TextEncoder(tokenizer_file("word_bpe_49k.json")).encode(as_bytes(AWKWARD_TEXTS))
     assert encoded.to_pylist() == list(map(library("word_bpe_49k.json"), AWKWARD_TEXTS))

@@ -11,11 +11,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import Memo, bounds_of, cut_texts, join_lists
+from tillhouse.llm.arrays import Memo, binary_slices, bounds_of, cut_texts, join_lists, raw_bytes
 
 # The library's results are large objects, so only this many exist at a time.
 _ENCODINGS_AT_ONCE = 512
+_FRAGMENTS_PER_ENCODING = 64
+
+# Settings of a model under which a token is not always, or not only, the bytes that it spells.
+_NOT_PLAIN = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 class TextEncoder:
@@ -29,15 +35,21 @@ class TextEncoder:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
-        splitter = settings["pre_tokenizer"] or {}
+        splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+        tokenizer = Tokenizer.from_str(self._definition)
+        vocabulary = tokenizer.get_vocab()
         self._by_fragment = (
-            splitter.get("type") == "ByteLevel"
+            isinstance(tokenizer.model, BPE)
+            and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (splitter["add_prefix_space"] or settings["normalizer"])
-            and not settings["model"].get("dropout")
+            and not any(map(model.get, _NOT_PLAIN))
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
             and all(token["special"] for token in settings["added_tokens"])
         )
-        self.largest_id: int = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self.largest_id: int = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as bytes. Bytes that are not UTF-8 are read as U+FFFD."""
@@ -57,9 +69,24 @@ class TextEncoder:
             ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
         return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), np.concatenate(ids))
 
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """Each string costs the library more than a word does, so fragments go to it in chains.
+
+        Two are chained only if a pre-token is certain to end between them. The lengths of the
+        tokens then show where each fragment's ids begin.
+        """
+        valid = [fragment.decode(errors="replace") for fragment in fragments.to_pylist()]
+        data, bounds = raw_bytes(pa.array(valid, pa.string()))
+        is_chained = np.zeros(len(bounds), bool)
+        is_chained[1:-1] = _ends_pre_token(data)[bounds[1:-1] - 1]
+        is_chained[::_FRAGMENTS_PER_ENCODING] = False
+        ids = self._encode_whole(binary_slices(data, bounds[~is_chained])).flatten()
+        starts = np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), bounds)
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
+
     @cached_property
     def _encode_once(self) -> Memo:
-        return Memo(self._encode_whole)
+        return Memo(self._encode_fragments)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
