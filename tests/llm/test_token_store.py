@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from pathlib import Path
 from zlib import crc32
 
@@ -57,6 +58,14 @@ def test_broken_bytes_encode_as_replacement_characters(encoder, expected_ids, te
     assert encoded == [expected_ids(text.decode(errors="replace")) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_an_encoder_that_was_used_before_it_is_shipped_encodes_alike(name):
+    used, texts = TextEncoder(tokenizer_file(name)), ["a <|endoftext|> b"]
+    used.encode(as_bytes(["first use"]))
+    shipped = pickle.loads(pickle.dumps(used))
+    assert shipped.encode(as_bytes(texts)).to_pylist() == list(map(library(name), texts))
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     encoded = TextEncoder(tokenizer_file("word_bpe_49k.json")).encode(as_bytes(AWKWARD_TEXTS))
     assert encoded.to_pylist() == list(map(library("word_bpe_49k.json"), AWKWARD_TEXTS))

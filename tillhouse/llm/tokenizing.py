@@ -51,6 +51,10 @@ class TextEncoder:
         self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+    def __getstate__(self) -> dict:
+        """A copy starts afresh, since a pickled tokenizer forgets how to treat special tokens."""
+        return {name: value for name, value in vars(self).items() if name not in vars(TextEncoder)}
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as bytes. Bytes that are not UTF-8 are read as U+FFFD."""
         if not self._by_fragment:
