@@ -12,6 +12,9 @@ through unchanged whatever their names, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from tillhouse.llm import bpe, settings
 from tillhouse.llm.mixing import mix
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.simhash import drop_near_duplicates
+from tillhouse.llm.stages import run_stages
 from tillhouse.llm.suffix_dedup import remove_repeats
 from tillhouse.sinks.scratch import materialize
 
@@ -67,6 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, keeping each stage's result. After a stop, run the same command again."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    for result in run_stages(spark, STAGES, options.data, options.output):
+        print(f"{result.name}: {result.rows} rows in {result.path}")
+
+
 def _wrapped(docs: DataFrame, *more: str) -> DataFrame:
     """What an operator reads, and the whole `row` beside it, where no result column can clash."""
     return docs.select("doc_id", "text", *more, F.struct("*").alias("row"))
@@ -81,3 +96,7 @@ def _with_new_text(changed: DataFrame) -> DataFrame:
         unchanged = F.col("text").eqNullSafe(F.col("row.text"))
         row = row.withField("n_chars", F.when(unchanged, F.col("row.n_chars")).otherwise(length))
     return changed.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
