@@ -79,6 +79,12 @@ def test_a_whole_run_ends_in_the_tokens_of_the_mix(spark, data_dir, results):
     assert listed(texts) == listed(results[4], "doc_id", "text")
 
 
+def test_the_command_keeps_the_result_of_every_stage(spark, data_dir, results, tmp_path, capsys):
+    corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
+    paths = [line.partition(" rows in ")[2] for line in capsys.readouterr().out.splitlines()]
+    assert [listed(spark.read.parquet(path)) for path in paths] == list(map(listed, results[1:]))
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark, data_dir, results):
     good = [text for (text,) in listed(results[3].where("n_chars > 2000"), "text")]
     rows = [(1, None, "a"), (2, "", None), (3, good[0], None), (3, good[0], None)]
