@@ -35,7 +35,7 @@ from tillhouse.llm.arrays import bounds_of, portions, run_bounds, scramble
 from tillhouse.llm.frames import prefix_sums
 from tillhouse.llm.perfect_hash import PILOT
 from tillhouse.llm.tokenizing import TextEncoder
-from tillhouse.llm.workers import prepare, text_bytes
+from tillhouse.llm.workers import prepare, release_memory, text_bytes
 from tillhouse.sinks.files import Folder
 from tillhouse.sinks.scratch import materialize
 
@@ -158,6 +158,7 @@ class TokenStore:
                     written = bounds[-1]
                     place = [np.full(len(sizes), number), bounds[:-1], np.diff(bounds)]
                     yield pa.record_batch([batch["doc_id"][part], *place], ["doc_id", *_PLACE[:3]])
+                release_memory()
 
     def _write_index(self, part: pa.Table, places: pa.Table) -> pa.Table:
         keys = places["doc_id"].to_numpy()
