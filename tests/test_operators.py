@@ -97,6 +97,16 @@ def test_covered_per_hour(spark, monkeypatch, hot):
     assert values(found) == in_order((*key, count) for key, count in expected.items())
 
 
+def test_covered_per_hour_over_several_midnights(spark):
+    minutes = [(30, 60 * 60 + 15), (60 * 27, 60 * 29), (60 * 60 + 10, 60 * 60 + 20)]
+    intervals = [("a", None, *(ORIGIN + timedelta(minutes=n) for n in ends)) for ends in minutes]
+    found = covered_per_hour(spark.createDataFrame(intervals, INTERVALS), ["who"], "since", "until")
+    assert values(found) == [
+        ("a", ORIGIN + timedelta(hours=n), seconds)
+        for n, seconds in enumerate([1800, *[3600] * 59, 1200])
+    ]
+
+
 def test_connected_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(4)
     chain = rng.sample(range(200), 200)

@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, pages, response
+from tests.support import entry, frame, pages, response, write_folder
 from tillhouse.feeds import ORDER_FEED, TIME_ENTRIES, TIME_ENTRY_FEED
 from tillhouse.marts.views import open_marts
 from tillhouse.operators.flatten import table_rows
@@ -55,6 +55,16 @@ def operators(plan_text):
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
 
+def measured(rows, operator, metric):
+    """A metric of each such operator in the plan, once `rows` have been collected."""
+    steps = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for step in steps:
+        children = step.children()
+        steps += [children.apply(n) for n in range(children.size())]
+        steps += [step.plan()] if step.nodeName().endswith("QueryStage") else []
+    return [step.metrics().apply(metric).value() for step in steps if step.nodeName() == operator]
+
+
 def test_tickets_push_their_filter_down_and_shuffle_each_side_once(spark, data_dir, plan):
     with settings(spark, NO_BROADCASTS):
         text = plan(open_marts(spark, data_dir).tickets())
@@ -141,3 +151,12 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
             F.count("*"), F.max("x")
         )
         assert max(count for _, count, _ in tasks.collect()) < rows / 10
+
+
+def test_staffing_groups_no_row_per_employee_and_hour(spark, tmp_path):
+    staff = 500
+    entries = [entry(str(n), employee_id=str(n), out_date="2024-09-03 04:00") for n in range(staff)]
+    hours = reports.hourly_staffing(spark, write_folder(tmp_path, time_entries=entries))
+    found = [(row.staff_count, row.staff_seconds) for row in hours.collect()]
+    assert found == [(staff, staff * 3600)] * 12
+    assert max(measured(hours, "HashAggregate", "numOutputRows")) <= staff

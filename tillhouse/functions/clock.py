@@ -11,6 +11,7 @@ from tillhouse.rules import DEFAULT_RULES, ClockRange, Rules
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import SECONDS_PER_HOUR, epoch_micros, epoch_seconds, hour_start
+from tillhouse.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_micros, epoch_seconds
 from tillhouse.operators.joins import colocate, lookup, union_all
 
 # A width is 2 ** `_bits` microseconds, and `_bits` is a multiple of this.
@@ -133,32 +133,41 @@ def latest_cover(
 def covered_per_hour(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key and `hour_start`, the `covered_seconds` that lie in at least one interval.
 
-    Bounds are cut to whole seconds and the end is excluded. Pieces with the same start are merged
-    before the sweep, so no window holds more than 3,600 rows.
+    Bounds are cut to whole seconds and the end is excluded. Intervals are swept day by day, and a
+    day is unfolded into its hours only at the end, so no sort or grouping holds a row per hour.
+    Pieces with the same start are merged first, so no window holds more than 86,400 rows.
     """
-    origin = epoch_seconds(hour_start(start))
+    midnight = F.col(start).cast("date").cast("timestamp_ntz")
+    origin = epoch_seconds(midnight)
     offsets = intervals.select(
         *keys,
-        hour_start(start).alias("_origin"),
+        midnight.alias("_origin"),
         (epoch_seconds(F.col(start)) - origin).alias("_start"),
         (epoch_seconds(F.col(end)) - origin).alias("_end"),
     ).where("_start < _end")
     (offsets,) = colocate(keys, offsets)
-    hours = offsets.selectExpr("*", f"explode(sequence(0L, _end - 1, {SECONDS_PER_HOUR})) AS _hour")
-    pieces = hours.groupBy(
+    days = offsets.selectExpr("*", f"explode(sequence(0L, _end - 1, {SECONDS_PER_DAY})) AS _day")
+    pieces = days.groupBy(
         *keys,
-        F.expr("_origin + make_dt_interval(0, 0, 0, _hour)").alias("hour_start"),
-        F.expr("greatest(_start - _hour, 0)").alias("_from"),
-    ).agg(F.expr(f"max(least(_end - _hour, {SECONDS_PER_HOUR}))").alias("_to"))
+        F.expr("_origin + make_dt_interval(0, 0, 0, _day)").alias("_midnight"),
+        F.expr("greatest(_start - _day, 0)").alias("_from"),
+    ).agg(F.expr(f"max(least(_end - _day, {SECONDS_PER_DAY}))").alias("_to"))
 
     before = (
-        Window.partitionBy(*keys, "hour_start")
+        Window.partitionBy(*keys, "_midnight")
         .orderBy("_from")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    gained = F.greatest(F.col("_to") - F.greatest("_from", F.max("_to").over(before)), F.lit(0))
+    disjoint = pieces.withColumn("_from", F.greatest("_from", F.max("_to").over(before)))
+    hours = [
+        F.expr(f"sum(greatest(least(_to, {at + SECONDS_PER_HOUR}) - greatest(_from, {at}), 0))")
+        for at in range(0, SECONDS_PER_DAY, SECONDS_PER_HOUR)
+    ]
+    hour_start = F.expr("_midnight + make_dt_interval(0, _hour)")
     return (
-        pieces.withColumn("_gained", gained)
-        .groupBy(*keys, "hour_start")
-        .agg(F.sum("_gained").alias("covered_seconds"))
+        disjoint.groupBy(*keys, "_midnight")
+        .agg(F.array(*hours).alias("_hours"))
+        .select(*keys, "_midnight", F.posexplode("_hours").alias("_hour", "covered_seconds"))
+        .where("covered_seconds > 0")
+        .select(*keys, hour_start.alias("hour_start"), "covered_seconds")
     )

@@ -104,15 +104,20 @@ def staffing_by_hour(entries: DataFrame, tickets: DataFrame) -> DataFrame:
         f"clock_out - clock_in <= INTERVAL {LONGEST_SHIFT_HOURS} HOURS"
     )
     on_clock = covered_per_hour(shifts, ["business_id", "staff_id"], "clock_in", "clock_out")
+    # Summed before they are stacked: in one stage with the far wider tickets, Spark would leave
+    # all shifts to a single task.
+    staffed = on_clock.groupBy("business_id", "hour_start").agg(
+        F.count("staff_id").alias("staff_count"), F.sum("covered_seconds").alias("staff_seconds")
+    )
     opened = tickets.where("opened_date IS NOT NULL").select(
         "business_id", hour_start("opened_date").alias("hour_start"), "ticket_id", "total_amount"
     )
     return (
-        union_all([on_clock, opened])
+        union_all([staffed, opened])
         .groupBy("business_id", "hour_start")
         .agg(
-            F.count("staff_id").alias("staff_count"),
-            total("covered_seconds", LONG).alias("staff_seconds"),
+            total("staff_count", LONG).alias("staff_count"),
+            total("staff_seconds", LONG).alias("staff_seconds"),
             F.count_distinct("ticket_id").alias("order_count"),
             total("total_amount").alias("sales_amount"),
         )
