@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, values
-from tillhouse.operators import joins
+from tillhouse.operators import bloom, joins
 from tillhouse.operators.baskets import frequent_sets, pair_counts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cumulative import running_total, with_rank
@@ -107,6 +107,17 @@ def test_covered_per_hour_over_several_midnights(spark):
     ]
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(1, 19_000), (256, 400)])
+def test_possible_matches_lose_no_row_however_full_the_filter(
+    spark, monkeypatch, words, most_others
+):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id div 2) AS hashed")
+    found = values(bloom.possible_matches(rows, rows.where("id < 1000"), "hashed"), "id")
+    assert found[:1000] == [(n,) for n in range(1000)]
+    assert len(found) - 1000 <= most_others
+
+
 def test_connected_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(4)
     chain = rng.sample(range(200), 200)

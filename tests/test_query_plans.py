@@ -9,7 +9,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import entry, frame, pages, response, write_folder
+from tests.support import check, entry, frame, pages, response, write_folder
+from tillhouse.audits.queries import resent_column_changes
 from tillhouse.feeds import ORDER_FEED, TIME_ENTRIES, TIME_ENTRY_FEED
 from tillhouse.marts.views import open_marts
 from tillhouse.operators.flatten import table_rows
@@ -160,3 +161,13 @@ def test_staffing_groups_no_row_per_employee_and_hour(spark, tmp_path):
     found = [(row.staff_count, row.staff_seconds) for row in hours.collect()]
     assert found == [(staff, staff * 3600)] * 12
     assert max(measured(hours, "HashAggregate", "numOutputRows")) <= staff
+
+
+def test_records_sent_once_are_not_shuffled_in_full_however_many_are_sent_again(spark, tmp_path):
+    records, width = 3000, 2000
+    checks = [check(str(n), "o", tab_name="x" * width) for n in range(records)]
+    checks += [sent | {"total_amount": 11} for sent in checks[:30]]
+    with settings(spark, NO_BROADCASTS):
+        changes = resent_column_changes(spark, write_folder(tmp_path, order_checks=checks))
+        assert changes.collect() == [("order_checks", "total_amount", 30)]
+    assert 0 < sum(measured(changes, "Exchange", "dataSize")) < records * width / 10

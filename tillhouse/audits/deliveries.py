@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import LoadSpec
 from tillhouse.functions.clock import local_time
 from tillhouse.functions.measures import ratio
+from tillhouse.operators.bloom import possible_matches
 from tillhouse.operators.joins import lookup
 from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.responses import Scan
 
 
@@ -49,17 +51,19 @@ def changed_columns(rows: DataFrame, spec: LoadSpec) -> DataFrame:
     """For each column of a raw table, the number of records whose deliveries disagree on it.
 
     A change in a column that a mart shows gives the record a second row there. Records are first
-    narrowed to those that were delivered more than once, so only they are shuffled in full.
+    narrowed to those that were delivered more than once, so few others are shuffled in full. That
+    goes by a hash of the key, while the comparison goes by the key and the values themselves.
     """
     columns = [name for name in spec.schema.names if name != spec.key]
-    resent = rows.groupBy(spec.key).count().where("count > 1").select(spec.key)
+    keyed = rows.dropna(subset=spec.key).withColumn("_hash", F.xxhash64(spec.key))
+    resent = materialize(keyed.groupBy("_hash").count().where("count > 1").select("_hash"))
     varies = [
         F.expr(f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1").alias(name)
         for name in columns
     ]
     return (
-        lookup(rows, resent, [spec.key], "left_semi")
-        .groupBy(spec.key)
+        lookup(possible_matches(keyed, resent, "_hash"), resent, ["_hash"], "left_semi")
+        .groupBy("_hash", spec.key)
         .agg(*varies)
         .selectExpr(*[f"count_if({name}) AS {name}" for name in columns])
         .unpivot([], columns, "column_name", "changed_records")
