@@ -50,7 +50,8 @@ def folder(request, data_root, random_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, folder) -> Iterator[dict[str, Future]]:
     """The selected queries' results. On small tables they mostly wait, so several run at once."""
-    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in own if "results" in item.fixturenames]
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
     with ThreadPoolExecutor(4) as pool:
         yield {
