@@ -15,8 +15,9 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from tests.support import LOCATION, frame, values, write_folder
+from tests.support import LOCATION, frame, pages, values, write_folder
 from tillhouse import cli
 from tillhouse.feeds import ALL_FEEDS, EMPLOYEE_FEED, ORDER_FEED, TIME_ENTRY_FEED
 from tillhouse.rules import DayRange
@@ -199,3 +200,18 @@ def test_the_command_fails_while_a_batch_does(tmp_path, spark, monkeypatch):
     with pytest.raises(SystemExit, match="2 batches failed"):
         run("north")
     run(None)
+
+
+def test_a_long_day_is_landed_by_several_tasks_however_well_it_compresses(spark, tmp_path):
+    # Made up for the test: one day of 100 pages, each a megabyte of blanks.
+    envelope = frame(spark, "order_pages", pages(1, [])).drop("response_id", "page", "body")
+    sent = spark.range(100).selectExpr(
+        "id AS response_id", "int(id) + 1 AS page", "repeat(' ', 1000000 + int(id)) AS body"
+    )
+    landing = Landing(spark, tmp_path)
+    landing.add(sent.crossJoin(F.broadcast(envelope)), ORDER_FEED)
+
+    landed = landing.responses(ORDER_FEED).withColumn("length", F.length("body"))
+    assert set(values(landed, "page", "length")) == {(n + 1, 10**6 + n) for n in range(100)}
+    assert landed.count() == 100
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.json")) < 50 * 10**6

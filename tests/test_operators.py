@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, values
-from tillhouse.operators import bloom, joins
+from tillhouse.operators import bloom, joins, sizing
 from tillhouse.operators.baskets import frequent_sets, pair_counts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cumulative import running_total, with_rank
@@ -242,3 +242,26 @@ def test_hot_keys_are_recognised_by_number_or_share(spark, rows, key, hot, hot_i
     keys = spark.range(rows).selectExpr(f"{key} AS key")
     assert joins.has_hot_key(keys) is hot
     assert joins.has_hot_key(keys, nulls_are_spread=True) is hot_if_nulls_are_spread
+
+
+@pytest.mark.parametrize("split_by", [(), ("id",)])
+def test_parts_follow_the_length_of_their_rows(spark, monkeypatch, split_by):
+    limit, rng = 100_000, random.Random(1)
+    monkeypatch.setattr(sizing, "BYTES_PER_PART", limit)
+    given = [(n, rng.choice([None, *range(60)]), "é" * rng.randrange(1000)) for n in range(1000)]
+    given += [(n, 99, rng.choice([None, "x" * 1000])) for n in range(1000, 2500)]
+    given += given[:10]
+    rows = spark.createDataFrame(given, "id int, key int, text string")
+
+    dealt = sizing.repartition_by_length(rows, "key", "text", split_by)
+    found = dealt.withColumn("part", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(given)
+
+    parts_per_key = Counter(key for key, _ in {(row.key, row.part) for row in found})
+    assert {key for key, n in parts_per_key.items() if n > 1} == ({99} if split_by else set())
+    lengths = Counter()
+    for row in found:
+        if split_by or row.key != 99:
+            lengths[row.part] += len((row.text or "").encode())
+    assert max(lengths.values()) < 2 * limit
+    assert sizing.repartition_by_length(rows.limit(0), "key", "text", split_by).isEmpty()

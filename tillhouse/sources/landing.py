@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.feeds import Feed
+from tillhouse.operators.sizing import repartition_by_length
 from tillhouse.schemas import DATE, INT
 from tillhouse.session import apply_defaults
 from tillhouse.sinks.files import Folder
@@ -44,10 +45,15 @@ class Landing:
         Folder(self.spark, self._folder(feed)).create()
 
     def add(self, responses: DataFrame, feed: Feed) -> None:
-        """Land responses unchanged, with their `record_count` if they have one."""
+        """Land responses unchanged, with their `record_count` if they have one.
+
+        They are read twice: the writer sorts by day, so tasks get their share by length of body.
+        """
         names = [*feed.response_schema.names, *({RECORD_COUNT.name} & set(responses.columns))]
         rows = responses.select(*names, F.col("extract_date").alias(_DAY.name))
-        writer = rows.hint("rebalance", _DAY.name).write.mode("append").partitionBy(_DAY.name)
+        envelope = [name for name in names if name != "body"]
+        rows = repartition_by_length(rows, _DAY.name, "body", split_by=envelope)
+        writer = rows.write.mode("append").partitionBy(_DAY.name)
         writer.options(**_JSON_OPTIONS).json(self._folder(feed))
 
     def responses(self, feed: Feed) -> DataFrame:
