@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,25 @@ def _close(a: object, b: object) -> bool:
     return a == b
 
 
+class Work(NamedTuple):
+    """The stages that Spark ran for something, and the rows that they read from files."""
+
+    stages: int
+    rows_read: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run `action`, and count its work in all threads and sessions."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    ids = range(first, context.dagScheduler().nextStageId())
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    rows = [stage.inputRecords() for stage in stages if stage.numCompleteTasks()]
+    return Work(len(rows), sum(rows))
+
+
 def _typed(value: object, kind: T.DataType) -> object:
     if value is not None and isinstance(kind, T.DecimalType):
         return Decimal(str(value))

@@ -14,14 +14,17 @@ from tests.support import (
     assert_same,
     check,
     duckdb_result,
+    frame,
     order,
     order_document,
     pages,
     values,
+    work_of,
     write_folder,
 )
 from tillhouse.audits.loads import load_counts
 from tillhouse.feeds import ALL_FEEDS, DAILY_FEEDS, ORDER_FEED, RAW_TABLES, SELECTIONS
+from tillhouse.marts import sales
 from tillhouse.registry import named_queries
 from tillhouse.sinks.changes import consolidate
 from tillhouse.sinks.table import Version
@@ -161,6 +164,33 @@ def test_a_late_check_writes_only_its_own_orders_rows(warehouse, arrivals):
     assert table.read().count() == len(before) == 201
 
 
+def test_a_ticket_increment_reads_its_rows_few_times_and_the_inbox_once(spark, warehouse, arrivals):
+    live, names = LiveTickets(warehouse), ["pos_orders", "order_checks"]
+
+    def rows_read(*tables):
+        for name, rows in zip(names, tables):
+            land(arrivals, name, arrow_table(name, rows))
+        return work_of(spark, lambda: drain(live.start(*map(arrivals.stream, names)))).rows_read
+
+    orders, checks = [order(str(n)) for n in range(500)], [check("c", str(n)) for n in range(500)]
+    assert rows_read(orders, checks) <= 7 * len(orders + checks)
+    assert rows_read([], [check("d", "7", 5)]) < 2.1 * len(orders + checks)
+    assert live.read().count() == live.read_brand().count() == 501
+
+
+def test_copies_and_null_keys_give_the_batch_tickets_across_increments(spark, warehouse, arrivals):
+    live, names = LiveTickets(warehouse), ["pos_orders", "order_checks"]
+    orders = [order(None), order("a"), order(""), order(None, None), order("b", None), order("c")]
+    checks = [check("c", None), check(None, "b"), check("d", "", None), check("e", "a")]
+    for increment in ((orders[:3], checks[:2]), (orders[2:], checks[1:]), ([], [])):
+        for name, rows in zip(names, increment):
+            land(arrivals, name, arrow_table(name, rows * 2))
+        drain(live.start(*map(arrivals.stream, names)))
+    expected = sales.tickets(frame(spark, names[0], orders), frame(spark, names[1], checks))
+    assert_same(live.read(), expected)
+    assert_same(live.read_brand(), expected)
+
+
 def test_an_edit_writes_only_its_own_order_and_day(warehouse, arrivals):
     live = LiveDailySales(warehouse)
     edit = order_document("7", 5, modifiedDate="2025-11-04T00:00:00")

Stop stream_tickets from looking up rows that have just arrived

Symptom: stream_tickets read 13 rows for every input row, and shuffled each arrival four times before it became a ticket.
Evidence: An increment was deduplicated, filed in the inbox and then found again by a semi-join that ran four times; with 551,115 input rows those steps and the join after them made 280 of 346 shuffled MB.
Fix: Rebuild from the increment itself plus one lookup of earlier inbox rows, read only the kind of row each step needs, and leave copies to the join that removes them anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 800 -> 528 s, shuffle 3.52 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.02 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 344 MB; at 6 GB of input CPU 1931 -> 1623 s, shuffle 21.17 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 12.19 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 604 -> 453 MB; with hot keys, at 1 GB of input CPU 685 -> 584 s, shuffle 3.48 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.99 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 436 -> 344 MB.

@@ -4,8 +4,9 @@ A check may come any time before or after its order, so nothing can be forgotten
 join would hold all history in its state, send a hot order to one task, and could not take back
 the row of an order that was still waiting for its check. Instead the rows go to an inbox table
 in folders by period, and the stream's state only remembers in which periods each order has rows.
-An increment reads those folders and rebuilds just its own orders with the batch definition. It
-then appends the rows that are new, and takes back those of orders that no longer wait for a check.
+An increment looks there once for its orders' earlier rows, and rebuilds just those orders with the
+batch definition. It then appends the rows that are new, and takes back those of orders that no
+longer wait for a check.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ def _standing(table: Table) -> DataFrame:
     return changes.where(is_billed).unionByName(net_changes(changes.where(~is_billed))).drop(CHANGE)
 
 
+def _as_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.withColumn("kind", F.lit(kind))
+
+
 class LiveTickets:
     """The maintained tables. `period` sizes their folders and must not change between runs."""
 
@@ -73,28 +78,30 @@ class LiveTickets:
             period_start(local_time("opened_date", self.rules), self.period).alias("period"),
             F.struct(*sales.CHECK_AMOUNTS).alias("amounts"),
         )
-        arrivals = union_all([headers, amounts])
+        # Each kind is staged in files of its own, so a filter on the kind skips all the others.
+        arrivals = union_all([_as_kind(headers, "header"), _as_kind(amounts, "amounts")])
         # Orders without an id have nothing in common, so each period tracks its own.
         whereabouts = (
             arrivals.groupBy("ticket_id", F.expr("if(ticket_id IS NULL, period, NULL)"))
             .agg(F.collect_set(F.struct("period")).alias("periods"))
             .selectExpr("ticket_id", "inline(periods)")
         )
-        updates = union_all([arrivals, whereabouts])
+        updates = union_all([arrivals, _as_kind(whereabouts, "whereabouts")])
         return start_stream(updates, self.warehouse, "tickets", self._merge, every)
 
     def _merge(self, increment: DataFrame, token: str) -> None:
-        arrived = increment.where("header IS NOT NULL OR amounts IS NOT NULL").distinct()
-        periods, ids = distinct_days(increment, "period"), increment.select("ticket_id")
-        known = having_key(self._inbox.append(arrived, token).read(periods), ids)
-        rebuilt = sales.assemble_tickets(
-            known.where("header IS NOT NULL").select("header.*"),
-            known.where("amounts IS NOT NULL").select("ticket_id", "amounts.*"),
-        ).withColumn("period", period_start("opened_date", self.period))
+        arrived = increment.where("kind != 'whereabouts'").drop("kind")
+        whereabouts = increment.where("kind = 'whereabouts'")
+        periods, ids = distinct_days(whereabouts, "period"), whereabouts.select("ticket_id")
+        # A replay also finds its own rows here. They are copies, which the rebuild removes.
+        earlier = having_key(self._inbox.read_or_empty(arrived.schema.toDDL(), periods), ids)
 
         spark = self.warehouse.spark
         with scratch_folder(spark) as scratch:
-            rows = materialize(rebuilt, scratch)
+            if self._inbox.exists():
+                earlier = materialize(earlier, scratch)
+            self._inbox.append(arrived, token)
+            rows = materialize(self._rebuild(increment, earlier), scratch)
             branded = rows.where(belongs_to_brand("business_name", self.rules))
             side_by_side(
                 spark,
@@ -103,3 +110,14 @@ class LiveTickets:
                     lambda: append_changes(self._brand_tickets, branded, ids, periods, token),
                 ],
             )
+
+    def _rebuild(self, increment: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The tickets of an increment's orders, from its own rows and their `earlier` ones."""
+
+        def known(kind: str) -> DataFrame:
+            arrived = increment.where(F.col("kind") == kind)
+            return union_all([arrived, earlier.where(F.isnotnull(kind))])
+
+        return sales.assemble_tickets(
+            known("header").select("header.*"), known("amounts").select("ticket_id", "amounts.*")
+        ).withColumn("period", period_start("opened_date", self.period))
