@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -19,10 +20,11 @@ from tests.support import (
     values,
     write_folder,
 )
-from tillhouse.audits.loads import order_batch_totals
+from tillhouse.audits.loads import load_counts, order_batch_totals
 from tillhouse.feeds import ORDER_FEED, ORDERS, RAW_TABLES
 from tillhouse.functions.business import belongs_to_brand
 from tillhouse.marts import sales
+from tillhouse.plans import queries
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.daily import daily_run, unfinished_days
 from tillhouse.plans.item_update import update_ticket_items
@@ -135,6 +137,15 @@ def test_a_reload_replaces_its_own_days_even_with_nothing(spark, warehouse, tmp_
     assert warehouse.raw(ORDERS).read().inputFiles() == tuesday_files
 
 
+def test_loading_a_range_twice_prepares_one_report(spark, tmp_path):
+    folder = write_folder(tmp_path, order_pages=pages(1, [order_document(None)] * 2, []))
+    with patch("tillhouse.plans.backfill.load_counts", wraps=load_counts) as counting:
+        report = queries.backfill(spark, folder)
+    assert values(report) == [("pos_orders", "north", MONDAY, 2, 0)]
+    assert counting.call_count == 1
+    assert counting.call_args.args[0].raw(ORDERS).published().number == 2
+
+
 def test_running_day_by_day_or_again_equals_one_run(spark, tmp_path):
     late = order_document("late", 7, openedDate="2025-10-20T19:00:00.000+0000")
     punch = {"guid": "t", "deleted": False, "businessDate": 20251103, "regularHours": 2}

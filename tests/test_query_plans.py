@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import check, entry, frame, pages, response, write_folder
+from tests.support import check, entry, frame, pages, response, values, write_folder
 from tillhouse.audits.queries import resent_column_changes
 from tillhouse.feeds import ORDER_FEED, TIME_ENTRIES, TIME_ENTRY_FEED
 from tillhouse.marts.views import open_marts
@@ -111,6 +111,15 @@ def test_typed_rows_are_shuffled_only_by_day_however_many_batches_there_are(spar
         assert rows.count() == 2999
 
 
+def test_documents_are_joined_with_nothing_if_no_batch_has_any_to_discard(spark, plan):
+    sent = pages(1, [{"guid": "a"}, {"guid": "a"}, {"guid": None}], []) + pages(2, None)
+    sent += pages(3, []) + [response(3, [{"guid": "unnumbered"}], page=0)]
+    found = scan(frame(spark, "order_pages", sent), typed_reader(ORDER_FEED))
+    assert values(found.documents, "guid") == [(None,), ("a",), ("a",)]
+    assert values(found.failed_batches, "batch_id") == [(2,)]
+    assert operators(plan(found.documents)).count("Scan") == 1
+
+
 def test_a_day_filter_skips_landing_folders(spark, tmp_path, plan):
     landing = Landing(spark, tmp_path)
     landing.add(frame(spark, "order_pages", pages(1, [])), ORDER_FEED)

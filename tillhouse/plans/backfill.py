@@ -16,22 +16,33 @@ from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.landing import Landing
 
 
-def backfill(
+def reload_days(
     landing: Landing,
     locations: DataFrame,
     warehouse: Warehouse,
     days: DayRange,
     feeds: Sequence[Feed] = DAILY_FEEDS,
-) -> DataFrame:
-    """Replace `days` in the raw tables, for all locations at once, and touch no other day.
-
-    Returns the rows and distinct ids that each table now has per location and day of the range.
-    """
+) -> None:
+    """Replace `days` in the raw tables, for all locations at once, and touch no other day."""
     reloads = [
         partial(FeedLoader(warehouse, feed, locations).reload, landing.responses(feed), days)
         for feed in feeds
     ]
     side_by_side(warehouse.spark, reloads)
+
+
+def backfill(
+    landing: Landing,
+    locations: DataFrame,
+    warehouse: Warehouse,
+    days: DayRange,
+    feeds: Sequence[Feed] = DAILY_FEEDS,
+) -> DataFrame:
+    """Run `reload_days` and report on it. The report lists its folders even if it is never read.
+
+    Returns the rows and distinct ids that each table now has per location and day of the range.
+    """
+    reload_days(landing, locations, warehouse, days, feeds)
     specs = [spec for feed in feeds for spec in feed.levels]
     counts = load_counts(warehouse, specs, ["location_id", "extract_date"], days)
     return counts.drop("last_modified")

@@ -99,7 +99,7 @@ def backfill(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) ->
     landing = Landing(spark, f"{warehouse.root}/landing")
     for feed in feeds.DAILY_FEEDS:
         landing.add(stored.responses(feed), feed)
-    backfill_job.backfill(landing, stored["locations"], warehouse, days)
+    backfill_job.reload_days(landing, stored["locations"], warehouse, days)
     return backfill_job.backfill(landing, stored["locations"], warehouse, days)
 
 
