@@ -18,6 +18,7 @@ from tests.support import (
     pages,
     response,
     values,
+    work_of,
     write_folder,
 )
 from tillhouse.feeds import ORDER_FEED, ORDERS, SELECTIONS, TIME_ENTRY_FEED
@@ -27,6 +28,7 @@ from tillhouse.plans.handover import copy_loads_to_database
 from tillhouse.plans.load import FeedLoader
 from tillhouse.plans.queries import load_declared_table, refresh_marts, serve_marts
 from tillhouse.plans.refresh import MARTS, control_totals
+from tillhouse.plans.serve import define_ticket_items
 from tillhouse.rules import FEED_DAYS, Rules
 from tillhouse.sinks.database import Database
 from tillhouse.sinks.warehouse import Warehouse
@@ -106,6 +108,24 @@ def test_names_follow_every_run_and_a_plain_read_never_doubles(spark, stored, tm
     assert rebuilt.count() == analyst.table("served.ticket_items").count() + 1
 
 
+def test_the_item_view_is_defined_again_only_if_it_is_missing_or_differs(spark, stored, tmp_path):
+    warehouse, analyst = Warehouse(spark, tmp_path, namespace="kept"), spark.newSession()
+
+    def stages_to_define(rules):
+        work = work_of(spark, lambda: define_ticket_items(stored, warehouse, rules))
+        now = WorkingTables(stored, warehouse)
+        rebuilt = sales.ticket_items(now["order_check_selections"], now["pos_orders"], rules)
+        assert_same(analyst.table("kept.vw_ticket_items"), rebuilt)
+        return work.stages
+
+    assert stages_to_define(RULES) > 0
+    load(stored, warehouse, pages(1, [order_document("a", 1), order_document(None, 1)] * 2, []))
+    assert stages_to_define(RULES) == 0
+    spark.sql("DROP VIEW kept.loaded_pos_orders")
+    assert stages_to_define(RULES) > 0
+    assert stages_to_define(Rules(local_offset_hours=2)) > 0
+
+
 def test_served_figures_are_those_of_each_run_alone(spark, warehouse, data_root):
     folder = str(data_root / "sf0.001")
     served = serve_marts(spark, folder)
